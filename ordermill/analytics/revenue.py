@@ -26,8 +26,9 @@ def revenue_cube(mart: DataFrame, categories: DataFrame, regions: DataFrame) ->
     cells = mart.groupBy(month_of().alias("order_month"), CATEGORY.id_column, REGION.id_column).agg(
         F.count("*").alias("row_count"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue")
     )
-    for id_column, members, name in ((CATEGORY.id_column, categories, "category"), (REGION.id_column, regions, "region")):
-        cells = lookup(cells, members.withColumnsRenamed({"id": id_column, "name": name}), [id_column])
+    for dimension, members, name in ((CATEGORY, categories, "category"), (REGION, regions, "region")):
+        names = members.withColumnsRenamed({"id": dimension.id_column, "name": name})
+        cells = lookup(cells, names, [dimension.id_column])
     axes = ["order_month", "category", "region"]
     cube = cells.cube(*axes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

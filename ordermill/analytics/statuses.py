@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, valid_orders
 from ordermill.operators.ordered import OrderedGroups
+from ordermill.scratch import materialize
 
 
 def status_history(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
@@ -12,7 +13,7 @@ def status_history(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> DataFr
 
     Messages count in the order of their arrival position, since the arrival clocks can be off.
     """
-    messages = valid_orders(raw, rules).select("order_id", "ingest_seq", "received_at", "status")
+    messages = materialize(valid_orders(raw, rules).select("order_id", "ingest_seq", "received_at", "status"))
     stretches = (
         OrderedGroups.of(messages, ["order_id"], ["ingest_seq"])
         .scan(previous={"status_before": "status"})

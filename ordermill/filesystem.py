@@ -27,6 +27,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in ``folder`` that matches a glob pattern. The listing stays in the JVM."""
+    system, location = locate(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

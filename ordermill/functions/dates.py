@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import ColumnLike, as_column
+from ordermill.period import Period
 from ordermill.vocabulary import FIRST_YEAR, LAST_YEAR
 
 # First days of months. ``None`` stands for the rows without a date.
@@ -26,7 +27,17 @@ def month_of(value: ColumnLike = "order_date") -> Column:
     return F.trunc(as_column(value).cast("date"), "month")
 
 
-def is_in_months(months: Months, value: ColumnLike = "order_date") -> Column:
-    """Whether a date lies in one of the months; never null."""
-    dated = month_of(value).isin([month for month in months if month])
-    return F.when(F.isnull(value), None in months).otherwise(dated)
+def is_in_months(months: Months, column: str = "order_date") -> Column:
+    """Whether a date column lies in one of the months; never null."""
+    return F.expr(months_condition(months, column))
+
+
+def months_condition(months: Months, column: str) -> str:
+    """The same as SQL. Consecutive months become one date range, which Parquet can skip row groups by."""
+    stretches: list[Period] = []
+    for month in sorted({month for month in months if month}):
+        start = stretches.pop().start if stretches and (month - stretches[-1].end).days == 1 else month
+        stretches.append(Period(start, Period.month_of(month).end))
+    ranges = [f"`{column}` >= DATE '{span.start}' AND `{column}` <= DATE '{span.end}'" for span in stretches]
+    dated = " OR ".join(ranges) or "false"
+    return f"(`{column}` IS NULL OR ({dated}))" if None in months else f"(`{column}` IS NOT NULL AND ({dated}))"

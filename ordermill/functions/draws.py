@@ -42,5 +42,6 @@ class Draws:
 
     def uuid(self, topic: str) -> Column:
         """Text in the form of a version 4 UUID."""
-        digest = F.md5(F.concat_ws("/", F.lit(f"{self.seed}/{topic}"), F.col(self.key)))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+        high, low = (F.lpad(F.hex(self.bits(f"{topic} {half}")), 16, "0") for half in ("high", "low"))
+        version, variant = F.concat(F.lit("4"), high.substr(14, 3)), F.concat(F.lit("A"), low.substr(2, 3))
+        return F.lower(F.concat_ws("-", high.substr(1, 8), high.substr(9, 4), version, variant, low.substr(5, 12)))

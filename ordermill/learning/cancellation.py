@@ -1,68 +1,77 @@
 """How likely an order is to be cancelled, by logistic regression on what is known when it is placed."""
 
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import is_cancelled
 from ordermill.scratch import materialize
 
-_LABELS = ["product_category", "region", "has_quantity", "has_price"]
-_SIZES = ["log_quantity", "log_price"]
-_HASHED_FEATURES = 2**14
+_LABEL_COLUMNS = ["product_category", "region"]
 
-# The penalty on the coefficients, as a number of training rows: it holds back regions seen only rarely.
-_SHRINKAGE = 4.0
+# A category or region on a smaller share of the rows gets no effect of its own, which bounds the model.
+_RARE_SHARE = 0.002
+# The penalty on the coefficients, as a number of training rows.
+_SHRINKAGE = 10.0
 _RISK_STEPS = 10_000
 
 
-def _with_inputs(orders: DataFrame) -> DataFrame:
-    """Sizes go in as logarithms in steps of 0.1, so that many orders have equal inputs."""
-    for name in ("quantity", "price"):
-        size = F.round(F.log1p(F.greatest(F.col(name), F.lit(0))), 1)
-        orders = orders.withColumns({f"log_{name}": size, f"has_{name}": F.isnotnull(name)})
-    return orders
-
-
-def _with_features(inputs: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=_LABELS + _SIZES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(inputs)
+def _sizes() -> list[Column]:
+    """Quantity and price as logarithms in steps of 0.1, so that many orders look alike, and as gaps."""
+    names = ("quantity", "price")
+    logs = [F.rint(10 * F.log1p(F.greatest(F.col(name), F.lit(0)))) / 10 for name in names]
+    return [*logs, *(F.isnull(name).cast("double") for name in names)]
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """Without both outcomes to learn from there is no regression, and every order gets the base rate."""
+    """Log-odds: an intercept, a slope for each size, and per label column an effect for each common value."""
 
-    base_rate: float
-    regression: LogisticRegressionModel | None
+    intercept: float
+    slopes: Sequence[float]
+    effects: Mapping[str, Mapping[str, float]]
 
     @classmethod
     def fit(cls, orders: DataFrame) -> Self:
-        """The orders are read once and counted by their inputs; the optimiser iterates over those counts."""
-        cases = materialize(
-            _with_inputs(orders).groupBy(*_LABELS, *_SIZES, is_cancelled().cast("double").alias("label")).count()
-        )
+        """Read the orders once and count them by their inputs; the optimiser iterates over those counts.
+
+        Without both outcomes to learn from, every order gets the same smoothed rate.
+        """
+        label = is_cancelled().cast("double").alias("label")
+        cases = materialize(orders.groupBy(*_LABEL_COLUMNS, F.array(*_sizes()).alias("sizes"), label).count())
         outcomes = dict(cases.groupBy("label").agg(F.sum("count")).collect())
-        rows = sum(outcomes.values())
-        base_rate = (outcomes.get(1.0, 0) + 1) / (rows + 2)
         if len(outcomes) < 2:
-            return cls(base_rate, None)
-        learner = LogisticRegression(
-            weightCol="count", regParam=_SHRINKAGE / rows, standardization=False, maxIter=60, tol=1e-5
+            return cls(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)), [], {})
+
+        rows = sum(outcomes.values())
+        values = cases.unpivot("count", _LABEL_COLUMNS, "name", "value").dropna().groupBy("name", "value")
+        common = values.agg(F.sum("count").alias("rows")).where(F.col("rows") >= _RARE_SHARE * rows)
+        switches = sorted(common.select("name", "value").collect())
+        is_set = F.array(*(F.col(name).eqNullSafe(value).cast("double") for name, value in switches))
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=_SHRINKAGE / rows, tol=1e-3
         )
-        return cls(base_rate, learner.fit(_with_features(cases)))
-
-    def score(self, orders: DataFrame) -> DataFrame:
-        """Add ``risk``, which is never null. The status plays no part."""
-        if self.regression is None:
-            return orders.withColumn("risk", F.lit(self.base_rate))
-        scored = self.regression.transform(_with_features(_with_inputs(orders)))
-        return scored.select(*orders.columns, vector_to_array("probability")[1].alias("risk"))
+        fitted = learner.fit(cases.withColumn("features", array_to_vector(F.concat(is_set, "sizes"))))
+
+        coefficients = fitted.coefficients.toArray().tolist()
+        effects = {}
+        for (name, value), effect in zip(switches, coefficients, strict=False):
+            effects.setdefault(name, {})[value] = effect
+        return cls(fitted.intercept, coefficients[len(switches) :], effects)
+
+    def risk(self) -> Column:
+        """The probability of a cancellation, never null. The status plays no part."""
+        terms = [slope * size for slope, size in zip(self.slopes, _sizes(), strict=False)]
+        for name, effects in self.effects.items():
+            table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+            terms.append(F.zeroifnull(F.try_element_at(table, F.col(name))))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def ranking_quality(scored: DataFrame) -> float | None:

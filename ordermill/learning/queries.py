@@ -45,8 +45,8 @@ def cancellation_risk(spark: SparkSession, data_dir: str, holdout_start: date =
     """The cancellation risk of later orders, learnt from earlier ones. The ranking quality is logged."""
     orders = read_snapshot(spark, data_dir, "clean_orders").where(F.isnotnull("status"))
     is_early = F.col("order_date") < holdout_start
-    scored = CancellationModel.fit(orders.where(is_early)).score(orders.where(~is_early))
-    risks = scored.select("order_id", "order_date", is_cancelled().alias("cancelled"), "risk")
+    risk = CancellationModel.fit(orders.where(is_early)).risk().alias("risk")
+    risks = orders.where(~is_early).select("order_id", "order_date", is_cancelled().alias("cancelled"), risk)
     logger.info("area under the ROC curve on the later orders: %s", ranking_quality(risks))
     return risks
 

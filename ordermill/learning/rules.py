@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of
 from ordermill.operators.frames import literal_rows
-from ordermill.operators.lookup import join_on
 from ordermill.quality.checks import Check, DependencyCheck, RowCheck, count_violations
-from ordermill.schemas import DIMENSIONS, MART_COLUMNS, TEXT, schema
+from ordermill.schemas import DIMENSIONS, LONG, MART_COLUMNS, TEXT, schema
 
 LISTED_COLUMNS = ("product_category", "status", "region")
 RANGED_COLUMNS = ("quantity", "price", "total_amount")
@@ -27,24 +26,39 @@ DEPENDENCIES = (
 )
 
 _ARROW = " -> "
+_ALL_ROWS = "true"
+
+SUGGESTED_RULES = schema(
+    rule_type=TEXT,
+    column_name=TEXT,
+    rule=TEXT,
+    applies_to=TEXT,
+    history_rows=LONG,
+    history_violations=LONG,
+    recent_rows=LONG,
+    recent_violations=LONG,
+)
 
 
 class Rule(NamedTuple):
-    """``rule`` is an SQL condition that rows should meet, or ``a -> b`` for a dependency."""
+    """``rule`` is an SQL condition for the rows that meet ``applies_to``, or ``a -> b`` for a dependency."""
 
     rule_type: str
     column_name: str
     rule: str
+    applies_to: str = _ALL_ROWS
 
 
 def as_checks(rules: Iterable[Rule]) -> list[Check]:
-    """Turn rules, or rows of :func:`suggest_rules`, into checks for the suite."""
-    return [
-        DependencyCheck(rule.rule, f"breaks_rule_{number}", *rule.rule.split(_ARROW))
-        if rule.rule_type == "dependency"
-        else RowCheck(rule.rule, f"breaks_rule_{number}", ~F.expr(rule.rule))
-        for number, rule in enumerate(rules, start=1)
-    ]
+    """Turn rules, or collected rows of :func:`suggest_rules`, into checks for the suite."""
+    return [_as_check(rule, f"breaks_rule_{number}") for number, rule in enumerate(rules, start=1)]
+
+
+def _as_check(rule: Rule, flag: str) -> Check:
+    if rule.rule_type == "dependency":
+        return DependencyCheck(rule.rule, flag, *rule.rule.split(_ARROW))
+    name = rule.rule if rule.applies_to == _ALL_ROWS else f"{rule.rule} where {rule.applies_to}"
+    return RowCheck(name, flag, F.expr(rule.applies_to) & ~F.expr(rule.rule))
 
 
 def suggest_rules(
@@ -67,29 +81,33 @@ def suggest_rules(
         *(Rule("allowed_values", name, f"{name} IN ({', '.join(values)})") for name, values in common.items()),
         *_ranges(history, rare_share),
         *(
-            Rule("formula", "total_amount", f"status <> {status} OR {formula}")
+            Rule("formula", "total_amount", formula, f"status = {status}")
             for status in common.get("status", [])
             for formula in TOTAL_FORMULAS
         ),
         *(Rule("dependency", dependent, f"{given}{_ARROW}{dependent}") for given, dependent in DEPENDENCIES),
     ]
-    counts = count_violations(rows, as_checks(candidates), ["is_recent"])
-    record = counts.groupBy(F.col("check_type").alias("rule")).agg(
-        *(
-            F.sum(F.when(F.col("is_recent") == is_recent, F.col(count)).otherwise(0)).alias(f"{era}_{name}")
-            for era, is_recent in (("history", False), ("recent", True))
-            for name, count in (("rows", "row_count"), ("violations", "violations"))
-        )
-    )
-    described = literal_rows(mart.sparkSession, candidates, schema(**dict.fromkeys(Rule._fields, TEXT)))
     return (
-        join_on(described, record, ["rule"], "inner")
+        _track_records(rows, candidates)
         .where(F.col("history_rows") > 0)
         .where(F.col("history_violations") <= tolerance * F.col("history_rows"))
         .withColumn("still_holds", F.col("recent_violations") <= tolerance * F.col("recent_rows"))
     )
 
 
+def _track_records(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that each rule applies to and those that break it, in the history and recently."""
+    checks = as_checks(rules)
+    scopes = [RowCheck(scope, "in_scope", F.expr(scope)) for scope in {rule.applies_to for rule in rules}]
+    counts = count_violations(rows, [*checks, *scopes], ["is_recent"]).collect()
+    found = {(count.check_type, count.is_recent): count.violations for count in counts}
+    records = [
+        (*rule, *(found.get((name, era), 0) for era in (False, True) for name in (rule.applies_to, check.check_type)))
+        for rule, check in zip(rules, checks, strict=True)
+    ]
+    return literal_rows(rows.sparkSession, records, SUGGESTED_RULES)
+
+
 def _common_values(history: DataFrame, rare_share: float) -> dict[str, Sequence[str]]:
     """Each listed column's common values as SQL literals. There are at most ``1 / rare_share`` of them."""
     counts = history.unpivot([], list(LISTED_COLUMNS), "name", "value").dropna().groupBy("name", "value").count()

@@ -4,7 +4,7 @@ A row is *well-formed* if its text passes the format rules, and *valid* if its v
 date exists, the id holds an integer and the numbers fit their types.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,7 @@ from ordermill.functions import numbers
 from ordermill.functions.dates import is_date_text, month_of
 from ordermill.functions.logic import all_of
 from ordermill.functions.text import has_text
+from ordermill.operators.frames import one_row_each
 from ordermill.operators.lookup import lookup
 from ordermill.operators.ranking import keep_first
 from ordermill.period import Period
@@ -80,26 +81,29 @@ def cut_labels(columns: Sequence[str] = LABEL_COLUMNS, width: int = LABEL_WIDTH)
     return {name: F.substring(name, 1, width) for name in columns}
 
 
-def _converts() -> Column:
-    typed = typed_values()
-    return all_of(typed[name].isNotNull() for name in ("order_id", "order_date", "total_amount"))
+def _all_converted(values: Mapping[str, Column] | DataFrame) -> Column:
+    # A quantity or price that doesn't fit leaves the total null as well.
+    return all_of(values[name].isNotNull() for name in ("order_id", "order_date", "total_amount"))
 
 
 def first_fault(rules: CleanseRules = PERIOD_RULES, period: Period | None = None) -> Column:
     """The name of the first rule that a raw row breaks; null for a valid row."""
-    tests = rules.format_tests(period) | {"conversion": _converts()}
+    tests = rules.format_tests(period) | {"conversion": _all_converted(typed_values())}
     return F.coalesce(*(F.when(~passes, fault) for fault, passes in tests.items()))
 
 
 def valid_orders(raw: DataFrame, rules: CleanseRules = PERIOD_RULES, period: Period | None = None) -> DataFrame:
     """The valid rows, converted, with resends still in. Other columns pass through."""
-    well_formed = all_of(rules.format_tests(period).values())
-    usable = _converts()
+    typed = typed_values()
+    well_formed = raw.where(all_of(rules.format_tests(period).values()))
+    # Spark pushes no filter through a generator. So each value is converted once, not again for the
+    # filter, and only well-formed rows can reach the error.
+    converted = well_formed.select(*(name for name in raw.columns if name not in typed), one_row_each([typed]))
+    usable = _all_converted(converted)
     if rules.strict:
-        # Spark may reorder filters, so the error repeats its own guard.
         message = F.format_string("the raw row with ingest_seq %s cannot be converted", "ingest_seq")
-        usable = F.when(usable, True).when(well_formed, F.raise_error(message))
-    return raw.where(well_formed).where(usable).withColumns(typed_values() | cut_labels())
+        usable = F.when(usable, True).otherwise(F.raise_error(message))
+    return converted.where(usable).withColumns(cut_labels()).select(*raw.columns)
 
 
 def cleanse(raw: DataFrame, rules: CleanseRules = PERIOD_RULES, period: Period | None = None) -> DataFrame:

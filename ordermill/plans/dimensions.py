@@ -11,10 +11,10 @@ from ordermill.operators import star
 from ordermill.operators.frames import months_in, one_row_each
 from ordermill.operators.lookup import lookup
 from ordermill.plans.jobs import job
-from ordermill.sources.merging import insert_absent
 from ordermill.schemas import BRIDGE_KEY, CATEGORY, DIMENSIONS, PRODUCT, REGION, STATUS, Dimension
 from ordermill.scratch import materialize
 from ordermill.session import side_by_side
+from ordermill.sources.merging import insert_absent
 from ordermill.sources.warehouse import Warehouse
 
 # The bridge points to products and categories, so their members can't be merged without it.
@@ -69,16 +69,8 @@ def merge_variants(warehouse: Warehouse) -> DataFrame:
     uses = warehouse.mart.read().select(month_of().alias("month"), ids).groupBy("month", *key).count()
     moves = materialize(uses.join(merged, key, "left_semi"))
 
-    def repoint(mart: DataFrame) -> DataFrame:
-        for dimension in MERGEABLE_DIMENSIONS:
-            column = dimension.id_column
-            targets = _of(merged, dimension).select(F.col("id").alias(column), "survivor_id")
-            mart = lookup(mart, targets, [column]).withColumn(column, F.coalesce("survivor_id", column))
-            mart = mart.drop("survivor_id")
-        return mart
-
     if months := months_in(moves, "month"):
-        warehouse.mart.rewrite(months, repoint)
+        warehouse.mart.replace_months(months, _repointed(warehouse.mart.read(months), merged))
     for dimension in MERGEABLE_DIMENSIONS:
         remaining = _of(survivors, dimension).where(F.col("id") == F.col("survivor_id"))
         warehouse.table(dimension.table).overwrite(remaining)
@@ -98,5 +90,13 @@ def _with_survivors(dimensions: star.DimensionRows) -> DataFrame:
     return lookup(members, survivors, key).drop("variant_of")
 
 
+def _repointed(mart: DataFrame, merged: DataFrame) -> DataFrame:
+    for dimension in MERGEABLE_DIMENSIONS:
+        column = dimension.id_column
+        targets = _of(merged, dimension).select(F.col("id").alias(column), "survivor_id")
+        mart = lookup(mart, targets, [column]).withColumn(column, F.coalesce("survivor_id", column)).drop("survivor_id")
+    return mart
+
+
 def _of(members: DataFrame, dimension: Dimension) -> DataFrame:
     return members.where(F.col("dimension") == dimension.column)

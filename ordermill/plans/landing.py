@@ -33,11 +33,11 @@ def land_batch(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
 
 
 @job
-def land_files(warehouse: Warehouse, folder: str) -> LandingReport:
+def land_files(warehouse: Warehouse, folder: str, line_end: str = "\n") -> LandingReport:
     """Replace the landing table with a folder of CSV files.
 
     Records that don't fit the declared schema are appended to ``unreadable_records`` with their file name.
     """
-    rows, unreadable = delimited.read_csv(warehouse.spark, folder, RAW_ORDERS)
+    rows, unreadable = delimited.read_csv(warehouse.spark, folder, RAW_ORDERS, line_end)
     refused = warehouse.side_table("unreadable_records", unreadable.schema).append(unreadable)
     return LandingReport(warehouse.raw.overwrite(rows).count(), refused.count())

@@ -194,10 +194,8 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month of the replica differed from the mart, and what the sync did about it."""
-    warehouse = Warehouse.sandbox(spark, data_dir, ["order_mart"])
-    replica = warehouse.table("mart_replica")
-    replica.overwrite(read_snapshot(spark, data_dir, "mart_replica"))
-    return delivery.sync_replica(warehouse.mart, replica)
+    warehouse = Warehouse.sandbox(spark, data_dir, ["order_mart", "mart_replica"])
+    return delivery.sync_replica(warehouse.mart, warehouse.table("mart_replica"))
 
 
 def publish_checked_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +207,7 @@ def publish_checked_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_revenue_summary(spark: SparkSession, data_dir: str, period: Period = RELOAD_PERIOD) -> DataFrame:
     """The monthly product summary, stored once and refreshed after one period of the mart was reloaded."""
-    warehouse = Warehouse.sandbox(spark, data_dir, ["clean_orders", *_DIMENSION_TABLES])
-    warehouse.mart.overwrite(read_snapshot(spark, data_dir, "order_mart"))
+    warehouse = Warehouse.sandbox(spark, data_dir, _STAR_TABLES)
     delivery.refresh_revenue_summary(warehouse)
     mart.reload_mart_period(warehouse, period)
     delivery.refresh_revenue_summary(warehouse)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_of
 from ordermill.functions.logic import names_where
 from ordermill.functions.numbers import money_sum
-from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, cleanse, first_fault, valid_orders
+from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, cleanse, first_fault, typed_values, valid_orders
 from ordermill.operators.frames import union_all
+from ordermill.operators.keys import repeated_keys
+from ordermill.operators.lookup import lookup
 from ordermill.period import Period
 from ordermill.schemas import MONEY_SUM, ORDER_COLUMNS
 
@@ -75,8 +77,11 @@ def reload_preview(raw: DataFrame, clean: DataFrame, period: Period, rules: Clea
 
 def resend_conflicts(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
     """The orders with several valid rows, and the columns in which those rows disagree."""
+    # Most orders come once. The id column alone rules those out before any whole row is grouped.
+    ids = raw.select(typed_values()["order_id"].alias("order_id"))
+    resent = repeated_keys(ids, ["order_id"]).drop("row_count")
     versions = (
-        valid_orders(raw, rules)
+        lookup(valid_orders(raw, rules), resent, ["order_id"], "left_semi")
         .groupBy(*ORDER_COLUMNS)
         .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first"), F.max("ingest_seq").alias("last"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import is_date_text, month_of
 from ordermill.functions.draws import Draws
 from ordermill.functions.text import folded, has_text, shape
-from ordermill.operators.frames import literal_rows, one_row_each
+from ordermill.operators.frames import literal_rows
 from ordermill.operators.lookup import join_on, lookup
 from ordermill.operators.ranking import quantile_of_histogram, top_per_group
 from ordermill.schemas import ORDER_COLUMNS, TEXT, schema
@@ -46,8 +46,10 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> D
 def value_formats(raw: DataFrame, columns: Sequence[str] = FORMATTED_COLUMNS) -> DataFrame:
     """Per column and shape, such as ``9999-99-99``: its rows, an example and where it first arrived."""
     values = raw.unpivot(["ingest_seq"], list(columns), "column_name", "value").where(F.isnotnull("value"))
-    return values.groupBy("column_name", shape("value").alias("shape")).agg(
-        F.count("*").alias("row_count"), F.min("value").alias("example"), F.min("ingest_seq").alias("first_seq")
+    # Most values repeat, so counting them first spares most of the pattern matching.
+    distinct = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"), F.min("ingest_seq").alias("seq"))
+    return distinct.groupBy("column_name", shape("value").alias("shape")).agg(
+        F.sum("rows").alias("row_count"), F.min("value").alias("example"), F.min("seq").alias("first_seq")
     )
 
 
@@ -65,17 +67,13 @@ def hot_values(
         F.count("*").alias("row_count"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in columns),
     )
-    merged = partial.agg(
-        F.sum("row_count").alias("row_count"),
-        *(F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked)).alias(name) for name in columns),
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     # Null takes one of the places.
-    tops = one_row_each(
-        {"column_name": F.lit(name), "top": F.call_function("approx_top_k_estimate", F.col(name), F.lit(most + 1))}
-        for name in columns
-    )
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most + 1))
     return (
-        merged.select("row_count", tops)
+        partial.unpivot("row_count", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("row_count"), top.alias("top"))
         .select("row_count", "column_name", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= share * F.col("row_count")))
         .select("column_name", F.col("item").alias("hot_value"), F.col("count").alias("estimated_rows"))

@@ -54,15 +54,19 @@ def evaluate(read_rows: Callable[[], DataFrame], checks: Sequence[Check]) -> lis
     Checks that don't resolve against the schema are set aside before any row is read. The rest run as
     one query, and only if that fails does each get a query of its own.
     """
+    try:
+        rows = read_rows()
+    except _SPARK_ERRORS as error:
+        return [CheckResult.broken(check.check_type, error) for check in checks]
     results, runnable = {}, []
     for check in checks:
         try:
-            count_violations(read_rows(), [check])
+            count_violations(rows, [check])
             runnable.append(check)
         except _SPARK_ERRORS as error:
             results[check.check_type] = CheckResult.broken(check.check_type, error)
     if runnable:
-        results |= {result.check_type: result for result in _run(read_rows(), runnable)}
+        results |= {result.check_type: result for result in _run(rows, runnable)}
     return [results[check.check_type] for check in checks]
 
 

@@ -1,7 +1,8 @@
 """Stored tables and views in Spark's catalog, for readers who use SQL.
 
 A table is registered as an external Parquet table whose partitions are the folders in its manifest.
-Dropping such a partition only forgets it; the files stay.
+Dropping such a partition only forgets it; the files stay. A table that still reads rows from its origin
+has no such layout, and is registered as a view of its files until it does.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,7 +10,58 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from ordermill import filesystem
-from ordermill.sources.table import UNDATED, Table
+from ordermill.functions.dates import months_condition
+from ordermill.sources.table import UNDATED, Manifest, Table
+
+
+def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} {_location(spark, path)}")
+
+
+def define_view(spark: SparkSession, name: str, table_name: str, columns: Sequence[str]) -> None:
+    """Create or replace a view that shows some columns of a catalog table."""
+    projection = ", ".join(map(_quoted, columns))
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS SELECT {projection} FROM {_identifier(table_name)}")
+
+
+def register_table(table: Table, name: str) -> None:
+    """Make the current rows of ``table`` readable as ``name``."""
+    manifest = table.manifest()
+    register = _register_as_view if manifest.origin else _register_as_table
+    register(table, manifest, _identifier(name))
+
+
+def follow_change(table: Table, name: str) -> None:
+    """Bring ``name`` up to date with ``table``, if it was ever registered."""
+    if table.spark.catalog.tableExists(_identifier(name)):
+        register_table(table, name)
+
+
+def _register_as_table(table: Table, manifest: Manifest, target: str) -> None:
+    spark = table.spark
+    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {target}")
+    partitioning = "load_id STRING, month DATE" if table.date_column else "load_id STRING"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {target} ({table.schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({partitioning}) {_location(spark, table.data_path)}"
+    )
+    registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    if outdated := registered - set(manifest.folders):
+        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {', '.join(_partitions(outdated))}")
+    if missing := set(manifest.folders) - registered:
+        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(_partitions(missing))}")
+
+
+def _register_as_view(table: Table, manifest: Manifest, target: str) -> None:
+    select = f"SELECT {', '.join(map(_quoted, table.schema.names))} FROM parquet."
+    query = select + _quoted(manifest.origin)
+    if manifest.superseded:
+        query += f" WHERE NOT {months_condition(manifest.superseded_months, table.date_column)}"
+    if manifest.folders:
+        folders = filesystem.absolute(table.spark, table.data_path) + "/{" + ",".join(manifest.folders) + "}"
+        query += f" UNION ALL {select}{_quoted(folders)}"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
 
 
 def _identifier(name: str) -> str:
@@ -30,38 +82,3 @@ def _partitions(folders: Iterable[str]) -> list[str]:
         return f"{column} = NULL" if text == UNDATED else f"{column} = '{text}'"
 
     return [f"PARTITION ({', '.join(map(value, folder.split('/')))})" for folder in sorted(folders)]
-
-
-def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} {_location(spark, path)}")
-
-
-def register_table(table: Table, name: str) -> None:
-    """Make ``table`` readable as ``name``. Linked rows are first brought into the table's own folders."""
-    if table.manifest().linked:
-        table.compact()
-    partitioning = "load_id STRING, month DATE" if table.date_column else "load_id STRING"
-    table.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({table.schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partitioning}) {_location(table.spark, table.data_path)}"
-    )
-    sync_table(table, name)
-
-
-def sync_table(table: Table, name: str) -> None:
-    """Point the catalog table ``name``, if there is one, to the current folders of ``table``."""
-    spark, target = table.spark, _identifier(name)
-    if not spark.catalog.tableExists(target):
-        return
-    registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
-    current = set(table.manifest().folders)
-    if outdated := registered - current:
-        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {', '.join(_partitions(outdated))}")
-    if missing := current - registered:
-        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(_partitions(missing))}")
-
-
-def define_view(spark: SparkSession, name: str, table_name: str, columns: Sequence[str]) -> None:
-    """Create or replace a view that shows some columns of a catalog table."""
-    projection = ", ".join(map(_quoted, columns))
-    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS SELECT {projection} FROM {_identifier(table_name)}")

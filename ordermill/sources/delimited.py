@@ -1,6 +1,7 @@
 """CSV files in which every value survives.
 
-The dialect is RFC 4180 with a header line. An empty field is null and a quoted empty one is empty text.
+Files have a header line and quote as in RFC 4180. An empty field is null and a quoted empty one is empty
+text. The line end is stated rather than guessed, since Spark's guess alters line breaks inside values.
 """
 
 from uuid import uuid4
@@ -19,6 +20,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,18 +28,20 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Add the rows to ``folder``, one file per partition."""
-    rows.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **_DIALECT).csv(folder, mode="append")
+    writer = rows.write.options(lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **_DIALECT)
+    writer.csv(folder, mode="append")
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> tuple[DataFrame, DataFrame]:
     """The records that fit ``schema``, and the ``file_name`` and ``record`` text of those that don't.
 
     Quoted line breaks mean that a file can't be split, so a large drop should come as many files. They
-    are parsed once for both results.
+    are parsed once for both results. A file with other columns or line ends fails the read.
     """
     parsed = (
         spark.read.schema(schemas.schema(schema, **{_RECORD: schemas.TEXT}))
         .options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD, **_DIALECT)
+        .options(lineSep=line_end, enforceSchema=False)
         # Spark reads empty fields as the null marker and then nulls all text equal to it. With a marker
         # that no file contains, quoted empty text stays what it is.
         .options(nullValue=uuid4().hex, emptyValue="")

@@ -34,11 +34,9 @@ def replace_by_key(
 ) -> None:
     """Store ``rows`` in place of all stored rows with the same key, in one change.
 
-    ``outdated`` holds the dates of those stored rows. Only their months are rewritten; rows for other
-    months are appended to them.
+    ``outdated`` holds the keys and dates of those stored rows. Only their months are rewritten; rows for
+    other months are appended to them.
     """
-
-    def change(stored: DataFrame) -> DataFrame:
-        return lookup(stored, rows.select(*key), key, "left_anti").unionByName(rows.select(*stored.columns))
-
-    table.rewrite(months_in(outdated, table.date_column), change, notes)
+    months = months_in(outdated, table.date_column)
+    survivors = lookup(table.read(months), outdated.select(*key).distinct(), key, "left_anti")
+    table.replace_months(months, survivors.unionByName(rows.select(*table.schema.names)), notes)

@@ -11,19 +11,18 @@ Each table expects one writer at a time. Of two overlapping loads, the later to
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem
 from ordermill.functions.dates import Months, is_in_months, month_of
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.frames import literal_rows, union_all
 from ordermill.period import Period
 
 Notes = Mapping[str, Any]
@@ -45,40 +44,43 @@ class LoadTag(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table."""
+    """One state of a table. A missing table has version 0."""
 
     version: int = 0
-    # Below ``data``.
+    # The table's own folders, below ``data``.
     folders: list[str] = field(default_factory=list)
-    # Parquet kept elsewhere, which may hold rows of any month.
-    linked: list[str] = field(default_factory=list)
+    # Parquet kept elsewhere that the table started from, and the months of it that were replaced since.
+    origin: str | None = None
+    superseded: list[str] = field(default_factory=list)
     # What jobs record together with their rows, such as the months that a backfill has finished.
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def folders_of(self, months: Months | None) -> list[str]:
-        return [folder for folder in self.folders if months is None or _month_of_folder(folder) in months]
+    @property
+    def superseded_months(self) -> Months:
+        return [_month_in(name) for name in self.superseded]
 
-    def without(self, months: Months | None) -> Self:
-        """The state without any file that may hold rows of ``months``; ``None`` means all months."""
-        outdated = set(self.folders_of(months))
-        return replace(self, folders=[folder for folder in self.folders if folder not in outdated], linked=[])
+    def without(self, months: Months) -> Self:
+        folders = [folder for folder in self.folders if _month_in(folder) not in months]
+        superseded = {*self.superseded, *(f"month={month or UNDATED}" for month in months)}
+        return replace(self, folders=folders, superseded=sorted(superseded) if self.origin else [])
 
     def months_changed_since(self, earlier: Self) -> Months | None:
         """The months whose files differ, or ``None`` if any month may have changed."""
-        if self.linked != earlier.linked:
+        if self.origin != earlier.origin:
             return None
-        return {_month_of_folder(folder) for folder in set(self.folders) ^ set(earlier.folders)}
-
+        changed = {*self.folders, *self.superseded} ^ {*earlier.folders, *earlier.superseded}
+        return {_month_in(name) for name in changed}
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
 
-
-def _month_of_folder(folder: str) -> date | None:
+def _month_in(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == UNDATED else date.fromisoformat(value)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, kept in monthly folders if it has a ``date_column``.
@@ -98,33 +100,29 @@ class Table:
         return f"{self.path}/data"
 
     def manifest(self, version: int | None = None) -> Manifest:
-        """The table's current state, or an earlier one. A missing table is empty and has version 0."""
+        """The table's current state, or an earlier one."""
         folder = f"{self.path}/manifests"
-        names = [_manifest_name(version)] if version else filesystem.list_names(self.spark, folder)
-        if not names:
-            return Manifest()
-        return Manifest(**json.loads(filesystem.read_text(self.spark, f"{folder}/{names[-1]}")))
+        name = _manifest_name(version) if version else filesystem.last_name(self.spark, folder, "*.json")
+        return Manifest(**json.loads(filesystem.read_text(self.spark, f"{folder}/{name}"))) if name else Manifest()
 
     def has_loaded(self, tag: LoadTag) -> bool:
         return self.manifest().notes.get(tag.writer, -1) >= tag.number
 
     def read(self, months: Months | None = None) -> DataFrame:
         """The rows of the whole table or of some months. The frame keeps its rows through later loads."""
-        rows = self._scan(self.manifest(), months)
-        return rows if months is None else rows.where(is_in_months(months, self.date_column))
+        return self._scan(self.manifest(), months)
 
     def read_period(self, period: Period) -> DataFrame:
-        return self._scan(self.manifest(), period.months()).where(period.contains(self.date_column))
+        return self.read(period.months()).where(period.contains(self.date_column))
 
-    def create(self, linked: Iterable[str] = ()) -> bool:
+    def create(self, origin: str | None = None) -> bool:
         """Create the table unless it exists, and tell whether it was missing.
 
-        It starts with the rows of the ``linked`` Parquet paths, which are read in place and never
-        changed. The first rewrite brings their rows into the table's own folders.
+        It starts with the rows of the Parquet path ``origin``, which are read in place and never changed.
         """
         if self.manifest().version:
             return False
-        self._publish(Manifest(1, linked=[filesystem.absolute(self.spark, path) for path in linked]))
+        self._publish(Manifest(1, origin=origin and filesystem.absolute(self.spark, origin)))
         return True
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
@@ -135,37 +133,24 @@ class Table:
         return self._scan(Manifest()) if self.has_loaded(tag) else self.append(rows, tag.note)
 
     def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        return self._load(rows, self.manifest().without(None), notes)
-
-    def rewrite(self, months: Months, change: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> DataFrame:
-        """Replace the files that can hold rows of ``months`` with ``change`` of their rows.
-
-        ``change`` also gets the linked rows of other months and must pass them on. It may add rows to
-        any month.
-        """
         old = self.manifest()
-        return self._load(change(self._scan(old, months)), old.without(months), notes)
+        return self._load(rows, Manifest(old.version, notes=old.notes), notes)
 
     def replace_months(self, months: Months, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of ``months``; a month without any ends up empty."""
-        old = self.manifest()
-        inside = is_in_months(months, self.date_column)
-        merged = self._scan(old, []).where(~inside).unionByName(rows)
-        return self._load(merged, old.without(months), notes).where(inside)
+        """Empty ``months`` and add ``rows``, which may be derived from the table and may lie in any month."""
+        return self._load(rows, self.manifest().without(months), notes)
 
     def replace_period(self, period: Period, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``period``.
 
         Undated rows and the rest of the two edge months stay. Only those two months are read.
         """
-        old = self.manifest()
-        months = period.months()
-        inside = period.contains(self.date_column)
-        survivors = self._scan(old, months[:1] + months[-1:]).where(~inside | F.isnull(self.date_column))
+        old, months, inside = self.manifest(), period.months(), period.contains(self.date_column)
+        survivors = self._scan(old, months[:1] + months[-1:]).where(~inside)
         return self._load(survivors.unionByName(rows), old.without(months)).where(inside)
 
     def compact(self) -> DataFrame:
-        """Rewrite the table into few folders of its own, after many small appends."""
+        """Rewrite the table into few folders of its own, after many small appends or to let go of its origin."""
         return self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
@@ -175,10 +160,17 @@ class Table:
         return [f"{self.data_path}/{folder}" for folder in sorted(folders - set(self.manifest().folders))]
 
     def _scan(self, manifest: Manifest, months: Months | None = None) -> DataFrame:
-        paths = [*manifest.linked, *(f"{self.data_path}/{folder}" for folder in manifest.folders_of(months))]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        reader, parts = self.spark.read.schema(self.schema), []
+        if manifest.origin:
+            inherited = reader.parquet(manifest.origin)
+            if months is not None:
+                inherited = inherited.where(is_in_months({*months} - {*manifest.superseded_months}, self.date_column))
+            elif manifest.superseded:
+                inherited = inherited.where(~is_in_months(manifest.superseded_months, self.date_column))
+            parts.append(inherited)
+        if folders := [folder for folder in manifest.folders if months is None or _month_in(folder) in months]:
+            parts.append(reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)))
+        return union_all(parts) if parts else literal_rows(self.spark, [], self.schema)
 
     def _folders_in(self, load: str) -> list[str]:
         if not self.date_column:
@@ -194,8 +186,8 @@ class Table:
         load = f"load_id={uuid4().hex}"
         rows.write.parquet(f"{self.data_path}/{load}", partitionBy="month" if self.date_column else None)
 
-        added = self._folders_in(load)
-        self._publish(Manifest(kept.version + 1, kept.folders + added, kept.linked, kept.notes | dict(notes or {})))
+        added, notes = self._folders_in(load), {**kept.notes, **(notes or {})}
+        self._publish(replace(kept, version=kept.version + 1, folders=kept.folders + added, notes=notes))
         return self._scan(Manifest(folders=added))
 
     def _publish(self, manifest: Manifest) -> None:

@@ -31,7 +31,7 @@ class Warehouse:
         """A throwaway warehouse that starts with some tables of a snapshot and copies them on write."""
         warehouse = cls(spark, scratch.new_folder(spark, "warehouse"), f"sandbox_{uuid4().hex[:12]}")
         for name in tables:
-            warehouse.table(name).create(linked=[snapshot_path(data_dir, name)])
+            warehouse.table(name).create(origin=snapshot_path(data_dir, name))
         return warehouse
 
     def table(self, name: str) -> Table:
@@ -40,8 +40,8 @@ class Warehouse:
 
     def side_table(self, name: str, schema: StructType, date_column: str | None = None) -> Table:
         """A table that a job keeps next to the declared ones, such as a quarantine or a summary."""
-        sync = partial(catalog.sync_table, name=f"{self.namespace}.{name}")
-        return Table(self.spark, f"{self.root}/{name}", schema, date_column, after_change=sync)
+        follow = partial(catalog.follow_change, name=f"{self.namespace}.{name}")
+        return Table(self.spark, f"{self.root}/{name}", schema, date_column, after_change=follow)
 
     @property
     def raw(self) -> Table:

@@ -15,9 +15,9 @@ from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault,
 from ordermill.operators.lookup import lookup
 from ordermill.operators.ranking import keep_first
 from ordermill.plans.dimensions import extend_dimensions
-from ordermill.sources.merging import replace_by_key, stored_matches
 from ordermill.schemas import CLEAN_ORDERS, DATE, LONG, RAW_ORDERS, TEXT, TIME, schema
 from ordermill.scratch import materialize
+from ordermill.sources.merging import replace_by_key, stored_matches
 from ordermill.sources.table import LoadTag, Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_batch
@@ -27,6 +27,7 @@ ORDER_STATUS = schema(
 )
 
 _KEY = ["order_id"]
+_BEFORE_ALL = -(2**63)
 
 
 def invalid_rows_table(warehouse: Warehouse) -> Table:
@@ -50,10 +51,10 @@ def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Cle
     clean = warehouse.side_table("clean_orders", schema(CLEAN_ORDERS, ingest_seq=LONG), "order_date")
     firsts = materialize(keep_first(valid_orders(raw, rules).select(*clean.schema.names), _KEY))
     rivals = stored_matches(clean, firsts, _KEY, ["ingest_seq"])
-    contests = lookup(rivals, firsts.select(*_KEY, F.col("ingest_seq").alias("new_seq")), _KEY)
-    is_beaten = F.isnotnull("ingest_seq") & (F.col("new_seq") < F.col("ingest_seq"))
-    winners = firsts.join(contests.where(~is_beaten).select(*_KEY).distinct(), _KEY, "left_anti")
-    replace_by_key(clean, winners, contests.where(is_beaten), _KEY)
+    stored = rivals.groupBy(*_KEY).agg(F.min(F.coalesce("ingest_seq", F.lit(_BEFORE_ALL))).alias("stored_seq"))
+    is_earlier = F.col("ingest_seq") < F.col("stored_seq")
+    winners = firsts.join(stored, _KEY, "left").where(F.isnull("stored_seq") | is_earlier)
+    replace_by_key(clean, winners, lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), _KEY)
 
 
 def mart_batch(warehouse: Warehouse, orders: DataFrame, tag: LoadTag) -> None:
