@@ -41,7 +41,7 @@ _OPTIONS = {
     "--table": {"choices": SNAPSHOT_TABLES, "default": "order_mart"},
     "--source": _DATABASE_FILE,
     "--source-table": {"required": True},
-    "--split-by": {"default": "order_date", "help": "numeric or date column by which to read in parallel"},
+    "--split-by": {"nargs": "+", "default": jdbc.ORDER_SPLIT, "help": "numeric or date columns to read ranges of"},
     "--target": _DATABASE_FILE,
     "--target-table": {"required": True},
     "--keep-definition": {"action": "store_true", "help": "empty the target table instead of recreating it"},

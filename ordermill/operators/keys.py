@@ -1,10 +1,13 @@
-"""Repeated keys and surrogate ids, which Parquet tables neither forbid nor hand out."""
+"""What a database does with keys and Parquet doesn't: spot repeats, narrow a search and hand out ids."""
 
+import heapq
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.logic import any_of
 from ordermill.operators.ordered import number_rows
 
 
@@ -13,9 +16,29 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def covering_ranges(rows: DataFrame, column: str, most: int = 16) -> Column:
+    """A condition of a few ranges that every value of a whole-number column meets.
+
+    Order numbers rise with time, so on a stored table it lets Parquet skip the row groups that a batch
+    can't match. A plain minimum and maximum wouldn't: one placeholder id stretches them over everything.
+    """
+    value = F.col(column)
+    # Steps of under 2% in size, so all 64-bit numbers fall into fewer than 6,000 of them.
+    step = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * 64)
+    spans = [row[1:] for row in rows.groupBy(step).agg(F.min(value), F.max(value)).collect()]
+    condition = value.isNull() if (None, None) in spans else F.lit(False)
+    if spans := sorted(span for span in spans if span != (None, None)):
+        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+        widest = heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+        condition |= any_of(value.between(low, high) for low, high in zip(edges[::2], edges[1::2], strict=True))
+    return condition
+
+
 def next_id(stored: DataFrame, id_column: str = "id") -> int:
     """The lowest positive id above every stored one."""
-    return max(stored.agg(F.max(id_column)).first()[0] or 0, 0) + 1
+    highest = stored.select(id_column).where(F.col(id_column) > 0).orderBy(F.desc(id_column)).first()
+    return highest[0] + 1 if highest else 1
 
 
 def absent_with_ids(candidates: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ def lookup(
     A table that Spark already knows to be small is left to Spark. Any other is written out and measured:
     within the limit it is broadcast, and beyond it the most frequent keys of ``rows`` are salted.
     """
-    if _is_known_to_be_small(table):
+    if is_known_to_be_small(table):
         return join_on(rows, table, on, how, nulls_match)
     table = materialize(table)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -51,7 +51,8 @@ def join_on(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _is_known_to_be_small(table: DataFrame) -> bool:
+def is_known_to_be_small(table: DataFrame) -> bool:
+    """Whether Spark's size estimate alone lets it broadcast the table. No job is run."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 

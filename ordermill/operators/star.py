@@ -4,6 +4,7 @@ Values compare exactly throughout: a padded or recased name is a member of its o
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,25 @@ from pyspark.sql.types import StringType
 from ordermill.functions.text import has_text
 from ordermill.operators.frames import one_row_each, union_all
 from ordermill.operators.lookup import lookup
-from ordermill.schemas import BRIDGE_KEY, CATEGORY, PRODUCT, Dimension
+from ordermill.operators.ordered import number_rows
+from ordermill.schemas import BRIDGE_KEY, CATEGORY, PRODUCT, QUANTITY, REGION, STATUS, Dimension
 
 DimensionRows = Mapping[Dimension, DataFrame]
 
 _MEMBER = "_member"
 
 
+class NewMembers(NamedTuple):
+    size: int
+    rows: DataFrame
+
+
+def value_combinations(orders: DataFrame) -> DataFrame:
+    """A far smaller stand-in for ``orders`` with the same members and the same product-category pairs."""
+    groups = ([PRODUCT, CATEGORY], [QUANTITY, REGION, STATUS])
+    return union_all(orders.select(*(dimension.column for dimension in group)).distinct() for group in groups)
+
+
 def distinct_members(orders: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Every ``dimension`` and ``member`` (as text) that the orders use, blank values aside."""
     values = one_row_each(
@@ -29,10 +42,10 @@ def distinct_members(orders: DataFrame, dimensions: Sequence[Dimension]) -> Data
 
 
 def members_of(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """One dimension's part of :func:`distinct_members`, named and typed as that dimension stores it."""
+    """One dimension's part of a frame with several, its members named and typed as it stores them."""
     stored = dimension.schema[dimension.member_column]
     own = members.where(F.col("dimension") == dimension.column)
-    return own.select(F.col("member").try_cast(stored.dataType).alias(stored.name))
+    return own.withColumn(stored.name, F.col("member").try_cast(stored.dataType)).drop("dimension", "member")
 
 
 def stacked_members(dimensions: DimensionRows) -> DataFrame:
@@ -47,15 +60,38 @@ def stacked_members(dimensions: DimensionRows) -> DataFrame:
     )
 
 
+def new_members(orders: DataFrame, dimensions: DimensionRows) -> dict[Dimension, NewMembers]:
+    """The values of ``orders`` that each dimension lacks, with dense ids above its stored ones, in value order.
+
+    All dimensions share one scan, one join and one numbering. Each then shifts its stretch of the numbers.
+    """
+    stored = stacked_members(dimensions)
+    absent = distinct_members(orders, list(dimensions)).join(stored, ["dimension", "member"], "left_anti")
+    by_value = F.when(F.col("dimension") == QUANTITY.column, F.col("member").try_cast("int"))
+    numbered = number_rows(absent.withColumn("by_value", by_value), ["dimension", "by_value", "member"], "number")
+    stretches = union_all([stored, numbered]).groupBy("dimension").agg(
+        F.count("number"), F.greatest(F.max("id"), F.lit(0)) + 1 - F.zeroifnull(F.min("number"))
+    )
+    sizes_and_shifts = {name: (size, shift) for name, size, shift in stretches.collect()}
+
+    def of(dimension: Dimension) -> NewMembers:
+        size, shift = sizes_and_shifts.get(dimension.column, (0, 0))
+        member_id = (F.col("number") + shift).alias("id")
+        return NewMembers(size, members_of(numbered, dimension).select(member_id, dimension.member_column))
+
+    return {dimension: of(dimension) for dimension in dimensions}
+
+
 def with_member_id(orders: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Add the id of each row's member, null if it has none. No row is lost or multiplied.
 
-    A dimension that is keyed by text also serves a numeric column, matched by its plain text.
+    A dimension that is keyed by text also serves a numeric column, matched by its plain text. Nothing
+    enforces unique members in a file, so of repeated ones the lowest id is used.
     """
     value = F.col(dimension.column)
     if isinstance(members.schema[dimension.member_column].dataType, StringType):
         value = value.cast("string")
-    ids = members.select(F.col(dimension.member_column).alias(_MEMBER), F.col("id").alias(dimension.id_column))
+    ids = members.groupBy(F.col(dimension.member_column).alias(_MEMBER)).agg(F.min("id").alias(dimension.id_column))
     return lookup(orders.withColumn(_MEMBER, value), ids, [_MEMBER]).drop(_MEMBER)
 
 

@@ -23,7 +23,7 @@ from ordermill.period import Period
 from ordermill.plans.jobs import job
 from ordermill.schemas import LONG, ORDER_COLUMNS, RAW_ORDERS, TEXT, schema
 from ordermill.scratch import materialize
-from ordermill.sources.merging import replace_by_key, stored_matches
+from ordermill.sources.merging import replace_orders, stored_orders
 from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
 
@@ -102,7 +102,7 @@ def merge_corrections(warehouse: Warehouse, rules: CleanseRules = PERIOD_RULES)
     key = ["order_id"]
     versions = valid_orders(warehouse.raw.read(), rules).select("ingest_seq", *ORDER_COLUMNS)
     latest = materialize(keep_last(versions, key).drop("ingest_seq"))
-    outdated = stored_matches(warehouse.clean, latest, key)
-    replace_by_key(warehouse.clean, latest, outdated, key)
+    outdated = materialize(stored_orders(warehouse.clean, latest).select(*key, "order_date"))
+    replace_orders(warehouse.clean, outdated, latest)
     replaced = outdated.select(*key).distinct().withColumn("merge_action", F.lit("replaced"))
     return latest.select(*key).join(replaced, key, "left").fillna("inserted", ["merge_action"])

@@ -27,15 +27,18 @@ def extend_dimensions(
 ) -> dict[str, int]:
     """Give an id to each value of ``orders`` that its dimension lacks. Returns the new members per table.
 
-    The orders are scanned once for all dimensions. Running again after a stop adds only what is missing.
+    Missing dimensions are created. Running again after a stop adds only what is still lacking.
     """
-    members = materialize(star.distinct_members(orders, dimensions))
+    additions = star.new_members(orders, warehouse.read_dimensions(dimensions))
 
-    def extend(dimension: Dimension) -> tuple[str, int]:
+    def store(dimension: Dimension) -> None:
         table = warehouse.table(dimension.table)
-        return dimension.table, insert_absent(table, star.members_of(members, dimension), [dimension.member_column])
+        table.create()
+        if additions[dimension].size:
+            table.append(additions[dimension].rows)
 
-    return dict(side_by_side(warehouse.spark, extend, dimensions))
+    side_by_side(warehouse.spark, store, dimensions)
+    return {dimension.table: added.size for dimension, added in additions.items()}
 
 
 @job
@@ -48,8 +51,8 @@ def extend_bridge(warehouse: Warehouse, orders: DataFrame) -> int:
 @job
 def build_dimensions(warehouse: Warehouse) -> dict[str, int]:
     """Extend all five dimensions, then the bridge, from the whole clean table. Returns new rows per table."""
-    orders = warehouse.clean.read()
-    return extend_dimensions(warehouse, orders) | {"name_category": extend_bridge(warehouse, orders)}
+    values = materialize(star.value_combinations(warehouse.clean.read()))
+    return extend_dimensions(warehouse, values) | {"name_category": extend_bridge(warehouse, values)}
 
 
 @job

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import star
 from ordermill.operators.frames import union_all
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import join_on, lookup
 from ordermill.period import CHECK_DATE, CLOSING_DATE, RELOAD_PERIOD, STANDARD_PERIOD, Period
 from ordermill.plans import cleansing, delivery, dimensions, landing, mart, refresh
 from ordermill.schemas import (
@@ -27,6 +27,7 @@ from ordermill.schemas import (
     WAREHOUSE_TABLES,
 )
 from ordermill.scratch import new_folder
+from ordermill.sources.catalog import STORAGE_COLUMNS
 from ordermill.sources.snapshot import read_snapshot
 from ordermill.sources.warehouse import Warehouse
 
@@ -91,9 +92,9 @@ def upsert_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all five dimensions after they were extended, with the id that each had before."""
     warehouse = Warehouse.sandbox(spark, data_dir, ["clean_orders", *_DIMENSION_TABLES, "name_category"])
-    before = star.stacked_members(warehouse.read_dimensions()).withColumnRenamed("id", "prior_id")
+    before = star.stacked_members(warehouse.read_dimensions()).selectExpr("dimension", "id", "id AS prior_id")
     dimensions.build_dimensions(warehouse)
-    return star.stacked_members(warehouse.read_dimensions()).join(before, ["dimension", "member"], "left")
+    return join_on(star.stacked_members(warehouse.read_dimensions()), before, ["dimension", "id"])
 
 
 def create_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,9 @@ def create_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole bridge after missing pairs were added, with the id that each pair had before."""
     warehouse = Warehouse.sandbox(spark, data_dir, ["clean_orders", PRODUCT.table, CATEGORY.table, "name_category"])
-    before = warehouse.bridge.read().withColumnRenamed("id", "prior_id")
+    before = warehouse.bridge.read().selectExpr("id", "id AS prior_id")
     dimensions.extend_bridge(warehouse, warehouse.clean.read())
-    return warehouse.bridge.read().join(before, list(BRIDGE_KEY), "left")
+    return join_on(warehouse.bridge.read().select(*BRIDGE_KEY, "id"), before, ["id"])
 
 
 def merge_dimension_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,14 +183,15 @@ def resume_first_build(spark: SparkSession, data_dir: str, period: Period = STAN
         if stage == "mart":
             break
     logger.info("run after the restart: %s", dict(refresh.build_from_batch(warehouse, batch, period, "first")))
-    return _inventory(warehouse).drop("column_count")
+    return _inventory({name: warehouse.table(name).read() for name in WAREHOUSE_TABLES}).drop("column_count")
 
 
 def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tables of a warehouse that had only two, and which of them were created."""
     warehouse = Warehouse.sandbox(spark, data_dir, ["clean_orders", REGION.table])
     created = F.col("table_name").isin(warehouse.ensure_tables())
-    return _inventory(warehouse).select("table_name", created.alias("created"), "column_count", "row_count")
+    tables = {name: spark.table(f"{warehouse.namespace}.{name}").drop(*STORAGE_COLUMNS) for name in WAREHOUSE_TABLES}
+    return _inventory(tables).select("table_name", created.alias("created"), "column_count", "row_count")
 
 
 def sync_replica(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +216,7 @@ def refresh_revenue_summary(spark: SparkSession, data_dir: str, period: Period =
     return delivery.revenue_summary_table(warehouse).read()
 
 
-def _inventory(warehouse: Warehouse) -> DataFrame:
-    tables = {name: warehouse.table(name).read() for name in WAREHOUSE_TABLES}
+def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.agg(
             F.lit(name).alias("table_name"),

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A table has a folder per month; listing a few years of them is quicker without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A refresh or a streaming batch compiles more plans than the default cache holds until the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -13,6 +13,9 @@ from ordermill import filesystem
 from ordermill.functions.dates import months_condition
 from ordermill.sources.table import UNDATED, Manifest, Table
 
+# The partition columns that a registered table has after its declared ones.
+STORAGE_COLUMNS = ("load_id", "month")
+
 
 def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} {_location(spark, path)}")

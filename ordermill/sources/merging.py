@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ordermill.operators.frames import months_in
-from ordermill.operators.keys import absent_with_ids
+from ordermill.operators.keys import absent_with_ids, covering_ranges
 from ordermill.operators.lookup import lookup
-from ordermill.scratch import materialize
 from ordermill.sources.table import Notes, Table
 
 
@@ -23,20 +22,18 @@ def insert_absent(table: Table, candidates: DataFrame, key: Sequence[str]) -> in
     return added
 
 
-def stored_matches(table: Table, incoming: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """The key, date and ``columns`` of the stored rows whose key is in ``incoming``, which has each once."""
-    stored = table.read().select(*dict.fromkeys([*key, table.date_column, *columns]))
-    return materialize(lookup(stored, incoming.select(*key), key, "left_semi"))
+def stored_orders(table: Table, incoming: DataFrame) -> DataFrame:
+    """The stored rows of the orders in ``incoming``, which has each ``order_id`` once."""
+    candidates = table.read().where(covering_ranges(incoming, "order_id"))
+    return lookup(candidates, incoming.select("order_id"), ["order_id"], "left_semi")
 
 
-def replace_by_key(
-    table: Table, rows: DataFrame, outdated: DataFrame, key: Sequence[str], notes: Notes | None = None
-) -> None:
-    """Store ``rows`` in place of all stored rows with the same key, in one change.
+def replace_orders(table: Table, outdated: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
+    """Remove some orders and add ``rows``, in one change.
 
-    ``outdated`` holds the keys and dates of those stored rows. Only their months are rewritten; rows for
-    other months are appended to them.
+    ``outdated`` holds the ids and dates of the stored rows of those orders. Only their months are
+    rewritten; rows for other months are appended to them.
     """
     months = months_in(outdated, table.date_column)
-    survivors = lookup(table.read(months), outdated.select(*key).distinct(), key, "left_anti")
+    survivors = lookup(table.read(months), outdated.select("order_id").distinct(), ["order_id"], "left_anti")
     table.replace_months(months, survivors.unionByName(rows.select(*table.schema.names)), notes)

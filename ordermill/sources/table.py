@@ -59,6 +59,10 @@ class Manifest:
     def superseded_months(self) -> Months:
         return [_month_in(name) for name in self.superseded]
 
+    def owns(self, months: Months) -> bool:
+        """Whether all rows of these months lie in the table's own monthly folders."""
+        return not self.origin or {*months} <= {*self.superseded_months}
+
     def without(self, months: Months) -> Self:
         folders = [folder for folder in self.folders if _month_in(folder) not in months]
         superseded = {*self.superseded, *(f"month={month or UNDATED}" for month in months)}
@@ -94,6 +98,8 @@ class Table:
     schema: StructType
     date_column: str | None = None
     after_change: Callable[["Table"], None] | None = None
+    # Whether a write first shuffles the rows by month. Rows that come from monthly files don't need it.
+    regroups: bool = True
 
     @property
     def data_path(self) -> str:
@@ -149,9 +155,11 @@ class Table:
         survivors = self._scan(old, months[:1] + months[-1:]).where(~inside)
         return self._load(survivors.unionByName(rows), old.without(months)).where(inside)
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table into few folders of its own, after many small appends or to let go of its origin."""
-        return self.overwrite(self.read())
+    def compact(self, months: Months | None = None) -> DataFrame:
+        """Rewrite some months after many small loads, or the whole table, which also lets go of its origin."""
+        if months is not None:
+            return self.replace_months(months, self.read(months))
+        return self.overwrite(self.read() if self.date_column else self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed loads, for a retention policy to expire."""
@@ -180,9 +188,11 @@ class Table:
     def _load(self, rows: DataFrame, kept: Manifest, notes: Notes | None = None) -> DataFrame:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.date_column:
-            # Rebalancing merges small months into one task and splits a hot month over many.
-            by_month = rows.withColumn("month", month_of(self.date_column)).hint("rebalance", "month")
-            rows = by_month.sortWithinPartitions("month", self.date_column)
+            rows = rows.withColumn("month", month_of(self.date_column))
+            if self.regroups:
+                # Rebalancing merges small months into one task and splits a hot month over many.
+                rows = rows.hint("rebalance", "month")
+            rows = rows.sortWithinPartitions("month", self.date_column)
         load = f"load_id={uuid4().hex}"
         rows.write.parquet(f"{self.data_path}/{load}", partitionBy="month" if self.date_column else None)
 

@@ -17,7 +17,7 @@ from ordermill.operators.ranking import keep_first
 from ordermill.plans.dimensions import extend_dimensions
 from ordermill.schemas import CLEAN_ORDERS, DATE, LONG, RAW_ORDERS, TEXT, TIME, schema
 from ordermill.scratch import materialize
-from ordermill.sources.merging import replace_by_key, stored_matches
+from ordermill.sources.merging import replace_orders, stored_orders
 from ordermill.sources.table import LoadTag, Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_batch
@@ -50,11 +50,11 @@ def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Cle
 
     clean = warehouse.side_table("clean_orders", schema(CLEAN_ORDERS, ingest_seq=LONG), "order_date")
     firsts = materialize(keep_first(valid_orders(raw, rules).select(*clean.schema.names), _KEY))
-    rivals = stored_matches(clean, firsts, _KEY, ["ingest_seq"])
+    rivals = materialize(stored_orders(clean, firsts).select(*_KEY, "order_date", "ingest_seq"))
     stored = rivals.groupBy(*_KEY).agg(F.min(F.coalesce("ingest_seq", F.lit(_BEFORE_ALL))).alias("stored_seq"))
     is_earlier = F.col("ingest_seq") < F.col("stored_seq")
     winners = firsts.join(stored, _KEY, "left").where(F.isnull("stored_seq") | is_earlier)
-    replace_by_key(clean, winners, lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), _KEY)
+    replace_orders(clean, lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), winners)
 
 
 def mart_batch(warehouse: Warehouse, orders: DataFrame, tag: LoadTag) -> None:
@@ -80,8 +80,8 @@ def status_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Clea
         F.col("order_date").alias("first_date"),
     )
     news = materialize(_fold_statuses(messages))
-    known = stored_matches(statuses, news, _KEY, statuses.schema.names)
-    replace_by_key(statuses, _fold_statuses(news.unionByName(known)), known, _KEY, tag.note)
+    known = materialize(stored_orders(statuses, news))
+    replace_orders(statuses, known, _fold_statuses(news.unionByName(known)), tag.note)
 
 
 def _fold_statuses(statuses: DataFrame) -> DataFrame:

@@ -16,11 +16,13 @@ from ordermill.functions.numbers import money_sum
 from ordermill.functions.orders import is_cancelled
 from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault, valid_orders
 from ordermill.operators.frames import union_all
+from ordermill.operators.keys import covering_ranges
 from ordermill.operators.lookup import join_on, lookup
 from ordermill.operators.ranking import keep_last
 from ordermill.quality.checks import ACCURACY, COMPLETENESS, CONSISTENCY, VALIDITY, standard_checks
 from ordermill.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_SUM, TEXT, schema
 from ordermill.scratch import materialize
+from ordermill.sources.merging import stored_orders
 from ordermill.sources.table import LoadTag, Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_batch
@@ -69,7 +71,8 @@ def check_counts_batch(warehouse: Warehouse, mart_rows: DataFrame, tag: LoadTag)
     tallies = materialize(dated.groupBy(*key).agg(F.count("*").alias("row_count"), *violations))
 
     if not counts.has_loaded(tag):
-        earlier = lookup(ledger.read(), tallies.select(*key), key, "left_semi", nulls_match=True)
+        candidates = ledger.read().where(covering_ranges(tallies, "order_id"))
+        earlier = lookup(candidates, tallies.select(*key), key, "left_semi", nulls_match=True)
         seen = earlier.groupBy(*key).agg(F.sum("row_count").alias("seen"))
         becomes_duplicate = (F.col("seen") < 2) & (F.col("seen") + F.col("row_count") >= 2)
         changes = join_on(tallies, seen, key, nulls_match=True).fillna(0, ["seen"])
@@ -88,7 +91,7 @@ def revenue_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Cle
     latest = materialize(keep_last(valid_orders(raw, rules).select(*_VERSION_LEDGER.names), key))
 
     if not revenue.has_loaded(tag):
-        before = keep_last(lookup(ledger.read(), latest.select(*key), key, "left_semi"), key)
+        before = keep_last(stored_orders(ledger, latest), key)
         after = keep_last(before.unionByName(latest), key)
         figures = (
             union_all([revenue.read(), _contribution(after, 1), _contribution(before, -1)])

@@ -1,11 +1,13 @@
 """Rows come back unchanged from CSV files and from an embedded database, which needs no server."""
 
 import itertools
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from ordermill.plans.landing import LandingReport, land_files
 from ordermill.schemas import ORDER_MART, RAW_ORDERS, TEXT, schema
@@ -53,7 +55,7 @@ def test_other_line_ends_must_be_stated(spark, tmp_path):
         delimited.read_csv(spark, str(tmp_path), columns)
 
 
-@pytest.mark.parametrize("split_by", ["order_date", "order_id"])
+@pytest.mark.parametrize("split_by", [["order_date"], ["order_id"], ["price", "order_date"]])
 def test_replication_replaces_the_copy(spark, odd_dir, new_database, split_by):
     source, target, mart = new_database(), new_database(), read_snapshot(spark, odd_dir, "order_mart")
     source.recreate("mart", mart)
@@ -62,19 +64,26 @@ def test_replication_replaces_the_copy(spark, odd_dir, new_database, split_by):
     assert bag(target.read(spark, "mart_copy", split_by, ORDER_MART)) == bag(mart)
 
 
+def test_read_is_balanced_despite_a_hot_id_and_extreme_ones(spark, odd_dir, new_database):
+    database, orders = replace(new_database(), connections=8), read_snapshot(spark, odd_dir, "clean_orders")
+    database.recreate("orders", orders)
+    parts = database.read(spark, "orders", ["order_id", "order_date"]).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in tuples(parts)) < orders.count() / 6 < orders.where("order_id = 0").count()
+
+
 def test_refill_keeps_text_and_times_in_any_time_zone(spark, odd_dir, new_database, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     database, raw = new_database(), read_snapshot(spark, odd_dir, "raw_orders")
     database.recreate("landing", raw_orders(spark, {}))
     for _ in range(2):
         database.refill("landing", raw)
-    assert bag(database.read(spark, "landing", "ingest_seq", RAW_ORDERS)) == bag(raw)
+    assert bag(database.read(spark, "landing", ["ingest_seq"], RAW_ORDERS)) == bag(raw)
 
 
 def test_refill_keeps_the_definition(spark, new_database):
     database = new_database()
     database.execute(spark, 'CREATE TABLE numbers ("id" BIGINT CHECK ("id" < 10))')
-    assert database.read(spark, "numbers", "id").isEmpty()
+    assert database.read(spark, "numbers", ["id"]).isEmpty()
     assert database.refill("numbers", spark.range(3)) == 3
     with pytest.raises(Py4JJavaError, match="check constraint"):
         database.execute(spark, "INSERT INTO numbers VALUES (10)")
@@ -90,7 +99,7 @@ def test_load_starts_over_when_a_retried_task_inserted_twice(spark, new_database
 
     monkeypatch.setattr(jdbc.Database, "_write", write_with_one_repeat)
     database.recreate("numbers", spark.range(3))
-    assert sorted(tuples(database.read(spark, "numbers", "id"))) == [(0,), (1,), (2,)]
+    assert sorted(tuples(database.read(spark, "numbers", ["id"]))) == [(0,), (1,), (2,)]
 
 
 def test_connection_details_stay_out_of_logs():

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.gaps import missing_ranges
+from ordermill.operators.keys import covering_ranges
 from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from ordermill.operators.ordered import OrderedGroups, number_rows
 from ordermill.operators.ranking import exact_quantiles, top_per_group
@@ -86,6 +87,14 @@ def test_long_top_lists_equal_short_ones(skewed, configure):
     assert bag(top_per_group(skewed, ["key"], ["value", "id"], 50, "place")) == expected
 
 
+def test_covering_ranges_hold_every_value_and_leave_out_the_widest_gaps(spark):
+    values = [None, -(2**63), 0, 5, *range(10**9, 10**9 + 50, 7), 2**63 - 1]
+    batch = frame(spark, [(value,) for value in values], "n long")
+    stored = frame(spark, [(value,) for value in [*values, -1, 3, 1000, 10**12]], "n long")
+    assert {row.n for row in stored.where(covering_ranges(batch, "n", most=4)).collect()} == {*values, 3}
+    assert stored.where(covering_ranges(batch.limit(0), "n")).isEmpty()
+
+
 def test_gaps_are_found_at_word_edges_and_type_limits(spark):
     numbers = [-(2**63), -65, -64, -1, 0, 0, 62, 64, None, *range(128, 320), 2**63 - 1]
     gaps = missing_ranges(frame(spark, [(number,) for number in numbers], "n long"), "n")

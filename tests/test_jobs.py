@@ -17,7 +17,7 @@ from ordermill.sources.queries import land_raw
 from ordermill.sources.snapshot import read_snapshot
 from tests.comparison import bag, tuples
 from tests.plain_python import landed
-from tests.rows import FEBRUARY, JANUARY, MARCH, clean_orders, feed_orders, mart_orders, raw_orders
+from tests.rows import FEBRUARY, JANUARY, MARCH, clean_orders, feed_orders, frame, mart_orders, raw_orders
 
 
 @pytest.fixture
@@ -112,6 +112,13 @@ def test_appending_doubles_a_period_and_reloading_does_not(spark, warehouse):
     assert warehouse.mart.read().count() == 1
 
 
+def test_repeated_member_does_not_multiply_mart_rows(spark, warehouse):
+    warehouse.clean.overwrite(clean_orders(spark, {}))
+    warehouse.table("dim_region").append(frame(spark, [(4, "Тверь"), (2, "Тверь")], "id long, name string"))
+    mart.load_mart(warehouse, JANUARY)
+    assert tuples(warehouse.mart.read().select("region_id")) == [(2,)]
+
+
 def test_failed_mart_load_names_the_job_and_appends_nothing(spark, warehouse, tmp_path):
     warehouse.clean.overwrite(clean_orders(spark, {}))
     warehouse.table("dim_region").create(origin=str(tmp_path / "lost"))

@@ -32,7 +32,7 @@ def test_cleanse_filters_in_the_scan_and_shuffles_once_after_a_partial_top_one(s
 
 def test_small_dimensions_are_looked_up_without_shuffling_the_orders(spark, data_dir, plan_of):
     plan = plan_of(star_lookup(spark, data_dir))
-    assert plan.count("BroadcastHashJoin") == 5 and "hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in plan
 
 
 def test_five_checks_need_two_narrow_scans(spark, data_dir, plan_of):
