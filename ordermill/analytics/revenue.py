@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of
-from ordermill.functions.numbers import money_sum
+from ordermill.functions.numbers import from_cents, money_sum
 from ordermill.functions.orders import is_cancelled
+from ordermill.functions.sketches import partition_bundle
 from ordermill.functions.text import has_text
 from ordermill.operators.lookup import lookup
 from ordermill.period import Period
@@ -78,17 +79,29 @@ def cancellation_rates(mart: DataFrame) -> DataFrame:
     )
 
 
-def amount_percentiles(mart: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Per category and region: exact extremes, and order amounts within ``rank_error`` of p50, p90 and p99."""
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("total_amount", list(quantiles.values()), round(1 / rank_error))
-    return (
-        mart.where(F.isnotnull("total_amount"))
-        .groupBy("product_category", "region")
+def amount_percentiles(mart: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Per category and region: the exact extremes of the order amounts, and estimates of p50, p90 and p99.
+
+    Each estimate is an amount that occurs. With KLL sketches of the default size, its rank is off by
+    less than 0.05% of the group in 99 cases of 100.
+    """
+    group, quantiles = ["product_category", "region"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    amount = F.col("total_amount")
+    partial = (
+        mart.where(amount.isNotNull())
+        .groupBy(*group, partition_bundle())
         .agg(
-            F.count("*").alias("row_count"),
-            F.min("total_amount").alias("min_amount"),
-            F.max("total_amount").alias("max_amount"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
+            F.count("*").alias("rows"),
+            F.min(amount).alias("lowest"),
+            F.max(amount).alias("highest"),
+            F.kll_sketch_agg_bigint((amount * 100).cast("long"), sketch_size).alias("sketch"),
         )
     )
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size)
+    cents = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(quantiles.values())))
+    return partial.groupBy(*group).agg(
+        F.sum("rows").alias("row_count"),
+        F.min("lowest").alias("min_amount"),
+        F.max("highest").alias("max_amount"),
+        *(from_cents(cents[index]).alias(name) for index, name in enumerate(quantiles)),
+    )

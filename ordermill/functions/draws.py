@@ -5,12 +5,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordermill.schemas import MONEY
+from ordermill.functions.numbers import from_cents
 
 _RESOLUTION = 2**53
 
@@ -37,8 +36,7 @@ class Draws:
 
     def amount(self, topic: str, low: int, high: int) -> Column:
         """An amount in cents from ``low`` through ``high``."""
-        cents = self.below(topic, (high - low) * 100 + 1) + low * 100
-        return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+        return from_cents(self.below(topic, (high - low) * 100 + 1) + low * 100)
 
     def uuid(self, topic: str) -> Column:
         """Text in the form of a version 4 UUID."""

@@ -1,5 +1,7 @@
 """Numbers to text and back. A value that doesn't fit becomes null instead of raising."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,10 @@ def money(value: ColumnLike) -> Column:
     return as_column(value).try_cast(MONEY)
 
 
+def from_cents(cents: Column) -> Column:
+    return money(cents * F.lit(Decimal("0.01")))
+
+
 def line_total(quantity: ColumnLike, price: ColumnLike) -> Column:
     """Quantity times a price that is already in cents."""
     return money(as_column(quantity) * as_column(price))

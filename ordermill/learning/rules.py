@@ -5,6 +5,7 @@ months, which played no part in the learning.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -69,9 +70,7 @@ def suggest_rules(
     Values on less than ``rare_share`` of the rows are taken for errors, and as large a share may lie
     outside a range. ``still_holds`` tells whether the recent months stay within the tolerance too.
     """
-    # A percentile, so that a few orders dated far ahead don't pass for the present.
-    latest = F.percentile_approx("order_date", 1 - rare_share)
-    cutoff = mart.agg(F.add_months(month_of(latest), 1 - recent_months)).first()[0]
+    cutoff = F.add_months(F.lit(_latest_month(mart, rare_share)), 1 - recent_months)
     rows = mart.withColumn("is_recent", F.coalesce(F.col("order_date") >= cutoff, F.lit(False)))
     history = rows.where(~F.col("is_recent"))
 
@@ -95,6 +94,13 @@ def suggest_rules(
     )
 
 
+def _latest_month(mart: DataFrame, rare_share: float) -> date | None:
+    """The last month with a real share of the rows, so that a few orders dated far ahead don't count."""
+    sizes = dict(mart.groupBy(month_of()).count().collect())
+    enough = rare_share * sum(sizes.values())
+    return max((month for month, size in sizes.items() if month and size >= enough), default=None)
+
+
 def _track_records(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that each rule applies to and those that break it, in the history and recently."""
     checks = as_checks(rules)
@@ -118,9 +124,9 @@ def _common_values(history: DataFrame, rare_share: float) -> dict[str, Sequence[
 
 def _ranges(history: DataFrame, rare_share: float) -> list[Rule]:
     tails = [rare_share / 2, 1 - rare_share / 2]
-    bounds = history.agg(*(F.percentile_approx(name, tails).alias(name) for name in RANGED_COLUMNS)).first()
+    bounds = history.approxQuantile(list(RANGED_COLUMNS), tails, rare_share / 20)
     return [
-        Rule("range", name, f"{name} BETWEEN {limits[0]} AND {limits[1]}")
-        for name, limits in bounds.asDict().items()
+        Rule("range", name, f"{name} BETWEEN {limits[0]:.12g} AND {limits[1]:.12g}")
+        for name, limits in zip(RANGED_COLUMNS, bounds, strict=True)
         if limits
     ]

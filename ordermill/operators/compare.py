@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of
+from ordermill.functions.logic import any_of
 from ordermill.functions.numbers import money_sum
 from ordermill.operators.frames import months_in
 
-_DIGESTS = ("first_digest", "second_digest")
+# A digest is summed in three pieces of this width, so that the sums of trillions of rows fit 64 bits.
+_PIECE_BITS = 21
 
 
 def _both_sides(source: DataFrame, copy: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,16 +46,17 @@ def compare_by_month(source: DataFrame, copy: DataFrame, columns: Sequence[str])
 def differing_months(source: DataFrame, copy: DataFrame, columns: Sequence[str]) -> list[date | None]:
     """The months in which the two sides differ, found without shuffling any row.
 
-    Each row adds two independent 64-bit digests to its month on one side and subtracts them on the
-    other, so equal months cancel out whatever the order of their rows.
+    Each row adds its digest to its month on one side and subtracts it on the other, so equal months
+    cancel out whatever the order of their rows. A difference goes unseen with a chance of about 2^-63.
     """
     # The hash skips nulls, so their positions go in as well.
-    fields = [*columns, *(F.isnull(name) for name in columns)]
+    digest = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
     sign = F.when(F.col("in_source"), 1).otherwise(-1)
-    sums = [F.sum(sign * F.xxhash64(F.lit(name), *fields).cast("decimal(19,0)")) for name in _DIGESTS]
+    pieces = [F.shiftright("digest", piece * _PIECE_BITS).bitwiseAND(2**_PIECE_BITS - 1) for piece in range(3)]
     balances = (
         _both_sides(source, copy, columns)
-        .groupBy(month_of().alias("order_month"))
-        .agg(F.array(F.sum(sign), *sums).alias("balances"))
+        .select(month_of().alias("order_month"), "in_source", digest.alias("digest"))
+        .groupBy("order_month")
+        .agg(any_of(F.sum(sign * amount) != 0 for amount in [F.lit(1), *pieces]).alias("differs"))
     )
-    return months_in(balances.where(F.exists("balances", lambda balance: balance != 0)), "order_month")
+    return months_in(balances.where("differs"), "order_month")

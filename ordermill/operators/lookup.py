@@ -72,8 +72,10 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tupl
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     frequencies = rows.select(key.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    hottest = frequencies.orderBy(F.desc("count"), "key").take(min(4 * salts, _MOST_HOT_KEYS))
-    is_hot = key.isin([row.key for row in hottest])
+    # No more than ``most`` keys can each hold that share of the sample.
+    most = min(4 * salts, _MOST_HOT_KEYS)
+    hot = frequencies.where(F.col("count") * most >= frequencies.agg(F.sum("count")).scalar())
+    is_hot = key.isin([row.key for row in hot.collect()])
     row_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, row_salt), table.withColumn(_SALT, F.explode(table_salts))

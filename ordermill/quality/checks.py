@@ -44,9 +44,6 @@ class RowCheck:
     flag: str
     violation: Column
 
-    def flagged(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.flag, self.violation)
-
 
 @dataclass(frozen=True)
 class KeyCheck:
@@ -60,9 +57,9 @@ class KeyCheck:
         is_repeated = (F.count("*") > 1).cast("long")
         return rows.groupBy(*by, *self.key).agg(F.count("*").alias("row_count"), is_repeated.alias("violations"))
 
-    def flagged(self, rows: DataFrame) -> DataFrame:
+    def with_flag(self, flagged: DataFrame, rows: DataFrame) -> DataFrame:
         repeated = repeated_keys(rows, self.key).select(*self.key, F.lit(True).alias(self.flag))
-        return lookup(rows, repeated, self.key, nulls_match=True)
+        return lookup(flagged, repeated, self.key, nulls_match=True)
 
 
 @dataclass(frozen=True)
@@ -81,11 +78,12 @@ class DependencyCheck:
             F.sum("count").alias("row_count"), (F.sum(judged) - F.max(judged)).alias("violations")
         )
 
-    def flagged(self, rows: DataFrame) -> DataFrame:
+    def with_flag(self, flagged: DataFrame, rows: DataFrame) -> DataFrame:
         pairs = rows.select(self.determinant, self.dependent).dropna().groupBy(self.determinant, self.dependent).count()
         most_frequent = F.min_by(self.dependent, F.struct(-F.col("count"), self.dependent))
         usual = pairs.groupBy(self.determinant).agg(most_frequent.alias(self.flag))
-        return lookup(rows, usual, [self.determinant]).withColumn(self.flag, F.col(self.flag) != F.col(self.dependent))
+        is_unusual = F.col(self.flag) != F.col(self.dependent)
+        return lookup(flagged, usual, [self.determinant]).withColumn(self.flag, is_unusual)
 
 
 Check = RowCheck | KeyCheck | DependencyCheck
@@ -149,7 +147,9 @@ def monthly_scorecard(mart: DataFrame, period: Period, checks: Sequence[Check])
 
 def violating_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that break a check, whole, with one flag per check that is never null."""
+    flagged = rows
     for check in checks:
-        rows = check.flagged(rows)
+        is_row_check = isinstance(check, RowCheck)
+        flagged = flagged.withColumn(check.flag, check.violation) if is_row_check else check.with_flag(flagged, rows)
     flags = [check.flag for check in checks]
-    return rows.fillna(False, flags).where(any_of(map(F.col, flags)))
+    return flagged.fillna(False, flags).where(any_of(map(F.col, flags)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import is_date_text, month_of
 from ordermill.functions.draws import Draws
+from ordermill.functions.sketches import partition_bundle
 from ordermill.functions.text import folded, has_text, shape
 from ordermill.operators.frames import literal_rows
 from ordermill.operators.lookup import join_on, lookup
@@ -21,7 +22,6 @@ KEY_COLUMNS = ("order_id", "customer_id", "product_name")
 
 # A frequent-items sketch that tracks m values miscounts any value by less than this many rows in m.
 _SKETCH_ERROR_FACTOR = 3.5
-_PARTITIONS_PER_MERGE = 256
 
 
 def profile_columns(raw: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -58,12 +58,11 @@ def hot_values(
 ) -> DataFrame:
     """The non-null values on about ``share`` of all rows or more, from one scan in constant memory.
 
-    ``estimated_rows`` is off by at most ``error`` times the row count. Only sketches are shuffled, and
-    they merge in two levels, so no task receives one from every input partition.
+    ``estimated_rows`` is off by at most ``error`` times the row count. Only sketches are shuffled.
     """
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
     most = math.ceil(1 / (share - error))
-    partial = raw.groupBy(F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)).agg(
+    partial = raw.groupBy(partition_bundle()).agg(
         F.count("*").alias("row_count"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked)).alias(name) for name in columns),
     )

@@ -18,6 +18,7 @@ from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem
@@ -189,10 +190,7 @@ class Table:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.date_column:
             rows = rows.withColumn("month", month_of(self.date_column))
-            if self.regroups:
-                # Rebalancing merges small months into one task and splits a hot month over many.
-                rows = rows.hint("rebalance", "month")
-            rows = rows.sortWithinPartitions("month", self.date_column)
+            rows = (self._regrouped(rows) if self.regroups else rows).sortWithinPartitions("month", self.date_column)
         load = f"load_id={uuid4().hex}"
         rows.write.parquet(f"{self.data_path}/{load}", partitionBy="month" if self.date_column else None)
 
@@ -200,6 +198,12 @@ class Table:
         self._publish(replace(kept, version=kept.version + 1, folders=kept.folders + added, notes=notes))
         return self._scan(Manifest(folders=added))
 
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each small month into one task, and spread a hot month over many."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", "month")
+        return rows.repartitionByRange("month", F.spark_partition_id())
+
     def _publish(self, manifest: Manifest) -> None:
         name = _manifest_name(manifest.version)
         filesystem.publish_text(self.spark, f"{self.path}/manifests", name, json.dumps(asdict(manifest)))

@@ -18,7 +18,16 @@ from tests.rows import frame, raw_orders
 
 
 @pytest.fixture
-def new_database(spark, tmp_path):
+def set_jvm_zone(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    yield lambda name: zones.setDefault(zones.getTimeZone(name))
+    zones.setDefault(before)
+
+
+@pytest.fixture
+def new_database(spark, tmp_path, set_jvm_zone):
+    set_jvm_zone("UTC")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return lambda: jdbc.Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
 
@@ -71,7 +80,7 @@ def test_read_is_balanced_despite_a_hot_id_and_extreme_ones(spark, odd_dir, new_
     assert max(size for _, size in tuples(parts)) < orders.count() / 6 < orders.where("order_id = 0").count()
 
 
-def test_refill_keeps_text_and_times_in_any_time_zone(spark, odd_dir, new_database, configure):
+def test_refill_keeps_text_and_times_in_any_session_time_zone(spark, odd_dir, new_database, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     database, raw = new_database(), read_snapshot(spark, odd_dir, "raw_orders")
     database.recreate("landing", raw_orders(spark, {}))
@@ -80,6 +89,15 @@ def test_refill_keeps_text_and_times_in_any_time_zone(spark, odd_dir, new_databa
     assert bag(database.read(spark, "landing", ["ingest_seq"], RAW_ORDERS)) == bag(raw)
 
 
+def test_times_are_refused_rather_than_shifted_by_the_jvm_zone(spark, new_database, set_jvm_zone):
+    database = new_database()
+    database.recreate("landing", raw_orders(spark, {}))
+    set_jvm_zone("America/New_York")
+    with pytest.raises(ValueError, match="user.timezone=UTC"):
+        database.refill("landing", raw_orders(spark, {}, {}))
+    assert database.count(spark, "landing") == 1
+
+
 def test_refill_keeps_the_definition(spark, new_database):
     database = new_database()
     database.execute(spark, 'CREATE TABLE numbers ("id" BIGINT CHECK ("id" < 10))')

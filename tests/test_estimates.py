@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from ordermill.analytics.queries import approx_amount_percentiles, approx_distinct_customers
+from ordermill.analytics.revenue import amount_percentiles
+from ordermill.functions.numbers import from_cents
 from ordermill.quality.profiling import KEY_COLUMNS, hot_values, monthly_sample
 from ordermill.quality.queries import approx_hot_keys, audit_sample
 from ordermill.sources.snapshot import read_snapshot
@@ -28,11 +30,11 @@ def test_distinct_customers_are_within_five_percent(spark, any_dir):
         assert abs(customers - exact[tuple(group)]) <= max(2, 0.05 * exact[tuple(group)])
 
 
-def test_percentiles_are_amounts_near_their_rank(spark, any_dir):
+def _assert_amounts_near_their_rank(percentiles, mart):
     groups = defaultdict(list)
-    for row in read_snapshot(spark, any_dir, "order_mart").dropna(subset="total_amount").collect():
+    for row in mart.dropna(subset="total_amount").collect():
         groups[row.product_category, row.region].append(row.total_amount)
-    estimates = approx_amount_percentiles(spark, any_dir).collect()
+    estimates = percentiles.collect()
     assert len(estimates) == len(groups)
     for row in estimates:
         amounts = sorted(groups[row.product_category, row.region])
@@ -43,6 +45,19 @@ def test_percentiles_are_amounts_near_their_rank(spark, any_dir):
             assert first <= last and first - leeway <= q * len(amounts) <= last + leeway
 
 
+def test_percentiles_of_the_mart(spark, any_dir):
+    mart = read_snapshot(spark, any_dir, "order_mart")
+    _assert_amounts_near_their_rank(approx_amount_percentiles(spark, any_dir), mart)
+
+
+def test_percentiles_of_more_amounts_and_partitions_than_one_sketch_takes(spark):
+    amount = from_cents(F.pmod(F.xxhash64("id"), F.col("id") + 1) - 500)
+    mart = spark.range(100_000, numPartitions=300).withColumns(
+        {"product_category": F.lit("Книги"), "region": F.lit("Омск"), "total_amount": amount}
+    )
+    _assert_amounts_near_their_rank(amount_percentiles(mart), mart)
+
+
 def _assert_finds_the_hot_values(found, rows, columns):
     total = rows.count()
     exact = Counter((name, row[name]) for row in rows.collect() for name in columns if row[name] is not None)
@@ -59,7 +74,7 @@ def test_hot_keys_of_the_landing_table(spark, any_dir):
 
 def test_hot_values_among_more_values_than_a_sketch_holds(spark):
     value = F.when(F.col("id") % 240 == 0, "горячий").when(F.col("id") % 3 > 0, F.col("id").cast("string"))
-    rows = spark.range(90_000, numPartitions=3).select(value.alias("value"))
+    rows = spark.range(90_000, numPartitions=300).select(value.alias("value"))
     _assert_finds_the_hot_values(hot_values(rows, ["value"]), rows, ["value"])
 
 

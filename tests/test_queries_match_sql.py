@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against DuckDB, on the test tables and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -16,6 +17,22 @@ def _queries_with_sql():
                 yield pytest.param(getattr(queries, name), sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir):
+    """Starts all selected comparisons, a few at a time: one small query alone leaves most cores idle."""
+
+    def compare(query, sql, tables):
+        folder = {"given": data_dir, "odd": odd_dir}[tables]
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["query"], params["sql"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "odd"])
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+def test_query_matches_its_sql(comparisons, query, sql, tables):
+    comparisons[query, sql, tables].result()

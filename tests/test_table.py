@@ -86,6 +86,15 @@ def test_view_follows_every_kind_of_load(spark, warehouse, mart):
     assert tuple(spark.table(view).columns) == MART_COLUMNS
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_hot_month_of_identical_rows_is_written_by_several_tasks(spark, warehouse, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    order = mart_orders(spark, {}).first().asDict()
+    copies = spark.range(40_000, numPartitions=8).withColumns({name: F.lit(value) for name, value in order.items()})
+    stored = warehouse.mart.overwrite(copies)
+    assert stored.count() == 40_000 and len(stored.inputFiles()) > 2
+
+
 def test_tagged_load_lands_once_even_after_compaction(spark, warehouse):
     rows = mart_orders(spark, {})
     assert warehouse.mart.append_once(rows, LoadTag("writer", 0)).count() == 1
