@@ -50,6 +50,7 @@ class OrderedGroups:
     order_by: Sequence[str]
     # The group that ends each slice. No other can go on in the next one, so this has a row per slice.
     split_groups: DataFrame
+    has_task_per_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> Self:
@@ -104,5 +105,13 @@ class OrderedGroups:
         # Both broadcasts hold at most two rows per slice.
         split = join_on(self.sliced, F.broadcast(self.split_groups), self.group_by, "left_semi", True)
         carries = split.groupBy(*piece).agg(*aliased(per_piece)).select(*piece, *aliased(carried))
-        joined = join_on(self.sliced, F.broadcast(carries), piece, nulls_match=True)
-        return replace(self, sliced=joined.withColumns(results).drop(*carried))
+        joined = join_on(self._one_task_per_slice(), F.broadcast(carries), piece, nulls_match=True)
+        return replace(self, sliced=joined.withColumns(results).drop(*carried), has_task_per_slice=True)
+
+    def _one_task_per_slice(self) -> DataFrame:
+        """Left to a window's own hashing, several slices of a hot group could land in the same task."""
+        if self.has_task_per_slice:
+            return self.sliced
+        # Each slice was stored as one file.
+        tasks = max(len(self.sliced.inputFiles()), self.sliced.sparkSession.sparkContext.defaultParallelism)
+        return self.sliced.repartitionById(tasks, _SLICE)

@@ -54,10 +54,12 @@ class KeyCheck:
     key: Sequence[str]
 
     def per_group(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each key's ``row_count`` and its share of the ``violations``."""
         is_repeated = (F.count("*") > 1).cast("long")
         return rows.groupBy(*by, *self.key).agg(F.count("*").alias("row_count"), is_repeated.alias("violations"))
 
     def with_flag(self, flagged: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add this check's flag to ``flagged``, which is ``rows`` with the flags of earlier checks."""
         repeated = repeated_keys(rows, self.key).select(*self.key, F.lit(True).alias(self.flag))
         return lookup(flagged, repeated, self.key, nulls_match=True)
 

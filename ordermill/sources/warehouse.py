@@ -28,7 +28,10 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str = "", tables: Sequence[str] = ()) -> Self:
-        """A throwaway warehouse that starts with some tables of a snapshot and copies them on write."""
+        """A throwaway warehouse that starts with some tables of a snapshot and copies them on write.
+
+        Its files go when the application ends. A lasting metastore keeps the namespace, if a job made it.
+        """
         warehouse = cls(spark, scratch.new_folder(spark, "warehouse"), f"sandbox_{uuid4().hex[:12]}")
         for name in tables:
             warehouse.table(name).create(origin=snapshot_path(data_dir, name))

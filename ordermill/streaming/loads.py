@@ -97,10 +97,14 @@ def _fold_statuses(statuses: DataFrame) -> DataFrame:
 
 
 def stream_cleanse(
-    warehouse: Warehouse, raw: DataFrame, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    raw: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    rules: CleanseRules = PERIOD_RULES,
 ) -> StreamingQuery:
     """Keep each order's first valid row in the clean table, in whatever order the messages come."""
-    return for_each_batch(raw, partial(cleanse_batch, warehouse), checkpoint, trigger)
+    return for_each_batch(raw, partial(cleanse_batch, warehouse, rules=rules), checkpoint, trigger)
 
 
 def stream_mart(
@@ -111,7 +115,11 @@ def stream_mart(
 
 
 def stream_statuses(
-    warehouse: Warehouse, raw: DataFrame, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    raw: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    rules: CleanseRules = PERIOD_RULES,
 ) -> StreamingQuery:
     """Keep every order's first and current status, and its number of messages."""
-    return for_each_batch(raw, partial(status_batch, warehouse), checkpoint, trigger)
+    return for_each_batch(raw, partial(status_batch, warehouse, rules=rules), checkpoint, trigger)

@@ -133,17 +133,27 @@ def stream_check_counts(
 
 
 def stream_revenue(
-    warehouse: Warehouse, raw: DataFrame, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    raw: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    rules: CleanseRules = PERIOD_RULES,
 ) -> StreamingQuery:
     """Keep revenue per day and category current through corrections and cancellations."""
-    return for_each_batch(raw, partial(revenue_batch, warehouse), checkpoint, trigger)
+    return for_each_batch(raw, partial(revenue_batch, warehouse, rules=rules), checkpoint, trigger)
 
 
 def stream_reject_rates(
-    warehouse: Warehouse, raw: DataFrame, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    warehouse: Warehouse,
+    raw: DataFrame,
+    checkpoint: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    rules: CleanseRules = PERIOD_RULES,
 ) -> StreamingQuery:
-    """Keep the reject rates current. Spark's state holds one row per calendar day, so it needs no watermark."""
-    rates = reject_rates_table(warehouse)
-    return for_each_batch(
-        reject_rates(raw), lambda windows, _: rates.overwrite(windows), checkpoint, trigger, "complete"
-    )
+    """Keep the reject rates current.
+
+    Spark's state holds one row per calendar day, so it needs no watermark. It gets a store for each
+    shuffle partition, though, so read ``raw`` in a session that has few.
+    """
+    table, rates = reject_rates_table(warehouse), reject_rates(raw, rules=rules)
+    return for_each_batch(rates, lambda windows, _: table.overwrite(windows), checkpoint, trigger, "complete")

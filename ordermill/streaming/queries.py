@@ -5,6 +5,7 @@ Every function returns what the job has stored at the end.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ from ordermill.streaming.replay import StreamingJob, replay, split_by_time
 
 BATCHES = 3
 
+# Enough for state that holds one row per calendar day.
+STATE_PARTITIONS = 4
+
 
 def _replayed(
     spark: SparkSession, data_dir: str, table: str, job: StreamingJob, existing_tables: Sequence[str] = ()
@@ -56,4 +60,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid raw rows over sliding seven-day windows."""
-    return monitors.reject_rates_table(_replayed(spark, data_dir, "raw_orders", monitors.stream_reject_rates)).read()
+    stream_session = spark.newSession()
+    stream_session.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    warehouse = _replayed(stream_session, data_dir, "raw_orders", monitors.stream_reject_rates)
+    return monitors.reject_rates_table(replace(warehouse, spark=spark)).read()

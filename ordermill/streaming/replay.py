@@ -12,6 +12,9 @@ from ordermill.streaming.runner import read_inbox
 
 StreamingJob = Callable[[Warehouse, DataFrame, str], StreamingQuery]
 
+# A stretch of time may come from few input files. Small row groups let all cores share it anyway.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def split_by_time(rows: DataFrame, time_column: str, parts: int) -> list[DataFrame]:
     """All rows, in consecutive stretches of time of about equal size. Rows without a time come first."""
@@ -26,6 +29,6 @@ def replay(warehouse: Warehouse, job: StreamingJob, deliveries: list[DataFrame])
     """Drop each delivery into an inbox, then let the job resume from its checkpoint, catch up and stop."""
     folder = new_folder(warehouse.spark, "replay")
     for delivery in deliveries:
-        delivery.write.parquet(f"{folder}/inbox", mode="append")
+        delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/inbox", mode="append")
         stream = read_inbox(warehouse.spark, f"{folder}/inbox", delivery.schema)
         job(warehouse, stream, f"{folder}/checkpoint").awaitTermination()
