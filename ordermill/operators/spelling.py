@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import folded
 from ordermill.operators.components import connected_components
+from ordermill.operators.keys import repeated_keys
 from ordermill.operators.lookup import lookup
 from ordermill.scratch import materialize
 
@@ -22,7 +23,11 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     position = F.explode(F.sequence(F.lit(_WHOLE), F.length("spelling"))).alias("position")
     is_whole = F.col("position") == _WHOLE
     remainder = F.when(is_whole, F.col("spelling")).otherwise(F.overlay("spelling", F.lit(""), "position", 1))
-    variants = spellings.select("node", "spelling", position).select("node", "position", remainder.alias("remainder"))
+    # Few remainders are shared. Digests find those first, so that only they are shuffled as text.
+    digests = spellings.select("*", position).select("node", "position", F.xxhash64(remainder).alias("digest"))
+    shared = lookup(digests, repeated_keys(digests, ["digest"]).select("digest"), ["digest"], "left_semi")
+    spelt = lookup(shared, spellings.select("node", "spelling"), ["node"])
+    variants = spelt.select("node", "position", remainder.alias("remainder"))
 
     by_position = Window.partitionBy("remainder").orderBy("position")
     shorter_name = F.min(F.when(is_whole, F.col("node"))).over(by_position)

@@ -13,9 +13,7 @@ from ordermill.schemas import DIMENSIONS
 from ordermill.sources.snapshot import read_snapshot
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming import loads, monitors
-from ordermill.streaming.replay import StreamingJob, replay, split_by_time
-
-BATCHES = 3
+from ordermill.streaming.replay import StreamingJob, replay
 
 # Enough for state that holds one row per calendar day.
 STATE_PARTITIONS = 4
@@ -27,7 +25,7 @@ def _replayed(
     warehouse = Warehouse.sandbox(spark, data_dir, existing_tables)
     rows = read_snapshot(spark, data_dir, table)
     time_column = "received_at" if "received_at" in rows.columns else "order_date"
-    replay(warehouse, job, split_by_time(rows, time_column, BATCHES))
+    replay(warehouse, job, rows, time_column)
     return warehouse
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill import filesystem
 from ordermill.scratch import new_folder
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import read_inbox
@@ -16,19 +17,22 @@ StreamingJob = Callable[[Warehouse, DataFrame, str], StreamingQuery]
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def split_by_time(rows: DataFrame, time_column: str, parts: int) -> list[DataFrame]:
-    """All rows, in consecutive stretches of time of about equal size. Rows without a time come first."""
-    day = F.unix_date(F.col(time_column).cast("date"))
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
-    part = sum((F.when(day > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return [rows.where(part == index) for index in range(len(cuts) + 1)]
+def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, time_column: str, deliveries: int = 3) -> None:
+    """Deliver all rows to an inbox in consecutive stretches of time, those without a time first.
+
+    After each delivery the job resumes from its checkpoint, catches up and stops.
+    """
+    spark, folder = warehouse.spark, new_folder(warehouse.spark, "replay")
+    stretch = _stretch_of_time(rows, time_column, deliveries)
+    writer = rows.withColumn("delivery", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(f"{folder}/waiting", partitionBy="delivery")
+    for name in filesystem.list_names(spark, f"{folder}/waiting"):
+        filesystem.move_into(spark, f"{folder}/waiting/{name}", f"{folder}/inbox")
+        job(warehouse, read_inbox(spark, f"{folder}/inbox", rows.schema), f"{folder}/checkpoint").awaitTermination()
 
 
-def replay(warehouse: Warehouse, job: StreamingJob, deliveries: list[DataFrame]) -> None:
-    """Drop each delivery into an inbox, then let the job resume from its checkpoint, catch up and stop."""
-    folder = new_folder(warehouse.spark, "replay")
-    for delivery in deliveries:
-        delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{folder}/inbox", mode="append")
-        stream = read_inbox(warehouse.spark, f"{folder}/inbox", delivery.schema)
-        job(warehouse, stream, f"{folder}/checkpoint").awaitTermination()
+def _stretch_of_time(rows: DataFrame, time_column: str, stretches: int) -> Column:
+    day = F.unix_date(F.col(time_column).cast("date"))
+    shares = [stretch / stretches for stretch in range(1, stretches)]
+    cuts = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
+    return sum((F.when(day > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

@@ -17,8 +17,8 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``. A size limit spreads a backlog over several batches."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that arrive below ``folder``. A size limit spreads a backlog over several batches."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 

@@ -134,7 +134,8 @@ def test_every_order_is_scored_and_placed(spark, any_dir):
     scored, orders = queries.unusual_order_scores(spark, any_dir), read_snapshot(spark, any_dir, "clean_orders")
     assert bag(scored.select(*ORDER_COLUMNS)) == bag(orders)
     places, scores = zip(*sorted(tuples(scored.select("place", "score"))), strict=True)
-    assert list(places) == list(range(1, orders.count() + 1))
+    first_place = {score: place for place, score in reversed(list(enumerate(scores, start=1)))}
+    assert list(places) == [first_place[score] for score in scores]
     assert list(scores) == sorted(scores, reverse=True) and all(0 <= score < math.inf for score in scores)
 
 
