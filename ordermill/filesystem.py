@@ -34,14 +34,6 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
-    """Move a file or folder into ``folder``, where it appears all at once."""
-    system, source = locate(spark, path)
-    _, target = locate(spark, f"{folder}/{source.getName()}")
-    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-        raise OSError(f"could not move {path} into {folder}")
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

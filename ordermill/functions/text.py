@@ -1,5 +1,7 @@
 """Expressions on text. A space is U+0020 only: tabs and no-break spaces count as content."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,23 @@ def folded(value: ColumnLike) -> Column:
     return F.lower(F.trim(value))
 
 
+def nearest_listed(value: ColumnLike, choices: Sequence[str], max_distance: int = 2) -> Column:
+    """The ``choice`` fewest edits away and its ``distance``; null if all are beyond ``max_distance``.
+
+    Case and outer spaces are ignored, and a tie goes to the choice listed first.
+    """
+    candidates = [
+        F.struct(
+            F.levenshtein(folded(value), folded(F.lit(choice))).alias("distance"),
+            F.lit(place).alias("place"),
+            F.lit(choice).alias("choice"),
+        )
+        for place, choice in enumerate(choices)
+    ]
+    nearest = F.array_min(F.array(*candidates))
+    return F.when(nearest["distance"] <= max_distance, nearest)
+
+
 def shape(value: ColumnLike) -> Column:
     """The text's format: every letter becomes ``A`` and every ASCII digit ``9``."""
     return F.regexp_replace(F.regexp_replace(value, r"\p{L}", "A"), "[0-8]", "9")

@@ -1,14 +1,18 @@
 """Exact counts of the pairs of items that share owners, where a few owners may hold most of the items.
 
 Pairing up everything that a shared account ever bought would be quadratic in the catalogue, and nearly
-all of those pairs would be too rare to report. So the largest owners are never expanded that way. Each
-item carries one bit per large owner, and the large owners of a pair are the bits that both items have.
+all of those pairs would be too rare to report. Two filters avoid that, and neither loses a pair.
 
-That settles the count of every pair with a small owner. A pair with large owners only is listed once, by
-the one that brings it up to the minimum, and only among the items that enough larger owners hold too.
+The *large* owners are never expanded in full. Each item carries one bit per large owner, so the large
+owners of a pair are the bits that both items have. A pair with large owners only is listed once, by the
+one that brings it up to the minimum, and only among the items that enough larger owners hold too.
+
+The *small* owners of an item are hashed into a second word. Two such words bound how many small owners a
+pair can have, and a pair that can't reach the minimum is never emitted. The idea is that of Sandes et al.,
+"Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations".
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import literal_rows
@@ -16,45 +20,39 @@ from ordermill.operators.lookup import lookup
 from ordermill.schemas import LONG, schema
 from ordermill.scratch import materialize
 
-# As many as fit in the positive range of a 64-bit mask.
+# As many as fit in the positive range of a 64-bit word.
 LARGE_OWNERS = 63
 
+_ITEM_FIELDS = ("code", "large", "small", "collisions")
+
 
 def frequent_pairs(rows: DataFrame, owner: str, item: str, min_owners: int, block_size: int = 256) -> DataFrame:
     """Pairs with at least ``min_owners`` in common: ``item_a`` < ``item_b``, ``owners`` and ``lift``."""
     holdings = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct())
     basket_sizes = materialize(holdings.groupBy("owner").agg(F.count("*").alias("size")))
     holdings = lookup(holdings, _large_owner_bits(basket_sizes), ["owner"]).fillna(0, ["bit"])
+    # Stored at once, so that an item's code can't change when a task is retried.
+    items = materialize(_described_items(holdings, min_owners))
 
-    items = materialize(
-        holdings.groupBy("item")
-        .agg(F.count("*").alias("owners"), F.bit_or("bit").alias("mask"))
-        .where(F.col("owners") >= min_owners)
-        .withColumn("code", F.monotonically_increasing_id())
-    )
+    is_small, larger_owners = F.col("bit") == 0, F.col("bit") - 1
     coded = lookup(holdings, items.drop("owners"), ["item"], "inner").drop("item")
-    larger_owners = F.col("bit") - 1
-    is_small = F.col("bit") == 0
-    useful = coded.where(is_small | (F.bit_count(F.col("mask").bitwiseAND(larger_owners)) >= min_owners - 1))
+    useful = coded.where(is_small | (_bits_in_common(F.col("large"), larger_owners) >= min_owners - 1))
 
-    shared = F.col("a.mask").bitwiseAND(F.col("b.mask"))
+    large_owners = F.col("a.large").bitwiseAND(F.col("b.large"))
+    most_small_owners = _bits_in_common(F.col("a.small"), F.col("b.small")) + F.least("a.collisions", "b.collisions")
+    may_qualify = F.bit_count(large_owners) + most_small_owners >= min_owners
+    completes_minimum = _bits_in_common(large_owners, larger_owners) == min_owners - 1
     counts = (
         _basket_pairs(useful, basket_sizes, block_size)
-        .where(is_small | (F.bit_count(shared.bitwiseAND(larger_owners)) == min_owners - 1))
+        .where(F.when(is_small, may_qualify).otherwise(completes_minimum))
         .groupBy(F.least("a.code", "b.code").alias("code_a"), F.greatest("a.code", "b.code").alias("code_b"))
-        .agg((F.count_if(is_small) + F.max(F.bit_count(shared))).alias("owners"))
-        .where(F.col("owners") >= min_owners)
-    )
-    for side in "ab":
-        names = items.select(*(F.col(name).alias(f"{name}_{side}") for name in ("code", "item", "owners")))
-        counts = lookup(counts, names, [f"code_{side}"], "inner")
-    expected = F.col("owners_a").cast("double") * F.col("owners_b")
-    return counts.select(
-        F.least("item_a", "item_b").alias("item_a"),
-        F.greatest("item_a", "item_b").alias("item_b"),
-        "owners",
-        (F.col("owners").cast("double") * basket_sizes.count() / expected).alias("lift"),
+        .agg((F.count_if(is_small) + F.max(F.bit_count(large_owners))).alias("owners"))
     )
+    return _with_items_and_lift(counts.where(F.col("owners") >= min_owners), items, basket_sizes.count())
+
+
+def _bits_in_common(first: Column, second: Column) -> Column:
+    return F.bit_count(first.bitwiseAND(second))
 
 
 def _large_owner_bits(basket_sizes: DataFrame) -> DataFrame:
@@ -64,6 +62,19 @@ def _large_owner_bits(basket_sizes: DataFrame) -> DataFrame:
     return literal_rows(basket_sizes.sparkSession, bits, schema(basket_sizes.select("owner").schema, bit=LONG))
 
 
+def _described_items(holdings: DataFrame, min_owners: int) -> DataFrame:
+    """The items with enough owners: a short ``code``, both words, and the small owners that share a bit."""
+    is_small = F.col("bit") == 0
+    small = F.bit_or(F.when(is_small, F.expr("shiftleft(1L, int(xxhash64(owner) & 63))")).otherwise(0))
+    items = holdings.groupBy("item").agg(
+        F.count("*").alias("owners"),
+        F.bit_or("bit").alias("large"),
+        small.alias("small"),
+        (F.count_if(is_small) - F.bit_count(small)).alias("collisions"),
+    )
+    return items.where(F.col("owners") >= min_owners).withColumn("code", F.monotonically_increasing_id())
+
+
 def _basket_pairs(holdings: DataFrame, basket_sizes: DataFrame, block_size: int) -> DataFrame:
     """Each owner's candidate pairs ``a`` and ``b``, one tile of two blocks of its basket at a time.
 
@@ -77,7 +88,7 @@ def _basket_pairs(holdings: DataFrame, basket_sizes: DataFrame, block_size: int)
         .withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    entry, block, partner = F.struct("code", "mask"), F.col("block"), F.col("partner")
+    entry, block, partner = F.struct(*_ITEM_FIELDS), F.col("block"), F.col("partner")
     tiles = placed.groupBy(
         "owner", "bit", F.least(block, partner).alias("row"), F.greatest(block, partner).alias("column")
     ).agg(
@@ -91,3 +102,16 @@ def _basket_pairs(holdings: DataFrame, basket_sizes: DataFrame, block_size: int)
         .where(F.col("apart") | (F.col("a.code") < F.col("b.code")))
         .select("bit", "a", "b")
     )
+
+
+def _with_items_and_lift(counts: DataFrame, items: DataFrame, all_owners: int) -> DataFrame:
+    for side in "ab":
+        names = items.select(*(F.col(name).alias(f"{name}_{side}") for name in ("code", "item", "owners")))
+        counts = lookup(counts, names, [f"code_{side}"])
+    by_chance = F.col("owners_a").cast("double") * F.col("owners_b")
+    return counts.select(
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        "owners",
+        (F.col("owners").cast("double") * all_owners / by_chance).alias("lift"),
+    )

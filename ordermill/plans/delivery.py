@@ -42,7 +42,7 @@ def sync_replica(mart: Table, replica: Table) -> DataFrame:
     sizes = mart.read().groupBy(month_of().alias("order_month")).count()
     differences = compare_by_month(mart.read(months), replica.read(months), MART_COLUMNS)
     if months:
-        replica.replace_months(months, mart.read(months))
+        replica.fed_from(mart, months).replace_months(months, mart.read(months))
         if still_differing := differing_months(mart.read(months), replica.read(months), MART_COLUMNS):
             raise RuntimeError(f"the replica still differs from the mart in {still_differing}")
 
@@ -82,8 +82,8 @@ def publish_checked_months(warehouse: Warehouse, folder: str, gates: Sequence[Ch
     passing = sorted({score.order_month for score in scores} - held_back)
 
     held_back_table(warehouse).overwrite(literal_rows(warehouse.spark, failures, HELD_BACK_MONTHS).hint("rebalance"))
-    published = published_table(warehouse, folder).overwrite(mart.where(is_in_months(passing)))
-    return PublishReport(published.count(), passing, sorted(held_back))
+    target = published_table(warehouse, folder).fed_from(warehouse.mart, passing)
+    return PublishReport(target.overwrite(mart.where(is_in_months(passing))).count(), passing, sorted(held_back))
 
 
 def refresh_monthly_summary(source: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> int:

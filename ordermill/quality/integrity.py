@@ -1,4 +1,4 @@
-"""Audits of the keys and relationships that a database would enforce and Parquet files don't."""
+"""Audits of keys, of relationships and of the agreement between layers, none of which files enforce."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.logic import all_of
 from ordermill.functions.text import has_text
 from ordermill.operators import star
+from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, typed_values, valid_orders
 from ordermill.operators.compare import compare_by_month
 from ordermill.operators.frames import one_row_each, union_all
 from ordermill.operators.keys import repeated_keys
@@ -114,6 +115,25 @@ def reconcile(clean: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+def lost_orders(read: TableReader, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
+    """The landed order numbers that didn't get through every layer, with their rows in each.
+
+    ``lost_at`` is the first step that has no row of the order. All layers are counted in one aggregate.
+    """
+    raw = read("raw_orders")
+    layers = {
+        "raw": raw.select(typed_values()["order_id"].alias("order_id")),
+        "valid": valid_orders(raw, rules),
+        "clean": read("clean_orders"),
+        "mart": read("order_mart"),
+        "replica": read("mart_replica"),
+    }
+    sightings = union_all(rows.select("order_id", F.lit(layer).alias("layer")) for layer, rows in layers.items())
+    counts = [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in layers]
+    lost_at = F.coalesce(*(F.when(F.col(f"{layer}_rows") == 0, layer) for layer in layers))
+    return sightings.dropna().groupBy("order_id").agg(*counts).withColumn("lost_at", lost_at).where(lost_at != "raw")
+
+
 def member_usage(mart: DataFrame, dimensions: star.DimensionRows) -> DataFrame:
     """Per member: the mart rows that point to it, those whose own value contradicts it, and their dates."""
     key = ["dimension", "id"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import is_date_text, month_of
 from ordermill.functions.draws import Draws
 from ordermill.functions.sketches import partition_bundle
-from ordermill.functions.text import folded, has_text, shape
+from ordermill.functions.text import has_text, nearest_listed, shape
 from ordermill.operators.frames import literal_rows
 from ordermill.operators.lookup import join_on, lookup
 from ordermill.operators.ranking import quantile_of_histogram, top_per_group
@@ -117,21 +117,9 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
 
 
 def category_typos(raw: DataFrame, categories: Sequence[str] = CATEGORIES, max_distance: int = 2) -> DataFrame:
-    """For each row with an unlisted category, the listed one within ``max_distance`` edits, if any.
-
-    Case and outer spaces are ignored, and a tie goes to the category listed first.
-    """
+    """For each row with an unlisted category, the listed one within ``max_distance`` edits, if any."""
     written = F.col("product_category")
-    candidates = [
-        F.struct(
-            F.levenshtein(folded(written), F.lit(category.strip(" ").lower())).alias("distance"),
-            F.lit(place).alias("place"),
-            F.lit(category).alias("category"),
-        )
-        for place, category in enumerate(categories)
-    ]
     unlisted = raw.where(has_text(written) & ~written.isin(*categories))
-    nearest = F.when(F.col("nearest.distance") <= max_distance, F.col("nearest"))
-    return unlisted.withColumn("nearest", F.array_min(F.array(*candidates))).select(
-        "ingest_seq", written, nearest["category"].alias("suggested_category"), nearest["distance"].alias("distance")
+    return unlisted.withColumn("nearest", nearest_listed(written, categories, max_distance)).select(
+        "ingest_seq", written, F.col("nearest.choice").alias("suggested_category"), "nearest.distance"
     )

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.gaps import missing_ranges
+from ordermill.operators.repair import recoverable_rows
 from ordermill.period import STANDARD_PERIOD, Period
 from ordermill.quality import anomalies, checks, cleanse_reports, integrity, profiling, suite, track_record
 from ordermill.sources.snapshot import read_dimensions, read_snapshot
@@ -94,6 +95,11 @@ def reconcile_clean_with_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile(clean, mart)
 
 
+def trace_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed orders that a later layer lacks, and the first step at which each is missing."""
+    return integrity.lost_orders(partial(read_snapshot, spark, data_dir))
+
+
 def dimension_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mart uses each member, which exposes unused members and wrong ids."""
     return integrity.member_usage(read_snapshot(spark, data_dir, "order_mart"), read_dimensions(spark, data_dir))
@@ -134,6 +140,11 @@ def recover_category_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.category_typos(read_snapshot(spark, data_dir, "raw_orders"))
 
 
+def recoverable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped rows that mending their format would save, as they would be loaded."""
+    return recoverable_rows(read_snapshot(spark, data_dir, "raw_orders"))
+
+
 def cleanse_row_counts(spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD) -> DataFrame:
     """Where a period cleanse sends the raw rows of each arrival month."""
     return cleanse_reports.row_accounting(read_snapshot(spark, data_dir, "raw_orders"), period)

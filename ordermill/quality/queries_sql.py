@@ -6,6 +6,7 @@ from ordermill.operators.queries_sql import (
     DATE_IS_WELL_FORMED,
     IN_STANDARD_PERIOD,
     ORDER_COLUMNS,
+    ORDER_KEY,
     ORDER_MONTH,
     PERIOD_ORDERS,
     STORED_MEMBERS,
@@ -143,6 +144,19 @@ FROM (
 GROUP BY order_month
 """
 
+TRACE_LOST_ORDERS_SQL = f"""
+SELECT *, CASE 0 WHEN valid_rows THEN 'valid' WHEN clean_rows THEN 'clean' WHEN mart_rows THEN 'mart'
+    WHEN replica_rows THEN 'replica' END AS lost_at
+FROM (
+    SELECT number AS order_id, raw_rows,
+        (SELECT count(*) FROM {VALID_ORDERS} v WHERE v.order_id = number) AS valid_rows,
+        (SELECT count(*) FROM clean_orders c WHERE c.order_id = number) AS clean_rows,
+        (SELECT count(*) FROM order_mart m WHERE m.order_id = number) AS mart_rows,
+        (SELECT count(*) FROM mart_replica r WHERE r.order_id = number) AS replica_rows
+    FROM (SELECT {ORDER_KEY} AS number, count(*) AS raw_rows FROM raw_orders WHERE number IS NOT NULL GROUP BY ALL))
+WHERE lost_at IS NOT NULL
+"""
+
 _POINTERS = " UNION ALL ".join(
     f"SELECT '{name}' AS dimension, {name}_id AS id, {name}::VARCHAR AS value, order_date FROM order_mart"
     for name in _DIMENSIONS
@@ -210,6 +224,29 @@ SELECT DISTINCT ON (ingest_seq) ingest_seq, product_category,
 FROM distances ORDER BY edits, list_position({CATEGORY_LIST}, listed)
 """
 
+RECOVERABLE_REJECTS_SQL = rf"""
+WITH stripped AS (
+    SELECT *, ' ' || chr(9) || chr(10) || chr(13) AS space,
+        regexp_replace(trim(order_date, space), '[ T]\d\d:\d\d:\d\d$', '') AS day,
+        regexp_replace(trim(price, space), '( ?р\.?|\.)$', '') AS amount
+    FROM raw_orders ANTI JOIN {VALID_ORDERS} USING (ingest_seq)),
+mended AS (
+    SELECT s.* REPLACE (
+        regexp_replace(day, '^(\d\d)\.(\d\d)\.(\d\d\d\d)$', '\3-\2-\1') AS order_date,
+        coalesce(suggested_category, s.product_category) AS product_category,
+        regexp_replace(regexp_replace(trim(quantity, space), '^\+', ''), ' ?шт\.?$', '') AS quantity,
+        regexp_replace(regexp_replace(amount, ',(\d\d?)$', '.\1'), '^\.', '0.') AS price)
+    FROM stripped s LEFT JOIN ({RECOVER_CATEGORY_TYPOS_SQL}) USING (ingest_seq))
+SELECT v.* EXCLUDE (received_at, is_complete, stated_text),
+    concat_ws(',', CASE WHEN m.order_date <> r.order_date THEN 'order_date' END,
+        CASE WHEN m.product_category <> r.product_category THEN 'product_category' END,
+        CASE WHEN m.quantity <> r.quantity THEN 'quantity' END, CASE WHEN m.price <> r.price THEN 'price' END)
+        AS repaired,
+    v.order_id NOT IN (SELECT order_id FROM {VALID_ORDERS}) AS new_order
+FROM {VALID_ORDERS.replace("raw_orders", "mended")} v
+    JOIN mended m USING (ingest_seq) JOIN raw_orders r USING (ingest_seq)
+"""
+
 CLEANSE_ROW_COUNTS_SQL = f"""
 WITH outcomes AS (
     SELECT ingest_seq, total_amount AS amount, CASE

@@ -8,6 +8,7 @@ has no such layout, and is registered as a view of its files until it does.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.catalog import Table as CatalogEntry
 
 from ordermill import filesystem
 from ordermill.functions.dates import months_condition
@@ -28,26 +29,41 @@ def define_view(spark: SparkSession, name: str, table_name: str, columns: Sequen
 
 
 def register_table(table: Table, name: str) -> None:
-    """Make the current rows of ``table`` readable as ``name``."""
-    manifest = table.manifest()
-    register = _register_as_view if manifest.origin else _register_as_table
-    register(table, manifest, _identifier(name))
+    """Make the current rows of ``table`` readable as ``name``, unless something else has that name."""
+    target, manifest, entry = _identifier(name), table.manifest(), _entry(table.spark, name)
+    if entry and entry.description != _description(table):
+        raise ValueError(f"{name} already names something other than {table.path}; choose another namespace")
+    if manifest.origin:
+        _register_as_view(table, manifest, target)
+        return
+    if entry and entry.tableType == "VIEW":
+        table.spark.sql(f"DROP VIEW {target}")
+    _register_as_table(table, manifest, target)
 
 
 def follow_change(table: Table, name: str) -> None:
-    """Bring ``name`` up to date with ``table``, if it was ever registered."""
-    if table.spark.catalog.tableExists(_identifier(name)):
+    """Bring ``name`` up to date with ``table``, if it was registered for it."""
+    entry = _entry(table.spark, name)
+    if entry and entry.description == _description(table):
         register_table(table, name)
 
 
+def _entry(spark: SparkSession, name: str) -> CatalogEntry | None:
+    target = _identifier(name)
+    return spark.catalog.getTable(target) if spark.catalog.tableExists(target) else None
+
+
+def _description(table: Table) -> str:
+    """The comment by which a catalog entry is known to stand for this table, and so may be changed."""
+    return f"Current rows of {filesystem.absolute(table.spark, table.path)}"
+
+
 def _register_as_table(table: Table, manifest: Manifest, target: str) -> None:
     spark = table.spark
-    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "VIEW":
-        spark.sql(f"DROP VIEW {target}")
     partitioning = "load_id STRING, month DATE" if table.date_column else "load_id STRING"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {target} ({table.schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({partitioning}) {_location(spark, table.data_path)}"
+        f"PARTITIONED BY ({partitioning}) {_location(spark, table.data_path)} COMMENT {_literal(_description(table))}"
     )
     registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
     if outdated := registered - set(manifest.folders):
@@ -64,7 +80,7 @@ def _register_as_view(table: Table, manifest: Manifest, target: str) -> None:
     if manifest.folders:
         folders = filesystem.absolute(table.spark, table.data_path) + "/{" + ",".join(manifest.folders) + "}"
         query += f" UNION ALL {select}{_quoted(folders)}"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT {_literal(_description(table))} AS {query}")
 
 
 def _identifier(name: str) -> str:
@@ -75,8 +91,12 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _location(spark: SparkSession, path: str) -> str:
-    return "LOCATION '" + filesystem.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"LOCATION {_literal(filesystem.absolute(spark, path))}"
 
 
 def _partitions(folders: Iterable[str]) -> list[str]:

@@ -60,10 +60,6 @@ class Manifest:
     def superseded_months(self) -> Months:
         return [_month_in(name) for name in self.superseded]
 
-    def owns(self, months: Months) -> bool:
-        """Whether all rows of these months lie in the table's own monthly folders."""
-        return not self.origin or {*months} <= {*self.superseded_months}
-
     def without(self, months: Months) -> Self:
         folders = [folder for folder in self.folders if _month_in(folder) not in months]
         superseded = {*self.superseded, *(f"month={month or UNDATED}" for month in months)}
@@ -99,7 +95,7 @@ class Table:
     schema: StructType
     date_column: str | None = None
     after_change: Callable[["Table"], None] | None = None
-    # Whether a write first shuffles the rows by month. Rows that come from monthly files don't need it.
+    # Whether a write first shuffles the rows by month.
     regroups: bool = True
 
     @property
@@ -122,6 +118,14 @@ class Table:
     def read_period(self, period: Period) -> DataFrame:
         return self.read(period.months()).where(period.contains(self.date_column))
 
+    def fed_from(self, source: "Table", months: Months) -> Self:
+        """A handle for writing rows that come straight from some months of ``source``.
+
+        If those lie in monthly folders, they are already grouped and get here without a shuffle.
+        """
+        state = source.manifest()
+        return replace(self, regroups=bool(state.origin) and not {*months} <= {*state.superseded_months})
+
     def create(self, origin: str | None = None) -> bool:
         """Create the table unless it exists, and tell whether it was missing.
 

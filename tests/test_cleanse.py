@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ordermill.operators.cleanse import FULL_REBUILD_RULES, PERIOD_RULES, cleanse, rejected_rows, valid_orders
+from ordermill.operators.repair import with_repaired_text
 from ordermill.period import STANDARD_PERIOD
 from tests.comparison import tuples
 from tests.rows import raw_orders
@@ -86,6 +87,17 @@ def test_strict_rules_still_drop_malformed_and_out_of_period_rows(spark):
     assert cleanse(raw, replace(PERIOD_RULES, strict=True), STANDARD_PERIOD).count() == 1
 
 
+def test_repair_mends_clear_formats_and_leaves_doubtful_ones(spark):
+    # The damaged values are made up for the test.
+    clear = {"order_date": " 15.01.2023\n", "quantity": "+3 шт", "price": "10,5 р.", "product_category": "книгиа"}
+    doubtful = [{"price": "1,500"}, {"order_date": "01/02/2023"}, {"product_category": "Уценка"}]
+    orders = valid_orders(with_repaired_text(raw_orders(spark, {}, clear, *doubtful)))
+    assert tuples(orders.select("total_amount", "repaired")) == [
+        (Decimal("30.00"), ""),
+        (Decimal("31.50"), "order_date,product_category,quantity,price"),
+    ]
+
+
 def test_rules_are_parameters(spark):
     raw = raw_orders(spark, {"product_category": "Игры", "order_date": "2031-01-01"}, {})
     rules = replace(PERIOD_RULES, categories=["Игры"], last_year=2031)

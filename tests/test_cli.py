@@ -4,8 +4,10 @@ from uuid import uuid4
 import pytest
 
 from ordermill.cli import main
+from ordermill.plans.delivery import published_table
+from ordermill.sources.delimited import write_csv
 from tests.comparison import bag
-from tests.rows import mart_orders
+from tests.rows import feed_orders, mart_orders
 
 
 @pytest.fixture
@@ -23,6 +25,25 @@ def test_commands_take_a_synthetic_batch_to_a_checked_mart(warehouse, run):
     assert [row.status for row in log] == ["passed", "passed", "failed", "passed", "failed"]
 
 
+def test_maintenance_commands_run_one_after_the_other(spark, warehouse, run, tmp_path):
+    feed, drop, published = (str(tmp_path / name) for name in ("feed", "drop", "published"))
+    feed_orders(spark, {}, {"status": "shipped"}, {"price": 0.0}).coalesce(1).write.parquet(feed)
+    run("init")
+    run("land", f"--folder={feed}", "--strict")
+    write_csv(warehouse.raw.read(), drop)
+    run("land-csv", f"--folder={drop}")
+    run("backfill", "--run-id=history", "--start=2023-01-01", "--end=2023-01-31")
+    run("reload-late", "--day=2023-01-01")
+    for command in ("cleanse", "cleanse-all", "quarantine", "merge-corrections", "build-dimensions", "reload-mart"):
+        run(command)
+    for command in ("load-mart", "repair-mart", "merge-variants", "compact", "sync-replica", "refresh-summary"):
+        run(command)
+    run("check")
+    run("publish", f"--folder={published}")
+    assert {row.status for row in warehouse.dq_log.read().collect()} == {"passed"}
+    assert [row.status for row in published_table(warehouse, published).read().collect()] == ["shipped"]
+
+
 def test_commands_move_a_table_through_two_databases(spark, warehouse, run, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     first, second = tmp_path / "first.json", tmp_path / "second.json"

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermill import Warehouse
 from ordermill.analytics.queries import top_products
 from ordermill.operators.cleanse import cleanse
 from ordermill.operators.queries import star_lookup
@@ -44,6 +45,14 @@ def test_top_products_are_cut_down_before_a_category_meets_in_one_task(spark, da
     assert "row_number(), 10, Partial" in plan_of(top_products(spark, data_dir))
 
 
+def test_only_rows_from_monthly_folders_skip_the_shuffle_of_a_write(spark, odd_dir):
+    warehouse = Warehouse.sandbox(spark, odd_dir, ["order_mart"])
+    replica = warehouse.table("mart_replica")
+    assert replica.fed_from(warehouse.mart, [FEBRUARY.start]).regroups
+    warehouse.mart.compact([FEBRUARY.start])
+    assert not replica.fed_from(warehouse.mart, [FEBRUARY.start]).regroups
+
+
 def test_reading_a_period_opens_only_its_months(spark, warehouse):
     warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": None}))
     (only_file,) = warehouse.mart.read_period(FEBRUARY).inputFiles()

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -122,6 +123,16 @@ def test_missing_tables_are_created_once_with_their_schemas(spark, warehouse):
         assert (stored.schema, stored.count()) == (schema, name == "order_mart")
 
 
+def test_catalog_entry_of_another_warehouse_is_left_alone(spark, warehouse, mart, tmp_path):
+    view = warehouse.define_mart_view()
+    namesake = replace(warehouse, root=str(tmp_path / "someone else's"))
+    namesake.mart.overwrite(mart_orders(spark, {}))
+    with pytest.raises(ValueError, match="another namespace"):
+        namesake.define_mart_view()
+    assert ids(spark.table(view)) == list(range(7))
+    assert ids(spark.table(replace(namesake, namespace=f"{warehouse.namespace}_2").define_mart_view())) == [7]
+
+
 def test_inventory_shows_that_existing_tables_keep_their_rows(spark, odd_dir):
     kept = {name: read_snapshot(spark, odd_dir, name).count() for name in ("clean_orders", "dim_region")}
     expected = {(name, name not in kept, len(schema), kept.get(name, 0)) for name, schema in WAREHOUSE_TABLES.items()}
