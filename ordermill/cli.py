@@ -6,17 +6,20 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.cleanse import FULL_REBUILD_RULES, CleanseRules
 from ordermill.period import STANDARD_PERIOD, Period
 from ordermill.plans import cleansing, delivery, dimensions, landing, mart, refresh
-from ordermill.schemas import ORDER_FEED, SNAPSHOT_TABLES
+from ordermill.schemas import CLEAN_ORDERS, ORDER_FEED, ORDER_MART, RAW_ORDERS, SNAPSHOT_TABLES
 from ordermill.session import build_session
 from ordermill.sources import jdbc, synthetic
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming import loads, monitors
+from ordermill.streaming.runner import UNTIL_CAUGHT_UP, read_inbox
 
 Options = argparse.Namespace
 Command = Callable[[Warehouse, Options], object]
@@ -27,8 +30,30 @@ def _database(settings_file: str) -> jdbc.Database:
     return jdbc.Database(**json.loads(Path(settings_file).read_text()))
 
 
+def _report(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    package, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"ordermill.{package}.queries"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"no function {function!r} in ordermill/{package}/queries.py") from None
+
+
+# Each streaming job, and the schema of the files that it reads.
+_STREAMS = {
+    "cleanse": (loads.stream_cleanse, RAW_ORDERS),
+    "mart": (loads.stream_mart, CLEAN_ORDERS),
+    "statuses": (loads.stream_statuses, RAW_ORDERS),
+    "check-counts": (monitors.stream_check_counts, ORDER_MART),
+    "revenue": (monitors.stream_revenue, RAW_ORDERS),
+    "reject-rates": (monitors.stream_reject_rates, RAW_ORDERS),
+}
+
 _DATABASE_FILE = {"type": _database, "required": True, "help": "JSON file with url, options and connections"}
 _OPTIONS = {
+    "query": {"type": _report, "help": "a package and one of its queries, such as analytics.top_products"},
+    "job": {"choices": _STREAMS},
+    "--output": {"help": "new folder for the whole result, as Parquet"},
+    "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "--start": {"type": date.fromisoformat, "default": STANDARD_PERIOD.start, "help": "first day of the period"},
     "--end": {"type": date.fromisoformat, "default": STANDARD_PERIOD.end, "help": "last day of the period"},
     "--day": {"type": date.fromisoformat, "help": "today unless given"},
@@ -229,6 +254,27 @@ def replicate(warehouse: Warehouse, options: Options) -> object:
     )
 
 
+@_command("job", "--folder", "--every")
+def stream(warehouse: Warehouse, options: Options) -> object:
+    """Apply the Parquet files that are new in a folder to a streaming job's tables."""
+    start, schema = _STREAMS[options.job]
+    trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
+    inbox = read_inbox(warehouse.spark, options.folder, schema)
+    running = start(warehouse, inbox, f"{warehouse.root}/streams/{options.job}", trigger)
+    running.awaitTermination()
+    return {"batches": sum(progress.numInputRows > 0 for progress in running.recentProgress)}
+
+
+@_command("query", "--output")
+def report(warehouse: Warehouse, options: Options) -> object:
+    """Run a report, audit or model on the warehouse. Its tables don't change."""
+    rows = options.query(warehouse.spark, warehouse.root)
+    if not options.output:
+        return rows
+    rows.write.parquet(options.output)
+    return warehouse.spark.read.parquet(options.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
@@ -244,12 +290,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its report."""
+    """Run one command and print its outcome; of a table, the first rows."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
-    report = options.run(Warehouse(build_session(options.master), options.warehouse, options.namespace), options)
-    if isinstance(report, DataFrame):
-        report.show(100, truncate=False)
+    outcome = options.run(Warehouse(build_session(options.master), options.warehouse, options.namespace), options)
+    if isinstance(outcome, DataFrame):
+        outcome.show(100, truncate=False)
     else:
-        print(report)
+        print(outcome)

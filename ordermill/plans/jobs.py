@@ -12,7 +12,7 @@ Report = TypeVar("Report")
 
 
 class JobFailed(RuntimeError):
-    """A job stopped on an error. The table that it was about to change is as it was."""
+    """A job stopped on an error. No table holds any part of a write that it hadn't finished."""
 
 
 def job(run: Callable[Arguments, Report]) -> Callable[Arguments, Report]:

@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from ordermill.operators.keys import next_id
 from ordermill.period import Period
 from ordermill.quality.checks import ERROR, FAILED, FINDINGS, PASSED, Check, count_violations, standard_checks
 from ordermill.schemas import DQ_LOG, LONG, schema
+from ordermill.session import SPARK_ERRORS
 from ordermill.sources.table import Notes, Table
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,6 @@ FAILURE_PREFIX = "Обнаружено "
 ERROR_PREFIX = "Ошибка выполнения: "
 
 _CUSTOM_FINDING = "нарушений"
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -56,14 +55,14 @@ def evaluate(read_rows: Callable[[], DataFrame], checks: Sequence[Check]) -> lis
     """
     try:
         rows = read_rows()
-    except _SPARK_ERRORS as error:
+    except SPARK_ERRORS as error:
         return [CheckResult.broken(check.check_type, error) for check in checks]
     results, runnable = {}, []
     for check in checks:
         try:
             count_violations(rows, [check])
             runnable.append(check)
-        except _SPARK_ERRORS as error:
+        except SPARK_ERRORS as error:
             results[check.check_type] = CheckResult.broken(check.check_type, error)
     if runnable:
         results |= {result.check_type: result for result in _run(rows, runnable)}
@@ -73,7 +72,7 @@ def evaluate(read_rows: Callable[[], DataFrame], checks: Sequence[Check]) -> lis
 def _run(rows: DataFrame, checks: Sequence[Check]) -> list[CheckResult]:
     try:
         counts = count_violations(rows, checks).collect()
-    except _SPARK_ERRORS as error:
+    except SPARK_ERRORS as error:
         if len(checks) == 1:
             return [CheckResult.broken(checks[0].check_type, error)]
         return [result for check in checks for result in _run(rows, [check])]

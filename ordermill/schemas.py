@@ -96,5 +96,8 @@ WAREHOUSE_TABLES = {
     "dq_log": DQ_LOG,
 }
 
+# The tables that are stored in monthly folders, and the column that decides a row's month.
+DATE_COLUMNS = dict.fromkeys(("clean_orders", "order_mart", "mart_replica"), "order_date")
+
 # A snapshot also holds what lies on either side of the warehouse: the next batch and the mart's copy.
 SNAPSHOT_TABLES = WAREHOUSE_TABLES | {"order_feed": ORDER_FEED, "mart_replica": ORDER_MART}

@@ -5,12 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# What a failed analysis, job or catalog call raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 # These only affect speed. Every job gives the same result in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",

@@ -5,6 +5,7 @@ Dropping such a partition only forgets it; the files stay. A table that still re
 has no such layout, and is registered as a view of its files until it does.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,11 @@ from pyspark.sql.catalog import Table as CatalogEntry
 
 from ordermill import filesystem
 from ordermill.functions.dates import months_condition
+from ordermill.session import SPARK_ERRORS
 from ordermill.sources.table import UNDATED, Manifest, Table
 
+logger = logging.getLogger(__name__)
+
 # The partition columns that a registered table has after its declared ones.
 STORAGE_COLUMNS = ("load_id", "month")
 
@@ -42,10 +46,17 @@ def register_table(table: Table, name: str) -> None:
 
 
 def follow_change(table: Table, name: str) -> None:
-    """Bring ``name`` up to date with ``table``, if it was registered for it."""
-    entry = _entry(table.spark, name)
-    if entry and entry.description == _description(table):
-        register_table(table, name)
+    """Bring ``name`` up to date with ``table``, if it was registered for it.
+
+    The change is already published. Raising would invite a second load of the same rows, so an
+    unreachable catalog is only logged, and catches up at the next change or registration.
+    """
+    try:
+        entry = _entry(table.spark, name)
+        if entry and entry.description == _description(table):
+            register_table(table, name)
+    except SPARK_ERRORS:
+        logger.exception("%s still shows the rows from before the last load", name)
 
 
 def _entry(spark: SparkSession, name: str) -> CatalogEntry | None:

@@ -1,19 +1,33 @@
-"""Read-only exports of a warehouse: a folder with one ``<table>.parquet`` per table."""
+"""Read-only access to a warehouse's tables as they are at one moment.
+
+A snapshot is a folder with one exported ``<table>.parquet`` per table, or the root of a live warehouse.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.schemas import DIMENSIONS, SNAPSHOT_TABLES, Dimension
+from ordermill.schemas import DATE_COLUMNS, DIMENSIONS, SNAPSHOT_TABLES, Dimension
+from ordermill.sources.table import Table
 
 
 def snapshot_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def is_exported(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return not _stored(spark, data_dir, table).manifest().version
+
+
+def _stored(spark: SparkSession, data_dir: str, table: str) -> Table:
+    return Table(spark, f"{data_dir}/{table}", SNAPSHOT_TABLES[table], DATE_COLUMNS.get(table))
+
+
 def read_snapshot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One exported table, with its declared schema."""
-    return spark.read.schema(SNAPSHOT_TABLES[table]).parquet(snapshot_path(data_dir, table))
+    """One table, with its declared schema."""
+    if is_exported(spark, data_dir, table):
+        return spark.read.schema(SNAPSHOT_TABLES[table]).parquet(snapshot_path(data_dir, table))
+    return _stored(spark, data_dir, table).read()
 
 
 def read_dimensions(

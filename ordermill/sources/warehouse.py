@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill import scratch
-from ordermill.schemas import DIMENSIONS, MART_COLUMNS, SNAPSHOT_TABLES, WAREHOUSE_TABLES, Dimension
+from ordermill.schemas import DATE_COLUMNS, DIMENSIONS, MART_COLUMNS, SNAPSHOT_TABLES, WAREHOUSE_TABLES, Dimension
 from ordermill.sources import catalog
-from ordermill.sources.snapshot import snapshot_path
+from ordermill.sources.snapshot import is_exported, read_snapshot, snapshot_path
 from ordermill.sources.table import Table
 
-_MONTHLY_TABLES = ("clean_orders", "order_mart", "mart_replica")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,18 +26,21 @@ class Warehouse:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str = "", tables: Sequence[str] = ()) -> Self:
-        """A throwaway warehouse that starts with some tables of a snapshot and copies them on write.
+        """A throwaway warehouse that starts with some tables of a snapshot. Exported ones are copied on write.
 
         Its files go when the application ends. A lasting metastore keeps the namespace, if a job made it.
         """
         warehouse = cls(spark, scratch.new_folder(spark, "warehouse"), f"sandbox_{uuid4().hex[:12]}")
         for name in tables:
-            warehouse.table(name).create(origin=snapshot_path(data_dir, name))
+            if is_exported(spark, data_dir, name):
+                warehouse.table(name).create(origin=snapshot_path(data_dir, name))
+            else:
+                warehouse.table(name).overwrite(read_snapshot(spark, data_dir, name))
         return warehouse
 
     def table(self, name: str) -> Table:
         """One of the declared tables."""
-        return self.side_table(name, SNAPSHOT_TABLES[name], "order_date" if name in _MONTHLY_TABLES else None)
+        return self.side_table(name, SNAPSHOT_TABLES[name], DATE_COLUMNS.get(name))
 
     def side_table(self, name: str, schema: StructType, date_column: str | None = None) -> Table:
         """A table that a job keeps next to the declared ones, such as a quarantine or a summary."""

@@ -7,7 +7,7 @@ from ordermill.cli import main
 from ordermill.plans.delivery import published_table
 from ordermill.sources.delimited import write_csv
 from tests.comparison import bag
-from tests.rows import feed_orders, mart_orders
+from tests.rows import clean_orders, feed_orders, mart_orders
 
 
 @pytest.fixture
@@ -44,6 +44,22 @@ def test_maintenance_commands_run_one_after_the_other(spark, warehouse, run, tmp
     assert [row.status for row in published_table(warehouse, published).read().collect()] == ["shipped"]
 
 
+def test_stream_command_takes_up_only_new_files(spark, warehouse, run, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for order_id in (1, 2):
+        clean_orders(spark, {"order_id": order_id}).write.parquet(inbox, mode="append")
+        run("stream", "mart", f"--folder={inbox}")
+    assert sorted(row.order_id for row in warehouse.mart.read().collect()) == [1, 2]
+
+
+def test_reports_and_rehearsals_read_the_live_warehouse_without_changing_it(spark, warehouse, run, tmp_path, capsys):
+    warehouse.mart.overwrite(mart_orders(spark, {}, {}))
+    run("report", "analytics.top_products")
+    assert "атлас" in capsys.readouterr().out
+    run("report", "plans.deduplicate_mart", f"--output={tmp_path / 'result'}")
+    assert spark.read.parquet(str(tmp_path / "result")).first().copies == warehouse.mart.read().count() == 2
+
+
 def test_commands_move_a_table_through_two_databases(spark, warehouse, run, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     first, second = tmp_path / "first.json", tmp_path / "second.json"

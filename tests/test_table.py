@@ -133,6 +133,17 @@ def test_catalog_entry_of_another_warehouse_is_left_alone(spark, warehouse, mart
     assert ids(spark.table(replace(namesake, namespace=f"{warehouse.namespace}_2").define_mart_view())) == [7]
 
 
+def test_unreachable_catalog_does_not_fail_a_published_load(spark, warehouse, mart, monkeypatch):
+    def unreachable(*_):
+        raise PySparkException("no answer")
+
+    warehouse.define_mart_view()
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.catalog, "tableExists", unreachable)
+        mart.append(mart_orders(spark, {}))
+    assert ids(spark.table(warehouse.define_mart_view())) == list(range(8))
+
+
 def test_inventory_shows_that_existing_tables_keep_their_rows(spark, odd_dir):
     kept = {name: read_snapshot(spark, odd_dir, name).count() for name in ("clean_orders", "dim_region")}
     expected = {(name, name not in kept, len(schema), kept.get(name, 0)) for name, schema in WAREHOUSE_TABLES.items()}
