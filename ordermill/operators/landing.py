@@ -6,7 +6,8 @@ from pyspark.sql.types import DoubleType
 
 from ordermill.functions.logic import any_of
 from ordermill.functions.numbers import plain_decimal_text
-from ordermill.schemas import ORDER_COLUMNS, RAW_ORDERS
+from ordermill.operators.frames import one_row_each
+from ordermill.schemas import ORDER_COLUMNS
 from ordermill.vocabulary import RAW_TEXT_WIDTH
 
 
@@ -18,7 +19,8 @@ def as_text(batch: DataFrame) -> DataFrame:
         else F.col(name).cast("string")
         for name in ORDER_COLUMNS
     }
-    return batch.withColumns(texts).select(*RAW_ORDERS.names)
+    # Spark pushes no filter through a generator, so testing the width won't compute each text again.
+    return batch.select("ingest_seq", "received_at", one_row_each([texts]))
 
 
 def is_too_wide(width: int = RAW_TEXT_WIDTH) -> Column:

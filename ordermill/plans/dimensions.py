@@ -10,6 +10,7 @@ from ordermill.functions.text import folded
 from ordermill.operators import star
 from ordermill.operators.frames import months_in, one_row_each
 from ordermill.operators.lookup import lookup
+from ordermill.period import Period
 from ordermill.plans.jobs import job
 from ordermill.schemas import BRIDGE_KEY, CATEGORY, DIMENSIONS, PRODUCT, REGION, STATUS, Dimension
 from ordermill.scratch import materialize
@@ -49,9 +50,13 @@ def extend_bridge(warehouse: Warehouse, orders: DataFrame) -> int:
 
 
 @job
-def build_dimensions(warehouse: Warehouse) -> dict[str, int]:
-    """Extend all five dimensions, then the bridge, from the whole clean table. Returns new rows per table."""
-    values = materialize(star.value_combinations(warehouse.clean.read()))
+def build_dimensions(warehouse: Warehouse, period: Period | None = None) -> dict[str, int]:
+    """Extend all five dimensions, then the bridge, from the whole clean table or one period of it.
+
+    Returns the new rows per table.
+    """
+    orders = warehouse.clean.read_period(period) if period else warehouse.clean.read()
+    values = materialize(star.value_combinations(orders))
     return extend_dimensions(warehouse, values) | {"name_category": extend_bridge(warehouse, values)}
 
 

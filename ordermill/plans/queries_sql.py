@@ -126,9 +126,9 @@ QUALIFY is_duplicate OR is_incomplete OR is_invalid OR is_inaccurate OR is_incon
 """
 
 REFRESH_WAREHOUSE_SQL = f"""
-WITH facts AS ({CLEAN_ORDERS_PERIOD_SQL}), members AS {EXTENDED_MEMBERS}
+WITH facts AS {PERIOD_ORDERS}, members AS {EXTENDED_MEMBERS}
 SELECT * FROM order_mart WHERE ({IN_STANDARD_PERIOD}) IS NOT TRUE
-UNION ALL FROM ({FACTS_WITH_IDS}) WHERE {IN_STANDARD_PERIOD}
+UNION ALL {FACTS_WITH_IDS}
 """
 
 SYNC_REPLICA_SQL = f"""

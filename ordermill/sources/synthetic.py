@@ -19,6 +19,7 @@ from ordermill.schemas import ORDER_COLUMNS, RAW_ORDERS
 from ordermill.vocabulary import CATEGORIES
 
 # What a synthetic order is drawn from.
+ORDER_ID_FORMAT = "ORD%06d"
 ORDER_DATES = Period(date(2023, 1, 1), date(2024, 12, 31))
 STATUSES = ("завершен", "отменен", "в ожидании", "отправлен")
 REGIONS = ("Москва", "Санкт-Петербург", "Новосибирск", "Екатеринбург")
@@ -49,6 +50,7 @@ STATUS_TYPO = "_error"
 
 _CONSONANTS = "бвгдзклмнпрст"
 _VOWELS = "аеиоу"
+_ROWS_PER_TASK = 2_000_000
 
 
 def generate_orders(positions: DataFrame, seed: int = 0) -> DataFrame:
@@ -61,7 +63,7 @@ def generate_orders(positions: DataFrame, seed: int = 0) -> DataFrame:
     orders = positions.select("ingest_seq").withColumns(
         {
             "received_at": F.timestamp_add("SECOND", draws.below("time", 86400), order_date.cast("timestamp_ntz")),
-            "order_id": F.format_string("ORD%06d", "ingest_seq"),
+            "order_id": _order_id(F.col("ingest_seq")),
             "customer_id": draws.uuid("customer_id"),
             "order_date": order_date,
             "product_category": draws.choice("product_category", CATEGORIES),
@@ -76,6 +78,10 @@ def generate_orders(positions: DataFrame, seed: int = 0) -> DataFrame:
     return orders.select(*RAW_ORDERS.names)
 
 
+def _order_id(number: Column) -> Column:
+    return F.format_string(ORDER_ID_FORMAT, number)
+
+
 def _word(draws: Draws) -> Column:
     alphabets = (_CONSONANTS, _VOWELS, _CONSONANTS, _VOWELS, _CONSONANTS)
     return F.concat(*(draws.choice(f"letter {place}", letters) for place, letters in enumerate(alphabets)))
@@ -83,10 +89,19 @@ def _word(draws: Draws) -> Column:
 
 def inject_defects(raw: DataFrame, seed: int = 0, rates: Mapping[str, float] = DEFECT_RATES) -> DataFrame:
     """Damage each text column of ``raw`` independently at its rate; ``defects`` lists the columns hit."""
+    draws = Draws(seed)
+    hits = _hits(draws, rates)
+    reused = _reuse_earlier_ids(raw, hits["order_id"], draws)
+    return reused.withColumns(_damaged_values(draws, hits) | {"defects": names_where(hits)})
+
+
+def _hits(draws: Draws, rates: Mapping[str, float]) -> dict[str, Column]:
     if unknown := set(rates) - set(ORDER_COLUMNS):
         raise ValueError(f"no defect is defined for {sorted(unknown)}")
-    draws = Draws(seed)
-    hits = {name: draws.chance(f"hit {name}", rates.get(name, 0)) for name in ORDER_COLUMNS}
+    return {name: draws.chance(f"hit {name}", rates.get(name, 0)) for name in ORDER_COLUMNS}
+
+
+def _damaged_values(draws: Draws, hits: Mapping[str, Column]) -> dict[str, Column]:
     damage = {
         "customer_id": F.lit(None),
         "order_date": draws.choice("bad date", BAD_DATES),
@@ -98,9 +113,7 @@ def inject_defects(raw: DataFrame, seed: int = 0, rates: Mapping[str, float] = D
         "status": F.concat("status", F.lit(STATUS_TYPO)),
         "region": F.lit(None),
     }
-    damaged = {name: F.when(hits[name], bad).otherwise(F.col(name)) for name, bad in damage.items()}
-    reused = _reuse_earlier_ids(raw, hits["order_id"], draws)
-    return reused.withColumns(damaged | {"defects": names_where(hits)})
+    return {name: F.when(hits[name], bad).otherwise(F.col(name)) for name, bad in damage.items()}
 
 
 def _reuse_earlier_ids(raw: DataFrame, hit: Column, draws: Draws) -> DataFrame:
@@ -111,7 +124,17 @@ def _reuse_earlier_ids(raw: DataFrame, hit: Column, draws: Draws) -> DataFrame:
     return raw.where(~hit).unionByName(raw.where(hit).drop("order_id").join(borrowed, "ingest_seq"))
 
 
-def dirty_batch(spark: SparkSession, row_count: int = 100_000, seed: int = 0) -> DataFrame:
-    """A batch of any size with sequential ids and the standard defects, ready to land."""
-    orders = generate_orders(spark.range(row_count).toDF("ingest_seq"), seed)
-    return inject_defects(as_text(orders), seed).drop("defects")
+def dirty_batch(
+    spark: SparkSession, row_count: int = 100_000, seed: int = 0, rates: Mapping[str, float] = DEFECT_RATES
+) -> DataFrame:
+    """A batch of any size with defects, ready to land.
+
+    Its ids are sequential, so an earlier one can be computed instead of looked up, and nothing is shuffled.
+    """
+    draws = Draws(seed)
+    hits = _hits(draws, rates)
+    tasks = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
+    orders = as_text(generate_orders(spark.range(row_count, numPartitions=tasks).toDF("ingest_seq"), seed))
+    earlier_id = _order_id(draws.below("donor", F.col("ingest_seq") + 1))
+    order_id = F.when(hits["order_id"], earlier_id).otherwise(F.col("order_id"))
+    return orders.withColumns(_damaged_values(draws, hits) | {"order_id": order_id})

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill.operators.cleanse import valid_orders
+from ordermill.operators.landing import as_text
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources import queries, synthetic
 from ordermill.sources.snapshot import read_snapshot
@@ -81,5 +82,11 @@ def test_rates_are_parameters(spark, odd_dir):
         synthetic.inject_defects(raw, rates={"colour": 0.5})
 
 
+def test_dirty_batch_is_generated_orders_with_injected_defects(spark):
+    flawless = as_text(synthetic.generate_orders(spark.range(2000).toDF("ingest_seq"), seed=3))
+    damaged = synthetic.inject_defects(flawless, seed=3).drop("defects")
+    assert bag(synthetic.dirty_batch(spark, 2000, seed=3)) == bag(damaged)
+
+
 def test_about_three_fifths_of_a_dirty_batch_are_valid(spark):
     assert valid_orders(synthetic.dirty_batch(spark, 20_000)).count() / 20_000 == pytest.approx(0.598, abs=0.015)
