@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.logic import names_where
 from ordermill.functions.text import nearest_listed
 from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault, valid_orders
+from ordermill.operators.frames import one_row_each
 from ordermill.operators.lookup import lookup
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.scratch import materialize
@@ -45,14 +46,16 @@ def with_repaired_text(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> Da
     category = F.col("product_category")
     meant = F.when(~category.isin(*rules.categories), nearest_listed(category, rules.categories)["choice"])
     mended = {name: _rewritten(name) for name in REWRITES} | {"product_category": F.coalesce(meant, category)}
-    repaired = names_where({name: mended[name] != F.col(name) for name in ORDER_COLUMNS if name in mended})
-    return raw.withColumns(mended | {"repaired": repaired})
+    names = {name: f"_mended_{name}" for name in ORDER_COLUMNS if name in mended}
+    # Spark pushes no filter through a generator, so later format tests won't repeat the rewrites.
+    both = raw.select("*", one_row_each([{alias: mended[name] for name, alias in names.items()}]))
+    repaired = names_where({name: F.col(alias) != F.col(name) for name, alias in names.items()})
+    return both.select(*(F.col(names.get(name, name)).alias(name) for name in raw.columns), repaired.alias("repaired"))
 
 
 def recoverable_rows(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
     """The invalid rows that a repair makes valid, converted. A ``new_order`` has no valid row otherwise."""
-    mended = with_repaired_text(raw.where(first_fault(rules).isNotNull()), rules).where(F.col("repaired") != "")
-    # Stored first, or Spark would repeat every rewrite inside each format test.
-    recovered = valid_orders(materialize(mended), rules).select("ingest_seq", *ORDER_COLUMNS, "repaired")
+    mended = with_repaired_text(raw.where(first_fault(rules).isNotNull()), rules)
+    recovered = materialize(valid_orders(mended, rules).select("ingest_seq", *ORDER_COLUMNS, "repaired"))
     known = valid_orders(raw, rules).select("order_id").distinct().withColumn("new_order", F.lit(False))
     return lookup(recovered, known, ["order_id"]).fillna(True, ["new_order"])
