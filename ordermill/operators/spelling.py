@@ -25,7 +25,8 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     remainder = F.when(is_whole, F.col("spelling")).otherwise(F.overlay("spelling", F.lit(""), "position", 1))
     # Few remainders are shared. Digests find those first, so that only they are shuffled as text.
     digests = spellings.select("*", position).select("node", "position", F.xxhash64(remainder).alias("digest"))
-    shared = lookup(digests, repeated_keys(digests, ["digest"]).select("digest"), ["digest"], "left_semi")
+    repeated = materialize(repeated_keys(digests, ["digest"]).select("digest"))
+    shared = lookup(digests, repeated, ["digest"], "left_semi")
     spelt = lookup(shared, spellings.select("node", "spelling"), ["node"])
     variants = spelt.select("node", "position", remainder.alias("remainder"))
 

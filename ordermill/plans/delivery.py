@@ -7,25 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import is_in_months, month_of
+from ordermill.functions.dates import Months, is_in_months, month_of
 from ordermill.functions.numbers import money_sum
 from ordermill.operators.compare import compare_by_month, differing_months
 from ordermill.operators.frames import literal_rows
 from ordermill.plans.jobs import job
 from ordermill.quality.checks import COMPLETENESS, UNIQUENESS, Check, count_violations, standard_checks
 from ordermill.schemas import DATE, LONG, MART_COLUMNS, MONEY, MONEY_SUM, ORDER_MART, TEXT, schema
-from ordermill.sources.table import Table
+from ordermill.sources.table import Notes, Table
 from ordermill.sources.warehouse import Warehouse
 
 HELD_BACK_MONTHS = schema(order_month=DATE, check_type=TEXT, row_count=LONG, violations=LONG)
 REVENUE_SUMMARY = schema(order_month=DATE, product_name=TEXT, row_count=LONG, revenue=MONEY_SUM, max_amount=MONEY)
 
 _BUILT_FROM = "built_from_version"
+_PUBLISHED = "published_months"
 
 
 @dataclass(frozen=True)
 class PublishReport:
-    published_rows: int
+    rows_written: int
     published_months: list[date]
     held_back_months: list[date]
 
@@ -58,6 +59,16 @@ def sync_replica(mart: Table, replica: Table) -> DataFrame:
     return changed.union(equal.select("order_month", "count", "count", F.lit(0), F.lit(0), F.lit("keep")))
 
 
+def _outdated_months(source: Table, derived: Table) -> tuple[Months | None, Notes]:
+    """The months of ``source`` that changed since ``derived`` was built, and the note to store with the next build.
+
+    ``None`` means all. So a derived table catches up after any number of loads without being told about them.
+    """
+    current, built_from = source.manifest(), derived.manifest().notes.get(_BUILT_FROM)
+    months = current.months_changed_since(source.manifest(built_from)) if built_from else None
+    return months, {_BUILT_FROM: current.version}
+
+
 def published_table(warehouse: Warehouse, folder: str) -> Table:
     """What readers of a published folder open; ``read([month])`` touches that month's files only."""
     return Table(warehouse.spark, folder, ORDER_MART, "order_date")
@@ -71,31 +82,31 @@ def held_back_table(warehouse: Warehouse) -> Table:
 def publish_checked_months(warehouse: Warehouse, folder: str, gates: Sequence[Check] | None = None) -> PublishReport:
     """Publish the mart's months that pass the ``gates``, uniqueness and completeness by default.
 
-    The rows that are checked are the very ones that are written, and they appear in one change. The
-    failed checks of the other months replace the content of ``held_back_months``.
+    The rows that are checked are the very ones that are written, and they appear in one change. A month
+    that is already published and hasn't changed keeps its files; one that now fails is withdrawn. The
+    failed checks replace the content of ``held_back_months``.
     """
+    target = published_table(warehouse, folder)
+    changed, note = _outdated_months(warehouse.mart, target)
     mart = warehouse.mart.read()
     dated = mart.where(F.isnotnull("order_date")).withColumn("order_month", month_of())
     scores = count_violations(dated, gates or standard_checks(UNIQUENESS, COMPLETENESS), ["order_month"]).collect()
     failures = [score for score in scores if score.violations]
     held_back = {failure.order_month for failure in failures}
-    passing = sorted({score.order_month for score in scores} - held_back)
-
+    passing = {score.order_month for score in scores} - held_back
     held_back_table(warehouse).overwrite(literal_rows(warehouse.spark, failures, HELD_BACK_MONTHS).hint("rebalance"))
-    target = published_table(warehouse, folder).fed_from(warehouse.mart, passing)
-    return PublishReport(target.overwrite(mart.where(is_in_months(passing))).count(), passing, sorted(held_back))
 
+    published = {date.fromisoformat(month) for month in target.manifest().notes.get(_PUBLISHED, [])}
+    intact = set() if changed is None else (published & passing) - set(changed)
+    notes = {**note, _PUBLISHED: sorted(month.isoformat() for month in passing)}
+    rows = mart.where(is_in_months(passing - intact))
+    written = target.fed_from(warehouse.mart, passing).replace_months(published - intact, rows, notes)
+    return PublishReport(written.count(), sorted(passing), sorted(held_back))
 
-def refresh_monthly_summary(source: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> int:
-    """Recompute the months of ``summary`` whose files in ``source`` changed since it was last built.
 
-    The summary notes which version of the source it reflects, so it catches up after any number of loads
-    and nobody has to tell it what they touched. Returns the summary rows written.
-    """
-    current = source.manifest()
-    built_from = summary.manifest().notes.get(_BUILT_FROM)
-    note = {_BUILT_FROM: current.version}
-    months = current.months_changed_since(source.manifest(built_from)) if built_from else None
+def refresh_monthly_summary(source: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> int:
+    """Recompute the months of ``summary`` whose files in ``source`` changed. Returns the rows written."""
+    months, note = _outdated_months(source, summary)
     if months is None:
         return summary.overwrite(summarise(source.read()), note).count()
     return summary.replace_months(months, summarise(source.read(months)), note).count() if months else 0

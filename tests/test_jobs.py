@@ -227,9 +227,9 @@ def test_failing_months_are_held_back_and_recorded(spark, warehouse, tmp_path):
     folder = str(tmp_path / "published")
     in_march = {"order_date": MARCH.end, "total_amount": None}
     warehouse.mart.overwrite(mart_orders(spark, {}, {}, {"order_date": FEBRUARY.end}, in_march, {"order_date": None}))
-    for _ in range(2):
+    for rows_written in (1, 0):
         report = delivery.publish_checked_months(warehouse, folder)
-        assert report == delivery.PublishReport(1, [FEBRUARY.start], [JANUARY.start, MARCH.start])
+        assert report == delivery.PublishReport(rows_written, [FEBRUARY.start], [JANUARY.start, MARCH.start])
     assert tuples(delivery.published_table(warehouse, folder).read().select("order_date")) == [(FEBRUARY.end,)]
     assert sorted(tuples(delivery.held_back_table(warehouse).read())) == [
         (JANUARY.start, "уникальность", 2, 1),
@@ -237,6 +237,18 @@ def test_failing_months_are_held_back_and_recorded(spark, warehouse, tmp_path):
     ]
 
 
+def test_republishing_touches_only_months_that_changed_or_now_fail(spark, warehouse, tmp_path):
+    folder, april = str(tmp_path / "published"), {"order_date": date(2023, 4, 1)}
+    published = delivery.published_table(warehouse, folder)
+    warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": MARCH.end}))
+    delivery.publish_checked_months(warehouse, folder)
+    march_files = published.read_period(MARCH).inputFiles()
+    warehouse.mart.append(mart_orders(spark, {}, {"order_id": 8, "order_date": FEBRUARY.end}, april))
+    assert delivery.publish_checked_months(warehouse, folder).rows_written == 3
+    assert bag(published.read()) == bag(warehouse.mart.read().where(~JANUARY.contains()))
+    assert published.read_period(MARCH).inputFiles() == march_files
+
+
 def test_summary_rewrites_only_the_months_that_changed(spark, warehouse):
     summary = delivery.revenue_summary_table(warehouse)
     warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": MARCH.end}))
