@@ -45,7 +45,7 @@ SYMBOL_OF = {word: symbol for symbol, words in STRUCTURE.items() for word in wor
 
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _TOKENS = re.compile(rf'{WORDS.pattern}|["“”„«»,.!?;\n]')
-_PREFIX_LENGTHS = range(2, 7)
+_PREFIX_LENGTHS = range(3, 11)
 _INTENT_REACH = 3
 _VICTIM_REACH = 2
 _NEGATION_REACH = 4
@@ -110,8 +110,8 @@ def lower_case(texts: pa.Array) -> pa.Array:
 
 
 def stems(word: str) -> list[str]:
-    """The lexicon entries that would cover a word: itself, and its beginnings marked by ``*``."""
-    return [word, *(f"{word[:length]}*" for length in _PREFIX_LENGTHS if length <= len(word))]
+    """The lexicon entries that would cover a word: itself, and its beginnings with ``*`` for the rest."""
+    return [word, *(f"{word[:length]}*" for length in _PREFIX_LENGTHS if length < len(word))]
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ a document toxic. A score depends on nothing but the text and the model.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from heapq import nsmallest
 from itertools import chain
 
@@ -41,14 +41,15 @@ class ToxicityModel:
 class ToxicityTraining:
     """``max_labelled`` bounds the labelled documents that are learned from, ``max_stems`` the lexicon.
 
-    A stem is suspect if its toxic documents outnumber its clean ones ``clean_penalty`` times. Each toxic
-    document then names its ``witnesses`` most suspect words, and ``min_documents`` must name a stem.
-    That keeps out harmless rare words which merely share a much-copied text with real abuse.
+    A stem is suspect if its uses in toxic documents outnumber those in clean ones ``clean_penalty`` times,
+    counting up to ``witnesses`` per document. Each toxic document then names that many of its most suspect
+    words, and ``min_documents`` must name a stem. That keeps out harmless rare words which merely share
+    a much-copied text with real abuse.
     """
 
     max_labelled: int = 20_000
     max_stems: int = 100_000
-    clean_penalty: int = 4
+    clean_penalty: int = 2
     witnesses: int = 2
     min_documents: int = 2
 
@@ -103,12 +104,12 @@ def _score(clauses: Column, model: ToxicityModel) -> Column:
 
 
 def _learn_abuse(sample: DataFrame, training: ToxicityTraining) -> frozenset[str]:
-    counts = sample.mapInArrow(_count_stems, "stem string, toxic long, clean long, uses long")
-    counts = counts.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
+    counts = sample.mapInArrow(partial(_count_stems, most=training.witnesses), "stem string, toxic long, clean long")
+    counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     gain = F.col("toxic") - training.clean_penalty * F.col("clean")
     is_common = F.col("stem").isin(*COMMON_ABUSE)
-    suspects = counts.where(is_common | (gain >= training.min_documents))
-    order = (is_common.desc(), gain.desc(), F.desc("uses"), F.col("stem").endswith("*"), -F.length("stem"), "stem")
+    suspects = counts.where(is_common | (gain >= training.min_documents * training.witnesses))
+    order = (is_common.desc(), gain.desc(), F.col("stem").endswith("*"), -F.length("stem"), "stem")
     ranked = suspects.orderBy(*order).limit(training.max_stems).collect()
     harmless = {row.stem for row in ranked if row.clean > row.toxic}
     places = {row.stem: place for place, row in enumerate(ranked) if row.stem not in harmless}
@@ -130,16 +131,16 @@ def _words(texts: pa.Array) -> Iterator[list[str]]:
         yield [word for word in WORDS.findall(text) if word not in SYMBOL_OF]
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each stem, a batch's toxic and clean documents that hold it, and its uses in the toxic ones."""
+def _count_stems(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Each stem's uses in a batch's toxic and clean documents, at ``most`` so many per document."""
     for batch in batches:
-        toxic, clean, uses = Counter(), Counter(), Counter()
+        toxic, clean = Counter(), Counter()
         for rows in text_slices(batch["text"]):
             stems_of = cache(stems)
             for words, label in zip(_words(batch["text"][rows]), batch["label"][rows].to_pylist(), strict=True):
-                (toxic if label else clean).update(set(chain.from_iterable(map(stems_of, set(words)))))
-                if label:
-                    uses.update(chain.from_iterable(map(stems_of, words)))
+                uses = Counter(chain.from_iterable(map(stems_of, words)))
+                for counted in range(most):
+                    (toxic if label else clean).update([stem for stem, times in uses.items() if times > counted])
         seen = list(toxic.keys() | clean.keys())
-        tallies = [pa.array([tally.get(stem, 0) for stem in seen], pa.int64()) for tally in (toxic, clean, uses)]
-        yield pa.record_batch([pa.array(seen, pa.string()), *tallies], ["stem", "toxic", "clean", "uses"])
+        tallies = [pa.array([tally.get(stem, 0) for stem in seen], pa.int64()) for tally in (toxic, clean)]
+        yield pa.record_batch([pa.array(seen, pa.string()), *tallies], ["stem", "toxic", "clean"])
