@@ -3,6 +3,9 @@
 A text is cut into words. Within a word, the adjacent pair with the lowest merge rank is joined until none
 is left: the symbols form a doubly linked list, the pairs wait in a priority queue, and entries whose
 symbols have changed since are skipped. That takes n log n steps for a word of n bytes.
+
+Letters and digits are those of the Unicode version in the ``regex`` package. A tokenizer built on an older
+version parts words differently at characters that were added since; both decode to the same text.
 """
 
 import json
