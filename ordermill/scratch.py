@@ -4,7 +4,6 @@ They outlive the executors that wrote them. Each application makes a folder of i
 random name, and that folder goes when the application ends.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,23 +13,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import filesystem
+from ordermill.session import shared_root
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without the setting."""
-    context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
-
-
 def _application_folder(spark: SparkSession) -> str:
     with _application_folders_lock:
         root = shared_root(spark)

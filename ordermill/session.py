@@ -1,8 +1,12 @@
 """A Spark session with the recommended settings, and help to run independent actions side by side."""
 
+import re
+import tempfile
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -36,6 +40,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach, from ``spark.checkpoint.dir``. The session isn't changed.
+
+    Only a session that runs in a single process may go without the setting.
+    """
+    context = spark.sparkContext
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
+    return f"file:{Path(tempfile.mkdtemp(prefix='ordermill-')).resolve().as_posix()}"
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit ``action`` for a handful of items at once, so that small Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
