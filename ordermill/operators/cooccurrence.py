@@ -7,107 +7,124 @@ The *large* owners are never expanded in full. Each item carries one bit per lar
 owners of a pair are the bits that both items have. A pair with large owners only is listed once, by the
 one that brings it up to the minimum, and only among the items that enough larger owners hold too.
 
-The *small* owners of an item are hashed into a second word. Two such words bound how many small owners a
+The *small* owners of an item are hashed into one more word. Two such words bound how many small owners a
 pair can have, and a pair that can't reach the minimum is never emitted. The idea is that of Sandes et al.,
 "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations".
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import literal_rows
-from ordermill.operators.lookup import lookup
-from ordermill.schemas import LONG, schema
+from ordermill.operators.lookup import Lookup, lookup, lookup_each
+from ordermill.schemas import INT, schema
 from ordermill.scratch import materialize
 
 # As many as fit in the positive range of a 64-bit word.
-LARGE_OWNERS = 63
+OWNERS_PER_WORD = 63
 
 _ITEM_FIELDS = ("code", "large", "small", "collisions")
 
 
-def frequent_pairs(rows: DataFrame, owner: str, item: str, min_owners: int, block_size: int = 256) -> DataFrame:
-    """Pairs with at least ``min_owners`` in common: ``item_a`` < ``item_b``, ``owners`` and ``lift``."""
+def frequent_pairs(
+    rows: DataFrame, owner: str, item: str, min_owners: int, block_size: int = 256, max_words: int = 32
+) -> DataFrame:
+    """Pairs with at least ``min_owners`` in common: ``item_a`` < ``item_b``, ``owners`` and ``lift``.
+
+    The mask grows with the large owners, up to ``max_words``. Any beyond those are counted as small ones.
+    """
     holdings = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct())
     basket_sizes = materialize(holdings.groupBy("owner").agg(F.count("*").alias("size")))
-    holdings = lookup(holdings, _large_owner_bits(basket_sizes), ["owner"]).fillna(0, ["bit"])
+    large = _large_owners(basket_sizes, holdings.count(), max_words * OWNERS_PER_WORD)
+    words = range(max(math.ceil(len(large) / OWNERS_PER_WORD), 1))
+    ranks = literal_rows(rows.sparkSession, large, schema(basket_sizes.select("owner").schema, rank=INT))
+    holdings = lookup(holdings, ranks, ["owner"])
     # Stored at once, so that an item's code can't change when a task is retried.
-    items = materialize(_described_items(holdings, min_owners))
-
-    is_small, larger_owners = F.col("bit") == 0, F.col("bit") - 1
-    coded = lookup(holdings, items.drop("owners"), ["item"], "inner").drop("item")
-    useful = coded.where(is_small | (_bits_in_common(F.col("large"), larger_owners) >= min_owners - 1))
-
-    large_owners = F.col("a.large").bitwiseAND(F.col("b.large"))
-    most_small_owners = _bits_in_common(F.col("a.small"), F.col("b.small")) + F.least("a.collisions", "b.collisions")
-    may_qualify = F.bit_count(large_owners) + most_small_owners >= min_owners
-    completes_minimum = _bits_in_common(large_owners, larger_owners) == min_owners - 1
+    items = materialize(_described_items(holdings, min_owners, words))
+
+    is_small, larger_owners = F.isnull("rank"), [_owners_before(F.col("rank"), word) for word in words]
+    split = basket_sizes.select("owner", F.ceil(F.col("size") / block_size).alias("blocks")).where("blocks > 1")
+    coded = lookup_each(holdings, [Lookup(items.drop("owners"), ["item"], "inner"), Lookup(split, ["owner"])])
+    holders = [F.col("large")[word] for word in words]
+    useful = coded.where(is_small | (_bits_in_common(holders, larger_owners) >= min_owners - 1))
+
+    both = [F.col("a.large")[word].bitwiseAND(F.col("b.large")[word]) for word in words]
+    large_owners = sum(map(F.bit_count, both))
+    most_small_owners = _bits_in_common([F.col("a.small")], [F.col("b.small")]) + F.least("a.collisions", "b.collisions")
+    completes_minimum = _bits_in_common(both, larger_owners) == min_owners - 1
     counts = (
-        _basket_pairs(useful, basket_sizes, block_size)
-        .where(F.when(is_small, may_qualify).otherwise(completes_minimum))
+        _basket_pairs(useful.fillna(1, ["blocks"]))
+        .where(F.when(is_small, large_owners + most_small_owners >= min_owners).otherwise(completes_minimum))
         .groupBy(F.least("a.code", "b.code").alias("code_a"), F.greatest("a.code", "b.code").alias("code_b"))
-        .agg((F.count_if(is_small) + F.max(F.bit_count(large_owners))).alias("owners"))
+        .agg((F.count_if(is_small) + F.max(large_owners)).alias("owners"))
     )
-    return _with_items_and_lift(counts.where(F.col("owners") >= min_owners), items, basket_sizes.count())
+    return _with_items_and_lift(materialize(counts.where(F.col("owners") >= min_owners)), items, basket_sizes.count())
 
 
-def _bits_in_common(first: Column, second: Column) -> Column:
-    return F.bit_count(first.bitwiseAND(second))
+def _bits_in_common(first: Sequence[Column], second: Sequence[Column]) -> Column:
+    return sum(F.bit_count(ours.bitwiseAND(theirs)) for ours, theirs in zip(first, second, strict=True))
 
 
-def _large_owner_bits(basket_sizes: DataFrame) -> DataFrame:
-    """A ``bit`` for each of the largest owners; the larger the owner, the lower the bit."""
-    largest = basket_sizes.orderBy(F.desc("size"), "owner").take(LARGE_OWNERS)
-    bits = [(row.owner, 1 << place) for place, row in enumerate(largest)]
-    return literal_rows(basket_sizes.sparkSession, bits, schema(basket_sizes.select("owner").schema, bit=LONG))
+def _large_owners(basket_sizes: DataFrame, holdings: int, most: int) -> list[tuple]:
+    """Each with its rank by size. A basket is large if its pairs cost more than a bit on every holding."""
+    large = basket_sizes.where(F.col("size") >= math.sqrt(2 * holdings / OWNERS_PER_WORD))
+    return [(row.owner, rank) for rank, row in enumerate(large.orderBy(F.desc("size"), "owner").take(most))]
 
 
-def _described_items(holdings: DataFrame, min_owners: int) -> DataFrame:
-    """The items with enough owners: a short ``code``, both words, and the small owners that share a bit."""
-    is_small = F.col("bit") == 0
+def _owners_before(rank: Column, word: int) -> Column:
+    """One word of the mask of all large owners with a lower rank."""
+    bits = F.least(F.greatest(rank - word * OWNERS_PER_WORD, F.lit(0)), F.lit(OWNERS_PER_WORD))
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bits))
+
+
+def _described_items(holdings: DataFrame, min_owners: int, words: range) -> DataFrame:
+    """The items with enough owners: a short ``code``, both masks, and the small owners that share a bit."""
+    rank, is_small = F.col("rank"), F.isnull("rank")
+    own_bits = (_owners_before(rank + 1, word) - _owners_before(rank, word) for word in words)
     small = F.bit_or(F.when(is_small, F.expr("shiftleft(1L, int(xxhash64(owner) & 63))")).otherwise(0))
     items = holdings.groupBy("item").agg(
         F.count("*").alias("owners"),
-        F.bit_or("bit").alias("large"),
+        F.array(*map(F.bit_or, own_bits)).alias("large"),
         small.alias("small"),
         (F.count_if(is_small) - F.bit_count(small)).alias("collisions"),
     )
     return items.where(F.col("owners") >= min_owners).withColumn("code", F.monotonically_increasing_id())
 
 
-def _basket_pairs(holdings: DataFrame, basket_sizes: DataFrame, block_size: int) -> DataFrame:
-    """Each owner's candidate pairs ``a`` and ``b``, one tile of two blocks of its basket at a time.
+def _basket_pairs(holdings: DataFrame) -> DataFrame:
+    """Each owner's candidate pairs ``a`` and ``b``, one tile of two of its ``blocks`` at a time.
 
-    Tiles are shuffled on their own key, so no task gets a whole large basket or all its pairs.
+    Tiles are dealt to a fixed number of tasks on their own key, so no task gets a whole large basket or all
+    its pairs. Adaptive execution would judge them by their size before they are expanded.
     """
-    split = basket_sizes.where(F.col("size") > block_size)
-    blocks = split.select("owner", F.ceil(F.col("size") / block_size).alias("blocks"))
+    entry, block, partner = F.struct(*_ITEM_FIELDS), F.col("block"), F.col("partner")
     placed = (
-        lookup(holdings, blocks, ["owner"])
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
+        holdings.withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"row": F.least(block, partner), "column": F.greatest(block, partner)})
+        .repartition(int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "owner", "row", "column")
     )
-    entry, block, partner = F.struct(*_ITEM_FIELDS), F.col("block"), F.col("partner")
-    tiles = placed.groupBy(
-        "owner", "bit", F.least(block, partner).alias("row"), F.greatest(block, partner).alias("column")
-    ).agg(
+    tiles = placed.groupBy("owner", "rank", "row", "column").agg(
         F.collect_list(F.when(block <= partner, entry)).alias("row_items"),
         F.collect_list(F.when(block >= partner, entry)).alias("column_items"),
     )
     return (
-        tiles.select("bit", (F.col("row") < F.col("column")).alias("apart"), "row_items", "column_items")
+        tiles.select("rank", (F.col("row") < F.col("column")).alias("apart"), "row_items", "column_items")
         .withColumn("a", F.explode("row_items"))
         .withColumn("b", F.explode("column_items"))
         .where(F.col("apart") | (F.col("a.code") < F.col("b.code")))
-        .select("bit", "a", "b")
+        .select("rank", "a", "b")
     )
 
 
 def _with_items_and_lift(counts: DataFrame, items: DataFrame, all_owners: int) -> DataFrame:
-    for side in "ab":
-        names = items.select(*(F.col(name).alias(f"{name}_{side}") for name in ("code", "item", "owners")))
-        counts = lookup(counts, names, [f"code_{side}"])
+    def names(side: str) -> DataFrame:
+        return items.select(*(F.col(name).alias(f"{name}_{side}") for name in ("code", "item", "owners")))
+
+    counts = lookup_each(counts, [Lookup(names(side), [f"code_{side}"]) for side in "ab"])
     by_chance = F.col("owners_a").cast("double") * F.col("owners_b")
     return counts.select(
         F.least("item_a", "item_b").alias("item_a"),

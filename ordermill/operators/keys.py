@@ -1,7 +1,7 @@
 """What a database does with keys and Parquet doesn't: spot repeats, narrow a search and hand out ids."""
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,29 +10,48 @@ from pyspark.sql import functions as F
 from ordermill.functions.logic import any_of
 from ordermill.operators.ordered import number_rows
 
+Span = tuple[int, int] | tuple[None, None]
+NULL_SPAN = (None, None)
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values on more than one row, with their ``row_count``. Null is one value."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def size_step(value: Column) -> Column:
+    """Groups numbers in steps of under 2% in size, so all 64-bit numbers fall into fewer than 6,000."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * 64)
+
+
+def joined_spans(spans: Collection[Span], most: int) -> list[Span]:
+    """Cover spans that don't overlap by ``most`` that leave out the widest gaps, and by that of null."""
+    covering = [NULL_SPAN] if NULL_SPAN in spans else []
+    if spans := sorted(span for span in spans if span != NULL_SPAN):
+        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+        widest = heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0])
+        edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+        covering += zip(edges[::2], edges[1::2], strict=True)
+    return covering
+
+
+def covering_spans(rows: DataFrame, column: str, most: int = 16) -> list[Span]:
+    """A few inclusive ranges that hold every value of a whole-number column."""
+    steps = rows.groupBy(size_step(F.col(column))).agg(F.min(column), F.max(column))
+    return joined_spans([row[1:] for row in steps.collect()], most)
+
+
+def is_in_spans(column: str, spans: Collection[Span]) -> Column:
+    return any_of(F.isnull(column) if span == NULL_SPAN else F.col(column).between(*span) for span in spans)
+
+
 def covering_ranges(rows: DataFrame, column: str, most: int = 16) -> Column:
     """A condition of a few ranges that every value of a whole-number column meets.
 
     Order numbers rise with time, so on a stored table it lets Parquet skip the row groups that a batch
     can't match. A plain minimum and maximum wouldn't: one placeholder id stretches them over everything.
     """
-    value = F.col(column)
-    # Steps of under 2% in size, so all 64-bit numbers fall into fewer than 6,000 of them.
-    step = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * 64)
-    spans = [row[1:] for row in rows.groupBy(step).agg(F.min(value), F.max(value)).collect()]
-    condition = value.isNull() if (None, None) in spans else F.lit(False)
-    if spans := sorted(span for span in spans if span != (None, None)):
-        gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
-        widest = heapq.nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0])
-        edges = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
-        condition |= any_of(value.between(low, high) for low, high in zip(edges[::2], edges[1::2], strict=True))
-    return condition
+    return is_in_spans(column, covering_spans(rows, column, most))
 
 
 def next_id(stored: DataFrame, id_column: str = "id") -> int:

@@ -1,9 +1,9 @@
 """Joins to a table with one row per key that hold up when the table is large and some keys are hot."""
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Collection, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +21,13 @@ _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 1000
 
 
+class Lookup(NamedTuple):
+    table: DataFrame
+    on: Sequence[str]
+    how: JoinKind = "left"
+    nulls_match: bool = False
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinKind = "left", nulls_match: bool = False
 ) -> DataFrame:
@@ -29,14 +36,20 @@ def lookup(
     A table that Spark already knows to be small is left to Spark. Any other is written out and measured:
     within the limit it is broadcast, and beyond it the most frequent keys of ``rows`` are salted.
     """
-    if is_known_to_be_small(table):
-        return join_on(rows, table, on, how, nulls_match)
-    table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if _bytes_in_memory(table) <= limit:
-        return join_on(rows, F.broadcast(table), on, how, nulls_match)
-    salted_rows, salted_table = _salt_hot_keys(rows, table, on)
-    return join_on(salted_rows, salted_table, [*on, _SALT], how, nulls_match).drop(_SALT)
+    return lookup_each(rows, [Lookup(table, on, how, nulls_match)])
+
+
+def lookup_each(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Several lookups in turn, all on columns of ``rows``. One sample of ``rows`` finds the hot keys for all."""
+    sized = [_sized(step.table) for step in lookups]
+    hot_keys = _hot_keys(rows, {tuple(step.on) for step, (_, fits) in zip(lookups, sized, strict=True) if not fits})
+    for (_, on, how, nulls_match), (table, fits) in zip(lookups, sized, strict=True):
+        if fits:
+            rows = join_on(rows, table, on, how, nulls_match)
+        else:
+            rows, table = _salted(rows, table, on, hot_keys[tuple(on)])
+            rows = join_on(rows, table, [*on, _SALT], how, nulls_match).drop(_SALT)
+    return rows
 
 
 def join_on(
@@ -57,25 +70,47 @@ def is_known_to_be_small(table: DataFrame) -> bool:
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table ready for its join, and whether it fits a broadcast."""
+    if is_known_to_be_small(table):
+        return table, True
+    table = materialize(table)
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (F.broadcast(table), True) if _bytes_in_memory(table) <= limit else (table, False)
+
+
 def _bytes_in_memory(table: DataFrame) -> int:
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     width = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * len(table.columns)
     return table.agg(F.sum(width)).first()[0] or 0
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+
+def _hot_keys(rows: DataFrame, keys: Collection[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
+    """The hashes of each key's most frequent values. The sample affects speed and never the result."""
+    if not (keys := list(keys)):
+        return {}
+    hashes = F.posexplode(F.array(*(_key_hash(rows, on) for on in keys))).alias("place", "hash")
+    frequencies = materialize(rows.sample(_HOT_KEY_SAMPLE, seed=0).select(hashes).groupBy("place", "hash").count())
+    # No more than ``most`` values of a key can each hold that share of the sample.
+    most = min(4 * _salt_count(rows), _MOST_HOT_KEYS)
+    hot = frequencies.where(F.col("count") * most * len(keys) >= frequencies.agg(F.sum("count")).scalar()).collect()
+    return {on: [value.hash for value in hot if value.place == place] for place, on in enumerate(keys)}
+
+
+def _salted(rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over all tasks and give each of those tasks a copy of its table row.
 
-    The sample only picks the keys to spread, so it affects speed and never the result. The salt is the
-    input partition: it splits even identical rows, and a retried task draws the same one.
+    The salt is the input partition: it splits even identical rows, and a retried task draws the same one.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    frequencies = rows.select(key.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    # No more than ``most`` keys can each hold that share of the sample.
-    most = min(4 * salts, _MOST_HOT_KEYS)
-    hot = frequencies.where(F.col("count") * most >= frequencies.agg(F.sum("count")).scalar())
-    is_hot = key.isin([row.key for row in hot.collect()])
+    salts, is_hot = _salt_count(rows), _key_hash(rows, on).isin(hot)
     row_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, row_salt), table.withColumn(_SALT, F.explode(table_salts))

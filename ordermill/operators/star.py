@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from ordermill.functions.text import has_text
 from ordermill.operators.frames import one_row_each, union_all
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import Lookup, lookup_each
 from ordermill.operators.ordered import number_rows
 from ordermill.schemas import BRIDGE_KEY, CATEGORY, PRODUCT, QUANTITY, REGION, STATUS, Dimension
 
@@ -88,18 +88,19 @@ def with_member_id(orders: DataFrame, dimension: Dimension, members: DataFrame)
     A dimension that is keyed by text also serves a numeric column, matched by its plain text. Nothing
     enforces unique members in a file, so of repeated ones the lowest id is used.
     """
-    value = F.col(dimension.column)
-    if isinstance(members.schema[dimension.member_column].dataType, StringType):
-        value = value.cast("string")
-    ids = members.groupBy(F.col(dimension.member_column).alias(_MEMBER)).agg(F.min("id").alias(dimension.id_column))
-    return lookup(orders.withColumn(_MEMBER, value), ids, [_MEMBER]).drop(_MEMBER)
+    return with_member_ids(orders, {dimension: members})
 
 
 def with_member_ids(orders: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Turn clean orders into mart rows."""
+    """Turn clean orders into mart rows, by :func:`with_member_id` for each dimension."""
+    values, lookups = {}, []
     for dimension, members in dimensions.items():
-        orders = with_member_id(orders, dimension, members)
-    return orders
+        key, value = f"{_MEMBER}_{dimension.column}", F.col(dimension.column)
+        is_keyed_by_text = isinstance(members.schema[dimension.member_column].dataType, StringType)
+        values[key] = value.cast("string") if is_keyed_by_text else value
+        ids = members.groupBy(F.col(dimension.member_column).alias(key)).agg(F.min("id").alias(dimension.id_column))
+        lookups.append(Lookup(ids, [key]))
+    return lookup_each(orders.withColumns(values), lookups).drop(*values)
 
 
 def with_repaired_ids(mart: DataFrame, dimensions: DimensionRows) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.gaps import missing_ranges
 from ordermill.operators.keys import covering_ranges
-from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
+from ordermill.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, lookup, lookup_each
 from ordermill.operators.ordered import OrderedGroups, number_rows
 from ordermill.operators.ranking import exact_quantiles, top_per_group
 from tests.comparison import bag, tuples
@@ -47,6 +47,15 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
     assert max(size for _, size in tuples(sizes)) < 6000 / 4
 
 
+def test_chain_of_salted_lookups_samples_its_input_once(spark, skewed, configure, monkeypatch):
+    tables = {name: spark.range(300).selectExpr(f"id AS {name}", f"-id AS about_{name}") for name in skewed.columns}
+    lookups = [Lookup(table, [name]) for name, table in tables.items()]
+    expected, samples, sample = bag(lookup_each(skewed, lookups)), [], type(skewed).sample
+    configure(SALTED)
+    monkeypatch.setattr(type(skewed), "sample", lambda *given, **named: samples.append(1) or sample(*given, **named))
+    assert bag(lookup_each(skewed, lookups)) == expected and len(samples) == 1
+
+
 def test_scan_equals_a_window(skewed):
     rows = skewed.withColumn("amount", F.zeroifnull("value"))
     window = Window.partitionBy("key").orderBy("id")

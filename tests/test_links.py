@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from ordermill.analytics.queries import product_name_clusters
+from ordermill.operators import cooccurrence
 from ordermill.operators.components import connected_components
-from ordermill.operators.cooccurrence import LARGE_OWNERS, frequent_pairs
+from ordermill.operators.cooccurrence import OWNERS_PER_WORD, frequent_pairs
 from ordermill.operators.spelling import spelling_clusters
 from ordermill.sources.snapshot import read_snapshot
 from tests.comparison import bag, tuples
@@ -45,13 +46,31 @@ def test_clusters_of_the_product_dimension(spark, any_dir):
     assert bag(product_name_clusters(spark, any_dir)) == _clusters_by_brute_force(members)
 
 
-@pytest.mark.parametrize("min_owners", [1, 3, 5])
-def test_pairs_are_exact_across_large_owners_small_owners_and_blocks(spark, min_owners):
+@pytest.mark.parametrize(("min_owners", "max_words"), [(1, 32), (3, 1), (3, 32), (5, 32)])
+def test_pairs_are_exact_across_large_owners_small_owners_and_blocks(spark, min_owners, max_words):
     draw = random.Random(min_owners)
-    sizes = [90, 80, 60, 40] + [draw.randint(1, 14) for _ in range(2 * LARGE_OWNERS)]
+    sizes = [90, 80, 60, 40] + [draw.randint(1, 14) for _ in range(2 * OWNERS_PER_WORD)]
     baskets = [sorted(draw.sample(range(90), size)) for size in sizes]
     holdings = [(owner, item) for owner, items in enumerate(baskets) for item in items]
     rows = frame(spark, holdings * 2, "who int, what int")
     together = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
-    found = frequent_pairs(rows, "who", "what", min_owners, block_size=4).drop("lift")
+    found = frequent_pairs(rows, "who", "what", min_owners, block_size=4, max_words=max_words).drop("lift")
     assert bag(found) == Counter((*pair, owners) for pair, owners in together.items() if owners >= min_owners)
+
+
+def test_two_hundred_large_accounts_are_not_expanded_in_full(spark, monkeypatch):
+    draw, expanded, basket_pairs = random.Random(0), [], cooccurrence._basket_pairs
+
+    def counted_pairs(*arguments):
+        pairs = basket_pairs(*arguments)
+        expanded.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "_basket_pairs", counted_pairs)
+    owners = [{draw.randrange(65), draw.randrange(65, 130), draw.randrange(130, 200)} for _ in range(6000)]
+    rows = frame(spark, [(who, what) for what, own in enumerate(owners) for who in own], "who int, what int")
+    baskets = ([what for what, own in enumerate(owners) if who in own] for who in range(200))
+    together = Counter(pair for items in baskets for pair in itertools.combinations(items, 2))
+    found = bag(frequent_pairs(rows, "who", "what", 3).drop("lift"))
+    assert found and found == Counter((*pair, 3) for pair, count in together.items() if count == 3)
+    assert sum(expanded) < together.total() / 3
