@@ -1,12 +1,15 @@
 """How likely an order is to be cancelled, by logistic regression on what is known when it is placed."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from ordermill.scratch import materialize
 
 _LABEL_COLUMNS = ["product_category", "region"]
 
-# A category or region on a smaller share of the rows gets no effect of its own, which bounds the model.
-_RARE_SHARE = 0.002
+# Each label column's values are hashed into this many effects, which bounds the model and leaves none out.
+_BUCKETS = 2**16
 # The penalty on the coefficients, as a number of training rows.
 _SHRINKAGE = 10.0
 _RISK_STEPS = 10_000
@@ -29,9 +32,13 @@ def _sizes() -> list[Column]:
     return [*logs, *(F.isnull(name).cast("double") for name in names)]
 
 
+def _bucket(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(_BUCKETS)).cast("string")
+
+
 @dataclass(frozen=True)
 class CancellationModel:
-    """Log-odds: an intercept, a slope for each size, and per label column an effect for each common value."""
+    """Log-odds: an intercept, a slope for each size, and per label column an effect for each hash bucket."""
 
     intercept: float
     slopes: Sequence[float]
@@ -41,36 +48,38 @@ class CancellationModel:
     def fit(cls, orders: DataFrame) -> Self:
         """Read the orders once and count them by their inputs; the optimiser iterates over those counts.
 
+        Every category and region gets an effect, which shrinks towards zero the fewer rows support it.
         Without both outcomes to learn from, every order gets the same smoothed rate.
         """
+        inputs = [*(_bucket(name).alias(name) for name in _LABEL_COLUMNS), F.array(*_sizes()).alias("sizes")]
         label = is_cancelled().cast("double").alias("label")
-        cases = materialize(orders.groupBy(*_LABEL_COLUMNS, F.array(*_sizes()).alias("sizes"), label).count())
+        cases = materialize(orders.groupBy(*inputs, label).count().hint("rebalance"))
         outcomes = dict(cases.groupBy("label").agg(F.sum("count")).collect())
         if len(outcomes) < 2:
             return cls(math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)), [], {})
 
-        rows = sum(outcomes.values())
-        values = cases.unpivot("count", _LABEL_COLUMNS, "name", "value").dropna().groupBy("name", "value")
-        common = values.agg(F.sum("count").alias("rows")).where(F.col("rows") >= _RARE_SHARE * rows)
-        switches = sorted(common.select("name", "value").collect())
-        is_set = F.array(*(F.col(name).eqNullSafe(value).cast("double") for name, value in switches))
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_SHRINKAGE / rows, tol=1e-3
-        )
-        fitted = learner.fit(cases.withColumn("features", array_to_vector(F.concat(is_set, "sizes"))))
-
-        coefficients = fitted.coefficients.toArray().tolist()
-        effects = {}
-        for (name, value), effect in zip(switches, coefficients, strict=False):
-            effects.setdefault(name, {})[value] = effect
-        return cls(fitted.intercept, coefficients[len(switches) :], effects)
+        indexes, switches = ([f"{name}_{step}" for name in _LABEL_COLUMNS] for step in ("index", "switches"))
+        penalty = _SHRINKAGE / sum(outcomes.values())
+        steps = [
+            StringIndexer(inputCols=_LABEL_COLUMNS, outputCols=indexes),
+            OneHotEncoder(inputCols=indexes, outputCols=switches, dropLast=False),
+            VectorAssembler(inputCols=[*switches, "sizes"], outputCol="features"),
+            LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4),
+        ]
+        indexer, *_, fitted = Pipeline(stages=steps).fit(cases.withColumn("sizes", array_to_vector("sizes"))).stages
+        coefficients = iter(fitted.coefficients.toArray().tolist())
+        effects = {
+            name: {bucket: next(coefficients) for bucket in buckets}
+            for name, buckets in zip(_LABEL_COLUMNS, indexer.labelsArray, strict=True)
+        }
+        return cls(fitted.intercept, list(coefficients), effects)
 
     def risk(self) -> Column:
         """The probability of a cancellation, never null. The status plays no part."""
         terms = [slope * size for slope, size in zip(self.slopes, _sizes(), strict=False)]
         for name, effects in self.effects.items():
-            table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            terms.append(F.zeroifnull(F.try_element_at(table, F.col(name))))
+            table = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
+            terms.append(F.zeroifnull(F.try_element_at(table, _bucket(name))))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 

@@ -9,49 +9,59 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import literal_rows
-from ordermill.period import Period
-from ordermill.schemas import TEXT, schema
 from ordermill.scratch import materialize
 from ordermill.vocabulary import CATEGORIES
 
 _YEAR = 365.25
-_HISTORY_DAYS = 4 * 365
 
 # The fit is scaled to the volume of the last days, trusting it as much as this many orders.
 _RECENT_DAYS = 28
 _RECENT_SMOOTHING = 50
 
+# The shop was trading on a day if this many days had orders in the weeks before it, and in those after.
+_BUSY_DAYS = 3
+_NEARBY_DAYS = 28
+
 # A sale day or an outage is this far from the same weekday's neighbours: a share plus standard deviations.
 _UNUSUAL_SHARE = 0.25
 _UNUSUAL_DEVIATIONS = 3
 
+# How large each effect on the logarithm of the volume is expected to be; trend and bend are per year.
+_CATEGORY, _WEEKDAY, _TREND, _BEND, _SEASON = 3.0, 0.3, 0.2, 0.05, 0.2
+
 
 def forecast_orders(
     orders: DataFrame, last_known_day: date, horizon_days: int = 28, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
-    """``forecast_rows`` per category and day after ``last_known_day``, learnt from no later order.
+    """``forecast_rows`` per category and day after ``last_known_day``, learnt from the whole history until then.
 
     For comparison, ``actual_rows`` is what the table holds and ``naive_rows`` repeats the last known week.
-    The orders are read once; everything else works on one row per category and day.
+    Sale days, outages and stretches in which the shop wasn't trading say nothing about the usual volume, so
+    a misdated early order doesn't add years of zeros. The orders are read once; everything else works on
+    one row per category and day.
     """
-    span = Period(last_known_day - timedelta(days=_HISTORY_DAYS), last_known_day + timedelta(days=horizon_days))
-    series = materialize(
-        _daily_counts(orders, span, categories).withColumn("day", F.datediff("order_date", F.lit(last_known_day)))
-    )
-    day, count = F.col("day"), F.col("count")
+    key, day, count = ["product_category", "day"], F.col("day"), F.col("count")
+    wanted = orders.where(F.col("order_date") <= last_known_day + timedelta(days=horizon_days))
+    wanted = wanted.where(F.col("product_category").isin(*categories))
+    counts = materialize(wanted.withColumn("day", F.datediff("order_date", F.lit(last_known_day))).groupBy(key).count())
+
+    reported = orders.sparkSession.range(-6, horizon_days + 1, numPartitions=1).selectExpr("int(id) AS day")
+    days = _ordinary_days(counts).withColumn("is_ordinary", F.lit(True)).join(reported, "day", "full")
+    cells = days.withColumn("product_category", F.explode(F.lit(list(categories))))
+    series = materialize(cells.join(counts, key, "left").fillna(0, ["count"]))
+
     category = Window.partitionBy("product_category")
-    is_recent = day.between(1 - _RECENT_DAYS, 0) & F.col("is_ordinary")
+    is_recent = (day > -_RECENT_DAYS) & F.col("is_ordinary")
     recent_rows, recent_fit = (
         F.zeroifnull(F.sum(F.when(is_recent, F.col(name))).over(category)) + _RECENT_SMOOTHING
         for name in ("count", "prediction")
     )
-    same_weekday = Window.partitionBy("product_category", F.dayofweek("order_date"))
+    same_weekday = Window.partitionBy("product_category", _weekday())
     return (
-        _with_prediction(_with_ordinary_days(series), categories)
+        _with_prediction(series, categories)
         .select(
             "product_category",
-            "order_date",
+            F.date_add(F.lit(last_known_day), day).alias("order_date"),
             count.alias("actual_rows"),
             F.max(F.when(day.between(-6, 0), count)).over(same_weekday).alias("naive_rows"),
             (F.col("prediction") * recent_rows / recent_fit).alias("forecast_rows"),
@@ -60,43 +70,46 @@ def forecast_orders(
     )
 
 
-def _daily_counts(orders: DataFrame, span: Period, categories: Sequence[str]) -> DataFrame:
-    key = ["product_category", "order_date"]
-    counts = orders.where(span.contains() & F.col("product_category").isin(*categories)).groupBy(*key).count()
-    names = literal_rows(orders.sparkSession, [[name] for name in categories], schema(product_category=TEXT))
-    empty_days = names.select("product_category", F.explode(span.days()), F.lit(0))
-    return counts.union(empty_days).groupBy(*key).agg(F.sum("count").alias("count"))
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7))
+
+
+def _trading_days(totals: DataFrame) -> DataFrame:
+    """The known days amid days with orders. The latest ones have no future yet, and need only one before."""
+    later, day = F.col("later"), F.col("day")
+    nearby = totals.select("day", F.explode(F.sequence(F.lit(-_NEARBY_DAYS), F.lit(_NEARBY_DAYS))).alias("later"))
+    sides = nearby.groupBy((day + later).alias("day")).agg(
+        F.count_if(later >= 0).alias("before"), F.count_if(later <= 0).alias("after")
+    )
+    is_trading = F.when(day > -_NEARBY_DAYS, F.col("before") > 0).otherwise(F.least("before", "after") >= _BUSY_DAYS)
+    return sides.where((day <= 0) & is_trading).select("day")
 
 
-def _with_ordinary_days(series: DataFrame) -> DataFrame:
-    """Mark the known days whose total is close to the median of the same weekday in nearby weeks."""
-    totals = series.where(F.col("day") <= 0).groupBy("day").agg(F.sum("count").alias("total"))
-    nearby = Window.partitionBy(F.pmod("day", F.lit(7))).orderBy("day").rowsBetween(-2, 2)
-    usual = F.percentile("total", 0.5).over(nearby)
+def _ordinary_days(counts: DataFrame) -> DataFrame:
+    """The trading days whose total is close to the median of the same weekday in nearby weeks."""
+    totals = counts.where(F.col("day") <= 0).groupBy("day").agg(F.sum("count").alias("total"))
+    totals = _trading_days(totals).join(totals, "day", "left").fillna(0, ["total"])
+    usual = F.percentile("total", 0.5).over(Window.partitionBy(_weekday()).orderBy("day").rowsBetween(-2, 2))
     leeway = _UNUSUAL_SHARE * usual + _UNUSUAL_DEVIATIONS * F.sqrt(usual + 1)
-    marks = totals.select("day", (F.abs(F.col("total") - usual) <= leeway).alias("is_ordinary"))
-    return materialize(series.join(marks, "day", "left"))
+    return totals.withColumn("is_close", F.abs(F.col("total") - usual) <= leeway).where("is_close").select("day")
 
 
 def _with_prediction(series: DataFrame, categories: Sequence[str]) -> DataFrame:
+    series = series.withColumn("features", array_to_vector(F.array(*_calendar_features(categories))))
     ordinary = series.where("is_ordinary")
-    first_day = ordinary.where(F.col("count") > 0).agg(F.min("day")).first()[0]
-    if first_day is None:
+    if not (known_orders := ordinary.agg(F.sum("count")).first()[0]):
         return series.withColumn("prediction", F.lit(0.0))
-    features = {"features": array_to_vector(F.array(*_calendar_features(categories, -first_day / _YEAR)))}
-    learner = GeneralizedLinearRegression(family="poisson", labelCol="count", regParam=1e-4, tol=1e-3)
-    model = learner.fit(ordinary.where(F.col("day") >= first_day).withColumns(features))
-    predicted = model.transform(series.withColumns(features))
-    return predicted.withColumn("is_ordinary", F.col("is_ordinary") & (F.col("day") >= first_day))
-
-
-def _calendar_features(categories: Sequence[str], years_known: float) -> list[Column]:
-    """Category and weekday always; trend and season only once two years can tell them apart."""
-    switches = [F.col("product_category") == name for name in categories[1:]]
-    switches += [F.dayofweek("order_date") == weekday for weekday in range(2, 8)]
-    features = [switch.cast("double") for switch in switches]
-    if years_known >= 2:
-        years = F.col("day") / _YEAR
-        features += [years, years * years]
-        features += [wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-    return features
+    learner = GeneralizedLinearRegression(family="poisson", labelCol="count", regParam=1 / known_orders, tol=1e-3)
+    return learner.fit(ordinary).transform(series)
+
+
+def _calendar_features(categories: Sequence[str]) -> list[Column]:
+    """Each scaled by its expected effect, so one penalty holds back whatever a short history can't tell."""
+    years = F.col("day") / _YEAR
+    return [
+        *(_CATEGORY * (F.col("product_category") == name).cast("double") for name in categories[1:]),
+        *(_WEEKDAY * (_weekday() == weekday).cast("double") for weekday in range(7)),
+        _TREND * years,
+        _BEND * years * years,
+        *(_SEASON * wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)),
+    ]

@@ -1,30 +1,26 @@
 """Checks proposed from what the mart has held, in place of hand-written lists that go out of date.
 
-Candidates are drawn from the history, kept if nearly all of it obeys them, and then tried on the latest
-months, which played no part in the learning.
+Candidates are drawn from the schema and one profile of the history, kept if nearly all of it obeys them,
+and then tried on the latest months, which played no part in the learning.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import accumulate, permutations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordermill.functions.dates import month_of
-from ordermill.operators.frames import literal_rows
+from ordermill.operators.frames import aliased, literal_rows, one_row_each
+from ordermill.operators.keys import size_step
 from ordermill.quality.checks import Check, DependencyCheck, RowCheck, count_violations
-from ordermill.schemas import DIMENSIONS, LONG, MART_COLUMNS, TEXT, schema
+from ordermill.schemas import LONG, TEXT, schema
+from ordermill.scratch import materialize
 
-LISTED_COLUMNS = ("product_category", "status", "region")
-RANGED_COLUMNS = ("quantity", "price", "total_amount")
 TOTAL_FORMULAS = ("total_amount = price * quantity", "total_amount = 0")
-DEPENDENCIES = (
-    *((dimension.id_column, dimension.column) for dimension in DIMENSIONS),
-    ("product_name", "product_category"),
-    ("product_name", "price"),
-    ("customer_id", "region"),
-)
 
 _ARROW = " -> "
 _ALL_ROWS = "true"
@@ -69,22 +65,25 @@ def suggest_rules(
 
     Values on less than ``rare_share`` of the rows are taken for errors, and as large a share may lie
     outside a range. ``still_holds`` tells whether the recent months stay within the tolerance too.
+    Any text column may get a list, any number but an id a range, and any two columns a dependency.
     """
     cutoff = F.add_months(F.lit(_latest_month(mart, rare_share)), 1 - recent_months)
     rows = mart.withColumn("is_recent", F.coalesce(F.col("order_date") >= cutoff, F.lit(False)))
-    history = rows.where(~F.col("is_recent"))
+    profile = materialize(_profile(rows.where(~F.col("is_recent")).drop("is_recent")))
+    texts = [field.name for field in mart.schema if field.dataType == TEXT]
+    numbers = [field.name for field in mart.schema if isinstance(field.dataType, NumericType)]
 
-    common = _common_values(history, rare_share)
+    common = _common_values(profile.where(F.col("name").isin(texts)), rare_share)
     candidates = [
-        *(Rule("not_null", name, f"{name} IS NOT NULL") for name in MART_COLUMNS),
+        *(Rule("not_null", name, f"{name} IS NOT NULL") for name in mart.columns),
         *(Rule("allowed_values", name, f"{name} IN ({', '.join(values)})") for name, values in common.items()),
-        *_ranges(history, rare_share),
+        *_ranges(profile, [name for name in numbers if not name.endswith("_id")], rare_share),
         *(
             Rule("formula", "total_amount", formula, f"status = {status}")
             for status in common.get("status", [])
             for formula in TOTAL_FORMULAS
         ),
-        *(Rule("dependency", dependent, f"{given}{_ARROW}{dependent}") for given, dependent in DEPENDENCIES),
+        *_possible_dependencies(profile, mart.columns, tolerance),
     ]
     return (
         _track_records(rows, candidates)
@@ -114,19 +113,50 @@ def _track_records(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return literal_rows(rows.sparkSession, records, SUGGESTED_RULES)
 
 
-def _common_values(history: DataFrame, rare_share: float) -> dict[str, Sequence[str]]:
-    """Each listed column's common values as SQL literals. There are at most ``1 / rare_share`` of them."""
-    counts = history.unpivot([], list(LISTED_COLUMNS), "name", "value").dropna().groupBy("name", "value").count()
+def _profile(history: DataFrame) -> DataFrame:
+    """For each column ``name`` and ``value``: its ``count``, and for every column a number of ``strays``.
+
+    One hash bit parts a column's values into two camps. If the value is to determine that column, at least
+    its rows in the smaller camp must be wrong. So strays rule out dependencies without pairing up values.
+    """
+    camps = {f"camp_{name}": F.when(F.isnotnull(name), F.xxhash64(name) > 0) for name in history.columns}
+    values = one_row_each({"name": F.lit(name), "value": F.col(name).cast(TEXT)} for name in history.columns)
+    cells = history.withColumns(camps).select(*camps, values).dropna(subset="value")
+    strays = (F.least(F.count_if(camp), F.count_if(~F.col(camp))) for camp in camps)
+    return cells.groupBy("name", "value").agg(F.count("*").alias("count"), F.array(*strays).alias("strays"))
+
+
+def _possible_dependencies(profile: DataFrame, names: Sequence[str], tolerance: float) -> Iterator[Rule]:
+    """Every pair of columns that the profile doesn't rule out.
+
+    A nearly unique column determines anything and anything a nearly constant one, which is no finding.
+    """
+    strays = F.array(*(F.sum(F.col("strays")[place]) for place in range(len(names))))
+    figures = {"filled": F.sum("count"), "distinct": F.count("*"), "commonest": F.max("count"), "strays": strays}
+    for given, other in permutations(sorted(profile.groupBy("name").agg(*aliased(figures)).collect()), 2):
+        allowed = tolerance * given.filled
+        is_telling = given.filled - given.distinct > allowed and other.commonest < (1 - tolerance) * other.filled
+        if is_telling and given.strays[names.index(other.name)] <= allowed:
+            yield Rule("dependency", other.name, f"{given.name}{_ARROW}{other.name}")
+
+
+def _common_values(profile: DataFrame, rare_share: float) -> dict[str, Sequence[str]]:
+    """Each column's common values as SQL literals. There are at most ``1 / rare_share`` of them."""
+    sized = profile.join(F.broadcast(profile.groupBy("name").agg(F.sum("count").alias("filled"))), "name")
     literal = F.format_string("'%s'", F.regexp_replace("value", r"['\\]", r"\\$0"))
-    common = counts.where(F.col("count") >= rare_share * history.count())
+    common = sized.where(F.col("count") >= rare_share * F.col("filled"))
     return dict(sorted(common.groupBy("name").agg(F.sort_array(F.collect_list(literal))).collect()))
 
 
-def _ranges(history: DataFrame, rare_share: float) -> list[Rule]:
-    tails = [rare_share / 2, 1 - rare_share / 2]
-    bounds = history.approxQuantile(list(RANGED_COLUMNS), tails, rare_share / 20)
-    return [
-        Rule("range", name, f"{name} BETWEEN {limits[0]:.12g} AND {limits[1]:.12g}")
-        for name, limits in zip(RANGED_COLUMNS, bounds, strict=True)
-        if limits
-    ]
+def _ranges(profile: DataFrame, names: Sequence[str], rare_share: float) -> Iterator[Rule]:
+    """From a histogram in steps of under 2%, whose size doesn't depend on the number of rows."""
+    value = F.col("value").try_cast("double")
+    steps = profile.where(F.col("name").isin(names)).groupBy("name", size_step(value))
+    histogram = steps.agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("count").alias("rows")).collect()
+    for name in names:
+        if own := sorted(step for step in histogram if step.name == name):
+            tail = rare_share / 2 * sum(step.rows for step in own)
+            below, above = (
+                sum(reached <= tail for reached in accumulate(step.rows for step in end)) for end in (own, own[::-1])
+            )
+            yield Rule("range", name, f"{name} BETWEEN {own[below].low:.12g} AND {own[-1 - above].high:.12g}")

@@ -3,11 +3,12 @@
 No load does this by itself. Put :func:`with_repaired_text` in front of a cleanse to opt in.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.logic import names_where
-from ordermill.functions.text import nearest_listed
 from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault, valid_orders
 from ordermill.operators.frames import one_row_each
 from ordermill.operators.lookup import lookup
@@ -33,6 +34,9 @@ REWRITES = {
     ),
 }
 
+# Latin letters, and the Cyrillic ones that look the same.
+LOOK_ALIKES = ("ABCEHKMOPTXacekopxy", "АВСЕНКМОРТХасекорху")
+
 
 def _rewritten(name: str) -> Column:
     text = F.col(name)
@@ -41,11 +45,20 @@ def _rewritten(name: str) -> Column:
     return text
 
 
+def _listed_spelling(value: Column, choices: Sequence[str]) -> Column:
+    """The choice that differs only in case, padding and look-alike letters. Anything more would be a guess."""
+
+    def outline(text: Column) -> Column:
+        return F.lower(F.translate(F.regexp_replace(text, *_OUTER_WHITE_SPACE), *LOOK_ALIKES))
+
+    alike = (F.when(outline(value) == outline(F.lit(choice)), choice) for choice in choices)
+    return F.when(value.isin(*choices), value).otherwise(F.coalesce(*alike, value))
+
+
 def with_repaired_text(raw: DataFrame, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
-    """Mend dates, numbers and mistyped categories; ``repaired`` lists the columns that changed."""
-    category = F.col("product_category")
-    meant = F.when(~category.isin(*rules.categories), nearest_listed(category, rules.categories)["choice"])
-    mended = {name: _rewritten(name) for name in REWRITES} | {"product_category": F.coalesce(meant, category)}
+    """Mend dates, numbers and the spelling of categories; ``repaired`` lists the columns that changed."""
+    category = _listed_spelling(F.col("product_category"), rules.categories)
+    mended = {name: _rewritten(name) for name in REWRITES} | {"product_category": category}
     names = {name: f"_mended_{name}" for name in ORDER_COLUMNS if name in mended}
     # Spark pushes no filter through a generator, so later format tests won't repeat the rewrites.
     both = raw.select("*", one_row_each([{alias: mended[name] for name, alias in names.items()}]))

@@ -1,6 +1,6 @@
 """Data-quality checks as data, and the three ways to apply them: count, score by month, or flag rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of
 from ordermill.functions.logic import any_of
-from ordermill.operators.frames import literal_rows, one_row_each, union_all
+from ordermill.operators.frames import aliased, literal_rows, one_row_each, union_all
 from ordermill.operators.keys import repeated_keys
-from ordermill.operators.lookup import lookup
+from ordermill.operators.lookup import Lookup, lookup_each
 from ordermill.period import Period
 from ordermill.schemas import DATE, TEXT, schema
 from ordermill.vocabulary import ALLOWED_STATUSES, ZERO_TOTAL_STATUS
@@ -53,15 +53,14 @@ class KeyCheck:
     flag: str
     key: Sequence[str]
 
-    def per_group(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Each key's ``row_count`` and its share of the ``violations``."""
-        is_repeated = (F.count("*") > 1).cast("long")
-        return rows.groupBy(*by, *self.key).agg(F.count("*").alias("row_count"), is_repeated.alias("violations"))
-
-    def with_flag(self, flagged: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add this check's flag to ``flagged``, which is ``rows`` with the flags of earlier checks."""
+    def evidence(self, rows: DataFrame) -> Lookup:
+        """What to look up for each row, as a column named like the flag, in order to tell its ``violation``."""
         repeated = repeated_keys(rows, self.key).select(*self.key, F.lit(True).alias(self.flag))
-        return lookup(flagged, repeated, self.key, nulls_match=True)
+        return Lookup(repeated, self.key, nulls_match=True)
+
+    @property
+    def violation(self) -> Column:
+        return F.col(self.flag)
 
 
 @dataclass(frozen=True)
@@ -73,19 +72,14 @@ class DependencyCheck:
     determinant: str
     dependent: str
 
-    def per_group(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        judged = F.when(F.isnotnull(self.determinant) & F.isnotnull(self.dependent), F.col("count")).otherwise(0)
-        pairs = rows.groupBy(*by, self.determinant, self.dependent).count()
-        return pairs.groupBy(*by, self.determinant).agg(
-            F.sum("count").alias("row_count"), (F.sum(judged) - F.max(judged)).alias("violations")
-        )
-
-    def with_flag(self, flagged: DataFrame, rows: DataFrame) -> DataFrame:
+    def evidence(self, rows: DataFrame) -> Lookup:
         pairs = rows.select(self.determinant, self.dependent).dropna().groupBy(self.determinant, self.dependent).count()
         most_frequent = F.min_by(self.dependent, F.struct(-F.col("count"), self.dependent))
-        usual = pairs.groupBy(self.determinant).agg(most_frequent.alias(self.flag))
-        is_unusual = F.col(self.flag) != F.col(self.dependent)
-        return lookup(flagged, usual, [self.determinant]).withColumn(self.flag, is_unusual)
+        return Lookup(pairs.groupBy(self.determinant).agg(most_frequent.alias(self.flag)), [self.determinant])
+
+    @property
+    def violation(self) -> Column:
+        return F.col(self.flag) != F.col(self.dependent)
 
 
 Check = RowCheck | KeyCheck | DependencyCheck
@@ -113,29 +107,51 @@ def verdict(violations: str = "violations") -> Column:
 def count_violations(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and ``violations`` per ``check_type``, for all rows or for each group of ``by``.
 
-    All row checks share one aggregate. The others shuffle nothing but their own columns and a count.
+    All row checks share one aggregate, and so do all dependencies. Only the columns that a check compares
+    are shuffled, with a count.
     """
-    counts = [_count_groups(rows, check, by) for check in checks if not isinstance(check, RowCheck)]
-    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        counts.append(_count_rows(rows, row_checks, by))
+    counts = [_count_keys(rows, check, by) for check in checks if isinstance(check, KeyCheck)]
+    for kind, count in ((DependencyCheck, _count_dependencies), (RowCheck, _count_rows)):
+        if alike := [check for check in checks if isinstance(check, kind)]:
+            counts.append(count(rows, alike, by))
     return union_all(counts).select(*by, "check_type", "row_count", "violations")
 
 
-def _count_groups(rows: DataFrame, check: KeyCheck | DependencyCheck, by: Sequence[str]) -> DataFrame:
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "violations")]
-    return check.per_group(rows, by).groupBy(*by).agg(F.lit(check.check_type).alias("check_type"), *totals)
+def _count_keys(rows: DataFrame, check: KeyCheck, by: Sequence[str]) -> DataFrame:
+    keys = rows.groupBy(*by, *check.key).count()
+    return _per_check(keys, by, F.sum("count"), {check.check_type: F.count_if(F.col("count") > 1)})
 
 
-def _count_rows(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str]) -> DataFrame:
-    counts = rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.array(*(F.count_if(check.violation) for check in checks)).alias("counts"),
+def _count_dependencies(rows: DataFrame, checks: Sequence[DependencyCheck], by: Sequence[str]) -> DataFrame:
+    sides = one_row_each(
+        {"place": F.lit(place), "a": F.col(check.determinant).cast(TEXT), "b": F.col(check.dependent).cast(TEXT)}
+        for place, check in enumerate(checks)
+    )
+    judged = F.when(F.isnotnull("a") & F.isnotnull("b"), F.col("count")).otherwise(0)
+    pairs = rows.select(*by, sides).groupBy(*by, "place", "a", "b").count()
+    groups = pairs.groupBy(*by, "place", "a").agg(
+        F.sum("count").alias("count"), (F.sum(judged) - F.max(judged)).alias("strays")
     )
+
+    def total(column: str, place: int) -> Column:
+        return F.sum(F.when(F.col("place") == place, F.col(column)))
+
+    violations = {check.check_type: total("strays", place) for place, check in enumerate(checks)}
+    return _per_check(groups, by, total("count", 0), violations)
+
+
+def _count_rows(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[str]) -> DataFrame:
+    return _per_check(rows, by, F.count("*"), {check.check_type: F.count_if(check.violation) for check in checks})
+
+
+def _per_check(rows: DataFrame, by: Sequence[str], row_count: Column, violations: Mapping[str, Column]) -> DataFrame:
+    """Work out all the aggregates together, and give each check its own row."""
+    counts = rows.groupBy(*by).agg(row_count.alias("row_count"), F.array(*violations.values()).alias("counts"))
     per_check = one_row_each(
-        {"check_type": F.lit(check.check_type), "violations": F.col("counts")[index]}
-        for index, check in enumerate(checks)
+        {"check_type": F.lit(check_type), "violations": F.zeroifnull(F.col("counts")[index])}
+        for index, check_type in enumerate(violations)
     )
-    return counts.select(*by, "row_count", per_check)
+    return counts.select(*by, F.zeroifnull("row_count").alias("row_count"), per_check)
 
 
 def monthly_scorecard(mart: DataFrame, period: Period, checks: Sequence[Check]) -> DataFrame:
@@ -149,9 +165,11 @@ def monthly_scorecard(mart: DataFrame, period: Period, checks: Sequence[Check])
 
 def violating_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows that break a check, whole, with one flag per check that is never null."""
-    flagged = rows
-    for check in checks:
-        is_row_check = isinstance(check, RowCheck)
-        flagged = flagged.withColumn(check.flag, check.violation) if is_row_check else check.with_flag(flagged, rows)
-    flags = [check.flag for check in checks]
-    return flagged.fillna(False, flags).where(any_of(map(F.col, flags)))
+    flags = {check.flag: check.violation.eqNullSafe(True) for check in checks}
+    flagged = lookup_each(rows, evidence_for(rows, checks)).select(*rows.columns, *aliased(flags))
+    return flagged.where(any_of(map(F.col, flags)))
+
+
+def evidence_for(rows: DataFrame, checks: Sequence[Check]) -> list[Lookup]:
+    """The lookups after which every check's ``violation`` can be told row by row."""
+    return [check.evidence(rows) for check in checks if not isinstance(check, RowCheck)]

@@ -233,10 +233,11 @@ WITH stripped AS (
 mended AS (
     SELECT s.* REPLACE (
         regexp_replace(day, '^(\d\d)\.(\d\d)\.(\d\d\d\d)$', '\3-\2-\1') AS order_date,
-        coalesce(suggested_category, s.product_category) AS product_category,
+        coalesce(listed, s.product_category) AS product_category,
         regexp_replace(regexp_replace(trim(quantity, space), '^\+', ''), ' ?шт\.?$', '') AS quantity,
         regexp_replace(regexp_replace(amount, ',(\d\d?)$', '.\1'), '^\.', '0.') AS price)
-    FROM stripped s LEFT JOIN ({RECOVER_CATEGORY_TYPOS_SQL}) USING (ingest_seq))
+    FROM stripped s LEFT JOIN unnest({CATEGORY_LIST}) categories(listed) ON lower(listed) =
+        lower(translate(trim(product_category, space), 'ABCEHKMOPTXacekopxy', 'АВСЕНКМОРТХасекорху')))
 SELECT v.* EXCLUDE (received_at, is_complete, stated_text),
     concat_ws(',', CASE WHEN m.order_date <> r.order_date THEN 'order_date' END,
         CASE WHEN m.product_category <> r.product_category THEN 'product_category' END,

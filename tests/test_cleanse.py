@@ -89,8 +89,9 @@ def test_strict_rules_still_drop_malformed_and_out_of_period_rows(spark):
 
 def test_repair_mends_clear_formats_and_leaves_doubtful_ones(spark):
     # The damaged values are made up for the test.
-    clear = {"order_date": " 15.01.2023\n", "quantity": "+3 шт", "price": "10,5 р.", "product_category": "книгиа"}
-    doubtful = [{"price": "1,500"}, {"order_date": "01/02/2023"}, {"product_category": "Уценка"}]
+    clear = {"order_date": " 15.01.2023\n", "quantity": "+3 шт", "price": "10,5 р.", "product_category": " KHИГИ"}
+    doubtful = [{"price": "1,500"}, {"order_date": "01/02/2023"}]
+    doubtful += [{"product_category": name} for name in ("Уценка", "Торт", "Спирт", "книгиа")]
     orders = valid_orders(with_repaired_text(raw_orders(spark, {}, clear, *doubtful)))
     assert tuples(orders.select("total_amount", "repaired")) == [
         (Decimal("30.00"), ""),

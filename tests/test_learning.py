@@ -16,7 +16,7 @@ from ordermill.learning.forecast import forecast_orders
 from ordermill.learning.rules import as_checks, suggest_rules
 from ordermill.learning.segments import segment_customers
 from ordermill.learning.unusual import unusual_orders
-from ordermill.quality.checks import violating_rows
+from ordermill.quality.checks import standard_checks, violating_rows
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.sources.snapshot import read_snapshot
 from ordermill.vocabulary import CATEGORIES
@@ -81,6 +81,18 @@ def test_cancelled_orders_get_the_higher_risk(spark, data_dir):
     assert risk.mean() == pytest.approx(cancelled.mean(), abs=0.03)
 
 
+def test_a_region_on_a_thousandth_of_the_orders_gets_its_own_risk(spark):
+    orders = spark.range(200_000).selectExpr(
+        "if(id % 1000 = 0, 'Чита', 'Тверь') AS region",
+        "if(id % 1000 = 0 OR id % 10 = 1, 'cancelled', 'new') AS status",
+        "'Книги' AS product_category",
+        "2 AS quantity",
+        "5.00 AS price",
+    )
+    risks = dict(tuples(orders.select("region", CancellationModel.fit(orders).risk()).distinct()))
+    assert risks["Чита"] > 0.7 and risks["Тверь"] == pytest.approx(0.1, abs=0.01)
+
+
 @pytest.mark.parametrize("training", ["false", "status = 'new'", "true"])
 def test_risk_is_a_probability_whatever_there_was_to_learn(spark, odd_dir, training):
     orders = read_snapshot(spark, odd_dir, "clean_orders")
@@ -112,11 +124,21 @@ def test_forecast_from_a_short_history_stays_near_it(spark, days_known):
     assert len(rows) == 140 and all(0 <= row.forecast_rows <= 3.5 for row in rows)
 
 
+def test_the_earliest_year_counts_and_one_stray_order_does_not(spark, data_dir):
+    def forecast(*more):
+        orders = read_snapshot(spark, data_dir, "clean_orders").union(clean_orders(spark, *more))
+        return sum(row.forecast_rows for row in forecast_orders(orders, queries.FORECAST_ORIGIN).collect())
+
+    plain, early_year = forecast(), [{"order_date": date(2020, 1, 1) + timedelta(days=day)} for day in range(360)]
+    assert forecast({"order_date": date(2021, 1, 5)}, {"order_date": date(1900, 1, 1)}) == pytest.approx(plain)
+    assert 0.001 < abs(forecast(*early_year * 3) / plain - 1) < 0.15
+
+
 def test_forecast_of_odd_rows_is_finite(spark, odd_dir):
     assert all(0 <= row.forecast_rows < 100 for row in queries.forecast_daily_orders(spark, odd_dir).collect())
 
 
-def test_planted_oddities_rank_first_with_their_reason(spark):
+def test_planted_oddities_rank_first_unless_a_check_reports_them(spark):
     usual = [{}, {"customer_id": "c2", "region": "Омск", "product_name": "мяч", "product_category": "Спорт"}]
     planted = {
         "price": {"price": Decimal("500.00"), "total_amount": Decimal("1000.00")},
@@ -125,15 +147,20 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
         "product_category": {"product_category": "Спорт"},
     }
     odd = [change | {"order_id": number} for number, change in enumerate(planted.values())]
-    orders = clean_orders(spark, *usual * 100, *odd)
+    repeated = [planted["price"] | {"order_id": 50}] * 2
+    inaccurate = {"order_id": 51, "price": Decimal("900.00")}
+    plain = [change | {"order_id": 100 + number} for number, change in enumerate(usual * 100)]
+    orders = clean_orders(spark, *plain, *odd, *repeated, inaccurate)
     top = unusual_orders(orders).where("place <= 4").orderBy("order_id")
     assert tuples(top.select("main_reason", "passes_checks")) == [(reason, True) for reason in planted]
 
 
-def test_every_order_is_scored_and_placed(spark, any_dir):
+def test_every_order_is_scored_and_those_that_pass_the_checks_are_placed(spark, any_dir):
     scored, orders = queries.unusual_order_scores(spark, any_dir), read_snapshot(spark, any_dir, "clean_orders")
     assert bag(scored.select(*ORDER_COLUMNS)) == bag(orders)
-    places, scores = zip(*sorted(tuples(scored.select("place", "score"))), strict=True)
+    failing = violating_rows(orders, standard_checks()).select(*ORDER_COLUMNS)
+    assert bag(scored.where("place IS NULL").select(*ORDER_COLUMNS)) == bag(failing)
+    places, scores = zip(*sorted(tuples(scored.where("passes_checks").select("place", "score"))), strict=True)
     first_place = {score: place for place, score in reversed(list(enumerate(scores, start=1)))}
     assert list(places) == [first_place[score] for score in scores]
     assert list(scores) == sorted(scores, reverse=True) and all(0 <= score < math.inf for score in scores)
@@ -148,6 +175,13 @@ def test_suggested_statuses_replace_the_outdated_list(spark, data_dir):
     assert ("region_id -> region", "true") in rules and ("product_name -> price", "true") not in rules
 
 
+def test_any_two_columns_can_turn_out_to_depend_on_each_other(spark):
+    orders = [{"order_id": n, "region": f"r{n % 6}", "quantity": n % 3, "status": f"s{n % 5}"} for n in range(300)]
+    mart = mart_orders(spark, *orders, orders[0] | {"quantity": 9}, *[{"order_date": date(2023, 6, 1)}] * 5)
+    found = suggest_rules(mart).where("rule_type = 'dependency'").select("rule", "history_violations")
+    assert tuples(found) == [("region -> quantity", 1)]
+
+
 def test_suggested_rules_run_as_checks_and_notice_a_recent_change(spark):
     history = [{"order_id": n, "region": "Кот-д'Ивуар \\"} for n in range(100)]
     recent = [{"order_id": 1000 + n, "order_date": date(2023, 6, 1), "region": "Омск"} for n in range(10)]
