@@ -18,6 +18,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` without hidden ones; none if the folder is missing."""
     system, location = locate(spark, folder)
@@ -54,3 +59,11 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"another writer has already published {folder}/{name}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder. An existing target is never replaced."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")

@@ -9,12 +9,12 @@ from ordermill.functions.dates import month_of
 from ordermill.functions.text import folded
 from ordermill.operators import star
 from ordermill.operators.frames import months_in, one_row_each
-from ordermill.operators.lookup import lookup
-from ordermill.period import Period
+from ordermill.operators.lookup import Lookup, lookup, lookup_each
 from ordermill.plans.jobs import job
 from ordermill.schemas import BRIDGE_KEY, CATEGORY, DIMENSIONS, PRODUCT, REGION, STATUS, Dimension
 from ordermill.scratch import materialize
 from ordermill.session import side_by_side
+from ordermill.sources.ledger import Ledger
 from ordermill.sources.merging import insert_absent
 from ordermill.sources.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def extend_dimensions(
         table = warehouse.table(dimension.table)
         table.create()
         if additions[dimension].size:
-            table.append(additions[dimension].rows)
+            Ledger(table, "id").append(additions[dimension].rows)
 
     side_by_side(warehouse.spark, store, dimensions)
     return {dimension.table: added.size for dimension, added in additions.items()}
@@ -50,13 +50,9 @@ def extend_bridge(warehouse: Warehouse, orders: DataFrame) -> int:
 
 
 @job
-def build_dimensions(warehouse: Warehouse, period: Period | None = None) -> dict[str, int]:
-    """Extend all five dimensions, then the bridge, from the whole clean table or one period of it.
-
-    Returns the new rows per table.
-    """
-    orders = warehouse.clean.read_period(period) if period else warehouse.clean.read()
-    values = materialize(star.value_combinations(orders))
+def build_dimensions(warehouse: Warehouse) -> dict[str, int]:
+    """Extend all five dimensions, then the bridge, from the whole clean table. Returns the new rows per table."""
+    values = materialize(star.value_combinations(warehouse.clean.read()))
     return extend_dimensions(warehouse, values) | {"name_category": extend_bridge(warehouse, values)}
 
 
@@ -99,11 +95,12 @@ def _with_survivors(dimensions: star.DimensionRows) -> DataFrame:
 
 
 def _repointed(mart: DataFrame, merged: DataFrame) -> DataFrame:
+    lookups, repointed = [], {}
     for dimension in MERGEABLE_DIMENSIONS:
-        column = dimension.id_column
-        targets = _of(merged, dimension).select(F.col("id").alias(column), "survivor_id")
-        mart = lookup(mart, targets, [column]).withColumn(column, F.coalesce("survivor_id", column)).drop("survivor_id")
-    return mart
+        column, target = dimension.id_column, f"new_{dimension.id_column}"
+        lookups.append(Lookup(_of(merged, dimension).select("id", "survivor_id").toDF(column, target), [column]))
+        repointed[column] = F.coalesce(target, column)
+    return lookup_each(mart, lookups).withColumns(repointed).select(*mart.columns)
 
 
 def _of(members: DataFrame, dimension: Dimension) -> DataFrame:

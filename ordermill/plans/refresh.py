@@ -23,12 +23,12 @@ RowsWritten = dict[str, int]
 def refresh_warehouse(warehouse: Warehouse, period: Period, rules: CleanseRules = PERIOD_RULES) -> RowsWritten:
     """Bring one period of every layer in line with the landing table. Returns the rows written per table.
 
-    Every stage replaces or adds only what is missing, so a stopped refresh is simply run again. Past
-    the landing table, only the period's rows are processed, however long the history is.
+    Every stage replaces or adds only what is missing, so a stopped refresh is simply run again. The
+    dimensions take in the values of all clean rows, also of those outside the period or without a date.
     """
     return {
         "clean_orders": reload_clean_period(warehouse, period, rules),
-        **build_dimensions(warehouse, period),
+        **build_dimensions(warehouse),
         "order_mart": reload_mart_period(warehouse, period).added,
         "dq_log": check_mart(warehouse, period).count(),
     }
@@ -51,7 +51,7 @@ def build_from_batch(
     stages: dict[str, Callable[[], RowsWritten]] = {
         "land": lambda: {"raw_orders": land_batch(warehouse, batch).landed},
         "cleanse": lambda: {"clean_orders": reload_clean_period(warehouse, period, rules)},
-        "dimensions": lambda: build_dimensions(warehouse, period),
+        "dimensions": lambda: build_dimensions(warehouse),
         "mart": lambda: {"order_mart": load_mart(warehouse, period, tag)},
         "checks": lambda: {"dq_log": log_checks()},
     }

@@ -11,13 +11,13 @@ Each table expects one writer at a time. Of two overlapping loads, the later to
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,10 +58,10 @@ class Manifest:
 
     @property
     def superseded_months(self) -> Months:
-        return [_month_in(name) for name in self.superseded]
+        return [month_in(name) for name in self.superseded]
 
     def without(self, months: Months) -> Self:
-        folders = [folder for folder in self.folders if _month_in(folder) not in months]
+        folders = [folder for folder in self.folders if month_in(folder) not in months]
         superseded = {*self.superseded, *(f"month={month or UNDATED}" for month in months)}
         return replace(self, folders=folders, superseded=sorted(superseded) if self.origin else [])
 
@@ -70,10 +70,10 @@ class Manifest:
         if self.origin != earlier.origin:
             return None
         changed = {*self.folders, *self.superseded} ^ {*earlier.folders, *earlier.superseded}
-        return {_month_in(name) for name in changed}
+        return {month_in(name) for name in changed}
 
 
-def _month_in(folder: str) -> date | None:
+def month_in(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == UNDATED else date.fromisoformat(value)
 
@@ -118,6 +118,18 @@ class Table:
     def read_period(self, period: Period) -> DataFrame:
         return self.read(period.months()).where(period.contains(self.date_column))
 
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._scan(Manifest(folders=list(folders)))
+
+    def read_with_folders(self, folders: Collection[str], months: Months | None = None) -> DataFrame:
+        """The rows of some folders, each with its ``folder``, and those of the origin, with null."""
+        inherited = self._scan(replace(self.manifest(), folders=[]), months)
+        inherited = inherited.withColumn("folder", F.lit(None).cast("string"))
+        if not (folders := [folder for folder in folders if months is None or month_in(folder) in months]):
+            return inherited
+        folder = F.regexp_extract("_metadata.file_path", r"(load_id=[^/]+(/month=[^/]+)?)/[^/]+\z", 1)
+        return self.read_folders(folders).withColumn("folder", folder).union(inherited)
+
     def fed_from(self, source: "Table", months: Months) -> Self:
         """A handle for writing rows that come straight from some months of ``source``.
 
@@ -126,6 +138,11 @@ class Table:
         state = source.manifest()
         return replace(self, regroups=bool(state.origin) and not {*months} <= {*state.superseded_months})
 
+    def by_month(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``month``, laid out for writing a folder per month."""
+        rows = rows.withColumn("month", month_of(self.date_column))
+        return (self._regrouped(rows) if self.regroups else rows).sortWithinPartitions("month", self.date_column)
+
     def create(self, origin: str | None = None) -> bool:
         """Create the table unless it exists, and tell whether it was missing.
 
@@ -151,6 +168,13 @@ class Table:
         """Empty ``months`` and add ``rows``, which may be derived from the table and may lie in any month."""
         return self._load(rows, self.manifest().without(months), notes)
 
+    def replace_folders(
+        self, folders: Collection[str], rows: DataFrame, notes: Notes | None = None, apart: Column | None = None
+    ) -> DataFrame:
+        """Let go of some folders and add ``rows``. Rows that differ in ``apart`` get separate new folders."""
+        old, gone = self.manifest(), set(folders)
+        return self._load(rows, replace(old, folders=[it for it in old.folders if it not in gone]), notes, apart)
+
     def replace_period(self, period: Period, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``period``.
 
@@ -160,6 +184,11 @@ class Table:
         survivors = self._scan(old, months[:1] + months[-1:]).where(~inside)
         return self._load(survivors.unionByName(rows), old.without(months)).where(inside)
 
+    def annotate(self, notes: Notes) -> None:
+        """Record something without changing a row."""
+        old = self.manifest()
+        self._publish(replace(old, version=old.version + 1, notes={**old.notes, **notes}))
+
     def compact(self, months: Months | None = None) -> DataFrame:
         """Rewrite some months after many small loads, or the whole table, which also lets go of its origin."""
         if months is not None:
@@ -181,7 +210,7 @@ class Table:
             elif manifest.superseded:
                 inherited = inherited.where(~is_in_months(manifest.superseded_months, self.date_column))
             parts.append(inherited)
-        if folders := [folder for folder in manifest.folders if months is None or _month_in(folder) in months]:
+        if folders := [folder for folder in manifest.folders if months is None or month_in(folder) in months]:
             parts.append(reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)))
         return union_all(parts) if parts else literal_rows(self.spark, [], self.schema)
 
@@ -190,18 +219,25 @@ class Table:
             return [load]
         return [f"{load}/{name}" for name in filesystem.list_names(self.spark, f"{self.data_path}/{load}")]
 
-    def _load(self, rows: DataFrame, kept: Manifest, notes: Notes | None = None) -> DataFrame:
+    def _load(
+        self, rows: DataFrame, kept: Manifest, notes: Notes | None = None, apart: Column | None = None
+    ) -> DataFrame:
         rows = rows.select(*self.schema.names).to(self.schema)
-        if self.date_column:
-            rows = rows.withColumn("month", month_of(self.date_column))
-            rows = (self._regrouped(rows) if self.regroups else rows).sortWithinPartitions("month", self.date_column)
-        load = f"load_id={uuid4().hex}"
-        rows.write.parquet(f"{self.data_path}/{load}", partitionBy="month" if self.date_column else None)
-
-        added, notes = self._folders_in(load), {**kept.notes, **(notes or {})}
+        rows = self.by_month(rows) if self.date_column else rows
+        added = [folder for load in self._write(rows, apart) for folder in self._folders_in(load)]
+        notes = {**kept.notes, **(notes or {})}
         self._publish(replace(kept, version=kept.version + 1, folders=kept.folders + added, notes=notes))
         return self._scan(Manifest(folders=added))
 
+    def _write(self, rows: DataFrame, apart: Column | None) -> list[str]:
+        load_id, by_month = uuid4().hex, ["month"] if self.date_column else []
+        if apart is None:
+            rows.write.parquet(f"{self.data_path}/load_id={load_id}", partitionBy=by_month)
+            return [f"load_id={load_id}"]
+        rows = rows.withColumn("load_id", F.concat(F.lit(f"{load_id}-"), F.hex(F.xxhash64(apart))))
+        rows.write.parquet(self.data_path, mode="append", partitionBy=["load_id", *by_month])
+        return [load for load in filesystem.list_names(self.spark, self.data_path) if load_id in load]
+
     def _regrouped(self, rows: DataFrame) -> DataFrame:
         """Bring each small month into one task, and spread a hot month over many."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":

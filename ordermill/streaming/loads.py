@@ -1,7 +1,7 @@
 """Continuous loads of the clean table, the mart and the order status table.
 
-No message is ever too late here, so a watermark could never release per-order state. The stored table is
-the state instead: each batch is reduced to one row per order and compared with what is stored.
+No message is ever too late here, so a watermark could never release per-order state. Ledgers hold the state
+instead: each batch is reduced to one row per order, and meets only the stored folders that can hold them.
 """
 
 from functools import partial
@@ -15,9 +15,9 @@ from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault,
 from ordermill.operators.lookup import lookup
 from ordermill.operators.ranking import keep_first
 from ordermill.plans.dimensions import extend_dimensions
-from ordermill.schemas import CLEAN_ORDERS, DATE, LONG, RAW_ORDERS, TEXT, TIME, schema
+from ordermill.schemas import LONG, ORDER_COLUMNS, RAW_ORDERS, TEXT, TIME, schema
 from ordermill.scratch import materialize
-from ordermill.sources.merging import replace_orders, stored_orders
+from ordermill.sources.ledger import Ledger
 from ordermill.sources.table import LoadTag, Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_batch
@@ -26,6 +26,7 @@ ORDER_STATUS = schema(
     order_id=LONG, messages=LONG, first_status=TEXT, current_status=TEXT, last_seq=LONG, updated_at=TIME
 )
 
+_POSITIONS = schema(order_id=LONG, digest=LONG, ingest_seq=LONG)
 _KEY = ["order_id"]
 _BEFORE_ALL = -(2**63)
 
@@ -34,40 +35,55 @@ def invalid_rows_table(warehouse: Warehouse) -> Table:
     return warehouse.side_table("invalid_rows", schema(RAW_ORDERS, reason=TEXT))
 
 
-def order_status_table(warehouse: Warehouse) -> Table:
-    """Stored by each order's earliest date, so that updates to recent orders leave old months alone."""
-    return warehouse.side_table("order_status", schema(ORDER_STATUS, first_seq=LONG, first_date=DATE), "first_date")
+def order_status_table(warehouse: Warehouse) -> Ledger:
+    """A batch appends what it knows of its orders, and ``read`` folds that into one row per order."""
+    return Ledger(warehouse.side_table("order_statuses", schema(ORDER_STATUS, first_seq=LONG)), fold=_fold_statuses)
+
+
+def _earliest(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*_KEY, "digest").agg(F.min("ingest_seq").alias("ingest_seq"))
 
 
 def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: CleanseRules = PERIOD_RULES) -> None:
     """Set the batch's invalid rows aside, and store its valid ones unless an earlier message is stored.
 
-    The clean table's files also keep each row's ``ingest_seq``, which its other readers don't see. Rows
-    that a batch job loaded have none, and count as earlier than any message.
+    A ledger of its own keeps the ``ingest_seq`` that each row's content came with, so no rewrite of the clean
+    table can lose it. A stored row that isn't in it came from a batch job, and counts as earlier than any
+    message. Only a message that overtakes a stored one has a folder rewritten, the one that holds it.
     """
-    invalid = raw.withColumn("reason", first_fault(rules)).where(F.isnotnull("reason"))
-    invalid_rows_table(warehouse).append_once(invalid, tag)
+    if warehouse.clean.has_loaded(tag):
+        return
+    clean, invalid = Ledger(warehouse.clean), Ledger(invalid_rows_table(warehouse), "ingest_seq")
+    positions = Ledger(warehouse.side_table("message_positions", _POSITIONS), fold=_earliest)
+    if not invalid.table.has_loaded(tag):
+        invalid.append(raw.withColumn("reason", first_fault(rules)).where(F.isnotnull("reason")), tag.note)
+
+    digest = F.xxhash64(*ORDER_COLUMNS).alias("digest")
+    firsts = materialize(keep_first(valid_orders(raw, rules).select(*ORDER_COLUMNS, digest, "ingest_seq"), _KEY))
+    orders, arrived = firsts.select(*_KEY), firsts.select(*_POSITIONS.names)
+    known = _earliest(positions.rows_of(orders).drop("folder"))
+    rivals = clean.rows_of(orders).select(*_KEY, digest, "folder").distinct()
+    rivals = materialize(lookup(rivals, known, [*_KEY, "digest"]))
+    if not positions.table.has_loaded(tag):
+        positions.append(arrived, tag.note)
 
-    clean = warehouse.side_table("clean_orders", schema(CLEAN_ORDERS, ingest_seq=LONG), "order_date")
-    firsts = materialize(keep_first(valid_orders(raw, rules).select(*clean.schema.names), _KEY))
-    rivals = materialize(stored_orders(clean, firsts).select(*_KEY, "order_date", "ingest_seq"))
     stored = rivals.groupBy(*_KEY).agg(F.min(F.coalesce("ingest_seq", F.lit(_BEFORE_ALL))).alias("stored_seq"))
     is_earlier = F.col("ingest_seq") < F.col("stored_seq")
     winners = firsts.join(stored, _KEY, "left").where(F.isnull("stored_seq") | is_earlier)
-    replace_orders(clean, lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), winners)
+    clean.replace(lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), winners, tag.note)
 
 
 def mart_batch(warehouse: Warehouse, orders: DataFrame, tag: LoadTag) -> None:
     """Store the batch's new dimension members, then append its rows with their ids."""
     if not warehouse.mart.has_loaded(tag):
         extend_dimensions(warehouse, orders)
-        warehouse.mart.append(star.with_member_ids(orders, warehouse.read_dimensions()), tag.note)
+        Ledger(warehouse.mart).append(star.with_member_ids(orders, warehouse.read_dimensions()), tag.note)
 
 
 def status_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: CleanseRules = PERIOD_RULES) -> None:
-    """Fold the batch's valid messages into each order's stored status."""
+    """Add the batch's valid messages to each order's stored status. No stored row needs to be read for it."""
     statuses = order_status_table(warehouse)
-    if statuses.has_loaded(tag):
+    if statuses.table.has_loaded(tag):
         return
     messages = valid_orders(raw, rules).select(
         "order_id",
@@ -77,11 +93,8 @@ def status_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Clea
         F.col("ingest_seq").alias("last_seq"),
         F.col("received_at").alias("updated_at"),
         F.col("ingest_seq").alias("first_seq"),
-        F.col("order_date").alias("first_date"),
     )
-    news = materialize(_fold_statuses(messages))
-    known = materialize(stored_orders(statuses, news))
-    replace_orders(statuses, known, _fold_statuses(news.unionByName(known)), tag.note)
+    statuses.append(_fold_statuses(messages), tag.note)
 
 
 def _fold_statuses(statuses: DataFrame) -> DataFrame:
@@ -92,7 +105,6 @@ def _fold_statuses(statuses: DataFrame) -> DataFrame:
         F.max("last_seq").alias("last_seq"),
         F.max_by("updated_at", "last_seq").alias("updated_at"),
         F.min("first_seq").alias("first_seq"),
-        F.min("first_date").alias("first_date"),
     )
 
 

@@ -1,6 +1,6 @@
 """Figures that stay current while rows stream in.
 
-The check counts and the revenue depend on earlier rows of the same order. Each keeps an append-only
+The check counts and the revenue depend on earlier rows of the same order. Each keeps a
 ledger of those, and adds only the batch's difference to its figures. The figures are stored before the
 ledger: a batch that is repeated after a stop between the two still finds the ledger as it was.
 """
@@ -15,14 +15,13 @@ from ordermill.functions.dates import month_of
 from ordermill.functions.numbers import money_sum
 from ordermill.functions.orders import is_cancelled
 from ordermill.operators.cleanse import PERIOD_RULES, CleanseRules, first_fault, valid_orders
-from ordermill.operators.frames import union_all
-from ordermill.operators.keys import covering_ranges
-from ordermill.operators.lookup import join_on, lookup
+from ordermill.operators.frames import months_in, union_all
+from ordermill.operators.lookup import join_on
 from ordermill.operators.ranking import keep_last
 from ordermill.quality.checks import ACCURACY, COMPLETENESS, CONSISTENCY, VALIDITY, standard_checks
 from ordermill.schemas import DATE, DOUBLE, LONG, MONEY, MONEY_SUM, TEXT, schema
 from ordermill.scratch import materialize
-from ordermill.sources.merging import stored_orders
+from ordermill.sources.ledger import Ledger
 from ordermill.sources.table import LoadTag, Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.runner import UNTIL_CAUGHT_UP, Trigger, for_each_batch
@@ -59,10 +58,13 @@ def reject_rates_table(warehouse: Warehouse) -> Table:
 
 def check_counts_batch(warehouse: Warehouse, mart_rows: DataFrame, tag: LoadTag) -> None:
     """Add a batch of mart rows to each month's check counts. An id counts once it reaches two rows."""
-    counts, ledger = check_counts_table(warehouse), warehouse.side_table("monthly_id_ledger", _ID_LEDGER)
-    if ledger.has_loaded(tag):
+    key, counts = ["order_month", "order_id"], check_counts_table(warehouse)
+    ledger = Ledger(
+        warehouse.side_table("ids_by_month", _ID_LEDGER, "order_month"),
+        fold=lambda tallies: tallies.groupBy(*key).agg(F.sum("row_count").alias("row_count")),
+    )
+    if ledger.table.has_loaded(tag):
         return
-    key = ["order_month", "order_id"]
     violations = [
         F.count_if(check.violation).alias(_ROW_CHECK_COLUMNS[check.check_type])
         for check in standard_checks(*_ROW_CHECK_COLUMNS)
@@ -71,9 +73,8 @@ def check_counts_batch(warehouse: Warehouse, mart_rows: DataFrame, tag: LoadTag)
     tallies = materialize(dated.groupBy(*key).agg(F.count("*").alias("row_count"), *violations))
 
     if not counts.has_loaded(tag):
-        candidates = ledger.read().where(covering_ranges(tallies, "order_id"))
-        earlier = lookup(candidates, tallies.select(*key), key, "left_semi", nulls_match=True)
-        seen = earlier.groupBy(*key).agg(F.sum("row_count").alias("seen"))
+        earlier = ledger.rows_of(tallies.select(*key), months_in(tallies, "order_month"))
+        seen = ledger.fold(earlier).withColumnRenamed("row_count", "seen")
         becomes_duplicate = (F.col("seen") < 2) & (F.col("seen") + F.col("row_count") >= 2)
         changes = join_on(tallies, seen, key, nulls_match=True).fillna(0, ["seen"])
         changes = changes.withColumn("duplicate_ids", becomes_duplicate.cast("long"))
@@ -84,15 +85,15 @@ def check_counts_batch(warehouse: Warehouse, mart_rows: DataFrame, tag: LoadTag)
 
 def revenue_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: CleanseRules = PERIOD_RULES) -> None:
     """Count each order's newest version in the daily revenue, and withdraw the one that it supersedes."""
-    revenue, ledger = daily_revenue_table(warehouse), warehouse.side_table("order_version_ledger", _VERSION_LEDGER)
-    if ledger.has_loaded(tag):
+    key, revenue = ["order_id"], daily_revenue_table(warehouse)
+    ledger = Ledger(warehouse.side_table("order_version_ledger", _VERSION_LEDGER), fold=partial(keep_last, key=key))
+    if ledger.table.has_loaded(tag):
         return
-    key = ["order_id"]
     latest = materialize(keep_last(valid_orders(raw, rules).select(*_VERSION_LEDGER.names), key))
 
     if not revenue.has_loaded(tag):
-        before = keep_last(stored_orders(ledger, latest), key)
-        after = keep_last(before.unionByName(latest), key)
+        before = ledger.fold(ledger.rows_of(latest.select(*key)).drop("folder"))
+        after = ledger.fold(before.unionByName(latest))
         figures = (
             union_all([revenue.read(), _contribution(after, 1), _contribution(before, -1)])
             .groupBy("order_date", "product_category")

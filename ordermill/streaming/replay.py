@@ -27,12 +27,8 @@ def replay(warehouse: Warehouse, job: StreamingJob, rows: DataFrame, time_column
     writer = rows.withColumn("delivery", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(f"{folder}/waiting", partitionBy="delivery")
 
-    system, inbox = filesystem.locate(spark, f"{folder}/inbox")
-    system.mkdirs(inbox)
     for name in filesystem.list_names(spark, f"{folder}/waiting"):
-        waiting, delivered = (filesystem.locate(spark, f"{folder}/{place}/{name}")[1] for place in ("waiting", "inbox"))
-        if not system.rename(waiting, delivered):
-            raise OSError(f"could not deliver {name} to {folder}/inbox")
+        filesystem.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
         job(warehouse, read_inbox(spark, f"{folder}/inbox", rows.schema), f"{folder}/checkpoint").awaitTermination()
 
 

@@ -16,10 +16,13 @@ Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that arrive below ``folder``. A size limit spreads a backlog over several batches."""
+def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = 2**34) -> DataFrame:
+    """The Parquet files that arrive below ``folder``.
+
+    The size limit spreads a backlog over several batches, and so bounds the folders that a batch writes.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
 
 
 def for_each_batch(

@@ -1,21 +1,25 @@
 """The streaming jobs end at the batch result whatever the order of batches and wherever they stop."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordermill.operators import star
 from ordermill.operators.cleanse import valid_orders
-from ordermill.schemas import DIMENSIONS, ORDER_COLUMNS, RAW_ORDERS
+from ordermill.period import Period
+from ordermill.schemas import DIMENSIONS, LONG, ORDER_COLUMNS, RAW_ORDERS, schema
+from ordermill.sources.ledger import Ledger
 from ordermill.sources.snapshot import read_dimensions, read_snapshot
 from ordermill.sources.table import LoadTag, Table
 from ordermill.streaming import loads, monitors, queries_sql
 from ordermill.streaming.queries import stream_mart_load
 from ordermill.streaming.runner import read_inbox
 from tests.comparison import assert_matches_sql, bag, tuples
-from tests.rows import FEBRUARY, clean_orders, raw_orders
+from tests.rows import FEBRUARY, JANUARY, clean_orders, frame, raw_orders
 
 
 @pytest.fixture
@@ -111,6 +115,60 @@ def test_rows_from_a_batch_load_outrank_streamed_ones(spark, warehouse):
     assert bag(warehouse.clean.read()) == before
 
 
+@pytest.mark.parametrize("rewrite", ["compaction", "reload of other days"])
+def test_earlier_message_wins_after_the_clean_table_was_rewritten(spark, warehouse, rewrite):
+    loads.cleanse_batch(warehouse, raw_orders(spark, {"ingest_seq": 5}), LoadTag("stream", 0))
+    if rewrite == "compaction":
+        warehouse.clean.compact()
+    else:
+        warehouse.clean.replace_period(Period(JANUARY.start, JANUARY.start), clean_orders(spark))
+    for number, (position, status) in enumerate([(1, "earliest"), (3, "in between")], start=1):
+        message = raw_orders(spark, {"ingest_seq": position, "status": status})
+        loads.cleanse_batch(warehouse, message, LoadTag("stream", number))
+    assert tuples(warehouse.clean.read().select("status")) == [("earliest",)]
+
+
+@pytest.mark.parametrize(
+    "apply", [loads.cleanse_batch, loads.status_batch, monitors.revenue_batch, monitors.check_counts_batch]
+)
+def test_ten_corrections_meet_only_the_batch_that_brought_their_orders(spark, warehouse, monkeypatch, apply):
+    def send(number, order_ids, shift):
+        messages = raw_orders(spark, *({"order_id": f"ORD{n}", "ingest_seq": n + shift} for n in order_ids)).coalesce(1)
+        apply(warehouse, valid_orders(messages) if apply is monitors.check_counts_batch else messages, LoadTag("s", number))
+
+    def stored_files():
+        return {str(path) for path in Path(warehouse.root).rglob("*.parquet")}
+
+    def watched_scan(*arguments, scan=Table._scan):
+        rows = scan(*arguments)
+        opened.update(path.removeprefix("file://") for path in rows.inputFiles())
+        return rows
+
+    def rows_in(files):
+        return sum(pq.read_metadata(path).num_rows for path in files)
+
+    for number, order_ids in enumerate([range(5000), range(5000, 5100), range(5100, 10_000)]):
+        send(number, order_ids, 0)
+    send(3, [10_000], 0)
+    history, opened = stored_files(), set()
+    monkeypatch.setattr(Table, "_scan", watched_scan)
+    send(4, range(5000, 5100, 10), -10_000)
+    assert rows_in(opened & history) < 250 and rows_in(stored_files() - history) < 150
+
+
+def test_ledger_folds_many_small_loads_into_few_folders(spark, warehouse):
+    def ledger():
+        table = warehouse.side_table("tallies", schema(order_id=LONG, uses=LONG))
+        return Ledger(table, fold=lambda rows: rows.groupBy("order_id").agg(F.sum("uses").alias("uses")), fan_in=3)
+
+    for number in range(14):
+        ledger().append(frame(spark, [(None, 1), (number, 1)], "order_id long, uses long"))
+        assert len(ledger().table.manifest().folders) <= 6
+    assert dict(tuples(ledger().read())) == {None: 14} | dict.fromkeys(range(14), 1)
+    wanted = frame(spark, [(None,), (3,), (99,)], "order_id long")
+    assert dict(tuples(ledger().fold(ledger().rows_of(wanted)))) == {None: 14, 3: 1}
+
+
 def test_size_limit_spreads_a_backlog_over_batches(spark, warehouse, tmp_path):
     inbox = str(tmp_path / "inbox")
     raw_orders(spark, {}, {}).repartitionByRange(2, "ingest_seq").write.parquet(inbox)
