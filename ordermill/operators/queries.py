@@ -60,12 +60,12 @@ def period_filter_text(spark: SparkSession, data_dir: str, period: Period = STAN
 
 def period_filter_date(spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD) -> DataFrame:
     """The clean rows dated within the period."""
-    return read_snapshot(spark, data_dir, "clean_orders").where(period.contains())
+    return read_snapshot(spark, data_dir, "clean_orders", period)
 
 
 def month_filter(spark: SparkSession, data_dir: str, day: date = CHECK_DATE) -> DataFrame:
     """The mart rows of the calendar month that contains ``day``."""
-    return read_snapshot(spark, data_dir, "order_mart").where(Period.month_of(day).contains())
+    return read_snapshot(spark, data_dir, "order_mart", Period.month_of(day))
 
 
 def extract_order_key(spark: SparkSession, data_dir: str) -> DataFrame:

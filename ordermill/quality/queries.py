@@ -1,6 +1,6 @@
 """The checks, audits and profiles, each as a function of a session and a snapshot folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ LOGGED_AT = datetime(2025, 2, 1, 6)
 
 
 def _mart_period(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return read_snapshot(spark, data_dir, "order_mart").where(period.contains())
+    return read_snapshot(spark, data_dir, "order_mart", period)
 
 
 def _single_check(spark: SparkSession, data_dir: str, check_type: str, period: Period) -> DataFrame:
@@ -60,7 +60,7 @@ def dq_result_log(spark: SparkSession, data_dir: str, logged_at: datetime = LOGG
 
 def dq_checks_by_month(spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD) -> DataFrame:
     """The five checks on each month of the mart, to find when quality broke."""
-    return checks.monthly_scorecard(read_snapshot(spark, data_dir, "order_mart"), period, checks.standard_checks())
+    return checks.monthly_scorecard(_mart_period(spark, data_dir, period), period, checks.standard_checks())
 
 
 def dq_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def cleanse_row_counts(spark: SparkSession, data_dir: str, period: Period = STAN
 
 def preview_period_reload(spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD) -> DataFrame:
     """What a period reload would change in the clean table."""
-    raw, clean = read_snapshot(spark, data_dir, "raw_orders"), read_snapshot(spark, data_dir, "clean_orders")
+    raw, clean = read_snapshot(spark, data_dir, "raw_orders"), read_snapshot(spark, data_dir, "clean_orders", period)
     return cleanse_reports.reload_preview(raw, clean, period)
 
 
@@ -166,9 +166,12 @@ def raw_total_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse_reports.total_discrepancies(read_snapshot(spark, data_dir, "raw_orders"))
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD) -> DataFrame:
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, period: Period = STANDARD_PERIOD, weeks: int = 4
+) -> DataFrame:
     """Each day's mart volume, marked where it suggests a missed or doubled load."""
-    return anomalies.daily_volume(read_snapshot(spark, data_dir, "order_mart"), period)
+    with_baseline = Period(period.start - timedelta(weeks=weeks), period.end)
+    return anomalies.daily_volume(_mart_period(spark, data_dir, with_baseline), period, weeks)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,14 +93,26 @@ def log_results(
 
 
 def check_view(
-    view: str, log: Table, period: Period, checks: Sequence[Check] | None = None, notes: Notes | None = None
+    view: str,
+    log: Table,
+    period: Period,
+    checks: Sequence[Check] | None = None,
+    notes: Notes | None = None,
+    monthly_twin: str | None = None,
 ) -> DataFrame:
     """Check one period of a catalog view and log the results, all with the run's start time in UTC.
 
     A failed check is a finding and not an error: nothing is raised and the checked rows stay as they are.
+    A ``monthly_twin`` shows the same rows with their storage column ``month``. Reading them there opens only
+    the period's folders.
     """
+
+    def read_rows() -> DataFrame:
+        rows = log.spark.table(monthly_twin or view).where(period.contains())
+        return rows.where(F.col("month").between(period.start.replace(day=1), period.end)) if monthly_twin else rows
+
     started_at = datetime.now(UTC).replace(tzinfo=None)
-    results = evaluate(lambda: log.spark.table(view).where(period.contains()), checks or standard_checks())
+    results = evaluate(read_rows, checks or standard_checks())
     for result in results:
         logger.info("%s: %s %s %s", view, result.check_type, result.status, result.error_message or "")
     logged = log_results(log, view, results, started_at, notes)

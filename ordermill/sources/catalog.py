@@ -1,8 +1,9 @@
 """Stored tables and views in Spark's catalog, for readers who use SQL.
 
-A table is registered as an external Parquet table whose partitions are the folders in its manifest.
-Dropping such a partition only forgets it; the files stay. A table that still reads rows from its origin
-has no such layout, and is registered as a view of its files until it does.
+A table's name is a view of one of two external Parquet tables, whose partitions are folders of a manifest.
+A change is prepared in the one that isn't in use, and a single statement then points the view at it. So a
+reader sees the old rows or the new ones, wherever the update stops. Dropping a partition only forgets it;
+the files stay.
 """
 
 import logging
@@ -37,12 +38,20 @@ def register_table(table: Table, name: str) -> None:
     target, manifest, entry = _identifier(name), table.manifest(), _entry(table.spark, name)
     if entry and entry.description != _description(table):
         raise ValueError(f"{name} already names something other than {table.path}; choose another namespace")
-    if manifest.origin:
-        _register_as_view(table, manifest, target)
-        return
-    if entry and entry.tableType == "VIEW":
-        table.spark.sql(f"DROP VIEW {target}")
-    _register_as_table(table, manifest, target)
+    is_view = bool(entry) and entry.tableType == "VIEW"
+    definition = table.spark.sql(f"SHOW CREATE TABLE {target}").first()[0] if is_view else ""
+    spare = next(slot for slot in (_identifier(f"{name}__{side}") for side in "ab") if slot not in definition)
+    parts = [_inherited_rows(table, manifest)] if manifest.origin else []
+    if manifest.folders or not manifest.origin:
+        _register_folders(table, manifest, spare)
+        parts.append(f"SELECT * FROM {spare}")
+    query = " UNION ALL ".join(parts)
+    if is_view:
+        table.spark.sql(f"ALTER VIEW {target} AS {query}")
+    else:
+        # Earlier releases registered the external table itself under this name.
+        table.spark.sql(f"DROP TABLE IF EXISTS {target}")
+        table.spark.sql(f"CREATE VIEW {target} COMMENT {_literal(_description(table))} AS {query}")
 
 
 def follow_change(table: Table, name: str) -> None:
@@ -69,7 +78,7 @@ def _description(table: Table) -> str:
     return f"Current rows of {filesystem.absolute(table.spark, table.path)}"
 
 
-def _register_as_table(table: Table, manifest: Manifest, target: str) -> None:
+def _register_folders(table: Table, manifest: Manifest, target: str) -> None:
     spark = table.spark
     partitioning = "load_id STRING, month DATE" if table.date_column else "load_id STRING"
     spark.sql(
@@ -83,15 +92,14 @@ def _register_as_table(table: Table, manifest: Manifest, target: str) -> None:
         spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(_partitions(missing))}")
 
 
-def _register_as_view(table: Table, manifest: Manifest, target: str) -> None:
-    select = f"SELECT {', '.join(map(_quoted, table.schema.names))} FROM parquet."
-    query = select + _quoted(manifest.origin)
+def _inherited_rows(table: Table, manifest: Manifest) -> str:
+    columns = [*map(_quoted, table.schema.names), "CAST(NULL AS STRING) AS load_id"]
+    if table.date_column:
+        columns.append(f"trunc({_quoted(table.date_column)}, 'month') AS month")
+    query = f"SELECT {', '.join(columns)} FROM parquet.{_quoted(manifest.origin)}"
     if manifest.superseded:
         query += f" WHERE NOT {months_condition(manifest.superseded_months, table.date_column)}"
-    if manifest.folders:
-        folders = filesystem.absolute(table.spark, table.data_path) + "/{" + ",".join(manifest.folders) + "}"
-        query += f" UNION ALL {select}{_quoted(folders)}"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT {_literal(_description(table))} AS {query}")
+    return query
 
 
 def _identifier(name: str) -> str:

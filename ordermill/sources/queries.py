@@ -1,4 +1,4 @@
-"""Each way to read, write or generate a table, on its own, over a snapshot. Writes go to a sandbox."""
+"""Each way to read, write or damage a table, on its own, over a snapshot. Writes go to a sandbox."""
 
 from collections.abc import Mapping
 
@@ -37,7 +37,7 @@ def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_period(spark: SparkSession, data_dir: str, period: Period = RELOAD_PERIOD) -> DataFrame:
     """The replica after one period of it was replaced from the mart."""
     replica = Warehouse.sandbox(spark, data_dir, ["mart_replica"]).table("mart_replica")
-    replica.replace_period(period, read_snapshot(spark, data_dir, "order_mart").where(period.contains()))
+    replica.replace_period(period, read_snapshot(spark, data_dir, "order_mart", period))
     return replica.read()
 
 
@@ -60,15 +60,10 @@ def load_row_count(spark: SparkSession, data_dir: str, period: Period = RELOAD_P
     """The rows that a full and then a period load of the replica report as written."""
     mart, replica = read_snapshot(spark, data_dir, "order_mart"), Warehouse.sandbox(spark).table("mart_replica")
     full = replica.overwrite(mart).count()
-    partial = replica.replace_period(period, mart.where(period.contains())).count()
+    partial = replica.replace_period(period, read_snapshot(spark, data_dir, "order_mart", period)).count()
     return literal_rows(spark, [("full", full), ("period", partial)], schema(load=TEXT, rows_written=LONG))
 
 
-def generate_orders(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A synthetic twin of the landing table: one flawless made-up order for each of its rows."""
-    return synthetic.generate_orders(read_snapshot(spark, data_dir, "raw_orders"), seed)
-
-
 def inject_defects(
     spark: SparkSession, data_dir: str, seed: int = 0, rates: Mapping[str, float] = synthetic.DEFECT_RATES
 ) -> DataFrame:

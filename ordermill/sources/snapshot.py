@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.period import Period
 from ordermill.schemas import DATE_COLUMNS, DIMENSIONS, SNAPSHOT_TABLES, Dimension
 from ordermill.sources.table import Table
 
@@ -23,11 +24,13 @@ def _stored(spark: SparkSession, data_dir: str, table: str) -> Table:
     return Table(spark, f"{data_dir}/{table}", SNAPSHOT_TABLES[table], DATE_COLUMNS.get(table))
 
 
-def read_snapshot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table, with its declared schema."""
+def read_snapshot(spark: SparkSession, data_dir: str, table: str, period: Period | None = None) -> DataFrame:
+    """One table with its declared schema, or one ``period`` of it, for which only its months are opened."""
     if is_exported(spark, data_dir, table):
-        return spark.read.schema(SNAPSHOT_TABLES[table]).parquet(snapshot_path(data_dir, table))
-    return _stored(spark, data_dir, table).read()
+        rows = spark.read.schema(SNAPSHOT_TABLES[table]).parquet(snapshot_path(data_dir, table))
+        return rows.where(period.contains(DATE_COLUMNS[table])) if period else rows
+    stored = _stored(spark, data_dir, table)
+    return stored.read_period(period) if period else stored.read()
 
 
 def read_dimensions(

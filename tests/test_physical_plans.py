@@ -1,15 +1,19 @@
 """Properties of the plans that matter at scale and that a small result can't show."""
 
+from pathlib import Path
+
 import pytest
 
 from ordermill import Warehouse
 from ordermill.analytics.queries import top_products
 from ordermill.operators.cleanse import cleanse
-from ordermill.operators.queries import star_lookup
+from ordermill.operators.queries import month_filter, period_filter_date, star_lookup
 from ordermill.period import STANDARD_PERIOD
+from ordermill.plans.mart import check_month
+from ordermill.quality import queries as quality
 from ordermill.quality.checks import count_violations, standard_checks
 from ordermill.sources.snapshot import read_snapshot
-from tests.rows import FEBRUARY, mart_orders
+from tests.rows import FEBRUARY, JANUARY, mart_orders
 
 
 @pytest.fixture
@@ -57,3 +61,17 @@ def test_reading_a_period_opens_only_its_months(spark, warehouse):
     warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": None}))
     (only_file,) = warehouse.mart.read_period(FEBRUARY).inputFiles()
     assert "month=2023-02-01" in only_file
+
+
+def test_period_reports_and_checks_open_only_their_months(spark, warehouse):
+    rows = mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": None})
+    for table in (warehouse.mart, warehouse.clean):
+        table.overwrite(rows)
+        for other in table.read([JANUARY.start, None]).inputFiles():
+            # The damage is made up for the test: whatever opens these files fails.
+            Path(other.removeprefix("file:")).write_bytes(b"not Parquet")
+    checks = (quality.dq_uniqueness, quality.dq_completeness, quality.dq_validity, quality.dq_accuracy)
+    reports = (*checks, quality.dq_consistency, quality.dq_checks_by_month, period_filter_date)
+    frames = [month_filter(spark, warehouse.root, FEBRUARY.end), *(it(spark, warehouse.root, FEBRUARY) for it in reports)]
+    assert all(["month=2023-02-01" in path for path in frame.inputFiles()] == [True] for frame in frames)
+    assert {row.status for row in check_month(warehouse, FEBRUARY.end).collect()} == {"passed"}

@@ -24,7 +24,7 @@ def _is_random_total(text):
 
 
 def test_generated_orders_are_flawless_and_evenly_drawn(spark, data_dir):
-    orders = queries.generate_orders(spark, data_dir).collect()
+    orders = synthetic.generate_orders(read_snapshot(spark, data_dir, "raw_orders")).collect()
     assert len({order.customer_id for order in orders}) == read_snapshot(spark, data_dir, "raw_orders").count()
     for order in orders:
         assert order.order_id == f"ORD{order.ingest_seq:06d}" and uuid.UUID(order.customer_id).version == 4

@@ -1,6 +1,7 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from ordermill import scratch
 from ordermill.period import Period
 from ordermill.plans.queries import ensure_tables
 from ordermill.schemas import MART_COLUMNS, WAREHOUSE_TABLES
+from ordermill.session import shared_root
 from ordermill.sources.snapshot import read_snapshot
 from ordermill.sources.table import LoadTag, Table
 from tests.comparison import bag, tuples
@@ -144,6 +146,27 @@ def test_unreachable_catalog_does_not_fail_a_published_load(spark, warehouse, ma
     assert ids(spark.table(warehouse.define_mart_view())) == list(range(8))
 
 
+@pytest.mark.parametrize("failing", ["DROP IF EXISTS", "ADD IF NOT EXISTS", "ALTER VIEW"])
+def test_view_stays_wholly_old_when_a_catalog_update_fails(spark, warehouse, monkeypatch, failing):
+    def sql_until_the_failure(statement, sql=spark.sql):
+        if failing in statement:
+            raise PySparkException("no answer")
+        return sql(statement)
+
+    def load(order_id):
+        warehouse.mart.overwrite(mart_orders(spark, {"order_id": order_id}, {"order_id": 9, "order_date": None}))
+
+    view = warehouse.define_mart_view()
+    load(1)
+    load(2)
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", sql_until_the_failure)
+        load(3)
+    assert ids(spark.table(view)) == [2, 9]
+    load(4)
+    assert ids(spark.table(view)) == [4, 9]
+
+
 def test_inventory_shows_that_existing_tables_keep_their_rows(spark, odd_dir):
     kept = {name: read_snapshot(spark, odd_dir, name).count() for name in ("clean_orders", "dim_region")}
     expected = {(name, name not in kept, len(schema), kept.get(name, 0)) for name, schema in WAREHOUSE_TABLES.items()}
@@ -157,5 +180,15 @@ def test_scratch_lies_in_the_shared_folder_and_a_step_frees_only_its_own(spark):
     lasting = first_file(scratch.materialize(spark.range(3)))
     with scratch.short_lived_scratch(spark):
         passing = first_file(scratch.materialize(spark.range(3)))
-    assert lasting.is_relative_to(scratch.shared_root(spark).removeprefix("file:"))
+    assert lasting.is_relative_to(shared_root(spark).removeprefix("file:"))
     assert lasting.exists() and not passing.exists()
+
+
+def test_only_a_single_process_may_go_without_a_shared_folder():
+    def session(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_root(session("local")) == shared_root(session("local[8]"))
+    for master in ("local-cluster[2,1,1024]", "yarn"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_root(session(master))
