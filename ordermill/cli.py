@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.cleanse import FULL_REBUILD_RULES, CleanseRules
 from ordermill.period import STANDARD_PERIOD, Period
-from ordermill.plans import cleansing, delivery, dimensions, landing, mart, refresh
+from ordermill.plans import cleansing, databases, delivery, dimensions, erasure, landing, mart, refresh
 from ordermill.schemas import CLEAN_ORDERS, ORDER_FEED, ORDER_MART, RAW_ORDERS, SNAPSHOT_TABLES
 from ordermill.session import build_session
 from ordermill.sources import jdbc, synthetic
@@ -57,6 +57,7 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat, "default": STANDARD_PERIOD.start, "help": "first day of the period"},
     "--end": {"type": date.fromisoformat, "default": STANDARD_PERIOD.end, "help": "last day of the period"},
     "--day": {"type": date.fromisoformat, "help": "today unless given"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first day that counts as active"},
     "--strict": {"action": "store_true", "help": "fail on a value that doesn't fit instead of dropping its row"},
     "--folder": {"required": True},
     "--crlf": {"action": "store_true", "help": "the files end their lines as Windows does"},
@@ -116,6 +117,12 @@ def land_csv(warehouse: Warehouse, options: Options) -> object:
     return landing.land_files(warehouse, options.folder, "\r\n" if options.crlf else "\n")
 
 
+@_command("--folder", "--crlf")
+def land_deliveries(warehouse: Warehouse, options: Options) -> object:
+    """Land the monthly CSV deliveries of a drop folder that are new or were delivered anew."""
+    return landing.land_deliveries(warehouse, options.folder, "\r\n" if options.crlf else "\n")
+
+
 @_command(*_PERIOD, "--strict")
 def cleanse(warehouse: Warehouse, options: Options) -> object:
     """Reload one period of the clean table."""
@@ -225,6 +232,12 @@ def refresh_summary(warehouse: Warehouse, _: Options) -> object:
     return delivery.refresh_revenue_summary(warehouse)
 
 
+@_command("--before")
+def erase_inactive(warehouse: Warehouse, options: Options) -> object:
+    """Erase the ids of inactive customers, and list the folders of older versions that must be expired."""
+    return "\n".join(erasure.erase_inactive_customers(warehouse, options.before).folders_to_expire)
+
+
 @_command("--table")
 def compact(warehouse: Warehouse, options: Options) -> object:
     """Rewrite a table that many small loads have scattered."""
@@ -254,6 +267,19 @@ def replicate(warehouse: Warehouse, options: Options) -> object:
     )
 
 
+@_command(*_PERIOD, "--target", "--target-table")
+def export_period(warehouse: Warehouse, options: Options) -> object:
+    """Replace one period of the mart's copy in a database."""
+    return databases.reload_database_period(warehouse, options.target, options.target_table, _period(options))
+
+
+@_command("--target")
+def migrate(warehouse: Warehouse, options: Options) -> object:
+    """Move the whole warehouse into a database with its keys, and show control totals read back from it."""
+    databases.migrate_warehouse(warehouse, options.target)
+    return databases.migration_figures(warehouse, options.target)
+
+
 @_command("job", "--folder", "--every")
 def stream(warehouse: Warehouse, options: Options) -> object:
     """Apply the Parquet files that are new in a folder to a streaming job's tables."""

@@ -48,7 +48,8 @@ class Period:
 STANDARD_PERIOD = Period(date(2022, 1, 1), date(2025, 1, 31))
 
 # Defaults of the snapshot queries: a reload from mid-month to mid-month, the day of a monthly check,
-# and the day on which a year was closed.
+# the day on which a year was closed, and the day since which an active customer has ordered.
 RELOAD_PERIOD = Period(date(2024, 3, 10), date(2025, 1, 20))
 CHECK_DATE = date(2024, 3, 15)
 CLOSING_DATE = date(2025, 1, 1)
+INACTIVE_BEFORE = date(2023, 1, 1)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill import filesystem
 from ordermill.functions.dates import Months, is_in_months, month_of
 from ordermill.functions.numbers import money_sum
 from ordermill.operators.compare import compare_by_month, differing_months
@@ -14,14 +16,13 @@ from ordermill.operators.frames import literal_rows
 from ordermill.plans.jobs import job
 from ordermill.quality.checks import COMPLETENESS, UNIQUENESS, Check, count_violations, standard_checks
 from ordermill.schemas import DATE, LONG, MART_COLUMNS, MONEY, MONEY_SUM, ORDER_MART, TEXT, schema
-from ordermill.sources.table import Notes, Table
+from ordermill.sources.table import Notes, Table, month_in
 from ordermill.sources.warehouse import Warehouse
 
 HELD_BACK_MONTHS = schema(order_month=DATE, check_type=TEXT, row_count=LONG, violations=LONG)
 REVENUE_SUMMARY = schema(order_month=DATE, product_name=TEXT, row_count=LONG, revenue=MONEY_SUM, max_amount=MONEY)
 
 _BUILT_FROM = "built_from_version"
-_PUBLISHED = "published_months"
 
 
 @dataclass(frozen=True)
@@ -59,19 +60,19 @@ def sync_replica(mart: Table, replica: Table) -> DataFrame:
     return changed.union(equal.select("order_month", "count", "count", F.lit(0), F.lit(0), F.lit("keep")))
 
 
-def _outdated_months(source: Table, derived: Table) -> tuple[Months | None, Notes]:
+def _outdated_months(source: Table, derived: Table, note: str = _BUILT_FROM) -> tuple[Months | None, Notes]:
     """The months of ``source`` that changed since ``derived`` was built, and the note to store with the next build.
 
     ``None`` means all. So a derived table catches up after any number of loads without being told about them.
     """
-    current, built_from = source.manifest(), derived.manifest().notes.get(_BUILT_FROM)
+    current, built_from = source.manifest(), derived.manifest().notes.get(note)
     months = current.months_changed_since(source.manifest(built_from)) if built_from else None
-    return months, {_BUILT_FROM: current.version}
+    return months, {note: current.version}
 
 
-def published_table(warehouse: Warehouse, folder: str) -> Table:
-    """What readers of a published folder open; ``read([month])`` touches that month's files only."""
-    return Table(warehouse.spark, folder, ORDER_MART, "order_date")
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a published folder, or of one of its months. Any Parquet reader gets the same."""
+    return spark.read.schema(ORDER_MART).parquet(folder).select(*MART_COLUMNS)
 
 
 def held_back_table(warehouse: Warehouse) -> Table:
@@ -82,26 +83,35 @@ def held_back_table(warehouse: Warehouse) -> Table:
 def publish_checked_months(warehouse: Warehouse, folder: str, gates: Sequence[Check] | None = None) -> PublishReport:
     """Publish the mart's months that pass the ``gates``, uniqueness and completeness by default.
 
-    The rows that are checked are the very ones that are written, and they appear in one change. A month
-    that is already published and hasn't changed keeps its files; one that now fails is withdrawn. The
-    failed checks replace the content of ``held_back_months``.
+    The folder holds nothing but a plain Parquet folder ``month=YYYY-MM-01`` per published month. The rows
+    that are checked are written to ``<folder>.releases`` first, and each month is then renamed into place
+    whole. A month that hasn't changed keeps its files; one that now fails is withdrawn. Replaced months are
+    kept under ``releases``, so one can be put back. The failed checks replace the content of
+    ``held_back_months``, as the last step, so a stopped run is simply run again.
     """
-    target = published_table(warehouse, folder)
-    changed, note = _outdated_months(warehouse.mart, target)
+    spark, folder = warehouse.spark, filesystem.absolute(warehouse.spark, folder)
+    changed, note = _outdated_months(warehouse.mart, held_back_table(warehouse), f"published:{folder}")
     mart = warehouse.mart.read()
     dated = mart.where(F.isnotnull("order_date")).withColumn("order_month", month_of())
     scores = count_violations(dated, gates or standard_checks(UNIQUENESS, COMPLETENESS), ["order_month"]).collect()
     failures = [score for score in scores if score.violations]
     held_back = {failure.order_month for failure in failures}
     passing = {score.order_month for score in scores} - held_back
-    held_back_table(warehouse).overwrite(literal_rows(warehouse.spark, failures, HELD_BACK_MONTHS).hint("rebalance"))
 
-    published = {date.fromisoformat(month) for month in target.manifest().notes.get(_PUBLISHED, [])}
+    filesystem.make_folder(spark, folder)
+    published = {month_in(name) for name in filesystem.list_names(spark, folder) if name.startswith("month=")}
     intact = set() if changed is None else (published & passing) - set(changed)
-    notes = {**note, _PUBLISHED: sorted(month.isoformat() for month in passing)}
+    release = f"{folder}.releases/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     rows = mart.where(is_in_months(passing - intact))
-    written = target.fed_from(warehouse.mart, passing).replace_months(published - intact, rows, notes)
-    return PublishReport(written.count(), sorted(passing), sorted(held_back))
+    warehouse.mart.fed_from(warehouse.mart, passing).by_month(rows).write.parquet(f"{release}/new", partitionBy="month")
+    for month in sorted((published | passing) - intact):
+        if month in published:
+            filesystem.move(spark, f"{folder}/month={month}", f"{release}/replaced/month={month}")
+        if month in passing:
+            filesystem.move(spark, f"{release}/new/month={month}", f"{folder}/month={month}")
+    held_back_table(warehouse).overwrite(literal_rows(spark, failures, HELD_BACK_MONTHS).hint("rebalance"), note)
+    sizes = {score.order_month: score.row_count for score in scores}
+    return PublishReport(sum(sizes[month] for month in passing - intact), sorted(passing), sorted(held_back))
 
 
 def refresh_monthly_summary(source: Table, summary: Table, summarise: Callable[[DataFrame], DataFrame]) -> int:

@@ -1,16 +1,30 @@
-"""Jobs that replace the landing table with a new batch."""
+"""Jobs that fill the landing table: with a whole new batch, or with the deliveries that are new in a folder."""
 
+import re
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import filesystem
+from ordermill.functions.dates import month_of
 from ordermill.operators.landing import as_text, is_too_wide
+from ordermill.operators.lookup import lookup
 from ordermill.plans.jobs import job
-from ordermill.schemas import RAW_ORDERS
+from ordermill.schemas import DATE, INT, LONG, RAW_ORDERS, TEXT, schema
+from ordermill.scratch import materialize
 from ordermill.sources import delimited
+from ordermill.sources.ledger import Ledger
+from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
 
+LANDED, TOO_LONG, UNREADABLE = "landed", "too_long", "unreadable"
+UNDATED_DELIVERY = "undated"
+
+_DELIVERY_NAME = re.compile(rf"[0-9]{{4}}-(0[1-9]|1[0-2])|{UNDATED_DELIVERY}")
+_DELIVERY_COLUMNS = {"delivery": TEXT, "delivery_month": DATE, "run_number": INT}
+
 
 @dataclass(frozen=True)
 class LandingReport:
@@ -18,6 +32,14 @@ class LandingReport:
     refused: int
 
 
+@dataclass(frozen=True)
+class DeliveryReport:
+    run_number: int
+    deliveries: list[str]
+    landed: int
+    refused: int
+
+
 @job
 def land_batch(warehouse: Warehouse, batch: DataFrame, strict: bool = False) -> LandingReport:
     """Replace the landing table with ``batch`` as text, in one pass without a shuffle.
@@ -32,12 +54,77 @@ def land_batch(warehouse: Warehouse, batch: DataFrame, strict: bool = False) ->
     return LandingReport(landed, batch.count() - landed)
 
 
+def _outcome() -> Column:
+    is_unreadable = F.isnotnull("record") | F.isnull("ingest_seq")
+    return F.when(is_unreadable, UNREADABLE).when(is_too_wide(), TOO_LONG).otherwise(LANDED)
+
+
+def refused_records_table(warehouse: Warehouse) -> Table:
+    """Over-long rows, whole, and the ``record`` text of unreadable ones."""
+    return warehouse.side_table("refused_records", schema(RAW_ORDERS, file_name=TEXT, record=TEXT, outcome=TEXT))
+
+
 @job
 def land_files(warehouse: Warehouse, folder: str, line_end: str = "\n") -> LandingReport:
     """Replace the landing table with a folder of CSV files.
 
-    Records that don't fit the declared schema are appended to ``unreadable_records`` with their file name.
+    Unreadable and over-long records go to ``refused_records``. They replace what an earlier run set aside
+    from files of the same names, so a retry doubles nothing.
     """
-    rows, unreadable = delimited.read_csv(warehouse.spark, folder, RAW_ORDERS, line_end)
-    refused = warehouse.side_table("unreadable_records", unreadable.schema).append(unreadable)
-    return LandingReport(warehouse.raw.overwrite(rows).count(), refused.count())
+    records = delimited.parse_csv(warehouse.spark, [folder], RAW_ORDERS, line_end).withColumn("outcome", _outcome())
+    refused, quarantine = records.where(F.col("outcome") != LANDED), refused_records_table(warehouse)
+    of_other_files = lookup(quarantine.read(), records.select("file_name").distinct(), ["file_name"], "left_anti")
+    quarantine.overwrite(of_other_files.unionByName(refused.drop("folder_name")))
+    return LandingReport(warehouse.raw.overwrite(records.where(F.col("outcome") == LANDED)).count(), refused.count())
+
+
+def delivery_receipts_table(warehouse: Warehouse) -> Table:
+    """Which delivery and run each landed ``ingest_seq`` came with."""
+    return warehouse.side_table("delivery_receipts", schema(ingest_seq=LONG, **_DELIVERY_COLUMNS), "delivery_month")
+
+
+def delivery_quarantine_table(warehouse: Warehouse) -> Table:
+    columns = schema(refused_records_table(warehouse).schema, **_DELIVERY_COLUMNS)
+    return warehouse.side_table("delivery_quarantine", columns, "delivery_month")
+
+
+@job
+def land_deliveries(warehouse: Warehouse, folder: str, line_end: str = "\n") -> DeliveryReport:
+    """Land the deliveries in a drop folder that are new or have changed. The others aren't opened.
+
+    A delivery is a subfolder of CSV files named ``YYYY-MM`` or ``undated``. Delivered anew, it replaces all
+    that was stored from it, in the landing table and in the quarantine; taken away, it stays landed. Its
+    receipts are stored before its rows and its fingerprint last, so a retry finds and replaces whatever a
+    stopped run has left.
+    """
+    spark, receipts = warehouse.spark, delivery_receipts_table(warehouse)
+    notes, names = receipts.manifest().notes, filter(_DELIVERY_NAME.fullmatch, filesystem.list_names(spark, folder))
+    found = delimited.folder_fingerprints(spark, [f"{folder}/{name}" for name in names])
+    known, run_number = notes.get("fingerprints", {}), notes.get("runs", 0) + 1
+    pending = sorted(name for name, fingerprint in found.items() if known.get(name) != fingerprint)
+    finished = {"fingerprints": known | found, "runs": run_number}
+    if not pending:
+        receipts.annotate(finished)
+        return DeliveryReport(run_number, [], 0, 0)
+
+    months = [None if name == UNDATED_DELIVERY else date.fromisoformat(f"{name}-01") for name in pending]
+    records = delimited.parse_csv(spark, [f"{folder}/{name}" for name in pending], RAW_ORDERS, line_end)
+    records = records.withColumnRenamed("folder_name", "delivery").withColumns(
+        {"delivery_month": F.col("delivery").try_cast(DATE), "run_number": F.lit(run_number), "outcome": _outcome()}
+    )
+    accepted = records.where(F.col("outcome") == LANDED)
+    receipts.append(accepted)
+    raw = Ledger(warehouse.raw, "ingest_seq")
+    outdated = materialize(raw.rows_of(receipts.read(months).select("ingest_seq").distinct()).select(raw.key, "folder"))
+    raw.replace(outdated, accepted, apart=month_of("received_at"))
+    refused = delivery_quarantine_table(warehouse).replace_months(months, records.where(F.col("outcome") != LANDED))
+    landed = receipts.replace_months(months, accepted, finished)
+    return DeliveryReport(run_number, pending, landed.count(), refused.count())
+
+
+def delivered_rows(warehouse: Warehouse) -> DataFrame:
+    """Every landed or quarantined row with its ``delivery``, ``outcome`` and the ``run_number`` that stored it."""
+    columns = [*RAW_ORDERS.names, "delivery", "outcome", "run_number"]
+    landed = warehouse.raw.read().join(delivery_receipts_table(warehouse).read(), "ingest_seq")
+    landed = landed.withColumn("outcome", F.lit(LANDED)).select(columns)
+    return landed.union(delivery_quarantine_table(warehouse).read().select(columns))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ordermill.operators import star
 from ordermill.operators.frames import union_all
 from ordermill.operators.lookup import join_on, lookup
-from ordermill.period import CHECK_DATE, CLOSING_DATE, RELOAD_PERIOD, STANDARD_PERIOD, Period
-from ordermill.plans import cleansing, delivery, dimensions, landing, mart, refresh
+from ordermill.period import CHECK_DATE, CLOSING_DATE, INACTIVE_BEFORE, RELOAD_PERIOD, STANDARD_PERIOD, Period
+from ordermill.plans import cleansing, delivery, dimensions, erasure, landing, mart, refresh
 from ordermill.schemas import (
     BRIDGE_KEY,
     CATEGORY,
@@ -204,7 +204,7 @@ def publish_checked_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows: those of the months whose ids are unique and whose critical fields are filled."""
     warehouse, folder = Warehouse.sandbox(spark, data_dir, ["order_mart"]), new_folder(spark, "published")
     delivery.publish_checked_months(warehouse, folder)
-    return delivery.published_table(warehouse, folder).read()
+    return delivery.read_published(spark, folder)
 
 
 def refresh_revenue_summary(spark: SparkSession, data_dir: str, period: Period = RELOAD_PERIOD) -> DataFrame:
@@ -216,6 +216,17 @@ def refresh_revenue_summary(spark: SparkSession, data_dir: str, period: Period =
     return delivery.revenue_summary_table(warehouse).read()
 
 
+def erase_inactive_customers(spark: SparkSession, data_dir: str, cutoff: date = INACTIVE_BEFORE) -> DataFrame:
+    """The rows per table and customer id, after the ids of customers with no row since ``cutoff`` were erased."""
+    warehouse = Warehouse.sandbox(spark, data_dir, erasure.CUSTOMER_TABLES)
+    erasure.erase_inactive_customers(warehouse, cutoff)
+    ids = union_all(
+        warehouse.table(name).read().select(F.lit(name).alias("table_name"), "customer_id")
+        for name in erasure.CUSTOMER_TABLES
+    )
+    return ids.groupBy(*ids.columns).agg(F.count("*").alias("row_count"))
+
+
 def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.agg(

@@ -155,3 +155,17 @@ SELECT {ORDER_MONTH} AS order_month, product_name, count(*) AS row_count,
     coalesce(sum(total_amount), 0)::DECIMAL(20, 2) AS revenue, max(total_amount) AS max_amount
 FROM ({RELOAD_MART_PERIOD_SQL}) WHERE order_date IS NOT NULL GROUP BY ALL
 """
+
+ERASE_INACTIVE_CUSTOMERS_SQL = """
+WITH all_rows AS (
+    SELECT 'raw_orders' AS table_name, customer_id, received_at::DATE AS day FROM raw_orders
+    UNION ALL SELECT 'clean_orders', customer_id, order_date FROM clean_orders
+    UNION ALL SELECT 'order_mart', customer_id, order_date FROM order_mart
+    UNION ALL SELECT 'mart_replica', customer_id, order_date FROM mart_replica),
+judged AS (
+    SELECT *, trim(customer_id, ' ') <> '' AND bool_and((day < DATE '2023-01-01') IS TRUE)
+        OVER (PARTITION BY lower(trim(customer_id, ' '))) AS is_inactive
+    FROM all_rows)
+SELECT table_name, if(is_inactive, 'erased', customer_id) AS customer_id, count(*) AS row_count
+FROM judged GROUP BY 1, 2
+"""

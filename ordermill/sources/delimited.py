@@ -4,18 +4,16 @@ Files have a header line and quote as in RFC 4180. An empty field is null and a
 text. The line end is stated rather than guessed, since Spark's guess alters line breaks inside values.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
 from ordermill.scratch import materialize
 
-_RECORD = "_unreadable_record"
-_FILE = "_file_name"
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -26,28 +24,45 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Add the rows to ``folder``, one file per partition."""
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add the rows to ``folder``, one file per partition, and one subfolder per value of ``partition_by``."""
     writer = rows.write.options(lineSep="\n", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **_DIALECT)
-    writer.csv(folder, mode="append")
+    writer.partitionBy(*partition_by).csv(folder, mode="append")
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> tuple[DataFrame, DataFrame]:
-    """The records that fit ``schema``, and the ``file_name`` and ``record`` text of those that don't.
+def parse_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, line_end: str = "\n") -> DataFrame:
+    """Every record, parsed once, with its ``file_name`` and that file's ``folder_name``.
 
-    Quoted line breaks mean that a file can't be split, so a large drop should come as many files. They
-    are parsed once for both results. A file with other columns or line ends fails the read.
+    A record that doesn't fit ``schema`` also has its text, as ``record``. Quoted line breaks mean that a
+    file can't be split, so a large drop should come as many files. A file with other columns or line ends
+    fails the read.
     """
     parsed = (
-        spark.read.schema(schemas.schema(schema, **{_RECORD: schemas.TEXT}))
-        .options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD, **_DIALECT)
+        spark.read.schema(schemas.schema(schema, record=schemas.TEXT))
+        .options(multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord="record", **_DIALECT)
         .options(lineSep=line_end, enforceSchema=False)
         # Spark reads empty fields as the null marker and then nulls all text equal to it. With a marker
         # that no file contains, quoted empty text stays what it is.
         .options(nullValue=uuid4().hex, emptyValue="")
-        .csv(folder)
+        .csv(list(folders))
     )
-    is_unreadable = F.isnotnull(_RECORD)
-    records = materialize(parsed.withColumn(_FILE, F.when(is_unreadable, F.col("_metadata.file_name"))))
-    unreadable = records.where(is_unreadable).select(F.col(_FILE).alias("file_name"), F.col(_RECORD).alias("record"))
-    return records.where(~is_unreadable).select(*schema.names), unreadable
+    return materialize(parsed.select("*", "_metadata.file_name", _folder_name("_metadata.file_path")))
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> tuple[DataFrame, DataFrame]:
+    """The records that fit ``schema``, and the ``file_name`` and ``record`` text of those that don't."""
+    records, is_readable = parse_csv(spark, [folder], schema, line_end), F.isnull("record")
+    return records.where(is_readable).select(*schema.names), records.where(~is_readable).select("file_name", "record")
+
+
+def folder_fingerprints(spark: SparkSession, folders: Sequence[str]) -> dict[str, int]:
+    """By folder name, a digest of its files' names, sizes and times. No file is opened."""
+    if not folders:
+        return {}
+    files = spark.read.format("binaryFile").load(list(folders))
+    digest = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return dict(files.groupBy(_folder_name("path")).agg(F.bit_xor(digest)).collect())
+
+
+def _folder_name(path: str) -> Column:
+    return F.element_at(F.split(path, "/"), -2).alias("folder_name")

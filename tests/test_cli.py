@@ -4,7 +4,7 @@ from uuid import uuid4
 import pytest
 
 from ordermill.cli import main
-from ordermill.plans.delivery import published_table
+from ordermill.plans.delivery import read_published
 from ordermill.sources.delimited import write_csv
 from tests.comparison import bag
 from tests.rows import clean_orders, feed_orders, mart_orders
@@ -41,7 +41,10 @@ def test_maintenance_commands_run_one_after_the_other(spark, warehouse, run, tmp
     run("check")
     run("publish", f"--folder={published}")
     assert {row.status for row in warehouse.dq_log.read().collect()} == {"passed"}
-    assert [row.status for row in published_table(warehouse, published).read().collect()] == ["shipped"]
+    assert [row.status for row in read_published(spark, published).collect()] == ["shipped"]
+    run("land-deliveries", f"--folder={drop}")
+    run("erase-inactive", "--before=2024-01-01")
+    assert [row.customer_id for row in warehouse.mart.read().collect()] == ["erased"]
 
 
 def test_stream_command_takes_up_only_new_files(spark, warehouse, run, tmp_path):
@@ -68,6 +71,8 @@ def test_commands_move_a_table_through_two_databases(spark, warehouse, run, tmp_
     warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": None}))
 
     run("export-table", f"--target={first}", "--target-table=mart")
+    warehouse.mart.append(mart_orders(spark, {"order_id": 8}))
+    run("export-period", f"--target={first}", "--target-table=mart", "--start=2023-01-01", "--end=2023-01-31")
     run("replicate", f"--source={first}", "--source-table=mart", f"--target={second}", "--target-table=mart")
     run("import-table", f"--source={second}", "--source-table=mart", "--table=mart_replica")
     assert bag(warehouse.table("mart_replica").read()) == bag(warehouse.mart.read())

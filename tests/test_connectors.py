@@ -9,8 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from ordermill.plans.landing import LandingReport, land_files
-from ordermill.schemas import ORDER_MART, RAW_ORDERS, TEXT, schema
+from ordermill.plans.landing import LandingReport, land_files, refused_records_table
+from ordermill.schemas import DQ_LOG, ORDER_MART, RAW_ORDERS, TEXT, schema
 from ordermill.sources import delimited, jdbc
 from ordermill.sources.snapshot import read_snapshot
 from tests.comparison import bag, tuples
@@ -27,7 +27,7 @@ def set_jvm_zone(spark):
 
 @pytest.fixture
 def new_database(spark, tmp_path, set_jvm_zone):
-    set_jvm_zone("UTC")
+    set_jvm_zone("America/New_York")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return lambda: jdbc.Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=3)
 
@@ -44,16 +44,20 @@ def test_every_short_text_of_awkward_characters_survives_csv(spark, tmp_path):
     assert unreadable.isEmpty()
 
 
-def test_unreadable_records_are_set_aside_with_their_file(spark, warehouse, odd_dir, tmp_path):
+def test_unreadable_and_over_long_records_are_set_aside_once_with_their_file(spark, warehouse, odd_dir, tmp_path):
     raw = read_snapshot(spark, odd_dir, "raw_orders")
     delimited.write_csv(raw, str(tmp_path / "drop"))
-    # Broken records made up for the test: a word for a number, and too few fields.
-    broken = ["seven" + "," * 11, "8,,ORD8"]
+    # Broken records made up for the test: a word for a number, too few fields, and a long region.
+    broken = ["seven" + "," * 11, "8,,ORD8", "9" + "," * 11 + "x" * 101]
     (tmp_path / "drop" / "broken.csv").write_text("\n".join([",".join(RAW_ORDERS.names), *broken]))
-    assert land_files(warehouse, str(tmp_path / "drop")) == LandingReport(landed=raw.count(), refused=2)
+    for _ in range(2):
+        assert land_files(warehouse, str(tmp_path / "drop")) == LandingReport(landed=raw.count(), refused=3)
     assert bag(warehouse.raw.read()) == bag(raw)
-    set_aside = warehouse.side_table("unreadable_records", schema(file_name=TEXT, record=TEXT)).read()
-    assert tuples(set_aside) == [("broken.csv", record) for record in broken]
+    assert tuples(refused_records_table(warehouse).read().select("file_name", "outcome", "record", "region")) == [
+        ("broken.csv", "unreadable", broken[0], None),
+        ("broken.csv", "unreadable", broken[1], None),
+        ("broken.csv", "too_long", None, "x" * 101),
+    ]
 
 
 def test_other_line_ends_must_be_stated(spark, tmp_path):
@@ -89,13 +93,38 @@ def test_refill_keeps_text_and_times_in_any_session_time_zone(spark, odd_dir, ne
     assert bag(database.read(spark, "landing", ["ingest_seq"], RAW_ORDERS)) == bag(raw)
 
 
-def test_times_are_refused_rather_than_shifted_by_the_jvm_zone(spark, new_database, set_jvm_zone):
-    database = new_database()
-    database.recreate("landing", raw_orders(spark, {}))
-    set_jvm_zone("America/New_York")
-    with pytest.raises(ValueError, match="user.timezone=UTC"):
-        database.refill("landing", raw_orders(spark, {}, {}))
-    assert database.count(spark, "landing") == 1
+def test_times_in_a_clock_change_survive_between_two_jvm_zones(spark, new_database, set_jvm_zone):
+    skipped, doubled = datetime(2024, 3, 10, 2, 30, 0, 123456), datetime(2024, 11, 3, 1, 30, 59, 999999)
+    times = [skipped, doubled, datetime(2024, 3, 31, 2, 30), datetime(1, 1, 1), datetime(9999, 12, 31, 0, 0, 0, 1), None]
+    database, rows = new_database(), frame(spark, list(enumerate(times)), "id long, seen timestamp_ntz")
+    database.recreate("visits", rows)
+    set_jvm_zone("Europe/Berlin")
+    assert bag(database.read(spark, "visits", ["id"])) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("url", "types"),
+    [
+        ("jdbc:mysql://db.example/shop", ["`execution_date` DATETIME(6)", "`status` LONGTEXT", "SET utf8mb4"]),
+        ("jdbc:postgresql://db.example/shop", ['"execution_date" TIMESTAMP(6)', '"status" TEXT']),
+    ],
+)
+def test_server_column_types_keep_microseconds_cents_and_long_text(spark, url, types):
+    columns = schema(DQ_LOG, price=ORDER_MART["price"].dataType)
+    statement = jdbc.Database(url).create_statement(spark, "log", columns, {"check_type": 50})
+    assert all(part in statement for part in [*types, "(10,2)", "VARCHAR(50)"])
+
+
+def test_one_grouped_count_is_all_that_precedes_a_read(spark, new_database, monkeypatch):
+    database, answers, ask = new_database(), [], jdbc.Database._ask
+    database.recreate("numbers", spark.range(20_000))
+    monkeypatch.setattr(jdbc.Database, "_ask", lambda *arguments: answers.append(ask(*arguments)) or answers[-1])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    rows = database.read(spark, "numbers", ["id"])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) == len(answers) == 1
+    assert len(answers[0]) < 500
+    assert [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())] == pytest.approx([6667] * 3, 0.05)
 
 
 def test_refill_keeps_the_definition(spark, new_database):

@@ -5,16 +5,17 @@ from datetime import date, datetime
 
 import pytest
 
-from ordermill import Warehouse
+from ordermill import Warehouse, filesystem
 from ordermill.operators.cleanse import CleanseRules, cleanse
 from ordermill.operators.frames import literal_rows
 from ordermill.period import STANDARD_PERIOD, Period
-from ordermill.plans import cleansing, delivery, dimensions, landing, mart, queries, refresh
+from ordermill.plans import cleansing, delivery, dimensions, erasure, landing, mart, queries, refresh
 from ordermill.plans.jobs import JobFailed
 from ordermill.quality.integrity import DECLARED_KEYS, audit_foreign_keys, audit_keys
 from ordermill.schemas import MART_COLUMNS, RAW_ORDERS, SNAPSHOT_TABLES, WAREHOUSE_TABLES
 from ordermill.sources.queries import land_raw
 from ordermill.sources.snapshot import read_snapshot
+from ordermill.sources.table import Table
 from tests.comparison import bag, tuples
 from tests.plain_python import landed
 from tests.rows import FEBRUARY, JANUARY, MARCH, clean_orders, feed_orders, frame, mart_orders, raw_orders
@@ -178,6 +179,14 @@ def test_second_refresh_leaves_the_same_mart_and_sound_keys(odd_warehouse):
     assert audit_keys(lambda name: odd_warehouse.table(name).read(), DECLARED_KEYS).where("NOT holds").isEmpty()
 
 
+def test_refresh_takes_the_members_of_undated_and_earlier_rows_too(spark, warehouse):
+    outside = [{"order_date": None, "region": "Омск"}, {"order_date": date(2020, 5, 5), "product_category": "Спорт"}]
+    warehouse.clean.overwrite(clean_orders(spark, *outside))
+    warehouse.raw.overwrite(raw_orders(spark, {}))
+    assert refresh.refresh_warehouse(warehouse, JANUARY)["name_category"] == 2
+    assert set(dimensions.build_dimensions(warehouse).values()) == {0}
+
+
 def test_build_that_stops_after_every_stage_loads_nothing_twice(spark, warehouse):
     batch = feed_orders(spark, {}, {}, {"order_id": "ORD8", "region": "Омск"}, {"price": float("nan")})
     stages_run = []
@@ -230,23 +239,63 @@ def test_failing_months_are_held_back_and_recorded(spark, warehouse, tmp_path):
     for rows_written in (1, 0):
         report = delivery.publish_checked_months(warehouse, folder)
         assert report == delivery.PublishReport(rows_written, [FEBRUARY.start], [JANUARY.start, MARCH.start])
-    assert tuples(delivery.published_table(warehouse, folder).read().select("order_date")) == [(FEBRUARY.end,)]
+    assert tuples(delivery.read_published(spark, folder).select("order_date")) == [(FEBRUARY.end,)]
     assert sorted(tuples(delivery.held_back_table(warehouse).read())) == [
         (JANUARY.start, "уникальность", 2, 1),
         (MARCH.start, "полнота", 1, 1),
     ]
 
 
-def test_republishing_touches_only_months_that_changed_or_now_fail(spark, warehouse, tmp_path):
+def test_any_parquet_reader_gets_just_the_published_rows_after_a_republish_and_a_withdrawal(spark, warehouse, tmp_path):
     folder, april = str(tmp_path / "published"), {"order_date": date(2023, 4, 1)}
-    published = delivery.published_table(warehouse, folder)
     warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": FEBRUARY.end}, {"order_date": MARCH.end}))
     delivery.publish_checked_months(warehouse, folder)
-    march_files = published.read_period(MARCH).inputFiles()
+    march_files = spark.read.parquet(f"{folder}/month=2023-03-01").inputFiles()
     warehouse.mart.append(mart_orders(spark, {}, {"order_id": 8, "order_date": FEBRUARY.end}, april))
     assert delivery.publish_checked_months(warehouse, folder).rows_written == 3
-    assert bag(published.read()) == bag(warehouse.mart.read().where(~JANUARY.contains()))
-    assert published.read_period(MARCH).inputFiles() == march_files
+    assert bag(spark.read.parquet(folder).drop("month")) == bag(warehouse.mart.read().where(~JANUARY.contains()))
+    assert bag(spark.read.parquet(f"{folder}/month=2023-02-01")) == bag(warehouse.mart.read_period(FEBRUARY))
+    assert spark.read.parquet(f"{folder}/month=2023-03-01").inputFiles() == march_files
+
+
+def test_publishing_that_stops_between_two_months_is_finished_by_the_next_run(spark, warehouse, tmp_path, monkeypatch):
+    def move_until_march(session, source, target, move=filesystem.move):
+        if "new/month=2023-03" in source:
+            raise OSError("stopped")
+        move(session, source, target)
+
+    folder = str(tmp_path / "published")
+    warehouse.mart.overwrite(mart_orders(spark, {}, {"order_date": MARCH.end}))
+    delivery.publish_checked_months(warehouse, folder)
+    warehouse.mart.append(mart_orders(spark, {"order_id": 8}, {"order_id": 8, "order_date": MARCH.end}))
+    with monkeypatch.context() as patch, pytest.raises(JobFailed):
+        patch.setattr(filesystem, "move", move_until_march)
+        delivery.publish_checked_months(warehouse, folder)
+    assert bag(delivery.read_published(spark, folder)) == bag(warehouse.mart.read_period(JANUARY))
+    delivery.publish_checked_months(warehouse, folder)
+    assert bag(delivery.read_published(spark, folder)) == bag(warehouse.mart.read())
+
+
+def test_erasure_that_stops_at_one_table_picks_the_same_customers_again(spark, warehouse, monkeypatch):
+    def publish_all_but_the_mart(table, manifest, publish=Table._publish):
+        if table.path == warehouse.mart.path:
+            raise OSError("stopped")
+        publish(table, manifest)
+
+    names = ["Gone", " gone ", "back", "undated", " ", None]
+    old, in_march = [{"customer_id": name} for name in names], {"customer_id": "\tgone", "order_date": MARCH.end}
+    warehouse.raw.overwrite(raw_orders(spark, *old, {"customer_id": "BACK", "received_at": datetime(2023, 2, 1)}))
+    warehouse.mart.overwrite(mart_orders(spark, *old, {"customer_id": "undated", "order_date": None}, in_march))
+    (january_file,), march_files = (warehouse.mart.read_period(month).inputFiles() for month in (JANUARY, MARCH))
+    with monkeypatch.context() as patch, pytest.raises(JobFailed):
+        patch.setattr(Table, "_publish", publish_all_but_the_mart)
+        erasure.erase_inactive_customers(warehouse, FEBRUARY.start)
+    reports = [erasure.erase_inactive_customers(warehouse, FEBRUARY.start) for _ in range(2)]
+    assert [list(report.rows_changed.values()) for report in reports] == [[0, 0, 2, 0], [0, 0, 0, 0]]
+    for table, others in ((warehouse.raw, ["BACK"]), (warehouse.mart, ["undated", "\tgone"])):
+        assert Counter(row.customer_id for row in table.read().collect()) == Counter(["erased"] * 2 + names[2:] + others)
+    assert any(folder in january_file for folder in reports[1].folders_to_expire)
+    assert warehouse.mart.read_period(MARCH).inputFiles() == march_files
 
 
 def test_summary_rewrites_only_the_months_that_changed(spark, warehouse):
