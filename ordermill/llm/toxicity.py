@@ -42,15 +42,16 @@ class ToxicityTraining:
     """``max_labelled`` bounds the labelled documents that are learned from, ``max_stems`` the lexicon.
 
     A stem is suspect if its uses in toxic documents outnumber those in clean ones ``clean_penalty`` times,
-    counting up to ``witnesses`` per document. Each toxic document then names that many of its most suspect
-    words, and ``min_documents`` must name a stem. That keeps out harmless rare words which merely share
-    a much-copied text with real abuse.
+    counting up to ``counted_uses`` per document. Each toxic document then names its most suspect words as
+    ``witnesses``, and ``min_documents`` must name a stem. That keeps out harmless rare words which merely
+    share a much-copied text with real abuse.
     """
 
     max_labelled: int = 20_000
     max_stems: int = 100_000
     clean_penalty: int = 2
-    witnesses: int = 2
+    counted_uses: int = 2
+    witnesses: int = 3
     min_documents: int = 2
 
 
@@ -104,11 +105,11 @@ def _score(clauses: Column, model: ToxicityModel) -> Column:
 
 
 def _learn_abuse(sample: DataFrame, training: ToxicityTraining) -> frozenset[str]:
-    counts = sample.mapInArrow(partial(_count_stems, most=training.witnesses), "stem string, toxic long, clean long")
+    counts = sample.mapInArrow(partial(_count_stems, most=training.counted_uses), "stem string, toxic long, clean long")
     counts = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     gain = F.col("toxic") - training.clean_penalty * F.col("clean")
     is_common = F.col("stem").isin(*COMMON_ABUSE)
-    suspects = counts.where(is_common | (gain >= training.min_documents * training.witnesses))
+    suspects = counts.where(is_common | (gain >= training.min_documents * training.counted_uses))
     order = (is_common.desc(), gain.desc(), F.col("stem").endswith("*"), -F.length("stem"), "stem")
     ranked = suspects.orderBy(*order).limit(training.max_stems).collect()
     harmless = {row.stem for row in ranked if row.clean > row.toxic}

@@ -68,7 +68,7 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark):
 
 def test_labels_add_unknown_abuse_and_strike_harmless_words(spark):
     endings = "ar er ir or ur".split()
-    toxic = [(n, f"{prose(n)} blorg{endings[n % 5]} blorg{endings[n % 3]}") for n in range(20)]
+    toxic = [(n, prose(n) + "".join(f" blorg{endings[n % cycle]}" for cycle in (3, 4, 5))) for n in range(20)]
     copies = [(100 + n, toxic[0][1]) for n in range(30)]
     clean = [(200 + n, f"{prose(200 + n)} jerk chicken") for n in range(60)]
     marks = [(row[0], 1) for row in toxic + copies] + [(row[0], 0) for row in clean + ODD_ROWS] + [(0, 0), (1, None)]
