@@ -68,7 +68,8 @@ def suspect_records(primary: MerkleForest, replica: MerkleForest) -> tuple[DataF
 
 
 def _differences(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    ours, theirs = ours.select(*_NODE, F.struct("*").alias("ours")), theirs.select(*_NODE, F.struct("*").alias("theirs"))
+    node = F.struct("*")
+    ours, theirs = ours.select(*_NODE, node.alias("ours")), theirs.select(*_NODE, node.alias("theirs"))
     return ours.join(theirs, _NODE, "full").where(~F.col("ours.sha256").eqNullSafe(F.col("theirs.sha256")))
 
 

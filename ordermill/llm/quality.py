@@ -57,9 +57,10 @@ def fit_quality(described: DataFrame, labels: DataFrame, training: CoTraining =
     A labelled id on several rows counts once. Without a usable label, every document will score 0.5.
     """
     chosen = F.broadcast(materialize(bounded_sample(binary_labels(labels, "quality"), training.max_labelled)))
-    labelled = described.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.max(F.struct(*VIEW_WIDTHS)).alias("of"))
+    labelled = described.join(chosen, "doc_id").groupBy("doc_id", "label")
+    labelled = labelled.agg(F.max(F.struct(*VIEW_WIDTHS)).alias("views"))
     calibrates = F.pmod(F.hash("doc_id"), F.lit(training.calibration_folds)) == 0
-    rows = labelled.select("doc_id", "label", "of.*", calibrates.alias("calibrates")).toArrow().sort_by("doc_id")
+    rows = labelled.select("doc_id", "label", "views.*", calibrates.alias("calibrates")).toArrow().sort_by("doc_id")
     features, truth, aside = _matrices(rows), rows["label"].to_numpy(), rows["calibrates"].to_numpy()
 
     unlabelled = described.dropna(subset="doc_id").join(chosen, "doc_id", "left_anti")

@@ -71,8 +71,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compression
     folder, date = filesystem.absolute(spark, folder), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} already holds files")
-    system, location = filesystem.locate(spark, folder)
-    system.mkdirs(location)
+    filesystem.make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in text_slices(batch["html"]) for row in batch[part].to_pylist())
@@ -119,7 +118,7 @@ def read_warc(spark: SparkSession, folder: str, with_blocks: bool = True) -> Dat
     """One row per record or damaged stretch, so that the rows of a file cover all its bytes.
 
     ``offset``, ``length`` and ``sha256`` describe the bytes as stored. A damaged stretch isn't ``readable``
-    and has nothing else. An empty file or folder has no rows.
+    and has nothing else; a gzip member with several records counts as one. An empty file or folder has no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,14 +176,19 @@ def _parse_record(stream: BinaryIO, offset: int, limit: int) -> _Record | None:
 
 def _parse_member(stream: BinaryIO, offset: int, limit: int) -> _Record | None:
     stream.seek(offset)
-    inflater, inflated = zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
+    inflater, inflated, next_look = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), _BATCH_BYTES
     try:
         while not inflater.eof and (chunk := stream.read(min(_READ_BYTES, limit - stream.tell()))):
-            inflated.write(inflater.decompress(chunk))
+            inflated += inflater.decompress(chunk)
+            # A file that was compressed as a whole is given up early instead of being held in memory.
+            if len(inflated) > next_look:
+                first, next_look = _parse_record(io.BytesIO(inflated), 0, len(inflated)), 2 * len(inflated)
+                if first and first.end < len(inflated):
+                    return None
     except zlib.error:
         return None
-    size = inflated.tell()
-    record = _parse_record(inflated, 0, size) if inflater.eof else None
+    size = len(inflated)
+    record = _parse_record(io.BytesIO(inflated), 0, size) if inflater.eof else None
     return record._replace(end=stream.tell() - len(inflater.unused_data)) if record and record.end == size else None
 
 
