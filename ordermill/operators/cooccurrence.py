@@ -53,7 +53,7 @@ def frequent_pairs(
 
     both = [F.col("a.large")[word].bitwiseAND(F.col("b.large")[word]) for word in words]
     large_owners = sum(map(F.bit_count, both))
-    most_small_owners = _bits_in_common([F.col("a.small")], [F.col("b.small")]) + F.least("a.collisions", "b.collisions")
+    most_small_owners = F.expr("bit_count(a.small & b.small)") + F.least("a.collisions", "b.collisions")
     completes_minimum = _bits_in_common(both, larger_owners) == min_owners - 1
     counts = (
         _basket_pairs(useful.fillna(1, ["blocks"]))

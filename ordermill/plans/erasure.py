@@ -65,7 +65,7 @@ def _erase(table: Table, inactive: DataFrame) -> int:
         return lookup(rows.select("*", _customer()), inactive, ["customer"])
 
     def erased(rows: DataFrame) -> DataFrame:
-        return marked(rows).withColumn("customer_id", F.when(F.col("is_inactive"), ERASED).otherwise(F.col("customer_id")))
+        return marked(rows).withColumn("customer_id", F.coalesce(F.when(F.col("is_inactive"), ERASED), "customer_id"))
 
     changing = marked(table.read()).where(F.col("is_inactive") & (F.col("customer_id") != ERASED))
     by_month = dict(changing.groupBy(month_of(_day(table))).count().collect())

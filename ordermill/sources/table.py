@@ -173,7 +173,8 @@ class Table:
     ) -> DataFrame:
         """Let go of some folders and add ``rows``. Rows that differ in ``apart`` get separate new folders."""
         old, gone = self.manifest(), set(folders)
-        return self._load(rows, replace(old, folders=[it for it in old.folders if it not in gone]), notes, apart)
+        kept = replace(old, folders=[folder for folder in old.folders if folder not in gone])
+        return self._load(rows, kept, notes, apart)
 
     def replace_period(self, period: Period, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of ``period``.

@@ -95,7 +95,7 @@ def test_refill_keeps_text_and_times_in_any_session_time_zone(spark, odd_dir, ne
 
 def test_times_in_a_clock_change_survive_between_two_jvm_zones(spark, new_database, set_jvm_zone):
     skipped, doubled = datetime(2024, 3, 10, 2, 30, 0, 123456), datetime(2024, 11, 3, 1, 30, 59, 999999)
-    times = [skipped, doubled, datetime(2024, 3, 31, 2, 30), datetime(1, 1, 1), datetime(9999, 12, 31, 0, 0, 0, 1), None]
+    times = [skipped, doubled, datetime(2024, 3, 31, 2, 30, 0, 1), datetime.min, datetime.max, None]
     database, rows = new_database(), frame(spark, list(enumerate(times)), "id long, seen timestamp_ntz")
     database.recreate("visits", rows)
     set_jvm_zone("Europe/Berlin")

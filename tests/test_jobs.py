@@ -293,7 +293,8 @@ def test_erasure_that_stops_at_one_table_picks_the_same_customers_again(spark, w
     reports = [erasure.erase_inactive_customers(warehouse, FEBRUARY.start) for _ in range(2)]
     assert [list(report.rows_changed.values()) for report in reports] == [[0, 0, 2, 0], [0, 0, 0, 0]]
     for table, others in ((warehouse.raw, ["BACK"]), (warehouse.mart, ["undated", "\tgone"])):
-        assert Counter(row.customer_id for row in table.read().collect()) == Counter(["erased"] * 2 + names[2:] + others)
+        stored = Counter(row.customer_id for row in table.read().collect())
+        assert stored == Counter(["erased", "erased", *names[2:], *others])
     assert any(folder in january_file for folder in reports[1].folders_to_expire)
     assert warehouse.mart.read_period(MARCH).inputFiles() == march_files
 

@@ -72,6 +72,7 @@ def test_period_reports_and_checks_open_only_their_months(spark, warehouse):
             Path(other.removeprefix("file:")).write_bytes(b"not Parquet")
     checks = (quality.dq_uniqueness, quality.dq_completeness, quality.dq_validity, quality.dq_accuracy)
     reports = (*checks, quality.dq_consistency, quality.dq_checks_by_month, period_filter_date)
-    frames = [month_filter(spark, warehouse.root, FEBRUARY.end), *(it(spark, warehouse.root, FEBRUARY) for it in reports)]
+    frames = [report(spark, warehouse.root, FEBRUARY) for report in reports]
+    frames.append(month_filter(spark, warehouse.root, FEBRUARY.end))
     assert all(["month=2023-02-01" in path for path in frame.inputFiles()] == [True] for frame in frames)
     assert {row.status for row in check_month(warehouse, FEBRUARY.end).collect()} == {"passed"}

@@ -26,7 +26,9 @@ def money(amount):
 
 def test_customer_scores_count_only_those_who_do_strictly_worse(spark):
     orders = [("a", 31, 10), ("a", 1, 10), ("b", 31, 20), ("c", 21, 5), ("d", 11, None), ("e", 1, -1), (" ", 31, 9)]
-    rows = [{"customer_id": who, "order_date": date(2023, 1, day), "total_amount": money(paid)} for who, day, paid in orders]
+    rows = [
+        {"customer_id": who, "order_date": date(2023, 1, day), "total_amount": money(paid)} for who, day, paid in orders
+    ]
     rows += [{"customer_id": "e", "order_date": day} for day in (date(2023, 2, 1), None)]
     assert sorted(tuples(rfm_scores(clean_orders(spark, *rows), JANUARY.end))) == [
         ("a", 0, 2, 20, 4, 5, 4),
@@ -69,7 +71,8 @@ def test_streaks_pass_over_errors_and_order_equal_times_by_id(spark):
 def test_revenue_trend_reaches_back_before_the_period_and_starts_each_year_afresh(spark):
     sales = {date(2022, 1, 2): 1, date(2022, 12, 25): 10, date(2022, 12, 26): 100, date(2023, 1, 1): 1000, None: 7}
     rows = [{"order_date": day, "total_amount": money(amount)} for day, amount in sales.items()]
-    rows += [{"order_date": date(2023, 1, 2), "total_amount": None}, {"region": "Омск", "order_date": None}, {"region": ""}]
+    rows += [{"order_date": date(2023, 1, 2), "total_amount": None}]
+    rows += [{"region": "Омск", "order_date": None}, {"region": ""}]
     days = [date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 2)]
     assert sorted(tuples(daily_trend(mart_orders(spark, *rows), Period(days[0], days[2])))) == [
         *(("Омск", day, 0, 0, 0, 0) for day in days),
@@ -92,7 +95,7 @@ def test_status_history_follows_positions_and_a_returning_status_starts_anew(spa
 
 
 def test_quantity_finds_only_the_member_with_its_plain_text(spark):
-    members = frame(spark, [(1, "2"), (2, "03"), (3, "4.0"), (4, " 5"), (5, "-1"), (6, "many")], "id long, quantity string")
+    members = frame(spark, list(enumerate(["2", "03", "4.0", " 5", "-1", "many"], start=1)), "id long, quantity string")
     orders = clean_orders(spark, *({"quantity": quantity} for quantity in (2, 2, 3, 4, 5, -1, None)))
     found = with_member_id(orders, QUANTITY, members).select("quantity", "quantity_id")
     assert bag(found) == {(2, 1): 2, (3, None): 1, (4, None): 1, (5, None): 1, (-1, 5): 1, (None, None): 1}

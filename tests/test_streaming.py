@@ -134,7 +134,8 @@ def test_earlier_message_wins_after_the_clean_table_was_rewritten(spark, warehou
 def test_ten_corrections_meet_only_the_batch_that_brought_their_orders(spark, warehouse, monkeypatch, apply):
     def send(number, order_ids, shift):
         messages = raw_orders(spark, *({"order_id": f"ORD{n}", "ingest_seq": n + shift} for n in order_ids)).coalesce(1)
-        apply(warehouse, valid_orders(messages) if apply is monitors.check_counts_batch else messages, LoadTag("s", number))
+        batch = valid_orders(messages) if apply is monitors.check_counts_batch else messages
+        apply(warehouse, batch, LoadTag("stream", number))
 
     def stored_files():
         return {str(path) for path in Path(warehouse.root).rglob("*.parquet")}
