@@ -1,11 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-A corpus is a frame with the columns ``doc_id`` and ``text``. Unless an operator says otherwise:
-
-- a null text is an empty text, and every text is read whole, however long;
-- a report has one row per input row, so repeated rows and rows without an id get theirs too;
-- a report ignores other columns and a filter returns them untouched, whatever their names;
-- an empty table gives an empty result with the usual columns.
+A corpus is a frame with the columns ``doc_id`` and ``text``. Each module says what its operator does with
+nulls, empty and long texts, ties, repeated rows, other columns and empty tables.
 """
 
 import sys

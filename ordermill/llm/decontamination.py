@@ -6,6 +6,11 @@ document in windows as long as its largest items, and uses as many hash function
 item that shares a minimum with any window is then verified against the shingles of the whole document.
 
 The index travels to the documents in blocks of bounded size, so no text is shuffled.
+
+Null and empty texts match nothing, on either side, and a long one is searched whole. Repeated rows and rows without
+an id are judged by their own text. A containment that ties with the minimum is a leak, and tied items are all
+reported. Other columns are ignored or, in the filter, untouched. An empty benchmark clears every document, and no
+documents give no rows.
 """
 
 import math

@@ -3,6 +3,10 @@
 The leaves are the hashes of a file's records. Each inner node hashes, in order, all that starts in its
 range of offsets, and the root stands for the file. Equal roots clear a file. Elsewhere the audit follows
 only the nodes that differ, so its joins grow with the damage and not with the archive.
+
+Empty and very long records are hashed whole, and identical ones are told apart by their offset. Where both sides
+are unreadable at one offset, the primary is named. A file that one side lacks has all its records reported, and two
+empty folders give no rows.
 """
 
 from collections.abc import Sequence
@@ -101,8 +105,5 @@ def compare_forests(primary: MerkleForest, replica: MerkleForest) -> DataFrame:
 
 
 def audit_replica(spark: SparkSession, primary: str, replica: str, spans: Sequence[int] = DEFAULT_SPANS) -> DataFrame:
-    """Hash two folders of archives and compare them as ``compare_forests`` does.
-
-    Files pair up by name. Repeated records are told apart by offset, and two empty folders give no rows.
-    """
+    """Hash two folders of archives and compare them as ``compare_forests`` does. Files pair up by name."""
     return compare_forests(*side_by_side(spark, lambda folder: hash_archive(spark, folder, spans), [primary, replica]))

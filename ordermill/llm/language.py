@@ -2,6 +2,10 @@
 
 Tasks count n-grams per language, Spark sums the counts, and the log-probabilities go back to the tasks
 as one broadcast matrix. Its size depends on the languages and hash buckets, not on the corpus.
+
+A null or empty text is ``und``, and a long one is counted whole, window by window. A row without a language is
+predicted but not learned from. Repeated rows and rows without an id are treated like any other, and a tie goes to
+the first language by name. Other columns are ignored. An empty table gives no rows.
 """
 
 from collections import defaultdict

@@ -3,6 +3,10 @@
 A key from a tutorial turns up in many repositories of many owners, whereas a leaked one stays with its
 owner. So every candidate is hashed, and each hash is counted over the whole corpus. Only hashes and
 offsets are shuffled for that, never a secret. Everything here is built-in Spark SQL.
+
+A null or empty text has no secrets, and a long one is scanned whole. Repeated rows and rows without an id each
+get their own text's result, and a null source is one unknown owner. Spans that tie on their start are ordered by
+end and kind. Other columns are ignored or, in a redaction, untouched. An empty table gives no rows.
 """
 
 from dataclasses import dataclass

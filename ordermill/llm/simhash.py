@@ -2,6 +2,10 @@
 
 Texts are read once. Copies collapse into one fingerprint before any comparison, so a group of any size
 costs as much as its distinct fingerprints.
+
+Null and empty texts share the fingerprint zero, a long text is hashed whole, and a bit whose votes tie is zero.
+Repeated rows fall into one group, and a row without an id joins a group but never names it. Other columns are
+ignored or, in the filter, untouched. An empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -48,7 +48,7 @@ def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int, tiling:
     Both frames have ``vec_id`` and ``vector``, an array of integers; other columns are ignored. A query
     never finds its own id, and ties go to the smaller id. Rows with a null id, vector or component take no
     part. A repeated id counts once, with its least vector. Shorter vectors, empty ones too, are filled up
-    with zeros. Scores are exact, and stop at the ends of the range of a long.
+    with zeros. Scores are exact, and stop at the ends of the range of a long. An empty side gives no rows.
     """
     queries, vectors = _usable(queries), _usable(vectors)
     blocks = max(math.ceil(queries.count() / tiling.block_queries), 1)

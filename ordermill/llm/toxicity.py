@@ -2,6 +2,10 @@
 
 The grammar is fixed. Labels teach it the corpus's own terms of abuse, and how much matched weight makes
 a document toxic. A score depends on nothing but the text and the model.
+
+A null or empty text has no clause, and a long one is read whole. Repeated rows and rows without an id are scored
+like any other. Null labels teach nothing, of conflicting ones 1 wins, and a score that ties with the threshold is
+toxic. Other columns are ignored or, in the filter, untouched. An empty table gives no rows.
 """
 
 from collections import Counter

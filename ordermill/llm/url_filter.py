@@ -3,6 +3,10 @@
 The list is boiled down to a blocked Bloom filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom
 Filters", 2007), two bytes per URL. Most pages are cleared by one block of it. Only the possible hits meet
 the list itself, in an exact hash join. Everything here is built-in Spark SQL.
+
+A null or empty URL has an empty host and path and is allowed, and a long one is compared whole. Repeated rows and
+rows without an id each get their verdict, and of rules that tie the first wins. Other columns are ignored. An
+empty list blocks nothing, and no pages give no rows.
 """
 
 import math
@@ -108,10 +112,10 @@ def _bit(word: str) -> Column:
 
 
 def judge_urls(pages: DataFrame, block_list: BlockList, rules: Sequence[SiteRule] = ()) -> DataFrame:
-    """One row for each row of ``pages`` (``page_id``, ``url``), repeats included; other columns are ignored.
+    """One row for each row of ``pages`` (``page_id``, ``url``).
 
-    The ``verdict`` is that of the longest ``rule`` that fits, the first of equally long ones. Without a
-    rule it is ``block`` for a ``listed`` URL, else ``allow``. A null, empty or hostless URL is allowed.
+    The ``verdict`` is that of the longest ``rule`` that fits. Without a rule it is ``block`` for a ``listed``
+    URL, else ``allow``.
     """
     url = F.col("url")
     parts = (url_host(url).alias("host"), url_path(url).alias("path"), canonical_url(url).alias("canonical_url"))

@@ -65,7 +65,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, compression
 
     Every row, repeated or not, is one resource record, and every partition one ``.warc.gz`` file, which
     appears whole under the same name on any retry. A null page is stored as empty and a null or empty URL
-    is left out. Spaces and control characters in a URL are percent-encoded.
+    is left out. Spaces and control characters in a URL are percent-encoded. Other columns are ignored, and
+    no pages make an empty folder.
     """
     spark = pages.sparkSession
     folder, date = filesystem.absolute(spark, folder), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
