@@ -1,7 +1,9 @@
 """Turns raw documents into training tokens: no toxic texts, near copies, benchmark items or live secrets.
 
 Each stage takes the session, the documents that the stage before has kept, and the corpus folder, where it
-finds ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+finds ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
+their names. Every stage reads long texts whole, judges repeated rows and rows without an id by their own
+text, and passes an empty table on as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Null and empty texts are one group."""
+    """Keep the smallest id of each SimHash group, once. Null and empty texts are one group; rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
