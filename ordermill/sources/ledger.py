@@ -55,34 +55,29 @@ class Ledger:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows, and fold crowded folders in the same change."""
-        crowded = self._crowded_folders()
-        self._store(crowded, self.fold(self.table.read_folders(crowded)), rows, notes)
+        rows = rows.select(*self.table.schema.names)
+        if crowded := self._crowded_folders():
+            rows = rows.unionByName(self.fold(self.table.read_folders(crowded)))
+        self._store(crowded, rows, notes)
 
     def replace(
         self, outdated: DataFrame, rows: DataFrame, notes: Notes | None = None, apart: Column | None = None
     ) -> None:
         """Remove the keys of ``outdated``, a result of ``rows_of``, and add ``rows``, in one change.
 
-        Only the folders that hold those keys are rewritten. Rows that differ in ``apart`` get folders of
-        their own, and then none are folded.
+        Only the folders that hold those keys are rewritten, or the whole table, once, if its origin does.
+        Rows that differ in ``apart`` get folders of their own, and then none are folded.
         """
         touched = {row.folder for row in outdated.select("folder").distinct().collect()}
-        keys = outdated.select(self.key).distinct()
+        keys, rows = outdated.select(self.key).distinct(), rows.select(*self.table.schema.names)
         if None in touched:
-            survivors = lookup(self.table.read(), keys, [self.key], "left_anti")
-            self.table.overwrite(survivors.unionByName(rows.select(*survivors.columns)), notes)
+            self.table.overwrite(rows.union(lookup(self.table.read(), keys, [self.key], "left_anti")), notes)
             return
-        folders = sorted({*touched, *(self._crowded_folders() if apart is None else [])})
-        survivors = self.table.read_folders(folders)
-        if touched:
-            survivors = lookup(survivors, keys, [self.key], "left_anti")
-        self._store(folders, survivors, rows, notes, apart)
-
-    def _store(
-        self, folders: Sequence[str], kept: DataFrame, rows: DataFrame, notes: Notes | None, apart: Column | None = None
-    ) -> None:
-        rows = rows.select(*self.table.schema.names)
-        rows = rows.unionByName(kept) if folders else rows
+        if folders := sorted({*touched, *(self._crowded_folders() if apart is None else [])}):
+            rows = rows.union(lookup(self.table.read_folders(folders), keys, [self.key], "left_anti"))
+        self._store(folders, rows, notes, apart)
+
+    def _store(self, folders: Sequence[str], rows: DataFrame, notes: Notes | None, apart: Column | None = None) -> None:
         if not self.table.date_column:
             # In key order, Parquet can skip the row groups of other keys.
             rows = (rows.repartitionByRange(self.key) if folders else rows).sortWithinPartitions(self.key)
