@@ -1,11 +1,14 @@
 """Bounded training samples, and the logistic regression that is fitted to them."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 50
 _TOLERANCE = 1e-6
+_ROWS_AT_ONCE = 1024
 
 
 def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
@@ -24,6 +27,11 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def linear_score(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The log-odds, summed row by row so that equal rows score alike wherever they stand in a batch."""
+    return weights[0] + np.einsum("ij,j->i", features, weights[1:])
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
@@ -34,18 +42,24 @@ def probability(log_odds: Column) -> Column:
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """The intercept and weights, pulled towards ``prior``; without rows, the prior itself."""
-    design = np.column_stack([np.ones(len(labels)), features])
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(labels), _ROWS_AT_ONCE):
+            truth = labels[start : start + _ROWS_AT_ONCE]
+            yield np.column_stack([np.ones(len(truth)), features[start : start + _ROWS_AT_ONCE]]), truth
 
     def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
+        margins = linear_score(features, weights)
         return np.sum(np.logaddexp(0, margins) - labels * margins) + ridge / 2 * np.sum((weights - prior) ** 2)
 
     weights = prior.astype(np.float64)
     for _ in range(_NEWTON_STEPS):
-        fitted = sigmoid(design @ weights)
-        gradient = design.T @ (fitted - labels) + ridge * (weights - prior)
-        scaled = design * np.sqrt(fitted * (1 - fitted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(weights)), gradient)
+        gradient, curvature = ridge * (weights - prior), ridge * np.eye(len(weights))
+        for design, truth in blocks():
+            fitted = sigmoid(design @ weights)
+            gradient += design.T @ (fitted - truth)
+            curvature += (design.T * (fitted * (1 - fitted))) @ design
+        step = np.linalg.solve(curvature, gradient)
         before = loss(weights)
         while np.abs(step).max() > _TOLERANCE and loss(weights - step) > before:
             step /= 2

@@ -3,6 +3,10 @@
 One classifier reads a document's content and another its metadata. In each exchange both score all
 unlabelled documents, and what one is sure of becomes training data for the other. In the end each is
 calibrated on labels that neither has seen, and the two are combined.
+
+A null or empty text is a page without words, a long one is described whole, and null metadata is a value of its
+own. Repeated rows tie in score, and rows without an id are scored but not learned from. Null labels teach nothing,
+and of conflicting ones 1 wins. Other columns are ignored. An empty table gives no rows.
 """
 
 import math
@@ -13,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.fitting import binary_labels, bounded_sample, fit_logistic, probability
+from ordermill.llm.fitting import binary_labels, bounded_sample, fit_logistic, linear_score, probability
 from ordermill.llm.quality_views import VIEW_WIDTHS
 from ordermill.llm.tasks import as_matrix
 from ordermill.scratch import materialize
@@ -56,14 +60,12 @@ def fit_quality(described: DataFrame, labels: DataFrame, training: CoTraining =
 
     A labelled id on several rows counts once. Without a usable label, every document will score 0.5.
     """
-    chosen = F.broadcast(materialize(bounded_sample(binary_labels(labels, "quality"), training.max_labelled)))
-    labelled = described.join(chosen, "doc_id").groupBy("doc_id", "label")
-    labelled = labelled.agg(F.max(F.struct(*VIEW_WIDTHS)).alias("views"))
+    chosen = materialize(bounded_sample(binary_labels(labels, "quality"), training.max_labelled))
     calibrates = F.pmod(F.hash("doc_id"), F.lit(training.calibration_folds)) == 0
-    rows = labelled.select("doc_id", "label", "views.*", calibrates.alias("calibrates")).toArrow().sort_by("doc_id")
+    rows = _views_of(chosen.withColumn("calibrates", calibrates), described)
     features, truth, aside = _matrices(rows), rows["label"].to_numpy(), rows["calibrates"].to_numpy()
 
-    unlabelled = described.dropna(subset="doc_id").join(chosen, "doc_id", "left_anti")
+    unlabelled = described.dropna(subset="doc_id").join(F.broadcast(chosen), "doc_id", "left_anti")
     views, taught = {view: _fit_view(features[view][~aside], truth[~aside]) for view in VIEW_WIDTHS}, []
     for exchange in range(1, training.exchanges + 1):
         lessons = _pseudo_labels(unlabelled, views, exchange, training)
@@ -74,7 +76,7 @@ def fit_quality(described: DataFrame, labels: DataFrame, training: CoTraining =
         }
 
     views = {view: _calibrate(weights, features[view][aside], truth[aside]) for view, weights in views.items()}
-    opinions = np.column_stack([_log_odds(features[view][aside], weights) for view, weights in views.items()])
+    opinions = np.column_stack([linear_score(features[view][aside], weights) for view, weights in views.items()])
     return QualityModel(views, fit_logistic(opinions, truth[aside], np.array([0, 0.5, 0.5])), tuple(taught))
 
 
@@ -97,35 +99,39 @@ def _pseudo_labels(
     bar = math.log(training.confidence / (1 - training.confidence))
     odds = [f"{view}_odds" for view in views]
     settled = _with_opinions(unlabelled, views).where((F.greatest(*odds) >= bar) != (F.least(*odds) <= -bar))
-    rows = bounded_sample(settled, exchange * training.pseudo_labels, seed=exchange).toArrow()
-    features, lessons = _matrices(rows), {}
+    settled = materialize(settled.select("doc_id").distinct())
+    drawn = bounded_sample(settled, exchange * training.pseudo_labels, seed=exchange)
+    features, lessons = _matrices(_views_of(drawn, unlabelled)), {}
     for view, teacher in _TEACHER_OF.items():
-        opinion = rows[f"{teacher}_odds"].to_numpy()
+        opinion = linear_score(features[teacher], views[teacher])
         sure = np.abs(opinion) >= bar
         lessons[view] = features[view][sure], opinion[sure] > 0
     return lessons
 
 
+def _views_of(sample: DataFrame, described: DataFrame) -> pa.Table:
+    """Collect a bounded sample of ids with their views, one row each."""
+    rows = described.join(F.broadcast(sample), "doc_id").groupBy(*sample.columns)
+    rows = rows.agg(F.max(F.struct(*VIEW_WIDTHS)).alias("views"))
+    return rows.select(*sample.columns, "views.*").toArrow().sort_by("doc_id")
+
+
 def _with_opinions(described: DataFrame, views: dict[str, np.ndarray]) -> DataFrame:
     return described.withColumns({f"{view}_odds": _opinion(view, weights) for view, weights in views.items()})
 
 
 def _opinion(view: str, weights: np.ndarray) -> Column:
-    """The view's log-odds as one SQL expression, which Spark compiles."""
-    terms = [f"{weight!r}D * {view}[{place}]" for place, weight in enumerate(weights[1:].tolist())]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[place : place + 2])})" for place in range(0, len(terms), 2)]
-    return F.expr(terms[0]) + float(weights[0])
+    @F.arrow_udf("double")
+    def log_odds(features: pa.Array) -> pa.Array:
+        return pa.array(linear_score(as_matrix(features, len(weights) - 1), weights))
+
+    return log_odds(view)
 
 
 def _matrices(rows: pa.Table) -> dict[str, np.ndarray]:
     return {view: as_matrix(rows[view], width) for view, width in VIEW_WIDTHS.items()}
 
 
-def _log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return weights[0] + features @ weights[1:]
-
-
 def _fit_view(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Fit on standardised features, and state the weights for the raw ones."""
     undecided = np.zeros(features.shape[1] + 1)
@@ -139,5 +145,5 @@ def _fit_view(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def _calibrate(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Platt scaling, folded into the weights."""
-    shift, slope = fit_logistic(_log_odds(features, weights)[:, None], labels, np.array([0, 1]))
+    shift, slope = fit_logistic(linear_score(features, weights)[:, None], labels, np.array([0, 1]))
     return np.concatenate([[shift + slope * weights[0]], slope * weights[1:]])
