@@ -38,10 +38,10 @@ def frequent_pairs(
     """
     holdings = materialize(rows.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct())
     basket_sizes = materialize(holdings.groupBy("owner").agg(F.count("*").alias("size")))
-    large = _large_owners(basket_sizes, holdings.count(), max_words * OWNERS_PER_WORD)
-    words = range(max(math.ceil(len(large) / OWNERS_PER_WORD), 1))
-    ranks = literal_rows(rows.sparkSession, large, schema(basket_sizes.select("owner").schema, rank=INT))
-    holdings = lookup(holdings, ranks, ["owner"])
+    # A basket is large if its pairs cost more than one more bit on every holding.
+    large = basket_sizes.where(F.col("size") >= math.sqrt(2 * holdings.count() / OWNERS_PER_WORD)).count()
+    words = range(min(large // OWNERS_PER_WORD + 1, max_words))
+    holdings = lookup(holdings, _ranks_by_size(basket_sizes, len(words) * OWNERS_PER_WORD), ["owner"])
     # Stored at once, so that an item's code can't change when a task is retried.
     items = materialize(_described_items(holdings, min_owners, words))
 
@@ -68,10 +68,10 @@ def _bits_in_common(first: Sequence[Column], second: Sequence[Column]) -> Column
     return sum(F.bit_count(ours.bitwiseAND(theirs)) for ours, theirs in zip(first, second, strict=True))
 
 
-def _large_owners(basket_sizes: DataFrame, holdings: int, most: int) -> list[tuple]:
-    """Each with its rank by size. A basket is large if its pairs cost more than a bit on every holding."""
-    large = basket_sizes.where(F.col("size") >= math.sqrt(2 * holdings / OWNERS_PER_WORD))
-    return [(row.owner, rank) for rank, row in enumerate(large.orderBy(F.desc("size"), "owner").take(most))]
+def _ranks_by_size(basket_sizes: DataFrame, owners: int) -> DataFrame:
+    """A ``rank`` for each of the largest owners, from 0 for the largest of all."""
+    ranks = [(row.owner, rank) for rank, row in enumerate(basket_sizes.orderBy(F.desc("size"), "owner").take(owners))]
+    return literal_rows(basket_sizes.sparkSession, ranks, schema(basket_sizes.select("owner").schema, rank=INT))
 
 
 def _owners_before(rank: Column, word: int) -> Column:

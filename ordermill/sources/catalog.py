@@ -48,10 +48,11 @@ def register_table(table: Table, name: str) -> None:
     query = " UNION ALL ".join(parts)
     if is_view:
         table.spark.sql(f"ALTER VIEW {target} AS {query}")
-    else:
+        return
+    if entry:
         # Earlier releases registered the external table itself under this name.
-        table.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        table.spark.sql(f"CREATE VIEW {target} COMMENT {_literal(_description(table))} AS {query}")
+        table.spark.sql(f"DROP TABLE {target}")
+    table.spark.sql(f"CREATE VIEW {target} COMMENT {_literal(_description(table))} AS {query}")
 
 
 def follow_change(table: Table, name: str) -> None:

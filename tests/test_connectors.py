@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.plans.landing import LandingReport, land_files, refused_records_table
 from ordermill.schemas import DQ_LOG, ORDER_MART, RAW_ORDERS, TEXT, schema
 from ordermill.sources import delimited, jdbc
+from ordermill.sources.jdbc_ranges import RangeCutter
 from ordermill.sources.snapshot import read_snapshot
 from tests.comparison import bag, tuples
 from tests.rows import frame, raw_orders
@@ -127,6 +129,16 @@ def test_one_grouped_count_is_all_that_precedes_a_read(spark, new_database, monk
     assert [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())] == pytest.approx([6667] * 3, 0.05)
 
 
+@pytest.mark.parametrize("first", ["n", "n + 1000000000000", "if(n % 3 = 0, 2000, n)", "if(n % 2 = 0, -n, NULL)", "7"])
+def test_ranges_hold_every_row_once_in_parts_of_similar_size(first):
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE TABLE pairs AS SELECT n, {first} AS a, nullif(n % 97, 0) AS b FROM range(4000) t(n)")
+        cutter = RangeCutter(lambda query: connection.execute(query).fetchall(), "pairs", {"a": False, "b": False})
+        parts = [cutter.ask(f"SELECT n FROM pairs WHERE {condition}") for condition in cutter.conditions(8)]
+    assert sorted(n for part in parts for (n,) in part) == list(range(4000))
+    assert list(map(len, parts)) == pytest.approx([500] * 8, rel=0.2)
+
+
 def test_refill_keeps_the_definition(spark, new_database):
     database = new_database()
     database.execute(spark, 'CREATE TABLE numbers ("id" BIGINT CHECK ("id" < 10))')
