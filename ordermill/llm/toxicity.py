@@ -28,6 +28,7 @@ from ordermill.scratch import materialize
 
 _CLAUSE = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "weight": pa.float64()})
 _CLAUSES_TYPE = "array<struct<start:int,end:int,kind:string,weight:double>>"
+_STEMS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -137,15 +138,21 @@ def _words(texts: pa.Array) -> Iterator[list[str]]:
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Each stem's uses in a batch's toxic and clean documents, at ``most`` so many per document."""
-    for batch in batches:
-        toxic, clean = Counter(), Counter()
-        for rows in text_slices(batch["text"]):
-            stems_of = cache(stems)
-            for words, label in zip(_words(batch["text"][rows]), batch["label"][rows].to_pylist(), strict=True):
-                uses = Counter(chain.from_iterable(map(stems_of, words)))
-                for counted in range(most):
-                    (toxic if label else clean).update([stem for stem, times in uses.items() if times > counted])
-        seen = list(toxic.keys() | clean.keys())
-        tallies = [pa.array([tally.get(stem, 0) for stem in seen], pa.int64()) for tally in (toxic, clean)]
-        yield pa.record_batch([pa.array(seen, pa.string()), *tallies], ["stem", "toxic", "clean"])
+    """Partial sums of each stem's uses in toxic and in clean documents, at ``most`` so many per document."""
+    toxic, clean = Counter(), Counter()
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        stems_of = cache(stems)
+        for words, label in zip(_words(part["text"]), part["label"].to_pylist(), strict=True):
+            uses = Counter(chain.from_iterable(map(stems_of, words)))
+            for counted in range(most):
+                (toxic if label else clean).update([stem for stem, times in uses.items() if times > counted])
+        if len(toxic) + len(clean) > _STEMS_AT_ONCE:
+            yield _as_batch(toxic, clean)
+            toxic, clean = Counter(), Counter()
+    yield _as_batch(toxic, clean)
+
+
+def _as_batch(toxic: Counter, clean: Counter) -> pa.RecordBatch:
+    seen = list(toxic.keys() | clean.keys())
+    tallies = [pa.array([tally.get(stem, 0) for stem in seen], pa.int64()) for tally in (toxic, clean)]
+    return pa.record_batch([pa.array(seen, pa.string()), *tallies], ["stem", "toxic", "clean"])
