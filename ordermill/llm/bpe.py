@@ -6,6 +6,10 @@ symbols have changed since are skipped. That takes n log n steps for a word of n
 
 Letters and digits are those of the Unicode version in the ``regex`` package. A tokenizer built on an older
 version parts words differently at characters that were added since; both decode to the same text.
+
+A null or empty text has no tokens, and a long one is never truncated. Of pairs that tie in rank the left one merges
+first. Repeated rows and rows without an id are encoded like any other. Other columns are ignored. An empty table
+gives no rows.
 """
 
 import json
@@ -30,6 +34,8 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Bytes that a vocabulary file writes as themselves; the others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _GONE = -1
+_POSITION_BITS = 32
+_POSITION_MASK = 2**_POSITION_BITS - 1
 _CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 64
 _ROWS_AT_ONCE = 256
@@ -61,7 +67,10 @@ class BytePairCodec:
         self.byte_ids = [vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)]
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in description["model"]["merges"]]
-        self.ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)}
+        # By left and then right id, and shifted so that a queue entry is one number: the rank plus a position.
+        self.ranks = [{} for _ in range(max(vocabulary.values()) + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self.ranks[vocabulary[left]][vocabulary[right]] = rank << _POSITION_BITS
         self.merged_ids = [vocabulary[left + right] for left, right in merges]
 
         self.special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
@@ -92,7 +101,7 @@ class BytePairCodec:
         return b"".join(
             array("i", [self.special_ids[part]]).tobytes()
             if place % 2
-            else b"".join(map(self.words.__getitem__, _WORDS.findall(part)))
+            else b"".join(map(self.words.__getitem__, _WORDS.findall(part, concurrent=False)))
             for place, part in enumerate(self.specials.split(text))
         )
 
@@ -100,21 +109,22 @@ class BytePairCodec:
         # The last slot stands for both ends of the list, and merges with nothing.
         symbols = [*map(self.byte_ids.__getitem__, word.encode()), _GONE]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        rank_of = self.ranks.get
-        queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
+        ranks = self.ranks
+        queue = [ranks[a][b] + left for left, (a, b) in enumerate(pairwise(symbols)) if b in ranks[a]]
         heapify(queue)
         while queue:
-            rank, left = heappop(queue)
+            entry = heappop(queue)
+            left = entry & _POSITION_MASK
             right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            if ranks[symbols[left]].get(symbols[right]) != entry - left:
                 continue
-            merged, previous, following = self.merged_ids[rank], before[left], after[right]
+            merged, previous, following = self.merged_ids[entry >> _POSITION_BITS], before[left], after[right]
             symbols[left], symbols[right] = merged, _GONE
             after[left], before[following] = following, left
-            if (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, (rank, previous))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
+            if (rank := ranks[symbols[previous]].get(merged)) is not None:
+                heappush(queue, rank + previous)
+            if (rank := ranks[merged].get(symbols[following])) is not None:
+                heappush(queue, rank + left)
         return array("i", [symbol for symbol in symbols if symbol != _GONE]).tobytes()
 
 
@@ -138,7 +148,7 @@ def load_codec(name: str = "byte_bpe_50k.json", folder: str | None = None) -> By
 
 
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Every row's ``doc_id`` and ``token_ids``, none for a null or empty text. Of equal ranks the left merges first."""
+    """Every row's ``doc_id`` and ``token_ids``, none for a null or empty text."""
     shared = broadcast_model(documents.sparkSession, codec)
     token_ids = map_texts(lambda texts: shared.value.encode(texts), "array<int>")
     return documents.select("doc_id", token_ids.alias("token_ids"))
