@@ -4,8 +4,8 @@ A text is cut into words. Within a word, the adjacent pair with the lowest merge
 is left: the symbols form a doubly linked list, the pairs wait in a priority queue, and entries whose
 symbols have changed since are skipped. That takes n log n steps for a word of n bytes.
 
-Letters and digits are those of the Unicode version in the ``regex`` package. A tokenizer built on an older
-version parts words differently at characters that were added since; both decode to the same text.
+Letters and digits are those of Unicode 16.0, as in the tokenizers library. The ``regex`` package knows later ones
+too, so a text that holds any of them is cut by a slower pattern that leaves them out.
 
 A null or empty text has no tokens, and a long one is never truncated. Of pairs that tie in rank the left one merges
 first. Repeated rows and rows without an id are encoded like any other. Other columns are ignored. An empty table
@@ -30,7 +30,23 @@ from pyspark.sql import functions as F
 from ordermill.llm.tasks import as_lists, broadcast_model, map_texts
 
 # The word pattern of byte-level tokenizers.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+# The letters and digits that were added to Unicode after version 16.0.
+_RECENT = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+_WORDS = regex.compile(_WORD_PATTERN.format(letter=r"\p{L}", digit=r"\p{N}"))
+_WORDS_AMONG_RECENT = regex.compile(
+    _WORD_PATTERN.format(letter=rf"[\p{{L}}--{_RECENT}]", digit=rf"[\p{{N}}--{_RECENT}]"), regex.VERSION1
+)
 # Bytes that a vocabulary file writes as themselves; the others are numbered from U+0100.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _GONE = -1
@@ -86,7 +102,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's token ids. A special token's string in a text gives that token."""
-        encoded = [np.frombuffer(self._encode_text(text), np.int32) for text in texts.to_pylist()]
+        has_recent = pc.match_substring_regex(texts, _RECENT).to_pylist()
+        encoded = [np.frombuffer(ids, np.int32) for ids in map(self._encode_text, texts.to_pylist(), has_recent)]
         return as_lists(np.concatenate([np.empty(0, np.int32), *encoded]), np.array([len(ids) for ids in encoded]))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -97,11 +114,12 @@ class BytePairCodec:
         joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
+    def _encode_text(self, text: str, has_recent: bool) -> bytes:
+        pattern = _WORDS_AMONG_RECENT if has_recent else _WORDS
         return b"".join(
             array("i", [self.special_ids[part]]).tobytes()
             if place % 2
-            else b"".join(map(self.words.__getitem__, _WORDS.findall(part, concurrent=False)))
+            else b"".join(map(self.words.__getitem__, pattern.findall(part, concurrent=False)))
             for place, part in enumerate(self.specials.split(text))
         )
 

@@ -2,11 +2,11 @@ import hashlib
 import os
 import random
 import sys
-import unicodedata
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from ordermill.llm.bpe import decode_documents, encode_documents, load_codec
@@ -38,6 +38,8 @@ def sha256(text):
 def test_awkward_texts_encode_as_in_the_library(codec, library):
     draw = random.Random(0)
     pieces = [*" \n\t\r\x1c\x85\u00a0\u3000'", "s", "'ll", "aa", "the", "1²", "é", "😀", "中", "<|endoftext|>", "<|", "!"]
+    # A letter and a digit that are newer than Unicode 16.0.
+    pieces += ["\u088f", "\U00011de0"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(3000)]
     texts += ["a" * 100_001, " " * 5000, "=-" * 5000]
     encoded = codec.encode(pa.array(texts))
@@ -46,9 +48,9 @@ def test_awkward_texts_encode_as_in_the_library(codec, library):
 
 
 def test_every_assigned_character_parts_words_as_in_the_library(codec, library):
-    letters = map(chr, range(sys.maxunicode + 1))
+    letters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
     # The contraction is a token of its own after a letter, a digit or a space, but not after a mark.
-    texts = [f"{letter}'s" for letter in letters if unicodedata.category(letter) not in ("Cn", "Co", "Cs")]
+    texts = [f"{letter}'s" for letter in letters]
     pairs = zip(texts, codec.encode(pa.array(texts)).to_pylist(), library_ids(library, texts), strict=True)
     assert [f"{ord(text[0]):X}" for text, ours, theirs in pairs if ours != theirs] == []
 
