@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.warc import read_warc
+from ordermill.llm.warc import index_warc
 from ordermill.operators.frames import union_all
 from ordermill.operators.lookup import lookup
 from ordermill.scratch import materialize
@@ -42,10 +42,10 @@ class MerkleForest:
 
 
 def hash_archive(spark: SparkSession, folder: str, spans: Sequence[int] = DEFAULT_SPANS) -> MerkleForest:
-    """Read every byte under ``folder`` once and build its trees. Each span must divide the next."""
+    """Hash every byte under ``folder`` and build its trees. Each span must divide the next."""
     if any(wider % narrower for narrower, wider in pairwise(spans)):
         raise ValueError("each span must be a multiple of the one before")
-    spans, levels = (*spans, _WHOLE_FILE), [materialize(read_warc(spark, folder, with_blocks=False))]
+    spans, levels = (*spans, _WHOLE_FILE), [index_warc(spark, folder)]
     for span in spans:
         children = F.sort_array(F.collect_list(F.struct("offset", "sha256")))
         listing = F.transform(children, lambda child: F.concat_ws(":", child["offset"], child["sha256"]))

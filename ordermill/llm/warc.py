@@ -8,6 +8,7 @@ row of their own, and reading goes on at the next record.
 import gzip
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,13 +21,14 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill import filesystem
 from ordermill.llm.corpus import whole_text
 from ordermill.llm.tasks import text_slices
+from ordermill.operators.lookup import lookup
 from ordermill.scratch import materialize
 
 RECORDS = pa.schema(
@@ -115,40 +117,80 @@ def list_warc(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select("path", "length", below.alias("file"))
 
 
-def read_warc(spark: SparkSession, folder: str, with_blocks: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record or damaged stretch, so that the rows of a file cover all its bytes.
 
     ``offset``, ``length`` and ``sha256`` describe the bytes as stored. A damaged stretch isn't ``readable``
     and has nothing else; a gzip member with several records counts as one. An empty file or folder has no rows.
     """
+    return _read_splits(_unsplit(list_warc(spark, folder)), RECORDS)
 
+
+def index_warc(spark: SparkSession, folder: str, split_bytes: int = 2**27) -> DataFrame:
+    """The rows of ``read_warc`` without their ``block``, with a large file read by many tasks.
+
+    A task begins at the first record in its split. That may be a record within a record, such as a page that is
+    an archive itself. Then the splits don't adjoin, and that one file is read again from its beginning.
+    """
+    archives, schema = materialize(list_warc(spark, folder)), RECORDS.remove(RECORDS.get_field_index("block"))
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    splits = archives.where("length > 0").withColumn("start", starts).withColumn("stop", F.col("start") + split_bytes)
+    total_bytes = archives.agg(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(total_bytes / split_bytes), spark.sparkContext.defaultParallelism)
+    splits = splits.repartitionByRange(tasks, F.xxhash64("file", "start"))
+    rows = materialize(_read_splits(splits, schema.append(pa.field("start", pa.int64()))))
+
+    misread = materialize(archives.join(_files_with_open_seams(rows), "file", "left_semi"))
+    if misread.isEmpty():
+        return rows.drop("start")
+    sound = lookup(rows.drop("start"), misread.select("file"), ["file"], "left_anti")
+    return sound.union(materialize(_read_splits(_unsplit(misread).repartition(tasks, "file"), schema)))
+
+
+def _unsplit(archives: DataFrame) -> DataFrame:
+    return archives.withColumns({"start": F.lit(0), "stop": F.col("length")})
+
+
+def _files_with_open_seams(rows: DataFrame) -> DataFrame:
+    """The files in which some split doesn't begin where the one before has ended."""
+    ends = F.min("offset").alias("first"), F.max(F.col("offset") + F.col("length")).alias("end")
+    expected = F.lag("end", default=0).over(Window.partitionBy("file").orderBy("start"))
+    return rows.groupBy("file", "start").agg(*ends).withColumn("expected", expected).where("first != expected")
+
+
+def _read_splits(splits: DataFrame, schema: pa.Schema) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for archive in (archive for batch in batches for archive in batch.to_pylist()):
-            for row in _scan(**archive):
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            for row in _scan(**split):
                 held += max(row["length"], len(row.get("block", b"")))
-                rows.append(row if with_blocks else row | {"block": None})
+                rows.append(row)
                 if held >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, RECORDS)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    records = list_warc(spark, folder).mapInArrow(read, from_arrow_schema(RECORDS))
-    return records if with_blocks else records.drop("block")
+    return splits.mapInArrow(read, from_arrow_schema(schema))
 
 
-def _scan(path: str, length: int, file: str) -> Iterator[dict]:
+def _scan(path: str, length: int, file: str, start: int, stop: int) -> Iterator[dict]:
+    """The records that begin from ``start`` up to ``stop``, each with the damage that follows it."""
     parse, magic = (_parse_member, _GZIP_MAGIC) if file.endswith(".gz") else (_parse_record, _VERSION)
     store, location = open_location(path)
     with io.BufferedReader(store.open_input_file(location), _BATCH_BYTES) as stream:
-        offset = 0
+
+        def first_record(low: int, high: int) -> int:
+            return next((at for at in _find_all(stream, magic, low, high) if parse(stream, at, length)), length)
+
+        offset = first_record(start, min(stop, length)) if start else 0
         while offset < length:
-            if record := parse(stream, offset, length):
+            if not (record := parse(stream, offset, length)):
+                end, content = first_record(offset + 1, length), {"readable": False}
+            elif offset < stop:
                 end, content = record.end, _content(record)
             else:
-                restarts = (start for start in _find_all(stream, magic, offset + 1) if parse(stream, start, length))
-                end, content = next(restarts, length), {"readable": False}
-            place = {"file": file, "offset": offset, "length": end - offset}
+                return
+            place = {"file": file, "start": start, "offset": offset, "length": end - offset}
             yield place | {"sha256": _digest(stream, offset, end)} | content
             offset = end
 
@@ -193,13 +235,11 @@ def _parse_member(stream: BinaryIO, offset: int, limit: int) -> _Record | None:
     return record._replace(end=stream.tell() - len(inflater.unused_data)) if record and record.end == size else None
 
 
-def _find_all(stream: BinaryIO, magic: bytes, offset: int) -> Iterator[int]:
-    while True:
+def _find_all(stream: BinaryIO, magic: bytes, start: int, stop: int) -> Iterator[int]:
+    for offset in range(start, stop, _READ_BYTES):
         stream.seek(offset)
-        if not (chunk := stream.read(_READ_BYTES + len(magic) - 1)):
-            return
+        chunk = stream.read(min(_READ_BYTES, stop - offset) + len(magic) - 1)
         yield from [offset + found.start() for found in re.finditer(re.escape(magic), chunk)]
-        offset += _READ_BYTES
 
 
 def _digest(stream: BinaryIO, start: int, end: int) -> str:

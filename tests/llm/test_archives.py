@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 
 from ordermill.llm.fixity import audit_replica, compare_forests, hash_archive, suspect_records
-from ordermill.llm.warc import read_warc, write_warc
+from ordermill.llm.warc import index_warc, read_warc, write_warc
 from tests.comparison import bag, tuples
 from tests.llm.corpora import LONG_TEXT, prose, with_clashing_columns
 from tests.rows import frame
@@ -61,6 +61,32 @@ def test_reading_goes_on_after_damage_and_accounts_for_every_byte(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [len(record(0)), 5000])
+def test_splitting_files_changes_no_row(spark, tmp_path, split_bytes):
+    plain = [record(number) for number in range(12)]
+    zipped = [gzip.compress(part) for part in plain]
+
+    def holding(parts):
+        block = b"".join(parts)
+        return b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+
+    files = {
+        "sound.warc": plain,
+        "damaged.warc": [b"junk", *plain[:3], b"WARC/1.junk" * 600, *plain[3:6], plain[6][:-20]],
+        "damaged.warc.gz": [*zipped[:5], zipped[5][:-9], *zipped[6:], b"\0" * 3000],
+        "nested.warc": [plain[0], holding(plain), plain[1]],
+        "nested.warc.gz": [zipped[0], gzip.compress(holding(zipped), compresslevel=0), zipped[1]],
+        "empty.warc": [],
+    }
+    folder = store(tmp_path, files)
+    assert bag(index_warc(spark, folder, split_bytes)) == bag(read_warc(spark, folder).drop("block"))
+
+
+def test_one_large_file_is_hashed_by_several_tasks(spark, tmp_path):
+    index = index_warc(spark, store(tmp_path, {"large.warc": map(record, range(100))}), 10 * len(record(0)))
+    assert index.count() == 100 and len(index.inputFiles()) >= 8
+
+
 def test_audit_locates_each_kind_of_damage_and_opens_only_those_branches(spark, tmp_path):
     plain = [record(number) for number in range(200)]
     zipped = [gzip.compress(part, mtime=0) for part in plain]
