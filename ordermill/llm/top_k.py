@@ -18,8 +18,10 @@ from ordermill.llm.tasks import as_lists, as_matrix
 from ordermill.scratch import materialize
 
 _LONG_MAX = 2**63 - 1
-# Doubles hold every partial sum exactly while both squared norms stay below this.
-_EXACT_IN_DOUBLES = 2.0**52
+# Floats and doubles hold every partial sum exactly while both squared norms stay below these.
+_EXACT_IN_FLOATS, _EXACT_IN_DOUBLES = 2.0**24, 2.0**52
+# The adjacent scores of a tile that stand or fall with their highest.
+_RUN = 64
 # A list sorts best first by ``cost``, the negated score, and then by id.
 _LISTS_SCHEMA = "query_id long, shard long, best array<struct<cost:long,vec_id:long>>"
 
@@ -84,16 +86,15 @@ def _deal(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: in
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, tiling: Tiling) -> tuple[np.ndarray, pa.ListArray]:
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (block, shard))
     query_ids = block["vec_id"].to_numpy()
+    starts = range(0, len(block), tiling.tile_queries)
+    queries = [_Factor(block["vector"].slice(start, tiling.tile_queries)) for start in starts]
     # One spare place, for the query's own row.
     scores, ids = (np.empty((len(block), 0), np.int64) for _ in range(2))
     for first in range(0, len(shard) if len(block) else 0, tiling.tile_vectors):
         tile = shard.slice(first, tiling.tile_vectors)
-        candidates, picks = as_matrix(tile["vector"], width), []
-        for start in range(0, len(block), tiling.tile_queries):
-            asked = as_matrix(block["vector"].slice(start, tiling.tile_queries), width)
-            picks.append(_select(_products(asked, candidates), tile["vec_id"].to_numpy(), k + 1))
+        candidates, candidate_ids = _Factor(tile["vector"]), tile["vec_id"].to_numpy()
+        picks = [_select(*_best_runs(_products(asked, candidates), candidate_ids, k + 1), k + 1) for asked in queries]
         tile_scores, tile_ids = map(np.vstack, zip(*picks, strict=True))
         scores, ids = _select(np.hstack([scores, tile_scores]), np.hstack([ids, tile_ids]), k + 1)
     order = np.argsort(-scores, axis=1, kind="stable")
@@ -104,19 +105,45 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, tiling: Tiling) -> t
     return query_ids, as_lists(hits, kept.sum(axis=1))
 
 
-def _products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """All inner products: by BLAS in doubles, and again in big integers for vectors too large for those."""
-    left, right = queries.astype(np.float64), candidates.astype(np.float64)
-    large_left, large_right = ((side * side).sum(axis=1) >= _EXACT_IN_DOUBLES for side in (left, right))
-    left[large_left], right[large_right] = 0, 0
-    scores = (left @ right.T).astype(np.int64)
-    if large_left.any() or large_right.any():
-        queries, candidates = queries.astype(object), candidates.astype(object)
-        scores[large_left] = (queries[large_left] @ candidates.T).clip(-_LONG_MAX, _LONG_MAX)
-        scores[:, large_right] = (queries @ candidates[large_right].T).clip(-_LONG_MAX, _LONG_MAX)
+class _Factor:
+    """One side of a tile, as wide as its longest vector, in the narrowest floats that keep its products exact."""
+
+    def __init__(self, vectors: pa.ChunkedArray) -> None:
+        self.integers = as_matrix(vectors, pc.max(pc.list_value_length(vectors)).as_py())
+        squared_norms = np.square(self.integers, dtype=np.float64).sum(axis=1)
+        self.is_large = squared_norms >= _EXACT_IN_DOUBLES
+        self.floats = self.integers.astype(np.float32 if squared_norms.max() < _EXACT_IN_FLOATS else np.float64)
+        self.floats[self.is_large] = 0
+
+
+def _products(queries: _Factor, candidates: _Factor) -> np.ndarray:
+    """All inner products: by BLAS, and again in big integers for vectors too large for doubles."""
+    width = min(queries.floats.shape[1], candidates.floats.shape[1])
+    scores = queries.floats[:, :width] @ candidates.floats[:, :width].T
+    if queries.is_large.any() or candidates.is_large.any():
+        left, right = (side.integers[:, :width].astype(object) for side in (queries, candidates))
+        scores = scores.astype(np.int64)
+        scores[queries.is_large] = (left[queries.is_large] @ right.T).clip(-_LONG_MAX, _LONG_MAX)
+        scores[:, candidates.is_large] = (left @ right[candidates.is_large].T).clip(-_LONG_MAX, _LONG_MAX)
     return scores
 
 
+def _best_runs(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's scores as longs, and their ids, from the ``k`` runs with the highest peaks.
+
+    Those peaks all outrank any score of another run, so one pass over the tile rules out most of it.
+    """
+    width = scores.shape[1]
+    if width <= k * _RUN:
+        return scores.astype(np.int64), ids
+    starts = np.arange(0, width, _RUN)
+    _, best_starts = _select(np.maximum.reduceat(scores, starts, axis=1), starts, k)
+    columns = (best_starts[:, :, None] + np.arange(_RUN)).reshape(len(scores), -1)
+    existing = columns.clip(max=width - 1)
+    kept = np.take_along_axis(scores, existing, axis=1).astype(np.int64)
+    return np.where(columns < width, kept, -_LONG_MAX - 1), ids[existing]
+
+
 def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's ``k`` highest scores and their ids, without sorting. Ids ascend, so the first of a tie wins."""
     k = min(k, scores.shape[1])

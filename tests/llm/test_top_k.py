@@ -49,6 +49,16 @@ def test_ties_and_odd_vectors_equal_brute_force(spark, tiling):
     assert bag(found) == by_brute_force([row for row in rows if row[0] % 7 == 0], rows, 5)
 
 
+@pytest.mark.parametrize("base", [0, 2**11 - 2, 2**12, 2**27, 2**40])
+def test_wide_tiles_equal_brute_force_at_every_precision(spark, base):
+    draw = random.Random(base)
+    size = 500 * spark.sparkContext.defaultParallelism
+    rows = [(n, [base + draw.randint(-1, 1) for _ in range(4)]) for n in range(size)]
+    queries = [*rows[:10], rows[-1], (-1, [-base - 1] * 4), (-2, [0] * 4), (-3, [1, -1])]
+    found = top_k_inner_products(vectors(spark, queries), vectors(spark, rows), 5, Tiling(tile_queries=2))
+    assert bag(found) == by_brute_force(queries, rows, 5)
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_candidates_than_places(spark, size):
     rows = [(n, [n, -n]) for n in range(size)]
