@@ -12,6 +12,7 @@ from functools import cache, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from ahocorasick import STORE_LENGTH, Automaton
 
 from ordermill.llm.transducers import Arc, Transducer, compose, tabulate
 
@@ -120,17 +121,15 @@ class ClauseMatcher:
 
     abuse: frozenset[str]
     arcs: list[dict[str, tuple[int, str, float]]]
+    # No path writes an attack without one of these words, so other texts needn't be walked.
+    triggers: Automaton
 
     def clauses(self, texts: pa.Array) -> list[list[dict]]:
         """Each text's matched clauses: ``start``, ``end``, ``kind`` and ``weight``."""
-        texts = lower_case(texts)
-        # No path writes an attack without one of these words, so other texts needn't be walked.
-        triggers = "|".join(sorted(entry.rstrip("*") for entry in (*self.abuse, *STRUCTURE[VIOLENCE])))
-        triggered = pc.match_substring_regex(texts, triggers).to_pylist()
         symbol_of = cache(self._symbol)
         return [
-            list(self._walk(text.as_py(), symbol_of)) if is_triggered else []
-            for text, is_triggered in zip(texts, triggered, strict=True)
+            list(self._walk(text, symbol_of)) if any(self.triggers.iter(text)) else []
+            for text in lower_case(texts).to_pylist()
         ]
 
     def _symbol(self, token: str) -> str:
@@ -152,7 +151,12 @@ class ClauseMatcher:
 
 
 def clause_matcher(abuse: frozenset[str] = COMMON_ABUSE) -> ClauseMatcher:
-    return ClauseMatcher(abuse, _composed_arcs())
+    """The grammar for a lexicon of any size. An entry that is no word or beginning of one matches nothing."""
+    triggers = Automaton(STORE_LENGTH)
+    for entry in (*abuse, *STRUCTURE[VIOLENCE]):
+        triggers.add_word(entry.rstrip("*"))
+    triggers.make_automaton()
+    return ClauseMatcher(abuse, _composed_arcs(), triggers)
 
 
 @cache

@@ -56,6 +56,14 @@ def test_composed_machine_equals_running_the_transducers_in_turn():
         assert tuple(arc) == written
 
 
+def test_a_lexicon_may_be_large_and_hold_any_characters(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("абвгдежзиклмнопрстуф", k=9)) for _ in range(100_000)]
+    model = ToxicityModel(frozenset([*words, "f**l", "a(s", "*", ""]))
+    rows = documents(spark, [(1, f"You {words[-1]}!"), (2, "a(s good as new"), (3, None)]).coalesce(1)
+    assert sorted(tuples(drop_toxic(rows, model).select("doc_id"))) == [(2,), (3,)]
+
+
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark):
     rows = documents(spark, [*ODD_ROWS, (1, f"İ😀 {LONG_TEXT}. You idiot!"), (2, "You are no idiot.")])
     scored = score_toxicity(rows)
