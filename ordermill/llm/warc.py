@@ -45,6 +45,9 @@ RECORDS = pa.schema(
     }
 )
 
+# About what one task reads of a file.
+SPLIT_BYTES = 2**27
+
 _VERSION, _BLANK_LINE, _GZIP_MAGIC = b"WARC/1.", b"\r\n\r\n", b"\x1f\x8b\x08"
 _READ_BYTES, _LONGEST_HEADER, _BATCH_BYTES = 2**13, 2**24, 2**22
 
@@ -117,28 +120,39 @@ def list_warc(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder).select("path", "length", below.alias("file"))
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record or damaged stretch, so that the rows of a file cover all its bytes.
 
     ``offset``, ``length`` and ``sha256`` describe the bytes as stored. A damaged stretch isn't ``readable``
     and has nothing else; a gzip member with several records counts as one. An empty file or folder has no rows.
+
+    A file of more than ``split_bytes`` is indexed first and then read by many tasks, each from a known record on.
+    That costs a second pass over it, but no ``block`` is shuffled or stored on the way.
     """
-    return _read_splits(_unsplit(list_warc(spark, folder)), RECORDS)
+    archives = materialize(list_warc(spark, folder))
+    is_large = F.col("length") > split_bytes
+    splits = _unsplit(archives.where(~is_large))
+    if not (large := archives.where(is_large)).isEmpty():
+        entries = _index(large, split_bytes).where(F.col("readable") | (F.col("offset") == 0))
+        ranges = entries.groupBy("file", (F.col("offset") - F.col("offset") % split_bytes + split_bytes).alias("stop"))
+        splits = splits.unionByName(lookup(ranges.agg(F.min("offset").alias("start")), large, ["file"]))
+    return _read_splits(_spread(splits, _task_count(archives, split_bytes)), RECORDS)
 
 
-def index_warc(spark: SparkSession, folder: str, split_bytes: int = 2**27) -> DataFrame:
+def index_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The rows of ``read_warc`` without their ``block``, with a large file read by many tasks.
 
     A task begins at the first record in its split. That may be a record within a record, such as a page that is
     an archive itself. Then the splits don't adjoin, and that one file is read again from its beginning.
     """
-    archives, schema = materialize(list_warc(spark, folder)), RECORDS.remove(RECORDS.get_field_index("block"))
+    return _index(materialize(list_warc(spark, folder)), split_bytes)
+
+
+def _index(archives: DataFrame, split_bytes: int) -> DataFrame:
+    schema, tasks = RECORDS.remove(RECORDS.get_field_index("block")), _task_count(archives, split_bytes)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
     splits = archives.where("length > 0").withColumn("start", starts).withColumn("stop", F.col("start") + split_bytes)
-    total_bytes = archives.agg(F.sum("length")).first()[0] or 0
-    tasks = max(math.ceil(total_bytes / split_bytes), spark.sparkContext.defaultParallelism)
-    splits = splits.repartitionByRange(tasks, F.xxhash64("file", "start"))
-    rows = materialize(_read_splits(splits, schema.append(pa.field("start", pa.int64()))))
+    rows = materialize(_read_splits(_spread(splits, tasks), schema.append(pa.field("start", pa.int64()))))
 
     misread = materialize(archives.join(_files_with_open_seams(rows), "file", "left_semi"))
     if misread.isEmpty():
@@ -147,6 +161,15 @@ def index_warc(spark: SparkSession, folder: str, split_bytes: int = 2**27) -> Da
     return sound.union(materialize(_read_splits(_unsplit(misread).repartition(tasks, "file"), schema)))
 
 
+def _task_count(archives: DataFrame, split_bytes: int) -> int:
+    total_bytes = archives.agg(F.sum("length")).first()[0] or 0
+    return max(math.ceil(total_bytes / split_bytes), archives.sparkSession.sparkContext.defaultParallelism)
+
+
+def _spread(splits: DataFrame, tasks: int) -> DataFrame:
+    return splits.repartitionByRange(tasks, F.xxhash64("file", "start"))
+
+
 def _unsplit(archives: DataFrame) -> DataFrame:
     return archives.withColumns({"start": F.lit(0), "stop": F.col("length")})
 

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm.fixity import audit_replica, compare_forests, hash_archive, suspect_records
 from ordermill.llm.warc import index_warc, read_warc, write_warc
@@ -79,7 +80,9 @@ def test_splitting_files_changes_no_row(spark, tmp_path, split_bytes):
         "empty.warc": [],
     }
     folder = store(tmp_path, files)
-    assert bag(index_warc(spark, folder, split_bytes)) == bag(read_warc(spark, folder).drop("block"))
+    whole = read_warc(spark, folder)
+    assert bag(index_warc(spark, folder, split_bytes)) == bag(whole.drop("block"))
+    assert bag(read_warc(spark, folder, split_bytes)) == bag(whole)
 
 
 def test_one_large_file_is_hashed_by_several_tasks(spark, tmp_path):
@@ -87,6 +90,13 @@ def test_one_large_file_is_hashed_by_several_tasks(spark, tmp_path):
     assert index.count() == 100 and len(index.inputFiles()) >= 8
 
 
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    folder = store(tmp_path, {"large.warc": map(record, range(100)), "small.warc": [record(100)]})
+    rows = tuples(read_warc(spark, folder, 10 * len(record(0))).select("block", F.spark_partition_id()))
+    assert Counter(block for block, _ in rows) == Counter(prose(number).encode() for number in range(101))
+    assert max(Counter(task for _, task in rows).values()) < 30
+
+
 def test_audit_locates_each_kind_of_damage_and_opens_only_those_branches(spark, tmp_path):
     plain = [record(number) for number in range(200)]
     zipped = [gzip.compress(part, mtime=0) for part in plain]
