@@ -236,20 +236,31 @@ def _parse_record(stream: BinaryIO, offset: int, limit: int) -> _Record | None:
     size = headers.get("content-length", "")
     if not re.fullmatch("[0-9]{1,18}", size) or stream.tell() + int(size) > limit:
         return None
+    # A damaged length may claim most of the file, so a large block is read only once its end is seen to fit.
+    if int(size) > _BATCH_BYTES and _peek(stream, int(size), len(_BLANK_LINE)) != _BLANK_LINE:
+        return None
     block = stream.read(int(size))
     return _Record(stream.tell(), headers, block) if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
+def _peek(stream: BinaryIO, ahead: int, size: int) -> bytes:
+    here = stream.tell()
+    stream.seek(here + ahead)
+    found = stream.read(size)
+    stream.seek(here)
+    return found
+
+
 def _parse_member(stream: BinaryIO, offset: int, limit: int) -> _Record | None:
     stream.seek(offset)
     inflater, inflated, next_look = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), _BATCH_BYTES
     try:
         while not inflater.eof and (chunk := stream.read(min(_READ_BYTES, limit - stream.tell()))):
             inflated += inflater.decompress(chunk)
-            # A file that was compressed as a whole is given up early instead of being held in memory.
+            # A member that holds no record, or a whole file of them, is given up early instead of being held in memory.
             if len(inflated) > next_look:
                 first, next_look = _parse_record(io.BytesIO(inflated), 0, len(inflated)), 2 * len(inflated)
-                if first and first.end < len(inflated):
+                if not inflated.startswith(_VERSION) or (first and first.end < len(inflated)):
                     return None
     except zlib.error:
         return None

@@ -2,6 +2,7 @@
 
 import gzip
 import shutil
+import tracemalloc
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate
@@ -9,6 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.llm import warc
 from ordermill.llm.fixity import audit_replica, compare_forests, hash_archive, suspect_records
 from ordermill.llm.warc import index_warc, read_warc, write_warc
 from tests.comparison import bag, tuples
@@ -62,6 +64,23 @@ def test_reading_goes_on_after_damage_and_accounts_for_every_byte(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("name", ["wrong_length.warc", "no_record.warc.gz"])
+def test_damage_is_not_held_in_memory(tmp_path, name):
+    size = 2**26
+    if name.endswith(".gz"):
+        parts = [gzip.compress(bytes(size), 1), gzip.compress(record(0))]
+    else:
+        parts = [b"WARC/1.0\r\nContent-Length: %d\r\n\r\n" % size, bytes(size), record(0)]
+    path, length = f"{store(tmp_path, {name: parts})}/{name}", sum(map(len, parts))
+    tracemalloc.start()
+    try:
+        readable = [row["readable"] for row in warc._scan(path, length, name, 0, length)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert readable == [False, True] and peak < size / 2
+
+
 @pytest.mark.parametrize("split_bytes", [len(record(0)), 5000])
 def test_splitting_files_changes_no_row(spark, tmp_path, split_bytes):
     plain = [record(number) for number in range(12)]
