@@ -96,7 +96,7 @@ def fit_languages(
 
     More than ``max_languages`` values are refused, which bounds what is collected and broadcast.
     """
-    labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"lang has more than {max_languages} values; raise max_languages if they are all languages")
     # One more bucket counts the documents, for the priors.

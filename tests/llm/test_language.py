@@ -9,7 +9,7 @@ from ordermill.llm.corpus import read_table
 from ordermill.llm.language import NgramHashing, fit_languages, identify_languages
 from ordermill.llm.queries import document_languages
 from tests.comparison import tuples
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, physical_plan, prose
 
 HASHING = NgramHashing(longest=3, bits=10)
 
@@ -54,6 +54,15 @@ def test_too_many_languages_are_refused(spark):
         fit_languages(documents(spark, [(n, "text", f"l{n}") for n in range(3)]), max_languages=2)
 
 
+def test_languages_are_counted_without_reading_a_text(spark, data_dir, monkeypatch):
+    corpus, plans = read_table(spark, data_dir, "documents"), []
+    count = type(corpus).count
+    monkeypatch.setattr(type(corpus), "count", lambda rows: plans.append(physical_plan(rows)) or count(rows))
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(corpus, max_languages=1)
+    assert "ReadSchema: struct<lang:string>" in plans[0]
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     truth = dict(tuples(read_table(spark, data_dir, "documents").select("doc_id", "lang")))
     found = document_languages(spark, data_dir).collect()
