@@ -2,7 +2,7 @@
 
 A short item has a tiny Jaccard similarity with a long document that holds it, so plain MinHash misses it.
 Following Zhu et al., "LSH Ensemble" (VLDB 2016), items are partitioned by size. Each partition reads a
-document in windows as long as its largest items, and uses as many hash functions as its smallest need. An
+document in windows up to as long as its largest items, and uses as many hash functions as its smallest need. An
 item that shares a minimum with any window is then verified against the shingles of the whole document.
 
 The index travels to the documents in blocks of bounded size, so no text is shuffled.
@@ -15,8 +15,11 @@ documents give no rows.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,18 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.corpus import ROW_KEY, packed, row_key, whole_text
-from ordermill.llm.tasks import as_lists, broadcast_model, map_texts
+from ordermill.llm.tasks import as_lists, broadcast_model, map_texts, text_slices
 from ordermill.operators.frames import union_all
 from ordermill.operators.lookup import lookup
 from ordermill.scratch import materialize
 
-_WORDS = re.compile(r"\w+")
+# Words are runs of \w. A byte table blanks the ASCII between them, which leaves the pattern little to match.
+_OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]")
+_BLANK_ASCII_MARKS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLES_AT_ONCE = 2**12
+_SHINGLES_AT_ONCE = 2**14
+# Windows start no wider than the first and stop growing at the widest. A narrower one only adds candidates.
+_FIRST_WINDOW, _WIDEST_WINDOW = 16, 256
 
 
 @dataclass(frozen=True)
@@ -58,7 +65,8 @@ class LeakSearch:
 
 def shingle_hashes(text: str, length: int) -> np.ndarray:
     """The text's shingles in order, whatever their case and punctuation. A shorter text is one shingle."""
-    words = np.fromiter(map(xxh3_64_intdigest, " ".join(_WORDS.findall(text.casefold())).encode().split()), np.uint64)
+    spelled = _OTHER_MARKS.sub(" ", text.casefold()).encode().translate(_BLANK_ASCII_MARKS).split()
+    words = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
     length = min(length, len(words))
     hashes = np.zeros(len(words) - length + 1 if length else 0, np.uint64)
     for place in range(length):
@@ -82,12 +90,15 @@ class _SizePartition:
     def _slots(self, values: np.ndarray) -> np.ndarray:
         return values.view(np.int64) & (len(self.low_bits) - 1)
 
-    def colliding_items(self, signatures: np.ndarray) -> list[int]:
+    def collisions(self, signatures: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """Each of the windows' ``owners`` that shares a minimum with an item, and those items."""
         values = signatures[: self.hashes].ravel()
-        values = values[self.low_bits[self._slots(values)]]
-        places = self.minima.searchsorted(values)
-        places = places[self.minima.take(places, mode="clip") == values]
-        return self.items.take(np.unique(places)).flatten().unique().to_pylist() if len(places) else []
+        likely = np.flatnonzero(self.low_bits.take(self._slots(values)))
+        places = self.minima.searchsorted(values[likely])
+        is_shared = self.minima.take(places, mode="clip") == values[likely]
+        places, sharers = places[is_shared], owners[likely[is_shared] % len(owners)]
+        for owner in set(sharers.tolist()):
+            yield owner, self.items.take(np.unique(places[sharers == owner])).flatten().unique().to_pylist()
 
 
 class _ContainmentIndex:
@@ -106,25 +117,37 @@ class _ContainmentIndex:
             for window, items in classes.items()
         ]
 
-    def candidates(self, shingles: np.ndarray) -> set[int]:
-        found = set()
+    def candidates(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, list[int]]]:
+        """Texts, in order of position, with items that they may hold. A long text can come several times.
+
+        Many short texts are signed at once. Each is filled up to whole windows with its last shingle, which
+        changes no minimum.
+        """
+        if not self.partitions:
+            return
+        narrowest, widest = self.partitions[0].window, min(self.partitions[-1].window, _WIDEST_WINDOW)
+        filled = [np.concatenate([text, text[-1:].repeat(-len(text) % widest)]) for text in texts]
+        shingles, owners = np.concatenate(filled), np.repeat(np.arange(len(filled)), list(map(len, filled)))
         for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            signatures, window = np.multiply.outer(self.multipliers, shingles[start : start + _SHINGLES_AT_ONCE]), 1
+            part, window, found = slice(start, start + _SHINGLES_AT_ONCE), min(narrowest, _FIRST_WINDOW), []
+            by_place = np.ascontiguousarray(shingles[part].reshape(-1, window).T)
+            signatures = reduce(np.minimum, (self.multipliers[:, None] * nth for nth in by_place))
             # Windows are powers of two, so each partition's signatures merge those of the one before.
             for partition in self.partitions:
-                starts = np.arange(0, signatures.shape[1], partition.window // window)
-                signatures, window = np.minimum.reduceat(signatures, starts, axis=1), partition.window
-                found.update(partition.colliding_items(signatures))
-        return found
-
-    def leaks(self, shingles: np.ndarray) -> list[tuple[int, float]]:
-        """The candidates that pass the exact check, with their containment."""
-        if not (items := sorted(self.candidates(shingles))):
-            return []
-        wanted = self.shingles.take(items)
-        present = np.isin(wanted.flatten().to_numpy().view(np.uint64), shingles)
-        shares = np.add.reduceat(present, wanted.offsets.to_numpy()[:-1], dtype=np.int64) / self.sizes[items]
-        return [(item, share) for item, share in zip(items, shares, strict=True) if share >= self.min_containment]
+                while window < min(partition.window, widest):
+                    signatures, window = np.minimum(signatures[:, ::2], signatures[:, 1::2]), 2 * window
+                found += partition.collisions(signatures, owners[part][::window])
+            yield from sorted(found, key=itemgetter(0))
+
+    def leaks(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[int, int, float]]:
+        """The texts and candidates that pass the exact check, with their containment."""
+        for row, found in groupby(self.candidates(texts), itemgetter(0)):
+            items = sorted({item for _, some in found for item in some})
+            wanted, held = self.shingles.take(items), np.sort(texts[row])
+            values = wanted.flatten().to_numpy().view(np.uint64)
+            present = held.take(held.searchsorted(values), mode="clip") == values
+            shares = np.add.reduceat(present, wanted.offsets.to_numpy()[:-1], dtype=np.int64) / self.sizes[items]
+            yield from ((row, *leak) for leak in zip(items, shares, strict=True) if leak[1] >= self.min_containment)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -153,15 +176,11 @@ def _search_block(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Dat
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, index = shared.value
-        for batch in batches:
-            leaks = [
-                (row, *leak)
-                for row, text in enumerate(batch["text"])
-                for leak in index.leaks(shingle_hashes(text.as_py(), search.shingle_words))
-            ]
-            if leaks:
+        for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+            shingled = [shingle_hashes(text, search.shingle_words) for text in part["text"].to_pylist()]
+            if leaks := list(index.leaks(shingled)):
                 rows, positions, shares = map(pa.array, zip(*leaks, strict=True))
-                keys = batch.drop_columns("text").take(rows)
+                keys = part.drop_columns("text").take(rows)
                 yield keys.append_column("item_id", ids.take(positions)).append_column("containment", shares)
 
     schema = StructType([*texts.select(*ROW_KEY).schema, items.schema["item_id"]]).add("containment", "double")

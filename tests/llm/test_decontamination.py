@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from ordermill.llm.corpus import read_table
-from ordermill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated
+from ordermill.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, flag_contaminated, shingle_hashes
 from ordermill.llm.queries import benchmark_leaks
 from tests.comparison import bag, tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose
@@ -45,6 +45,20 @@ def test_leaks_equal_brute_force(spark, search):
     assert bag(found) == expected and {(1, 1, 1.0), (2, 0, 1.0)} <= set(expected)
 
 
+def test_every_character_joins_or_parts_words_as_in_a_plain_pattern():
+    text = "a".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    words = re.findall(r"\w+", text.casefold())
+    hashes = shingle_hashes(text, 1).tolist()
+    assert len(hashes) == len(words) and hashes == shingle_hashes(" ".join(words), 1).tolist()
+
+
+def test_neighbouring_texts_share_no_leak(spark):
+    words = prose(1, 20).split()
+    texts = [" ".join(words[:12]), " ".join(words[8:]), None, " ".join(words), "", "other"]
+    found = find_leaks(documents(spark, list(enumerate(texts)), partitions=1), benchmark(spark, [(0, prose(1, 20))]))
+    assert tuples(found.drop("text_hash")) == [(3, 0, 1.0)]
+
+
 def test_corpus_flags_equal_brute_force(spark, data_dir):
     rows = tuples(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     leaks = Counter(leak[0] for leak in leaks_by_brute_force(rows, tuples(read_table(spark, data_dir, "benchmark"))))
