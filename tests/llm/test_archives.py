@@ -81,6 +81,14 @@ def test_damage_is_not_held_in_memory(tmp_path, name):
     assert readable == [False, True] and peak < size / 2
 
 
+@pytest.mark.parametrize(("name", "pack"), [("large.warc", bytes), ("large.warc.gz", gzip.compress)])
+def test_a_sound_record_of_many_megabytes_is_read_whole(tmp_path, name, pack):
+    block = bytes(2**24)
+    parts = [pack(b"WARC/1.0\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)), pack(record(0))]
+    path, length = f"{store(tmp_path, {name: parts})}/{name}", sum(map(len, parts))
+    assert [row["block"] for row in warc._scan(path, length, name, 0, length)] == [block, prose(0).encode()]
+
+
 @pytest.mark.parametrize("split_bytes", [len(record(0)), 5000])
 def test_splitting_files_changes_no_row(spark, tmp_path, split_bytes):
     plain = [record(number) for number in range(12)]
