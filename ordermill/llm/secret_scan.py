@@ -73,8 +73,9 @@ class Ownership:
 def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """One row per candidate: its ``kind``, ``start``, ``end``, ``secret_sha256``, holders and ``verdict``.
 
-    Offsets count code points and cover the value without its lead, end exclusive. The verdict is
-    ``example`` for a widely held value, else ``placeholder`` if it looks made up, else ``live``.
+    Offsets count code points, end exclusive. ``start`` is that of the value, and ``match_start`` that of the
+    whole match, with a lead such as ``token = "``.
+    The verdict is ``example`` for a widely held value, else ``placeholder`` if it looks made up, else ``live``.
     Repeated rows give their candidates once, and spans of different kinds may coincide.
     """
     candidates = materialize(_candidates(documents, ownership.column))
@@ -89,7 +90,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 def scan_documents(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """Every row's ``doc_id`` and ``secrets``: its candidates in text order, none for a null or empty text."""
-    secret = F.struct("start", "end", "kind", "verdict", "repositories", "owners")
+    secret = F.struct("start", "end", "kind", "verdict", "repositories", "owners", "match_start")
     found = find_secrets(documents, ownership).groupBy(*ROW_KEY).agg(F.collect_list(secret).alias("secrets"))
     rows = join_on(documents.select(*row_key()), found, ROW_KEY, nulls_match=True)
     return rows.select("doc_id", F.coalesce(F.sort_array("secrets"), F.array()).alias("secrets"))
@@ -132,7 +133,8 @@ def _candidates(documents: DataFrame, repository: str) -> DataFrame:
     so_far = Window.partitionBy(*holder, "kind").orderBy("place")
     located = matches.withColumn("end", F.sum("advance").over(so_far).cast("int")).where("accepted")
     start = (F.col("end") - F.col("length")).alias("start")
-    return located.select(*holder, "kind", start, "end", "secret_sha256", "is_placeholder")
+    match_start = (F.col("end") - F.col("match_length")).alias("match_start")
+    return located.select(*holder, "kind", start, "end", match_start, "secret_sha256", "is_placeholder")
 
 
 def _matches(kind: SecretKind) -> Column:
@@ -148,6 +150,7 @@ def _matches(kind: SecretKind) -> Column:
             place.alias("place"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
             F.length(piece["value"]).alias("length"),
+            F.length(piece["match"]).alias("match_length"),
             piece["value"].rlike(kind.accept).alias("accepted"),
             piece["value"].rlike(_PLACEHOLDER).alias("is_placeholder"),
             F.sha2(piece["value"], 256).alias("secret_sha256"),
