@@ -48,9 +48,13 @@ class Ledger:
 
     def rows_of(self, wanted: DataFrame, months: Months | None = None) -> DataFrame:
         """The stored rows, not folded, that equal one of the distinct ``wanted`` rows, each with its ``folder``."""
-        spans = covering_spans(wanted, self.key)
-        folders = [folder for folder, (_, own) in self._extents().items() if _overlap(own, spans)]
+        extents, origin = self._extents(), self.table.manifest().origin
+        spans = covering_spans(wanted, self.key) if extents or origin else []
+        folders = [folder for folder, (_, own) in extents.items() if _overlap(own, spans)]
         candidates = self.table.read_with_folders(folders, months).where(is_in_spans(self.key, spans))
+        if not folders and not origin:
+            # There are no candidates, but a lookup would still write out and measure all of ``wanted``.
+            return candidates
         return lookup(candidates, wanted, wanted.columns, "left_semi", nulls_match=True)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:

@@ -44,6 +44,16 @@ def _earliest(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*_KEY, "digest").agg(F.min("ingest_seq").alias("ingest_seq"))
 
 
+def _settle_resends(firsts: DataFrame, rivals: DataFrame, positions: Ledger) -> tuple[DataFrame, DataFrame]:
+    """The stored ``rivals`` that one of ``firsts`` overtakes, and the ``firsts`` that are to be stored."""
+    known = _earliest(positions.rows_of(rivals.select(*_KEY).distinct()).drop("folder"))
+    stored_seq = F.min(F.coalesce("ingest_seq", F.lit(_BEFORE_ALL))).alias("stored_seq")
+    stored = materialize(lookup(rivals, known, [*_KEY, "digest"]).groupBy(*_KEY).agg(stored_seq))
+    is_earlier = F.col("ingest_seq") < F.col("stored_seq")
+    winners = firsts.join(stored, _KEY, "left").where(F.isnull("stored_seq") | is_earlier)
+    return lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), winners
+
+
 def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: CleanseRules = PERIOD_RULES) -> None:
     """Set the batch's invalid rows aside, and store its valid ones unless an earlier message is stored.
 
@@ -60,17 +70,11 @@ def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Cle
 
     digest = F.xxhash64(*ORDER_COLUMNS).alias("digest")
     firsts = materialize(keep_first(valid_orders(raw, rules).select(*ORDER_COLUMNS, digest, "ingest_seq"), _KEY))
-    orders, arrived = firsts.select(*_KEY), firsts.select(*_POSITIONS.names)
-    known = _earliest(positions.rows_of(orders).drop("folder"))
-    rivals = clean.rows_of(orders).select(*_KEY, digest, "folder").distinct()
-    rivals = materialize(lookup(rivals, known, [*_KEY, "digest"]))
+    rivals = materialize(clean.rows_of(firsts.select(*_KEY)).select(*_KEY, digest, "folder").distinct())
+    overtaken, winners = (rivals, firsts) if rivals.isEmpty() else _settle_resends(firsts, rivals, positions)
     if not positions.table.has_loaded(tag):
-        positions.append(arrived, tag.note)
-
-    stored = rivals.groupBy(*_KEY).agg(F.min(F.coalesce("ingest_seq", F.lit(_BEFORE_ALL))).alias("stored_seq"))
-    is_earlier = F.col("ingest_seq") < F.col("stored_seq")
-    winners = firsts.join(stored, _KEY, "left").where(F.isnull("stored_seq") | is_earlier)
-    clean.replace(lookup(rivals, winners.where(is_earlier).select(*_KEY), _KEY, "left_semi"), winners, tag.note)
+        positions.append(firsts, tag.note)
+    clean.replace(overtaken, winners, tag.note)
 
 
 def mart_batch(warehouse: Warehouse, orders: DataFrame, tag: LoadTag) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import star
 from ordermill.operators.cleanse import valid_orders
+from ordermill.operators.lookup import lookup
 from ordermill.period import Period
 from ordermill.schemas import DIMENSIONS, LONG, ORDER_COLUMNS, RAW_ORDERS, schema
 from ordermill.sources.ledger import Ledger
@@ -157,6 +158,50 @@ def test_ten_corrections_meet_only_the_batch_that_brought_their_orders(spark, wa
     assert rows_in(opened & history) < 250 and rows_in(stored_files() - history) < 150
 
 
+def test_new_orders_are_searched_for_once_at_most_and_only_resent_ones_twice(spark, warehouse, monkeypatch):
+    def searches_for(number, order_ids):
+        def watched_lookup(rows, wanted, *arguments, **options):
+            searches.update(order_id for (order_id,) in tuples(wanted))
+            return lookup(rows, wanted, *arguments, **options)
+
+        searches = Counter()
+        monkeypatch.setattr("ordermill.sources.ledger.lookup", watched_lookup)
+        messages = raw_orders(spark, *({"order_id": f"ORD{n}", "ingest_seq": number * 100 + n} for n in order_ids))
+        loads.cleanse_batch(warehouse, messages, LoadTag("stream", number))
+        return searches
+
+    assert searches_for(0, [1, 2]) == {}
+    assert searches_for(1, [3, 4]) == {}
+    assert searches_for(2, [2, 5, 6]) == {2: 2, 5: 1, 6: 1}
+    assert bag(warehouse.clean.read().select("order_id")) == {(n,): 1 for n in range(1, 7)}
+
+
+def test_cleanse_takes_empty_batches_repeated_messages_and_nulls(spark, warehouse):
+    warehouse.clean.append(clean_orders(spark, {"order_id": None}, {"order_id": 1}, {"order_id": 1}))
+    batches = [
+        [],
+        [{"ingest_seq": 9}, {"ingest_seq": 9}, {"order_id": None}, {"order_id": "ORD8", "status": None}],
+        [{"ingest_seq": None, "status": "unplaced"}, {"order_id": "ORD1", "status": "resent"}],
+        [{"ingest_seq": 5, "status": "earlier"}, {"ingest_seq": 5, "status": "earlier"}],
+    ]
+    for number, messages in enumerate(batches):
+        loads.cleanse_batch(warehouse, raw_orders(spark, *messages), LoadTag("stream", number))
+        assert warehouse.clean.has_loaded(LoadTag("stream", number))
+    stored = bag(warehouse.clean.read().select("order_id", "status"))
+    assert stored == {(None, "new"): 1, (1, "new"): 2, (7, "earlier"): 1}
+    assert bag(loads.invalid_rows_table(warehouse).read().select("order_id")) == {(None,): 1, ("ORD8",): 1}
+
+
+def test_ledger_without_folders_still_searches_its_origin(spark, warehouse, tmp_path):
+    table = warehouse.side_table("keys", schema(order_id=LONG))
+    wanted = frame(spark, [(None,), (1,), (3,)], "order_id long")
+    found = Ledger(table).rows_of(wanted)
+    assert found.columns == ["order_id", "folder"] and found.isEmpty()
+    frame(spark, [(None,), (1,), (1,), (2,)], "order_id long").write.parquet(str(tmp_path / "origin"))
+    table.create(origin=str(tmp_path / "origin"))
+    assert bag(Ledger(table).rows_of(wanted)) == {(None, None): 1, (1, None): 2}
+
+
 def test_ledger_folds_many_small_loads_into_few_folders(spark, warehouse):
     def ledger():
         table = warehouse.side_table("tallies", schema(order_id=LONG, uses=LONG))
