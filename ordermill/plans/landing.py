ingest_order_files: keep the quarantine without rereading every record

Symptom: After parsing the CSV files, the landing scanned all records three more times for the quarantine alone: to list file names, to write the refused rows and to count them.
Evidence: For 1,000,003 records, three of them broken, it read 8,000,022 rows in 14 stages and tested the width of every value three times.
Fix: Store each record's outcome while parsing, so Parquet skips the parts without refused rows. Look only for file names that the quarantine holds; that scan of one column remains unless the quarantine is empty.
Effect: at 1 GB of input CPU 569 -> 451 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.74 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2507 -> 1946 s, shuffle 8.13 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 30.53 -> 22.47 GB, longest task 66 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 542 -> 527 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 3.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -64,6 +64,13 @@ def refused_records_table(warehouse: Warehouse) -> Table:
     return warehouse.side_table("refused_records", schema(RAW_ORDERS, file_name=TEXT, record=TEXT, outcome=TEXT))
 
 
+def _of_other_files(set_aside: DataFrame, records: DataFrame) -> DataFrame:
+    """What was ``set_aside`` from files that ``records`` don't come from. If nothing was, ``records`` aren't read."""
+    key = ["file_name"]
+    sent_again = lookup(records.select(key), set_aside.select(key).distinct(), key, "left_semi").distinct()
+    return lookup(set_aside, sent_again, key, "left_anti")
+
+
 @job
 def land_files(warehouse: Warehouse, folder: str, line_end: str = "\n") -> LandingReport:
     """Replace the landing table with a folder of CSV files.
@@ -71,10 +78,9 @@ def land_files(warehouse: Warehouse, folder: str, line_end: str = "\n") -> Landi
     Unreadable and over-long records go to ``refused_records``. They replace what an earlier run set aside
     from files of the same names, so a retry doubles nothing.
     """
-    records = delimited.parse_csv(warehouse.spark, [folder], RAW_ORDERS, line_end).withColumn("outcome", _outcome())
+    records = delimited.parse_csv(warehouse.spark, [folder], RAW_ORDERS, line_end, {"outcome": _outcome()})
     refused, quarantine = records.where(F.col("outcome") != LANDED), refused_records_table(warehouse)
-    of_other_files = lookup(quarantine.read(), records.select("file_name").distinct(), ["file_name"], "left_anti")
-    quarantine.overwrite(of_other_files.unionByName(refused.drop("folder_name")))
+    quarantine.overwrite(_of_other_files(quarantine.read(), records).unionByName(refused.drop("folder_name")))
     return LandingReport(warehouse.raw.overwrite(records.where(F.col("outcome") == LANDED)).count(), refused.count())
 
 

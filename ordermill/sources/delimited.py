@@ -4,7 +4,7 @@ Files have a header line and quote as in RFC 4180. An empty field is null and a
 text. The line end is stated rather than guessed, since Spark's guess alters line breaks inside values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +30,18 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder, mode="append")
 
 
-def parse_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, line_end: str = "\n") -> DataFrame:
+def parse_csv(
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType,
+    line_end: str = "\n",
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Every record, parsed once, with its ``file_name`` and that file's ``folder_name``.
 
     A record that doesn't fit ``schema`` also has its text, as ``record``. Quoted line breaks mean that a
     file can't be split, so a large drop should come as many files. A file with other columns or line ends
-    fails the read.
+    fails the read. ``derived`` columns are stored with the records, so a filter on them reaches the scan.
     """
     parsed = (
         spark.read.schema(schemas.schema(schema, record=schemas.TEXT))
@@ -46,7 +52,8 @@ def parse_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, l
         .options(nullValue=uuid4().hex, emptyValue="")
         .csv(list(folders))
     )
-    return materialize(parsed.select("*", "_metadata.file_name", _folder_name("_metadata.file_path")))
+    records = parsed.select("*", "_metadata.file_name", _folder_name("_metadata.file_path"))
+    return materialize(records.withColumns(dict(derived or {})))
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, line_end: str = "\n") -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ from ordermill.schemas import DQ_LOG, ORDER_MART, RAW_ORDERS, TEXT, schema
 from ordermill.sources import delimited, jdbc
 from ordermill.sources.jdbc_ranges import RangeCutter
 from ordermill.sources.snapshot import read_snapshot
+from ordermill.sources.table import Table
 from tests.comparison import bag, tuples
 from tests.rows import frame, raw_orders
 
@@ -62,6 +63,39 @@ def test_unreadable_and_over_long_records_are_set_aside_once_with_their_file(spa
     ]
 
 
+def test_first_landing_filters_on_a_stored_outcome_and_lists_no_file_names(
+    spark, warehouse, tmp_path, monkeypatch, capsys, configure
+):
+    def explained_overwrite(table, rows, overwrite=Table.overwrite):
+        rows.explain()
+        return overwrite(table, rows)
+
+    delimited.write_csv(raw_orders(spark, {}, {"region": "x" * 101}), str(tmp_path / "drop"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+    monkeypatch.setattr(Table, "overwrite", explained_overwrite)
+    monkeypatch.setattr("ordermill.operators.lookup.materialize", lambda _: pytest.fail("file names were listed"))
+    assert land_files(warehouse, str(tmp_path / "drop")) == LandingReport(landed=1, refused=1)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == plans.count("EqualTo(outcome,landed)") == 2 and "length(" not in plans
+
+
+def test_only_a_file_with_records_replaces_what_was_set_aside_from_it(warehouse, tmp_path):
+    def land(**files):
+        (drop := tmp_path / uuid4().hex).mkdir()
+        for name, positions in files.items():
+            records = [f"{position}{',' * 11}" for position in positions]
+            (drop / f"{name}.csv").write_text("\n".join([",".join(RAW_ORDERS.names), *records]))
+        return land_files(warehouse, str(drop))
+
+    # Records made up for the test: all nulls but for a position, which may be a word or missing.
+    assert land(emptied=[]) == LandingReport(landed=0, refused=0)
+    assert land(mended=["one"], emptied=["two", "two"], absent=["", 4]) == LandingReport(landed=1, refused=4)
+    assert land(mended=[1, 1], emptied=[], added=["five"]) == LandingReport(landed=2, refused=1)
+    assert bag(warehouse.raw.read()) == {(1, *[None] * 11): 2}
+    set_aside = bag(refused_records_table(warehouse).read().select("file_name"))
+    assert set_aside == {("emptied.csv",): 2, ("absent.csv",): 1, ("added.csv",): 1}
+
+
 def test_other_line_ends_must_be_stated(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b'a,b\r\nx,y\r\n"",\r\n')
     columns = schema(a=TEXT, b=TEXT)
