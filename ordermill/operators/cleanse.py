preview_period_reload: shuffle a digest instead of whole orders

Symptom: The preview sorted and shuffled every column of the stored and the new orders, though it reports only ids, counts and totals.
Evidence: For 0.05 GB of input it wrote and read 117 MB of shuffle: 63 MB of new orders and 54 MB of stored ones.
Fix: Before the shuffle, reduce the eight columns that are only compared to one SHA-256 of their length-prefixed values. Ids and totals are still compared directly, and nothing is broadcast.
Effect: at 1 GB of input CPU 310 -> 319 s, shuffle 1.20 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 185 -> 168 MB; at 6 GB of input CPU 1017 -> 893 s, shuffle 7.18 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 373 -> 355 s, shuffle 1.13 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import numbers
 from ordermill.functions.dates import is_date_text, month_of
-from ordermill.functions.logic import all_of
+from ordermill.functions.logic import ColumnLike, all_of
 from ordermill.functions.text import has_text
 from ordermill.operators.frames import one_row_each
 from ordermill.operators.lookup import lookup
@@ -106,9 +106,17 @@ def valid_orders(raw: DataFrame, rules: CleanseRules = PERIOD_RULES, period: Per
     return converted.where(usable).withColumns(cut_labels()).select(*raw.columns)
 
 
-def cleanse(raw: DataFrame, rules: CleanseRules = PERIOD_RULES, period: Period | None = None) -> DataFrame:
-    """One clean row per order: the first of its valid rows to arrive."""
-    orders = valid_orders(raw, rules, period).select("ingest_seq", *ORDER_COLUMNS)
+def cleanse(
+    raw: DataFrame,
+    rules: CleanseRules = PERIOD_RULES,
+    period: Period | None = None,
+    columns: Sequence[ColumnLike] = ORDER_COLUMNS,
+) -> DataFrame:
+    """One clean row per order: the first of its valid rows to arrive.
+
+    ``columns`` must include ``order_id``. They are computed before the shuffle, so no other value crosses it.
+    """
+    orders = valid_orders(raw, rules, period).select("ingest_seq", *columns)
     return keep_first(orders, ["order_id"]).drop("ingest_seq")
 
 

@@ -1,6 +1,6 @@
 """What a cleanse does to the raw rows, and what it hides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_of
@@ -47,30 +47,46 @@ def row_accounting(raw: DataFrame, period: Period, rules: CleanseRules = PERIOD_
     )
 
 
+def _details_digest() -> Column:
+    """The SHA-256 of a clean row without its id and total; null if any other value is.
+
+    Each value follows its length, so no text can pass for a part of the next column.
+    """
+    texts = [F.col(name).cast("string") for name in ORDER_COLUMNS if name not in ("order_id", "total_amount")]
+    return F.unhex(F.sha2(F.concat(*(F.concat(F.octet_length(text), F.lit(":"), text) for text in texts)), 256))
+
+
 def reload_preview(raw: DataFrame, clean: DataFrame, period: Period, rules: CleanseRules = PERIOD_RULES) -> DataFrame:
-    """The order ids that reloading the period would insert, delete or update. Nothing is written."""
-    row = F.struct(*ORDER_COLUMNS)
+    """The order ids that reloading the period would insert, delete or update. Nothing is written.
+
+    The columns that are compared but not reported cross the shuffle as one SHA-256 digest per row.
+    """
+    digest = _details_digest()
     old = (
         clean.where(period.contains())
+        .select("order_id", "total_amount", digest.alias("digest"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("old_rows"),
             F.sum("total_amount").alias("old_total"),
-            F.min(row).alias("old_row"),
+            F.min("digest").alias("old_digest"),
         )
     )
-    new = cleanse(raw, rules, period).select("order_id", row.alias("new_row"))
+    old_total, new_total = F.col("old_total"), F.col("total_amount")
+    new = cleanse(raw, rules, period, ["order_id", new_total, digest.alias("new_digest")])
+    # A valid row has no nulls, so an old row that makes this null differs from the new one.
+    is_same = (F.col("old_rows") == 1) & (old_total == new_total) & (F.col("old_digest") == F.col("new_digest"))
     change_type = (
         F.when(F.isnull("old_rows"), "insert")
-        .when(F.isnull("new_row"), "delete")
-        .when((F.col("old_rows") > 1) | (F.col("old_row") != F.col("new_row")), "update")
+        .when(F.isnull("new_digest"), "delete")
+        .when(~is_same.eqNullSafe(True), "update")
     )
     changes = old.join(new, "order_id", "full").select(
         "order_id",
         change_type.alias("change_type"),
         F.coalesce("old_rows", F.lit(0)).alias("old_rows"),
-        "old_total",
-        F.col("new_row.total_amount").alias("new_total"),
+        old_total,
+        new_total.alias("new_total"),
     )
     return changes.where(F.isnotnull("change_type"))
 

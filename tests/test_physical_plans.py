@@ -35,6 +35,14 @@ def test_cleanse_filters_in_the_scan_and_shuffles_once_after_a_partial_top_one(s
     assert plan.count("Exchange") == 1 and "row_number(), 1, Partial" in plan and "Python" not in plan
 
 
+def test_reload_preview_drops_the_texts_before_it_sorts_or_shuffles(spark, data_dir, plan_of):
+    plan = plan_of(quality.preview_period_reload(spark, data_dir))
+    steps = plan.splitlines()
+    sorted_inputs = [steps[place + 1] for place, step in enumerate(steps) if "- Sort [" in step]
+    assert all("Exchange" in step or "sha2(" in step for step in sorted_inputs)
+    assert plan.count("Exchange") == plan.count("FileScan") == plan.count("sha2(") == 2
+
+
 def test_small_dimensions_are_looked_up_without_shuffling_the_orders(spark, data_dir, plan_of):
     plan = plan_of(star_lookup(spark, data_dir))
     assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in plan

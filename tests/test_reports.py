@@ -10,8 +10,9 @@ from ordermill.analytics.statuses import status_history
 from ordermill.operators.frames import literal_rows
 from ordermill.operators.star import with_member_id
 from ordermill.period import Period
+from ordermill.quality.cleanse_reports import reload_preview
 from ordermill.quality.track_record import failure_streaks
-from ordermill.schemas import DQ_LOG, QUANTITY
+from ordermill.schemas import DQ_LOG, ORDER_COLUMNS, QUANTITY
 from tests.comparison import bag, tuples
 from tests.rows import JANUARY, clean_orders, frame, mart_orders, raw_orders
 
@@ -99,3 +100,37 @@ def test_quantity_finds_only_the_member_with_its_plain_text(spark):
     orders = clean_orders(spark, *({"quantity": quantity} for quantity in (2, 2, 3, 4, 5, -1, None)))
     found = with_member_id(orders, QUANTITY, members).select("quantity", "quantity_id")
     assert bag(found) == {(2, 1): 2, (3, None): 1, (4, None): 1, (5, None): 1, (-1, 5): 1, (None, None): 1}
+
+
+def test_reload_preview_sees_every_changed_missing_or_shifted_value(spark):
+    changes = [
+        {"customer_id": "C1"},
+        {"order_date": date(2023, 1, 16)},
+        {"product_category": "Книги "},
+        {"product_name": ""},
+        {"quantity": 20},
+        {"price": money("5.01")},
+        {"total_amount": money("10.01")},
+        {"status": "new\0"},
+        {"region": "тверь"},
+        {"status": "ne", "region": "wТверь"},
+        {"status": "new10:Тверь", "region": ""},
+        {"status": "Тверь", "region": "new"},
+        *({name: None} for name in ORDER_COLUMNS if name not in ("order_id", "order_date")),
+    ]
+    stored = [{"order_id": number} | change for number, change in enumerate([{}, *changes])]
+    sent = [{"order_id": f"ORD{number}", "quantity": "2.0", "price": "5"} for number in range(len(stored))]
+    preview = reload_preview(raw_orders(spark, *sent), clean_orders(spark, *stored), JANUARY)
+    assert bag(preview.select("order_id", "change_type")) == {(n, "update"): 1 for n in range(1, len(stored))}
+
+
+def test_reload_preview_counts_repeats_and_groups_null_ids(spark):
+    same = {"quantity": "2", "price": "5"}
+    raw = raw_orders(spark, same, same | {"order_id": "ORD8"}, {"order_id": "ORD8"}, {"order_id": "ORD9"})
+    clean = clean_orders(spark, {}, {}, {"order_id": 8}, {"order_id": None}, {"order_id": None, "total_amount": None})
+    assert set(tuples(reload_preview(raw, clean, JANUARY))) == {
+        (7, "update", 2, money(20), money(10)),
+        (9, "insert", 0, None, money(30)),
+        (None, "delete", 2, money(10), None),
+    }
+    assert reload_preview(raw_orders(spark), clean_orders(spark), JANUARY).isEmpty()
