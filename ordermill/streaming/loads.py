@@ -71,7 +71,8 @@ def cleanse_batch(warehouse: Warehouse, raw: DataFrame, tag: LoadTag, rules: Cle
     digest = F.xxhash64(*ORDER_COLUMNS).alias("digest")
     firsts = materialize(keep_first(valid_orders(raw, rules).select(*ORDER_COLUMNS, digest, "ingest_seq"), _KEY))
     rivals = materialize(clean.rows_of(firsts.select(*_KEY)).select(*_KEY, digest, "folder").distinct())
-    overtaken, winners = (rivals, firsts) if rivals.isEmpty() else _settle_resends(firsts, rivals, positions)
+    # Also without rivals: searching the positions notes their newest folder, which spares later batches a backlog.
+    overtaken, winners = _settle_resends(firsts, rivals, positions)
     if not positions.table.has_loaded(tag):
         positions.append(firsts, tag.note)
     clean.replace(overtaken, winners, tag.note)
